@@ -1,26 +1,44 @@
-"""Strict JSON parsing that gives null, never an error, for text that is not JSON."""
+"""Strict JSON parsing that gives null, never an error, for text that is not JSON.
+
+Spark's parsers stop after the first value. Texts are wrapped so that trailing garbage is noticed.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unfit",
+}
+
 
-def parse_json(text: Column | str, schema: str = "variant") -> Column:
+def parse_json(text: Column | str, schema: str) -> Column:
     """`text` as `schema`. A part of the wrong type is null, and the rest is kept.
 
-    Spark stops reading after the first value. The wrapper makes it notice trailing garbage.
+    `from_json` is twice as fast as a variant, but cannot tell broken JSON from a part of the wrong
+    type. So the few texts that it objects to are read again as variants.
     """
-    wrapped = F.concat(F.lit('[[{"value":'), text, F.lit("}]]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$[0][0].value", schema)
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    attempt = F.from_json(wrapped, f"value {schema}, complete boolean, unfit string", _STRICT)
+
+    def settle(parsed: Column) -> Column:
+        fits = parsed["complete"] & parsed["unfit"].isNull()
+        return F.when(fits, parsed["value"]).otherwise(parse_variant(text, schema))
 
+    return F.transform(F.array(attempt), settle)[0]
 
-def is_object(value: Column | str) -> Column:
-    """Whether a variant is a JSON object."""
-    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+
+def parse_variant(text: Column | str, schema: str = "variant", field: str | None = None) -> Column:
+    """`text`, or one top-level `field` of it, as a variant or cast from one to `schema`."""
+    wrapped = F.concat(F.lit('[[{"value":'), text, F.lit("}]]"))
+    path = "$[0][0].value" + (f".{field}" if field else "")
+    return F.try_variant_get(F.try_parse_json(wrapped), path, schema)
 
 
-def fields_of(value: Column | str) -> Column:
-    """The top-level fields of a variant as a map; null if it is no object."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+def json_fields(text: Column | str) -> Column:
+    """The top-level fields of `text` as a map of variants; null if it is no JSON object."""
+    return parse_variant(text, "map<string,variant>")
 
 
 def json_type(value: Column | str) -> Column:
@@ -28,3 +46,8 @@ def json_type(value: Column | str) -> Column:
     names = F.str_to_map(F.lit("VOI:null,BOO:boolean,STR:string,ARR:array,OBJ:object"))
     spark_type = F.substring(F.schema_of_variant(value), 1, 3)
     return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
+
+
+def computed_once(value: Column) -> Column:
+    """A costly `value` as a column that later filters reuse, where they would compute it again."""
+    return F.explode_outer(F.array(value))

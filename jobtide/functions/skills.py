@@ -72,6 +72,13 @@ def form_slots(text: Column, folded: Column, dictionary: Dictionary) -> Column:
     return F.array(*slots).cast("array<array<string>>")
 
 
+def without_skills(text: Column, folded: Column, dictionary: Dictionary, mark: str) -> Column:
+    """`text` with `mark` in place of every match of a skill."""
+    candidates = [F.when(_may_match(folded, pattern), _FLAGS + pattern) for pattern in dictionary.values()]
+    patterns = F.array_compact(F.array(*candidates).cast("array<string>"))
+    return F.aggregate(patterns, text, lambda rest, pattern: F.regexp_replace(rest, pattern, F.lit(mark)))
+
+
 def any_skill_pattern(dictionary: Dictionary) -> str:
     """One regular expression that matches wherever any skill does."""
     return _FLAGS + ("|".join(f"(?:{pattern})" for pattern in dictionary.values()) or "(?!)")

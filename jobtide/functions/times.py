@@ -17,10 +17,14 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def utc_date(instant: Column | str) -> Column:
+    """The instant's date in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / DAY_MICROS).cast("int"))
+
+
 def week_number(instant: Column | str) -> Column:
     """A running number of the week, which starts on Monday at 00:00 UTC."""
-    days = F.floor(F.unix_micros(instant) / DAY_MICROS)
-    return F.floor((days + _EPOCH_WEEKDAY) / 7).cast("int")
+    return F.floor((F.unix_date(utc_date(instant)) + _EPOCH_WEEKDAY) / 7).cast("int")
 
 
 def monday_of(week: Column) -> Column:

@@ -20,6 +20,8 @@ RARE_POSTINGS = 2
 # A short name stands for a longer one that has this share of all postings that start with it.
 DOMINANT_SHARE = 2 / 3
 
+_NUMBER_OR_INITIALS = r"(?U)\d+|\b\p{L}{1,3}\b"
+
 
 def misspellings(names: DataFrame) -> DataFrame:
     """Pairs of a `name` and an `other` that differ in spacing, or by a slip of the keyboard.
@@ -27,13 +29,23 @@ def misspellings(names: DataFrame) -> DataFrame:
     Two names are a slip apart if leaving out at most one letter of each makes them equal. Numbers
     and initials must agree, since "ABC Systems" is no typo of "ABD Systems".
     """
-    exact_parts = r"regexp_extract_all(name, r'(?U)\d+|\b\p{L}{1,3}\b', 0)"
-    without_letter = "xxhash64(overlay(letters placing '' from place for 1), exact)"
-    slips = f"if(length(letters) < {MIN_LETTERS}, array(), transform(sequence(1, length(letters) + 1), place -> {without_letter}))"
-    keyed = names.selectExpr("*", "replace(name, ' ') as letters", f"{exact_parts} as exact").selectExpr(
-        "name", "postings", "letters", f"explode(array_union(array(xxhash64(letters)), {slips})) as key"
+    letters = F.col("letters")
+    # Leaving out the place after the last letter keeps the whole name among its slips.
+    slips = F.transform(
+        F.sequence(F.lit(1), F.length(letters) + 1),
+        lambda place: F.xxhash64(F.overlay(letters, F.lit(""), place, 1), "exact_parts"),
+    )
+    keys = F.array_append(F.when(F.length(letters) >= MIN_LETTERS, slips).otherwise(F.array()), F.xxhash64(letters))
+    keyed = (
+        names.withColumn("letters", F.replace("name", F.lit(" ")))
+        .withColumn("exact_parts", F.regexp_extract_all("name", F.lit(_NUMBER_OR_INITIALS), 0))
+        .select("name", "postings", letters, F.explode(F.array_distinct(keys)).alias("key"))
+    )
+    leaders = (
+        keyed.groupBy("key")
+        .agg(F.max(F.struct("postings", "name")).alias("leader"), F.count("*").alias("names"))
+        .where("names > 1")
     )
-    leaders = keyed.groupBy("key").agg(F.max(F.struct("postings", "name")).alias("leader"), F.count("*").alias("names")).where("names > 1")
     distance = F.expr("levenshtein(letters, replace(leader.name, ' '), 2)")
     is_rare = F.expr(f"postings <= {RARE_POSTINGS} or 2 * postings <= leader.postings")
     return (
@@ -74,7 +86,7 @@ def match_employers(postings: DataFrame) -> DataFrame:
     """
     spellings = materialize(company_counts(postings).withColumn("name", company_key("company"))).where("name != ''")
     names = materialize(spellings.groupBy("name").agg(F.sum("posting_count").alias("postings")))
-    pairs = materialize(misspellings(names).union(shortenings(names)))
+    pairs = materialize(misspellings(names).unionByName(shortenings(names)))
     labels = connected_components(pairs.selectExpr("other as link", "explode(array(name, other)) as item"))
     grouped = materialize(
         spellings.join(labels.withColumnRenamed("item", "name"), "name", "left").withColumn(

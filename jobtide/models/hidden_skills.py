@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from jobtide.models.evaluation import Evaluation
 from jobtide.operators.bounded import broadcast_if_small
+from jobtide.operators.pairs import co_occurrences, skill_sets
 from jobtide.operators.runs import is_recent
 from jobtide.operators.skew import join_skewed
 from jobtide.operators.tagging import tagged_postings
-from jobtide.reports.demand import co_occurrences, skill_sets
 from jobtide.workspace import materialize, save_table
 
 SUGGESTIONS = 3
-# A pair's frequency is blended with the skill's overall one, as if from this many more postings.
+# What a rare skill suggests is damped, as if this many more postings had that skill alone.
 PRIOR_POSTINGS = 5
 
 # The condition that every posting meets. No skill's name is empty, and it sorts before them all.
@@ -22,10 +22,9 @@ _ANY = ""
 def learn_associations(tagged: DataFrame) -> DataFrame:
     """The model: the `chance` of each `skill` among the postings that have `given`."""
     pairs = co_occurrences(skill_sets(tagged).withColumn("skills", F.array_prepend("skills", _ANY)))
-    both_ways = F.expr("inline(array_distinct(array(struct(skill_a as given, skill_b as skill), struct(skill_b as given, skill_a as skill))))")
     with_given = F.max("together").over(Window.partitionBy("given"))
     return (
-        pairs.select(both_ways, "together")
+        pairs.selectExpr("stack(2, skill_a, skill_b, skill_b, skill_a) as (given, skill)", "together")
         .select("given", "skill", (F.col("together") / (with_given + PRIOR_POSTINGS)).alias("chance"))
         .where((F.col("skill") != F.col("given")) & (F.col("skill") != _ANY))
     )
@@ -69,13 +68,15 @@ def suggest_hidden_skills(postings: DataFrame, tags: DataFrame, folder: str) ->
     earlier = cases.where("not recent").withColumnRenamed("known", "skills")
     associations = save_table(learn_associations(earlier), f"{folder}/model")
     by_set = suggest(cases.select("known").distinct(), associations)
-    suggestions = save_table(
-        join_skewed(cases, by_set, ["known"], ["posting_id"], "left").withColumn("suggested", F.ifnull("suggested", F.array())),
-        f"{folder}/suggestions",
-    )
+    joined = join_skewed(cases, by_set, ["known"], ["posting_id"], "left")
+    suggestions = save_table(joined.withColumn("suggested", F.ifnull("suggested", F.array())), f"{folder}/suggestions")
+    _hit_rate(suggestions, associations).report(postings.sparkSession, folder)
+    return suggestions.select("posting_id", "withheld", F.array_join("suggested", "|").alias("suggestions"))
 
+
+def _hit_rate(suggestions: DataFrame, associations: DataFrame) -> Evaluation:
+    """How often a withheld skill is suggested, against always suggesting the commonest skills."""
     commonest = associations.where(F.col("given") == _ANY).select(_likeliest("chance")).scalar()
     guesses = F.col("suggested"), F.slice(F.array_except(commonest, "known"), 1, SUGGESTIONS)
     hits = [F.array_contains(guess, F.col("withheld")) for guess in guesses]
-    Evaluation.measure(suggestions.where(F.isnotnull("withheld")), "hit rate", *hits).report(postings.sparkSession, folder)
-    return suggestions.select("posting_id", "withheld", F.array_join("suggested", "|").alias("suggestions"))
+    return Evaluation.measure(suggestions.where(F.isnotnull("withheld")), "hit rate", *hits)

@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from jobtide.functions.numbers import pay
 from jobtide.functions.text import words
 from jobtide.models.evaluation import Evaluation
+from jobtide.operators.bounded import empty_frame
 from jobtide.operators.ranks import quantile, value_ranks
 from jobtide.operators.runs import is_recent
 from jobtide.operators.skew import join_skewed
 from jobtide.operators.tagging import with_tags
+from jobtide.schemas import column_names
 from jobtide.workspace import materialize, save_table
 
+ESTIMATES = "posting_id string, held_out boolean, pay double, estimated_pay double"
 HASHED_FEATURES = 1024
 GROUPS = ("city_query", "company")
 # A group's effect is shrunk as if this many more of its postings had shown none.
@@ -106,13 +109,19 @@ def model_inputs(postings: DataFrame, tags: DataFrame) -> DataFrame:
 def estimate_salaries(postings: DataFrame, tags: DataFrame, folder: str) -> DataFrame:
     """Train on earlier postings, and write the model, all estimates and the error to a new `folder`."""
     spark = postings.sparkSession
+    if postings.isEmpty():
+        return empty_frame(spark, ESTIMATES)
     inputs = materialize(model_inputs(postings, tags))
     examples = inputs.where("pay is not null and not held_out")
     SalaryModel.fit(examples).save(f"{folder}/model")
     scored = SalaryModel.load(spark, f"{folder}/model").estimate(inputs)
-    estimates = save_table(scored.select("posting_id", "held_out", "pay", "estimated_pay"), f"{folder}/estimates")
+    estimates = save_table(scored.select(*column_names(ESTIMATES)), f"{folder}/estimates")
+    _held_out_error(estimates, examples).report(spark, folder)
+    return estimates
+
 
+def _held_out_error(estimates: DataFrame, examples: DataFrame) -> Evaluation:
+    """The error of the estimates, against giving every posting the median pay of the examples."""
     median = value_ranks(examples, [], F.col("pay")).select(quantile(0.5)).scalar()
     errors = [F.abs(F.log(guess / F.col("pay"))) for guess in (F.col("estimated_pay"), median)]
-    Evaluation.measure(estimates.where("held_out and pay is not null"), "absolute log error", *errors).report(spark, folder)
-    return estimates
+    return Evaluation.measure(estimates.where("held_out and pay is not null"), "absolute log error", *errors)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.text import pipe_joined
 from jobtide.operators.bounded import collect_bounded
+from jobtide.operators.pairs import skill_sets
 from jobtide.operators.skew import join_skewed
 from jobtide.operators.tagging import tagged_postings
-from jobtide.reports.demand import skill_sets
 from jobtide.sources.settings import MAX_SKILLS
 from jobtide.workspace import materialize, save_table
 
@@ -51,7 +51,8 @@ def _assign_segments(sets: DataFrame, k: int) -> DataFrame:
     skills = collect_bounded(sets.select(F.explode("skills")).distinct(), MAX_SKILLS, "skills")
     if not skills:
         return sets.withColumn("segment", F.lit(0))
-    vectors = CountVectorizerModel.from_vocabulary(sorted(name for (name,) in skills), "skills", "features").transform(sets)
+    vocabulary = sorted(name for (name,) in skills)
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "skills", "features").transform(sets)
     model = KMeans(k=k, weightCol="postings", predictionCol="segment", seed=1).fit(vectors)
     return _fill_empty_segments(materialize(model.transform(vectors).drop("features")), k)
 

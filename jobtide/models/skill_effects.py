@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.operators.bounded import collect_bounded, local_frame
+from jobtide.operators.pairs import pairs_within
 from jobtide.operators.tagging import with_tags
-from jobtide.reports.demand import pairs_in_sets
 from jobtide.reports.salaries import paid_postings
 from jobtide.sources.settings import MAX_SKILLS
 
@@ -31,7 +31,7 @@ def skill_salary_effects(
         .groupBy(F.array_append(terms, F.lit(None).cast("string")).alias("skills"))
         .agg(F.count("*").alias("postings"), F.sum(F.log("pay")).alias("log_pay"))
     )
-    sums = pairs_in_sets(sets).groupBy("skill_a", "skill_b").agg(F.sum("postings"), F.sum("log_pay"))
+    sums = pairs_within(sets, "skills", "a", "b").groupBy("a", "b").agg(F.sum("postings"), F.sum("log_pay"))
     cells = collect_bounded(sums, MAX_SKILLS**2 // 2, "pairs of skills")
 
     names = list({first for first, *_ in cells})

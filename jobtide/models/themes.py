@@ -9,19 +9,29 @@ every call and can be read as they are.
 from collections import defaultdict
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtide.functions.skills import Dictionary, any_skill_pattern
+from jobtide.functions.skills import Dictionary, fold_case, without_skills
 from jobtide.functions.times import week_start
-from jobtide.operators.bounded import broadcast_if_small, collect_bounded, local_frame
+from jobtide.operators.bounded import collect_bounded, local_frame
 from jobtide.operators.dedup import distinct_postings
-from jobtide.reports.demand import co_occurrences, skill_sets
+from jobtide.operators.pairs import pairs_within
 from jobtide.workspace import materialize
 
-MAX_PHRASES = 200_000
-# How far a phrase must raise another's chance, from its usual share towards 1, to belong to it.
-MIN_CERTAINTY = 0.8
+MAX_PHRASES = 100_000
+# A phrase belongs to one that comes with this share of its uses...
+MIN_CONFIDENCE = 0.8
+# ...and this much more often than usual, or else stock wording in every posting would own them all.
+MIN_LIFT = 1.5
+
+# Words that say nothing about a job, beyond Spark's English stop words.
+FILLER_WORDS = """
+    across ahead along also among around behind every may might must several shall soon via well within without
+    one two three four five six seven eight nine ten
+    apply bring candidate company department group growing hiring job join know looking need needs opening
+    position role seeking team unit want wants
+""".split()
 
 # Markup, and the half word before the ellipsis of a cut-off snippet.
 _NOISE = r"<[^<>]*+>|&\w++;|(?<!\p{L})\p{L}++…\z"
@@ -29,62 +39,56 @@ _NOISE = r"<[^<>]*+>|&\w++;|(?<!\p{L})\p{L}++…\z"
 _TOKEN = r"(?U)(\p{L}[\p{L}\p{M}]*+(?:-\p{L}++)*+)|[^\p{L}\s]++"
 
 
-def _content_words(description: str) -> Column:
-    """The words of a text in order, with null for each stop word and punctuation mark."""
-    stops = ["", *StopWordsRemover.loadDefaultStopWords("english")]
-    tokens = F.regexp_extract_all(F.lower(F.regexp_replace(description, _NOISE, ".")), F.lit(_TOKEN), 1)
-    return F.transform(tokens, lambda token: F.when(~token.isin(stops), token))
-
-
-def posting_phrases(postings: DataFrame) -> DataFrame:
-    """Each posting's week, role and distinct `phrases`."""
+def posting_phrases(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Each posting's week, role and distinct `phrases`. None crosses a skill or a punctuation mark."""
+    stops = ["", *StopWordsRemover.loadDefaultStopWords("english"), *FILLER_WORDS]
+    text = F.regexp_replace(without_skills(F.col("description"), F.col("folded"), dictionary, "."), _NOISE, ".")
+    tokens = F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 1)
     pairs = F.transform("words", lambda word, place: F.concat(word, F.lit(" "), F.get("words", place + 1)))
-    return distinct_postings(postings).withColumn("words", _content_words("description")).select(
-        "posting_id",
-        week_start("pulled_at").alias("week_start"),
-        "title_bucket",
-        F.array_distinct(F.array_compact(pairs)).alias("phrases"),
-    )
-
-
-def _frequent_only(described: DataFrame, min_postings: float) -> DataFrame:
-    uses = described.withColumn("phrase", F.explode("phrases"))
-    frequent = uses.groupBy("phrase").count().where(F.col("count") >= min_postings).select("phrase")
     return (
-        uses.join(broadcast_if_small(frequent), "phrase")
-        .groupBy("posting_id", "week_start", "title_bucket")
-        .agg(F.sort_array(F.collect_list("phrase")).alias("phrases"))
+        distinct_postings(postings)
+        .withColumn("folded", fold_case(F.col("description")))
+        .withColumn("words", F.transform(tokens, lambda token: F.when(~token.isin(stops), token)))
+        .select(
+            "posting_id",
+            week_start("pulled_at").alias("week_start"),
+            "title_bucket",
+            F.array_distinct(F.array_compact(pairs)).alias("phrases"),
+        )
     )
 
 
-def discover_themes(phrased: DataFrame, total: int, dictionary: Dictionary) -> DataFrame:
-    """Each frequent `phrase` of `total` postings with its `theme` and the theme's other phrases."""
-    pairs = co_occurrences(skill_sets(phrased.withColumnRenamed("phrases", "skills")))
-    both_ways = pairs.selectExpr("stack(2, skill_a, skill_b, skill_b, skill_a) as (phrase, other)", "together")
-    counted = both_ways.withColumns(
-        {f"{side}_count": F.max("together").over(Window.partitionBy(side)) for side in ("other", "phrase")}
-    )
-    usual = F.col("other_count") / max(total, 1)
-    belongs = F.expr("together / phrase_count") >= usual + MIN_CERTAINTY * (1 - usual)
-    owners = counted.where(belongs | F.expr("phrase = other")).groupBy("phrase", "phrase_count").agg(
-        F.max(F.struct("other_count", "other"))["other"].alias("owner")
+def discover_themes(described: DataFrame, total: int, min_postings: float) -> dict[str, list[str]]:
+    """Each theme with its phrases, commonest first, from the `posting_phrases` of `total` postings."""
+    counted = described.select(F.explode("phrases").alias("phrase")).groupBy("phrase").count()
+    counts = dict(collect_bounded(counted.where(F.col("count") >= min_postings), MAX_PHRASES, "frequent phrases"))
+    frequent = F.sort_array(F.filter("phrases", lambda phrase: phrase.isin(list(counts))))
+    owners = _owners(described.select(frequent.alias("phrases")), total)
+    owner_of = dict(collect_bounded(owners, MAX_PHRASES, "frequent phrases"))
+
+    themes = defaultdict(list)
+    for phrase in sorted(counts, key=lambda phrase: (-counts[phrase], phrase)):
+        theme = phrase
+        while owner_of[theme] != theme:
+            theme = owner_of[theme]
+        themes[theme].append(phrase)
+    return themes
+
+
+def _owners(phrase_lists: DataFrame, total: int) -> DataFrame:
+    """Each phrase with the commonest one that it belongs to, which may be itself."""
+    pairs = pairs_within(phrase_lists, "phrases", "a", "b").groupBy("a", "b").agg(F.count("*").alias("together"))
+    own_counts = {f"{side}_count": F.max("together").over(Window.partitionBy(side)) for side in ("other", "phrase")}
+    confidence = F.col("together") / F.col("phrase_count")
+    lifted = confidence * total >= MIN_LIFT * F.col("other_count")
+    mutual = F.col("together") >= MIN_CONFIDENCE * F.col("other_count")
+    return (
+        pairs.selectExpr("stack(2, a, b, b, a) as (phrase, other)", "together")
+        .withColumns(own_counts)
+        .where((confidence >= MIN_CONFIDENCE) & (lifted | mutual))
+        .groupBy("phrase")
+        .agg(F.min_by("other", F.struct(-F.col("other_count"), "other")))
     )
-    is_skill = F.col("phrase").rlike(any_skill_pattern(dictionary))
-    found = {row.phrase: row for row in collect_bounded(owners.withColumn("is_skill", is_skill), MAX_PHRASES, "phrases")}
-
-    members = defaultdict(list)
-    for row in sorted(found.values(), key=lambda row: (-row.phrase_count, row.phrase)):
-        head = row
-        while head.owner != head.phrase:
-            head = found[head.owner]
-        if not (row.is_skill or head.is_skill):
-            members[head.phrase].append(row.phrase)
-    rows = [
-        (phrase, theme, "|".join(other for other in phrases if other != theme) or None)
-        for theme, phrases in members.items()
-        for phrase in phrases
-    ]
-    return local_frame(phrased.sparkSession, rows, "phrase string, theme string, related_phrases string")
 
 
 def theme_shares(
@@ -92,16 +96,22 @@ def theme_shares(
 ) -> DataFrame:
     """Per role and week, the postings that touch each theme and their share of all new postings.
 
-    A phrase counts as frequent if it is in `min_share` of all postings and in `min_postings`.
+    A phrase counts as frequent if it is in `min_share` of all postings and in `min_postings`. So
+    the number of frequent phrases depends on the length of a description, not on their number.
     """
     period = ["title_bucket", "week_start"]
-    described = materialize(posting_phrases(postings))
+    described = materialize(posting_phrases(postings, dictionary))
     sizes = materialize(described.groupBy(*period).agg(F.count("*").alias("postings")))
     total = sizes.select(F.sum("postings")).first()[0] or 0
-    phrased = materialize(_frequent_only(described, max(min_postings, min_share * total)))
+    themes = discover_themes(described, total, max(min_postings, min_share * total))
+    members = local_frame(
+        postings.sparkSession,
+        [(phrase, theme, "|".join(phrases[1:]) or None) for theme, phrases in themes.items() for phrase in phrases],
+        "phrase string, theme string, related_phrases string",
+    )
     return (
-        phrased.withColumn("phrase", F.explode("phrases"))
-        .join(F.broadcast(discover_themes(phrased, total, dictionary)), "phrase")
+        described.withColumn("phrase", F.explode("phrases"))
+        .join(F.broadcast(members), "phrase")
         .groupBy("theme", "related_phrases", *period)
         .agg(F.count_distinct("posting_id").alias("posting_count"))
         .join(sizes, period)

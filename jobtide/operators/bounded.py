@@ -24,7 +24,12 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
 def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """A narrow frame, marked for broadcast if it is small and left to a shuffle join if not."""
     frame = materialize(frame)
-    return F.broadcast(frame) if frame.count() <= max_rows else frame
+    return F.broadcast(frame) if frame.offset(max_rows).isEmpty() else frame
+
+
+def rows_matching(table: DataFrame, batch: DataFrame, key: str = "posting_id") -> DataFrame:
+    """The rows of a large `table` whose `key` is in `batch`. A small batch spares it the shuffle."""
+    return table.join(broadcast_if_small(batch.select(key).distinct()), key, "left_semi")
 
 
 def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -46,7 +46,7 @@ def unseen_postings(
 
 def label_outcomes(results: DataFrame, stored: DataFrame) -> DataFrame:
     """Each raw result's outcome (new, duplicate or malformed) and the result that won its id."""
-    sightings = materialize(parse_results(results).select(*RESULT_ORDER, "posting_id").distinct())
+    sightings = materialize(parse_results(results, fields=()).select(*RESULT_ORDER, "posting_id").distinct())
     winners = unseen_postings(sightings, stored, RESULT_ORDER, ["result_id"]).withColumnRenamed(
         "result_id", "winner_result_id"
     )

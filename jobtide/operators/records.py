@@ -1,73 +1,80 @@
 """From the loosely typed JSON of a search result to typed posting columns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.config import CURRENCY
-from jobtide.functions.json import is_object, parse_json
+from jobtide.functions.json import computed_once, parse_json, parse_variant
 from jobtide.functions.numbers import decimal_number
 
-# Posting columns and where a result holds them.
+# Columns and where a result holds them. The last two occur only in one-document archives.
 FIELD_PATHS = {
-    "posting_id": "$.id",
-    "title": "$.title",
-    "company": "$.company.display_name",
-    "location": "$.location.display_name",
-    "salary_min": "$.salary_min",
-    "salary_max": "$.salary_max",
-    "category": "$.category.label",
-    "contract_type": "$.contract_type",
-    "created_date": "$.created",
-    "description": "$.description",
-    "redirect_url": "$.redirect_url",
+    "posting_id": "id",
+    "title": "title",
+    "company": "company.display_name",
+    "location": "location.display_name",
+    "salary_min": "salary_min",
+    "salary_max": "salary_max",
+    "category": "category.label",
+    "contract_type": "contract_type",
+    "created_date": "created",
+    "description": "description",
+    "redirect_url": "redirect_url",
+    "title_bucket": "_title_bucket",
+    "city_query": "_city_query",
 }
+SEARCH_FIELDS = ("title_bucket", "city_query")
+POSTING_FIELDS = tuple(name for name in FIELD_PATHS if name not in SEARCH_FIELDS)
+SALARIES = ("salary_min", "salary_max")
 
 # How the JSON values that count as blank read as text. The same text in quotes is a real value.
-_BLANK_VALUES = ("0", "0.0", "-0.0", "false", "[]", "{}")
-
-
-def with_record(results: DataFrame) -> DataFrame:
-    """Add `record`, the `payload` text as a variant; null if it is not JSON."""
-    # Filters are not pushed through a generator, so they cannot repeat the parsing.
-    return results.withColumn("record", F.explode_outer(F.array(parse_json("payload"))))
+_BLANK_VALUES = ("0", "-0", "0.0", "-0.0", "false", "[]", "{}")
 
 
-def flatten_records(records: DataFrame, currency: str = CURRENCY) -> DataFrame:
-    """Add the posting fields of the variant `record`, and the `reason` to reject it, if any.
+def parse_results(
+    results: DataFrame, fields: Sequence[str] = POSTING_FIELDS, currency: str = CURRENCY
+) -> DataFrame:
+    """Add `posting_id`, `title` and the other `fields` of each `payload`, and the reject `reason`.
 
-    A record is rejected as `not_object`, `no_id` or `no_title`. It then has no `posting_id`, so
-    it cannot claim an id from a sound copy that comes later.
+    A result is rejected as `not_object`, `no_id` or `no_title`. It then has no `posting_id`, so it
+    cannot claim an id from a sound copy that comes later. Fields that are not named are skipped
+    over, which halves the cost where only the id matters.
     """
-    texts = records.withColumns(
-        {name: F.try_variant_get("record", path, "string") for name, path in FIELD_PATHS.items()}
-    )
-    no_id = F.when(is_object("record"), "no_id").otherwise("not_object")
-    reason = F.when(_is_blank("posting_id"), no_id).when(_is_blank("title"), "no_title")
-    return texts.withColumn("reason", reason).withColumns(
-        {
-            "posting_id": F.when(F.isnull("reason"), F.col("posting_id")),
-            "salary_min": decimal_number(F.col("salary_min")),
-            "salary_max": decimal_number(F.col("salary_max")),
-            "currency": F.lit(currency),
-        }
+    names = dict.fromkeys(["posting_id", "title", *fields])
+    record = parse_json("payload", f"struct<{','.join(_field_type(FIELD_PATHS[name]) for name in names)}>")
+    reason = (
+        F.when(F.isnull("_record"), "not_object")
+        .when(_is_blank("id"), "no_id")
+        .when(_is_blank("title"), "no_title")
     )
+    values = {name: F.col(f"_record.{FIELD_PATHS[name]}") for name in names}
+    values |= {name: decimal_number(values[name]) for name in SALARIES if name in names}
+    values |= {"posting_id": F.when(F.isnull("reason"), values["posting_id"]), "currency": F.lit(currency)}
+    judged = results.withColumn("_record", computed_once(record)).withColumn("reason", reason)
+    return judged.withColumns(values).drop("_record")
+
+
+def _field_type(path: str) -> str:
+    parent, _, child = path.partition(".")
+    return f"{parent}:struct<{child}:string>" if child else f"{parent}:string"
 
 
-def _is_blank(name: str) -> Column:
-    text = F.col(name)
-    json_value = F.try_variant_get("record", FIELD_PATHS[name], "variant")
-    unquoted = F.schema_of_variant(json_value) != "STRING"
-    return text.isNull() | (text == "") | (text.isin(*_BLANK_VALUES) & unquoted)
+def _is_blank(field: str) -> Column:
+    text = F.col(f"_record.{field}")
+    unquoted = F.schema_of_variant(parse_variant("payload", field=field)) != "STRING"
+    return F.when(text.isin(*_BLANK_VALUES), unquoted).otherwise(text.isNull() | (text == ""))
 
 
-def parse_results(results: DataFrame, currency: str = CURRENCY) -> DataFrame:
-    """Add the posting fields and the reject `reason` of each `payload`."""
-    return flatten_records(with_record(results), currency).drop("record")
+def valid_results(results: DataFrame, fields: Sequence[str] = POSTING_FIELDS) -> DataFrame:
+    """The results that have an id and a title, with `fields` in place of their `payload`."""
+    return parse_results(results, fields).where(F.isnull("reason")).drop("reason", "payload")
 
 
-def valid_results(results: DataFrame, currency: str = CURRENCY) -> DataFrame:
-    """The results that have an id and a title, with posting fields in place of `payload`."""
-    return parse_results(results, currency).where(F.isnull("reason")).drop("reason", "payload")
+def sightings_in(results: DataFrame) -> DataFrame:
+    """The valid results with their `posting_id`, for work that needs no other field."""
+    return valid_results(results, fields=())
 
 
 def distinct_results(results: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.config import CITIES, CURRENCY, TITLES, Paging
-from jobtide.functions.json import is_object, parse_json
+from jobtide.functions.json import json_type, parse_json, parse_variant
 from jobtide.functions.times import run_id
 from jobtide.operators.ranks import with_running_total
 from jobtide.operators.records import parse_results
@@ -65,8 +65,11 @@ class SearchPlan:
 
 
 def page_content(status: Column, body: Column) -> Column:
-    """The `count` and `results` of a good page; null for an error status or an unreadable body."""
-    content = parse_json(body, "struct<count:bigint,results:array<variant>>")
+    """The outline of a good page; null for an error status or an unreadable body.
+
+    It holds the page's `count`, and in `results` one element per result, null if it is no object.
+    """
+    content = parse_json(body, "struct<count:bigint,results:array<struct<>>>")
     return F.when(status < _FIRST_ERROR_STATUS, content)
 
 
@@ -75,29 +78,37 @@ def result_count(content: Column) -> Column:
     return F.coalesce(F.array_size(content["results"]), F.lit(0))
 
 
+def pages_needed(total: Column, paging: Paging) -> Column:
+    """How many pages a search needs if its first page reports `total` matches; 1 if unknown."""
+    return F.least(F.greatest(F.ceil(total / paging.page_size), F.lit(1)), F.lit(paging.max_pages)).cast("int")
+
+
 def _payloads(body: Column, content: Column) -> Column:
     """Each result of a good page as JSON text."""
     # Reading as strings keeps an object's key order and number types, but unquotes a bare string.
     texts = F.from_json(body, "results array<string>")["results"]
-    payloads = F.zip_with(
+    requoted = F.zip_with(
         texts,
-        content["results"],
-        lambda text, value: F.when(is_object(value), text).otherwise(F.to_json(value)),
+        parse_variant(body, "array<variant>", "results"),
+        lambda text, value: F.when(json_type(value).isin("string", "null"), F.to_json(value)).otherwise(text),
+    )
+    return (
+        F.when(result_count(content) == 0, F.array())
+        .when(F.exists(content["results"], F.isnull), requoted)
+        .otherwise(texts)
     )
-    return F.coalesce(payloads, F.array())
 
 
 def page_results(pages: DataFrame) -> DataFrame:
     """One row per result of every good page, needed or not, with its run, search and position."""
     content = F.col("content")
-    title = parse_json("record", "struct<title:variant>")["title"]
     return (
         pages.dropDuplicates(list(PAGE_KEY))
         .withColumn("content", page_content(F.col("status"), F.col("body")))
         .withColumns({"run_id": run_id("pulled_at"), "reported_count": F.ifnull(content["count"], F.lit(0))})
         .select("*", F.posexplode(_payloads(F.col("body"), content)).alias("pos", "record"))
-        .withColumn("title", title)
-        .withColumn("title", F.when(F.schema_of_variant("title") == "STRING", F.col("title").cast("string")))
+        .withColumn("title", F.from_json("record", "title variant")["title"])
+        .withColumn("title", F.when(json_type("title") == "string", F.col("title").cast("string")))
         .select(*PAGE_KEY, "pos", "run_id", "reported_count", "record", "title")
     )
 
@@ -124,9 +135,8 @@ def resolve_searches(pages: DataFrame, plan: SearchPlan, runs: Sequence[datetime
 
     numbers = F.sequence(F.lit(1), F.lit(paging.max_pages))
     total = F.coalesce(F.col("pages")[0]["content"]["count"], F.lit(0))
-    calls = F.least(F.greatest(F.ceil(total / paging.page_size), F.lit(1)), F.lit(paging.max_pages))
     needed = searches.withColumn("pages", F.transform(numbers, _read_page)).withColumns(
-        {"reported_total": total, "pages": F.slice("pages", 1, calls.cast("int"))}
+        {"reported_total": total, "pages": F.slice("pages", 1, pages_needed(total, paging))}
     )
     bad_pages = F.filter("pages", lambda page: page["content"].isNull())
     outcome = {
@@ -177,7 +187,7 @@ def search_records(searches: DataFrame, runs: Sequence[datetime], currency: str
     results = with_run_no(searches, runs).select(
         "*", F.posexplode_outer("results").alias("position", "payload")
     )
-    return parse_results(results.drop("results"), currency).withColumns(
+    return parse_results(results.drop("results"), currency=currency).withColumns(
         {
             "reason": F.when(F.isnotnull("position"), F.col("reason")),
             "payload": F.when(F.isnotnull("reason"), F.col("payload")),

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.functions.windows import across_summary
 from jobtide.session import shuffle_partitions
 
 MAX_HOT_KEYS = 2_000
+# Salts are hashed to tasks at random, so it takes several per task to load them evenly.
+SALTS_PER_TASK = 8
 
 
 def join_skewed(
@@ -16,26 +19,29 @@ def join_skewed(
     """An inner or left join that spreads the commonest keys of `facts` over all tasks.
 
     With P shuffle partitions, only the P commonest keys can hold more than a task's fair share.
-    Their rows are salted by a hash of `spread_by`, and only their `lookup` rows are repeated for
-    each salt. Rows with a null key match nothing and are salted too.
+    They divide a fixed number of salts by their size. Their rows pick a salt by a hash of
+    `spread_by`, and only their `lookup` rows are repeated, once per salt. Rows with a null key
+    match nothing and are spread too.
 
     `facts` is read twice, once for its keys alone, so materialize it if it is costly.
     """
-    ways = shuffle_partitions(facts.sparkSession)
+    tasks = shuffle_partitions(facts.sparkSession)
+    salts = SALTS_PER_TASK * tasks
+    share = F.col("_rows") / F.sum("_rows").over(across_summary())
     hot = F.broadcast(
         facts.groupBy(*keys)
         .agg(F.count("*").alias("_rows"))
         .orderBy(F.desc("_rows"), *keys)
-        .limit(min(ways, MAX_HOT_KEYS))
-        .select(*keys, F.lit(ways).alias("_ways"))
+        .limit(min(tasks, MAX_HOT_KEYS))
+        .select(*keys, F.ceil(share * salts).alias("_salts"))
     )
     keyless = F.array_contains(F.array(*[F.isnull(key) for key in keys]), True)
-    key_ways = F.coalesce("_ways", F.lit(1))
-    salt = F.pmod(F.xxhash64(*spread_by), F.when(keyless, ways).otherwise(key_ways)).cast("int")
-    salted = facts.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_ways")
+    key_salts = F.coalesce("_salts", F.lit(1))
+    salt = F.pmod(F.xxhash64(*spread_by), F.when(keyless, salts).otherwise(key_salts))
+    salted = facts.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_salts")
     repeated = (
         lookup.join(hot, list(keys), "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), key_ways - 1)))
-        .drop("_ways")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), key_salts - 1)))
+        .drop("_salts")
     )
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

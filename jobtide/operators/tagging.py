@@ -39,6 +39,11 @@ def match_forms(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
     )
 
 
+def absent_tags(tags: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of `tags` that `stored` does not hold yet."""
+    return tags.join(stored.distinct(), ["posting_id", "skill"], "left_anti")
+
+
 def with_tags(postings: DataFrame, tags: DataFrame) -> DataFrame:
     """Each posting once, with `skills`: its distinct tags in byte order, empty if it has none."""
     joined = distinct_postings(postings).join(_tag_lists(tags), "posting_id", "left")

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from jobtide.config import CURRENCY, SKILLS
 from jobtide.functions.skills import Dictionary
-from jobtide.operators.counters import run_counters, search_counters
+from jobtide.operators.counters import count_searches, run_counters, search_counters
 from jobtide.operators.dedup import unseen_postings
 from jobtide.operators.runs import list_runs
 from jobtide.operators.searches import FETCH_ORDER, SearchPlan, resolve_searches, search_records
-from jobtide.operators.tagging import match_tags
+from jobtide.operators.tagging import absent_tags, match_tags
 from jobtide.sources.landing import read_pages
 from jobtide.sources.store import Store
 from jobtide.sources.table_set import Change
@@ -30,13 +30,23 @@ def ingest_landing(
     Returns those runs. All of them are loaded in one pass and become visible together, with the
     same outcome as loading them one by one.
     """
-    logged = list_runs(store.run_log(), "run_timestamp")
-    pages = read_pages(store.spark, landing, skip=logged)
-    runs = sorted(set(list_runs(pages)) - set(logged))
+    pages, runs = _pending(store, landing)
     ingest_runs(store, pages, runs, plan, dictionary)
     return runs
 
 
+def preview_landing(store: Store, landing: str, plan: SearchPlan) -> DataFrame:
+    """The rows that `ingest_landing` would add to the run log. The store is left as it is."""
+    pages, runs = _pending(store, landing)
+    return run_counters(count_searches(pages, plan, store.postings(), runs), runs)
+
+
+def _pending(store: Store, landing: str) -> tuple[DataFrame, list[datetime]]:
+    logged = store.logged_runs()
+    pages = read_pages(store.spark, landing, skip=logged)
+    return pages, sorted(set(list_runs(pages)) - set(logged))
+
+
 def ingest_runs(
     store: Store, pages: DataFrame, runs: Sequence[datetime], plan: SearchPlan, dictionary: Dictionary
 ) -> None:
@@ -69,10 +79,5 @@ def add_postings(store: Store, change: Change, postings: DataFrame, dictionary:
     Only these postings are tagged, so the cost of the patterns follows the new rows.
     """
     added = change.append("postings", postings)
-    change.append("posting_skills", missing_tags(added, store.tags(), dictionary))
+    change.append("posting_skills", absent_tags(match_tags(added, dictionary), store.possible_orphans()))
     return added
-
-
-def missing_tags(postings: DataFrame, stored: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """The tags that `postings` deserve and `stored` does not hold yet."""
-    return match_tags(postings, dictionary).join(stored.distinct(), ["posting_id", "skill"], "left_anti")

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 
 from jobtide.functions.skills import Dictionary
+from jobtide.operators.bounded import broadcast_if_small, rows_matching
 from jobtide.operators.dedup import distinct_postings
-from jobtide.plans.ingest import missing_tags
-from jobtide.sources.store import Store
+from jobtide.operators.tagging import absent_tags, match_tags
+from jobtide.sources.store import NO_ORPHANS, Store
 
 
 def retag(store: Store, dictionary: Dictionary) -> DataFrame:
     """Add the tags that stored postings lack under `dictionary`, and return them. None is removed."""
-    missing = missing_tags(distinct_postings(store.postings()), store.tags(), dictionary)
+    missing = absent_tags(match_tags(distinct_postings(store.postings()), dictionary), store.tags())
     with store.change() as change:
         return change.append("posting_skills", missing)
 
@@ -21,7 +22,7 @@ def remove_postings(store: Store, requests: DataFrame) -> None:
     Both tables change at once. The files of the earlier version stay where they are; see
     `Store.unused_folders`.
     """
-    requested = requests.select("posting_id").distinct()
+    requested = broadcast_if_small(requests.select("posting_id").distinct())
     _rewrite(store, store.postings().join(requested, "posting_id", "left_anti"), store.tags())
 
 
@@ -39,5 +40,6 @@ def repair(store: Store) -> None:
 
 def _rewrite(store: Store, postings: DataFrame, tags: DataFrame) -> None:
     with store.change() as change:
-        kept = change.replace("postings", postings).select("posting_id").distinct()
-        change.replace("posting_skills", tags.join(kept, "posting_id", "left_semi"))
+        kept = change.replace("postings", postings)
+        change.replace("posting_skills", rows_matching(tags, kept))
+        change.mark(NO_ORPHANS, True)

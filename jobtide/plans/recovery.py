@@ -9,8 +9,8 @@ from jobtide import schemas
 from jobtide.functions.numbers import decimal_number
 from jobtide.functions.skills import Dictionary
 from jobtide.operators.dedup import unseen_postings
-from jobtide.operators.records import flatten_records
 from jobtide.operators.runs import list_runs
+from jobtide.operators.tagging import absent_tags
 from jobtide.plans.ingest import add_postings, load_searches
 from jobtide.sources.archive import RawArchive
 from jobtide.sources.csv_files import parse_csv_files
@@ -23,8 +23,7 @@ DOCUMENT_ORDER = ("pulled_at", "file_name", "position")
 
 def replay_archive(store: Store, archive: RawArchive, dictionary: Dictionary) -> list[datetime]:
     """Load the runs of another store's raw archive that are not logged yet, and return them."""
-    logged = list_runs(store.run_log(), "run_timestamp")
-    runs = sorted(set(list_runs(archive.searches())) - set(logged))
+    runs = sorted(set(list_runs(archive.searches())) - set(store.logged_runs()))
     if runs:
         load_searches(store, archive.searches(runs), runs, dictionary)
     return runs
@@ -35,11 +34,8 @@ def replay_documents(store: Store, archive_files: DataFrame, dictionary: Diction
 
     Unreadable files and malformed records go to the quarantine under their file's name, once.
     """
-    records = flatten_records(document_records(parse_documents(archive_files)))
-    reason = F.when(F.isnull("pulled_at"), "unreadable_file").when(F.isnotnull("position"), F.col("reason"))
-    payload = F.when(F.isnotnull("reason"), F.to_json("record"))
     with JobFolder(store.spark, "replay") as scratch, store.change() as change:
-        staged = scratch.stage("records", records.withColumns({"reason": reason, "payload": payload}).drop("record"))
+        staged = scratch.stage("records", document_records(parse_documents(archive_files)))
         known_files = store.quarantine().select("file_name").distinct()
         change.append("quarantine", staged.where(F.isnotnull("reason")).join(known_files, "file_name", "left_anti"))
         add_postings(store, change, unseen_postings(staged, store.postings(), DOCUMENT_ORDER), dictionary)
@@ -72,4 +68,4 @@ def restore_exports(store: Store, export_files: DataFrame) -> None:
         restored = scratch.stage("postings", latest)
         change.append("postings", restored)
         tags = restored.select("posting_id", F.explode(skills).alias("skill"))
-        change.append("posting_skills", tags.join(store.tags().distinct(), ["posting_id", "skill"], "left_anti"))
+        change.append("posting_skills", absent_tags(tags, store.possible_orphans()))

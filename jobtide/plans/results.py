@@ -23,7 +23,7 @@ def screen_results(spark: SparkSession, results: DataFrame, root: str) -> TableS
     """Split `results` into the tables `accepted` and `quarantine`, and count rejects per run."""
     tables = TableSet(spark, root, SCREENING_TABLES)
     with JobFolder(spark, "screening") as scratch, tables.change() as change:
-        parsed = parse_results(distinct_results(results))
+        parsed = parse_results(distinct_results(results), fields=())
         judged = scratch.stage("judged", parsed.select(*results.columns, "reason"))
         change.replace("accepted", judged.where(F.isnull("reason")))
         change.replace("quarantine", judged.where(F.isnotnull("reason")))

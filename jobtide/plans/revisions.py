@@ -20,7 +20,7 @@ SCHEMA = (
 def run_states(results: DataFrame) -> DataFrame:
     """Each posting's state in each run that shows it, taken from its first valid result there."""
     return (
-        valid_results(results)
+        valid_results(results, STATE)
         .groupBy("posting_id", F.col("pulled_at").alias("valid_from"))
         .agg(F.min_by(F.struct(*STATE), "result_id").alias("state"))
         .select("posting_id", "valid_from", "state.*")
@@ -67,7 +67,7 @@ class RevisionHistory(KeyedTable):
             raise ValueError(f"Run {runs[0]} is older than the history; rebuild it in a new folder")
         with JobFolder(self.spark, "revisions") as scratch, self.change() as change:
             states = scratch.stage("states", run_states(results.where(F.col("pulled_at") >= runs[0])))
-            open_versions = self.rows(states.select("posting_id")).where(F.isnull("valid_to"))
+            open_versions = self.rows(touched_by=states).where(F.isnull("valid_to"))
             self.upsert(change, changed_versions(open_versions, states))
             change.mark("runs", [run.isoformat() for run in merged + runs])
         return runs

@@ -1,26 +1,14 @@
 """Counting landed runs against a store, and keeping those counts in a CSV log of their own."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtide.operators.counters import run_counters, search_counters
-from jobtide.operators.dedup import unseen_postings
+from jobtide.operators.counters import count_searches, run_counters
 from jobtide.operators.runs import list_runs
-from jobtide.operators.searches import FETCH_ORDER, SEARCH_KEY, SearchPlan, resolve_searches, search_records
+from jobtide.operators.searches import SearchPlan
 from jobtide.sources.store import RUN_LOG_TABLE
 from jobtide.sources.table_set import TableSet
-from jobtide.workspace import materialize
-
-
-def count_searches(pages: DataFrame, plan: SearchPlan, stored: DataFrame, runs: Sequence[datetime]) -> DataFrame:
-    """The `search_counters` that ingesting `runs` on top of the `stored` postings would give."""
-    records = search_records(resolve_searches(pages, plan, runs), runs)
-    outline = materialize(
-        records.select(*SEARCH_KEY, *FETCH_ORDER, "fetched", "calls", "cap_hit", "reason", "posting_id")
-    )
-    return search_counters(outline, unseen_postings(outline, stored, FETCH_ORDER, SEARCH_KEY))
 
 
 class RunLog(TableSet):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide import schemas
+from jobtide.operators.bounded import rows_matching
 from jobtide.operators.runs import list_runs, with_run_no
 from jobtide.reports.demand import skill_counts
 from jobtide.sources.table_set import Table, TableSet
@@ -35,7 +36,8 @@ class SkillCountTable(TableSet):
             return runs
         # The range reaches the scan, which then skips the files of other runs.
         fresh = with_run_no(postings.where(F.col("pulled_at").between(runs[0], runs[-1])), runs)
-        more = skill_counts(fresh, tags).withColumn("added", F.col("posting_count"))
+        fresh_tags = rows_matching(tags, fresh) if covered else tags
+        more = skill_counts(fresh, fresh_tags).withColumn("added", F.col("posting_count"))
         with self.change() as change:
             change.replace("counts", add_counts(self.rows().withColumn("added", F.lit(0)), more, "skill"))
             change.mark("runs", sorted(covered | {run.isoformat() for run in runs}))

@@ -1,6 +1,6 @@
 """What queries need before they can run a job on the tables of a data folder."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,20 @@ from jobtide.sources.tables import read_table, read_tables
 from jobtide.workspace import JobFolder
 
 
-def postings_and_tags(spark: SparkSession, data_dir: str) -> Sequence[DataFrame]:
+def stored_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Some of `postings`, `posting_skills` and `run_log`, from a data folder or from a store."""
+    store = Store(spark, data_dir)
+    return [store.read(name) for name in names] if store.exists else read_tables(spark, data_dir, *names)
+
+
+def stored_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings of a data folder or a store."""
+    return stored_tables(spark, data_dir, "postings")[0]
+
+
+def postings_and_tags(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The two tables that most reports read."""
-    return read_tables(spark, data_dir, "postings", "posting_skills")
+    return stored_tables(spark, data_dir, "postings", "posting_skills")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -43,4 +54,4 @@ def added_postings(store: Store, dictionary: Dictionary) -> DataFrame:
     added = store.read_own("postings")
     # A posting that was lost and has come back may have left tags, which were not written again.
     returned = added.join(store.read_adopted("posting_skills").select("posting_id").distinct(), "posting_id")
-    return with_joined_tags(added, store.read_own("posting_skills").union(match_tags(returned, dictionary)))
+    return with_joined_tags(added, store.read_own("posting_skills").unionByName(match_tags(returned, dictionary)))

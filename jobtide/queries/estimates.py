@@ -10,15 +10,15 @@ from jobtide.models.roles import classify_roles
 from jobtide.models.salary import estimate_salaries
 from jobtide.models.segments import segment_postings
 from jobtide.models.themes import theme_shares
-from jobtide.operators.records import valid_results
-from jobtide.queries.common import new_folder, postings_and_tags
+from jobtide.operators.records import sightings_in
+from jobtide.queries.common import new_folder, postings_and_tags, stored_postings
 from jobtide.reports import sketches
 from jobtide.sources.tables import read_table
 
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick salary quantiles per city, within a rank error of 0.2%."""
-    return sketches.approx_salary_quantiles(read_table(spark, data_dir, "postings"))
+    return sketches.approx_salary_quantiles(stored_postings(spark, data_dir))
 
 
 def approx_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +36,8 @@ def approx_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_known_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a Bloom filter of the stored ids. Returns which incoming ids may be among them."""
     known = sketches.KnownIdFilter(spark, new_folder(spark, "known-ids"))
-    known.build(read_table(spark, data_dir, "postings"))
-    return known.screen(valid_results(read_table(spark, data_dir, "raw_results")))
+    known.build(stored_postings(spark, data_dir))
+    return known.screen(sightings_in(read_table(spark, data_dir, "raw_results")))
 
 
 def salary_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def salary_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn roles from the text of earlier postings, and predict every posting's."""
-    return classify_roles(read_table(spark, data_dir, "postings"), new_folder(spark, "role-model"))
+    return classify_roles(stored_postings(spark, data_dir), new_folder(spark, "role-model"))
 
 
 def posting_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +67,9 @@ def skill_salary_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def description_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring themes that the default dictionary misses, with their share per role and week."""
-    return theme_shares(read_table(spark, data_dir, "postings"), SKILLS)
+    return theme_shares(stored_postings(spark, data_dir), SKILLS)
 
 
 def employer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employer behind each company name, however it was misspelt, shortened or extended."""
-    return match_employers(read_table(spark, data_dir, "postings"))
+    return match_employers(stored_postings(spark, data_dir))

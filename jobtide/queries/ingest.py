@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.functions.json import fields_of, parse_json
-from jobtide.operators.counters import run_counters
+from jobtide.functions.json import json_fields
+from jobtide.operators.counters import count_searches, run_counters
 from jobtide.operators.runs import list_runs, run_array
 from jobtide.operators.searches import SEARCH_KEY, page_results, resolve_searches
 from jobtide.plans.export import exported_skill_counts
 from jobtide.plans.ingest import ingest_landing
 from jobtide.plans.maintenance import drop_repeats
 from jobtide.plans.refresh import refresh
-from jobtide.plans.run_log import RunLog, count_searches
-from jobtide.queries.common import added_postings, landed_pages, new_folder, new_store
+from jobtide.plans.run_log import RunLog
+from jobtide.queries.common import added_postings, landed_pages, new_folder, new_store, stored_tables
 from jobtide.reports import fetching
 from jobtide.sources.archive import RawArchive, numbered_results
 from jobtide.sources.landing import read_pages, write_pages
@@ -73,7 +73,7 @@ def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all results of each run's successful searches. Returns them in fetch order."""
     archive = RawArchive(spark, new_folder(spark, "raw-archive"))
     archive.write(_searches(spark, data_dir))
-    field_names = F.array_join(F.sort_array(F.map_keys(fields_of(parse_json("record")))), ",")
+    field_names = F.array_join(F.sort_array(F.map_keys(json_fields("record"))), ",")
     return numbered_results(archive.searches()).withColumn("field_names", field_names)
 
 
@@ -99,11 +99,21 @@ def pagination_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetching.pagination_audit(_searches(spark, data_dir))
 
 
+def page_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each landed page is used, or dropped by the page cap, a failure or the grid."""
+    return fetching.page_usage(read_table(spark, data_dir, "search_pages"), read_plan(spark, data_dir))
+
+
+def monthly_call_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's calls to the search service, to hold against its quota."""
+    return fetching.monthly_call_usage(*stored_tables(spark, data_dir, "run_log"))
+
+
 def search_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetched, new, duplicate and malformed records of each successful search."""
     pages, postings = read_tables(spark, data_dir, "search_pages", "postings")
-    counted = count_searches(pages, read_plan(spark, data_dir), postings, list_runs(pages))
-    return counted.where("not failed").select(*SEARCH_KEY, "fetched", "new_inserts", "duplicates", "malformed", "cap_hit")
+    counted = count_searches(pages, read_plan(spark, data_dir), postings, list_runs(pages)).where("not failed")
+    return counted.select(*SEARCH_KEY, "fetched", "new_inserts", "duplicates", "malformed", "cap_hit")
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

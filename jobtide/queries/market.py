@@ -5,29 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtide.operators.runs import before_latest_run
 from jobtide.plans.export import export_cube
 from jobtide.plans.skill_counts import SkillCountTable
-from jobtide.queries.common import new_folder, new_store, postings_and_tags
+from jobtide.queries.common import new_folder, new_store, postings_and_tags, stored_postings, stored_tables
 from jobtide.reports import companies, demand, dictionary, salaries, trends, vacancies
 from jobtide.sources.settings import read_dictionary
-from jobtide.sources.tables import read_table, read_tables
-
-
-def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "postings")
 
 
 def skill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored postings ask for each skill, in total and per role, most wanted first."""
-    return demand.skill_counts(*postings_and_tags(spark, data_dir)).orderBy(["posting_count", "skill"], ascending=[False, True])
+    counts = demand.skill_counts(*postings_and_tags(spark, data_dir))
+    return counts.orderBy(["posting_count", "skill"], ascending=[False, True])
 
 
 def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per skill, from the tag table alone."""
-    return demand.skill_demand(read_table(spark, data_dir, "posting_skills"))
+    return demand.skill_demand(*stored_tables(spark, data_dir, "posting_skills"))
 
 
 def postings_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per searched title, with each title's share."""
-    return demand.postings_by_role(_postings(spark, data_dir))
+    return demand.postings_by_role(stored_postings(spark, data_dir))
 
 
 def top_skills_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,17 +62,17 @@ def skill_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_match_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that set off each dictionary pattern."""
-    return dictionary.skill_forms(_postings(spark, data_dir), read_dictionary(spark, data_dir))
+    return dictionary.skill_forms(stored_postings(spark, data_dir), read_dictionary(spark, data_dir))
 
 
 def weekly_skill_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly seen postings per skill, from week to week."""
-    return trends.weekly_skill_trend(*read_tables(spark, data_dir, "postings", "posting_skills", "run_log"))
+    return trends.weekly_skill_trend(*stored_tables(spark, data_dir, "postings", "posting_skills", "run_log"))
 
 
 def weekly_salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean salaries of newly seen postings per city and role, from week to week."""
-    return trends.weekly_salary_trend(*read_tables(spark, data_dir, "postings", "run_log"))
+    return trends.weekly_salary_trend(*stored_tables(spark, data_dir, "postings", "run_log"))
 
 
 def rising_skills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,22 +87,22 @@ def skill_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salary range in each searched city, ready for a box chart."""
-    return salaries.salary_ranges(_postings(spark, data_dir), ["city_query"])
+    return salaries.salary_ranges(stored_postings(spark, data_dir), ["city_query"])
 
 
 def salary_by_city_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salary range for each searched city and role."""
-    return salaries.salary_ranges(_postings(spark, data_dir), ["city_query", "title_bucket"])
+    return salaries.salary_ranges(stored_postings(spark, data_dir), ["city_query", "title_bucket"])
 
 
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings whose pay lies beyond the whiskers for their city and role."""
-    return salaries.salary_outliers(_postings(spark, data_dir))
+    return salaries.salary_outliers(stored_postings(spark, data_dir))
 
 
 def salary_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's pay within its role, across all cities and in its own."""
-    return salaries.pay_percentiles(_postings(spark, data_dir))
+    return salaries.pay_percentiles(stored_postings(spark, data_dir))
 
 
 def skill_salary_premium(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +112,7 @@ def skill_salary_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten companies with the most postings."""
-    return companies.top_companies(_postings(spark, data_dir))
+    return companies.top_companies(stored_postings(spark, data_dir))
 
 
 def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,19 +122,19 @@ def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per employer, after merging names that differ in case, spacing or legal form."""
-    return companies.name_variants(_postings(spark, data_dir))
+    return companies.name_variants(stored_postings(spark, data_dir))
 
 
 def hiring_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who hires most in each city, and how far a few companies dominate it."""
-    return companies.hiring_concentration(_postings(spark, data_dir))
+    return companies.hiring_concentration(stored_postings(spark, data_dir))
 
 
 def repost_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs that a company keeps advertising under new ids."""
-    return vacancies.repost_chains(_postings(spark, data_dir))
+    return vacancies.repost_chains(stored_postings(spark, data_dir))
 
 
 def vacancy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings grouped into the vacancies they advertise, to count real openings."""
-    return vacancies.vacancy_clusters(_postings(spark, data_dir))
+    return vacancies.vacancy_clusters(stored_postings(spark, data_dir))

@@ -50,9 +50,9 @@ def new_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, data_dir)
     merge_results(store, _results(spark, data_dir))
     earlier = distinct_postings(store.read_adopted("postings")).withColumn("inserted", F.lit(False))
-    return earlier.unionByName(store.read_own("postings").withColumn("inserted", F.lit(True))).select(
-        "posting_id", "title", "company", "salary_min", "salary_max", "pulled_at", "title_bucket", "city_query", "inserted"
-    )
+    added = store.read_own("postings").withColumn("inserted", F.lit(True))
+    shown = ["posting_id", "title", "company", "salary_min", "salary_max", "pulled_at", "title_bucket", "city_query"]
+    return earlier.unionByName(added).select(*shown, "inserted")
 
 
 def new_posting_skills(spark: SparkSession, data_dir: str) -> DataFrame:

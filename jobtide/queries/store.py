@@ -1,7 +1,6 @@
 """Queries that check, maintain, export and recover the store."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobtide import schemas
 from jobtide.operators.dedup import distinct_postings
@@ -9,10 +8,10 @@ from jobtide.operators.tagging import with_joined_tags
 from jobtide.plans import export, maintenance, recovery
 from jobtide.plans.retention import RetainedArchive
 from jobtide.plans.validate import record_validation
-from jobtide.queries.common import new_folder, new_store, postings_and_tags
+from jobtide.queries.common import new_folder, new_store, postings_and_tags, stored_postings, stored_tables
 from jobtide.reports import integrity, profiling
 from jobtide.sources.settings import read_dictionary
-from jobtide.sources.tables import read_table, read_tables
+from jobtide.sources.tables import read_table
 from jobtide.workspace import materialize
 
 
@@ -23,12 +22,12 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting id that is stored more than once."""
-    return integrity.duplicate_keys(read_table(spark, data_dir, "postings"))
+    return integrity.duplicate_keys(stored_postings(spark, data_dir))
 
 
 def salary_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting whose minimum salary is above its maximum."""
-    return integrity.inverted_salaries(read_table(spark, data_dir, "postings")).distinct()
+    return integrity.inverted_salaries(stored_postings(spark, data_dir)).distinct()
 
 
 def orphan_skills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +37,12 @@ def orphan_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offender_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ids are repeated and salaries inverted, with the first ten of each."""
-    return integrity.offender_checks(read_table(spark, data_dir, "postings"))
+    return integrity.offender_checks(stored_postings(spark, data_dir))
 
 
 def latest_run_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the latest logged run skipped malformed records, with its calls and cap warnings."""
-    return integrity.latest_run_checks(read_table(spark, data_dir, "run_log"))
+    return integrity.latest_run_checks(*stored_tables(spark, data_dir, "run_log"))
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,17 +52,17 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run, whether the store grew by exactly the inserts in the log."""
-    return integrity.reconcile_growth(*read_tables(spark, data_dir, "postings", "run_log"))
+    return integrity.reconcile_growth(*stored_tables(spark, data_dir, "postings", "run_log"))
 
 
 def store_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run, how well the optional posting columns are filled."""
-    return profiling.completeness(read_table(spark, data_dir, "postings"))
+    return profiling.completeness(stored_postings(spark, data_dir))
 
 
 def discovery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, how long after their creation postings are first fetched."""
-    return profiling.discovery_lag(read_table(spark, data_dir, "postings"))
+    return profiling.discovery_lag(stored_postings(spark, data_dir))
 
 
 def snippet_truncation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,11 +108,8 @@ def store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, data_dir)
     before = {name: store.read(name) for name in ("postings", "posting_skills")}
     maintenance.repair(store)
-    postings, tags = (
-        integrity.rows_per_posting(rows_before=rows, rows_after=store.read(name)).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in before.items()
-    )
-    return postings.union(tags).where("rows_after < rows_before")
+    postings, tags = (integrity.lost_rows(name, rows, store.read(name)) for name, rows in before.items())
+    return postings.unionByName(tags)
 
 
 def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,5 +133,9 @@ def archive_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     archive.expire()
     after = archive.sizes().selectExpr("run_timestamp", "results as kept")
     return before.join(after, "run_timestamp", "left").selectExpr(
-        "run_timestamp", "files", "results as results_before", "kept is null as expired", "ifnull(kept, 0) as results_after"
+        "run_timestamp",
+        "files",
+        "results as results_before",
+        "kept is null as expired",
+        "ifnull(kept, 0) as results_after",
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobtide.operators.bounded import local_frame
 from jobtide.operators.components import connected_components
 from jobtide.operators.dedup import RESULT_ORDER
-from jobtide.operators.records import valid_results
+from jobtide.operators.records import sightings_in
 from jobtide.operators.skew import join_skewed
 from jobtide.workspace import materialize
 
@@ -14,13 +14,13 @@ CELL = ["title_bucket", "city_query"]
 COVER_SCHEMA = "pick int, title_bucket string, city_query string, gained bigint, covered bigint, covered_share double"
 
 # The cells that compete in one pass of the cover each get a bit of a signed 64-bit mask.
-_SHORTLIST = 63
+SHORTLIST = 63
 
 
 def search_overlap(results: DataFrame) -> DataFrame:
     """Per cell: the postings it showed, won as first copy, had alone and shared with another title."""
     shown = materialize(
-        valid_results(results).groupBy("posting_id", *CELL).agg(F.min(F.struct(*RESULT_ORDER)).alias("first_here"))
+        sightings_in(results).groupBy("posting_id", *CELL).agg(F.min(F.struct(*RESULT_ORDER)).alias("first_here"))
     )
     reach = shown.groupBy("posting_id").agg(
         F.min("first_here").alias("first_anywhere"),
@@ -47,7 +47,7 @@ def market_areas(results: DataFrame, min_shared: int = 2) -> DataFrame:
     """
     # Four cities prove a posting nationwide, and Spark drops the others before the shuffle.
     local_postings = (
-        valid_results(results)
+        sightings_in(results)
         .select("posting_id", "city_query")
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("posting_id").orderBy("city_query")))
@@ -80,7 +80,7 @@ def search_plan_cover(results: DataFrame, budget: int = 10) -> DataFrame:
     only fall, so the leading cells can be played off among themselves for as long as their best
     beats what the best of the others had at the start. Only then are all gains counted again.
     """
-    uncovered = materialize(valid_results(results).select("posting_id", *CELL).distinct())
+    uncovered = materialize(sightings_in(results).select("posting_id", *CELL).distinct())
     total = uncovered.select("posting_id").distinct().count()
     rows, covered = [], 0
     while len(rows) < budget and covered < total:
@@ -101,8 +101,8 @@ def _play_off_leaders(uncovered: DataFrame, wanted: int) -> tuple[list[tuple[str
         return -gain, cell.title_bucket, cell.city_query
 
     ranked = uncovered.groupBy(*CELL).agg(F.count("*").alias("gain")).orderBy(F.desc("gain"), *CELL)
-    top = ranked.take(_SHORTLIST + 1)
-    leaders, outsiders = top[:_SHORTLIST], top[_SHORTLIST:]
+    top = ranked.take(SHORTLIST + 1)
+    leaders, outsiders = top[:SHORTLIST], top[SHORTLIST:]
     bits = local_frame(
         uncovered.sparkSession,
         [(cell.title_bucket, cell.city_query, 1 << place) for place, cell in enumerate(leaders)],

@@ -10,6 +10,7 @@ from jobtide.config import TITLES
 from jobtide.functions.text import pipe_joined
 from jobtide.functions.windows import across_summary
 from jobtide.operators.dedup import distinct_postings
+from jobtide.operators.pairs import co_occurrences, skill_sets
 from jobtide.operators.tagging import tagged_postings, tags_and_postings, tags_with_postings, with_tags
 from jobtide.workspace import materialize
 
@@ -79,25 +80,6 @@ def dashboard_cube(postings: DataFrame, tags: DataFrame) -> DataFrame:
     return cube.select(level.alias("level"), "*").fillna(ALL, [*place, "skill"])
 
 
-def skill_sets(tagged: DataFrame) -> DataFrame:
-    """Each distinct list of `skills` with its number of `postings`. Far fewer rows than postings."""
-    return tagged.groupBy("skills").agg(F.count("*").alias("postings"))
-
-
-def pairs_in_sets(sets: DataFrame) -> DataFrame:
-    """Each row once for every `skill_a` in its `skills` and every `skill_b` from there on.
-
-    The pairs are those of one list of skills, which the dictionary bounds, and never of postings.
-    """
-    later = F.slice("skills", F.col("place") + 1, F.size("skills"))
-    return sets.select("*", F.posexplode("skills").alias("place", "skill_a")).withColumn("skill_b", F.explode(later))
-
-
-def co_occurrences(sets: DataFrame) -> DataFrame:
-    """From `skill_sets`: the postings with both `skill_a` and `skill_b`, for a <= b."""
-    return pairs_in_sets(sets).groupBy("skill_a", "skill_b").agg(F.sum("postings").alias("together"))
-
-
 def skill_pairs(postings: DataFrame, tags: DataFrame) -> DataFrame:
     """Skills that are asked for together, with their lift over chance and their Jaccard index."""
     sets = materialize(skill_sets(with_tags(postings.select("posting_id"), tags)))

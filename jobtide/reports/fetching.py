@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.operators.searches import SEARCH_KEY, SearchPlan
+from jobtide.config import Paging
+from jobtide.functions.times import utc_date
+from jobtide.operators.searches import PAGE_KEY, SEARCH_KEY, SearchPlan, page_content, pages_needed
+from jobtide.operators.skew import join_skewed
+from jobtide.workspace import materialize
 
 
 def failed_searches(searches: DataFrame, plan: SearchPlan) -> DataFrame:
@@ -20,3 +24,39 @@ def pagination_audit(searches: DataFrame) -> DataFrame:
     return searches.where(F.isnull("failure")).select(
         *SEARCH_KEY, "reported_total", "fetched", "calls", "cap_hit", left_behind.alias("left_behind")
     )
+
+
+def page_usage(pages: DataFrame, plan: SearchPlan) -> DataFrame:
+    """What becomes of each landed page: used, not_needed, search_failed or outside_grid."""
+    content = F.col("content")
+    landed = materialize(
+        pages.withColumn("content", page_content(F.col("status"), F.col("body")))
+        .select(*PAGE_KEY, content.isNotNull().alias("good"), content["count"].alias("count"))
+        .distinct()
+    )
+    searches = (
+        landed.where(F.col("page").between(1, plan.paging.max_pages) & F.col("good"))
+        .groupBy(*SEARCH_KEY)
+        .agg(F.expr("max(if(page = 1, count, null))").alias("total"), F.collect_list("page").alias("good_pages"))
+    )
+    needed = F.sequence(F.lit(1), pages_needed(F.col("total"), plan.paging))
+    usage = (
+        F.when(F.isnull("city_ord"), "outside_grid")
+        .when(~F.array_contains(needed, F.col("page")), "not_needed")
+        .when(F.array_size(F.array_except(needed, "good_pages")) == 0, "used")
+        .otherwise("search_failed")
+    )
+    planned = join_skewed(landed, plan.cells(), ["title_bucket", "city_query"], PAGE_KEY, "left")
+    return join_skewed(planned, searches, SEARCH_KEY, ["page"], "left").select(*PAGE_KEY, usage.alias("usage"))
+
+
+def monthly_call_usage(run_log: DataFrame, paging: Paging = Paging()) -> DataFrame:
+    """Each month's calls to the search service, the most that the cap allowed, and their yield."""
+    searches, calls = F.sum("combinations_queried"), F.sum("actual_api_calls")
+    return run_log.groupBy(F.trunc(utc_date("run_timestamp"), "month").alias("month_start")).agg(
+        F.count_distinct("run_timestamp").alias("runs"),
+        searches.alias("searches"),
+        calls.alias("calls"),
+        (searches * paging.max_pages).alias("max_calls"),
+        F.try_divide(F.sum("new_inserts"), calls).alias("new_per_call"),
+    )

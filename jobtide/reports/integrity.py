@@ -63,8 +63,9 @@ def table_counts(postings: DataFrame, tags: DataFrame) -> DataFrame:
 
 def validation_report(postings: DataFrame, tags: DataFrame, run_log: DataFrame) -> DataFrame:
     """One row per check. `passed` is the same in all rows: true unless a status is FAIL."""
-    sizes = table_counts(postings, tags).unpivot([], None, "check_name", "observed")
-    checks = _stacked([offender_checks(postings), latest_run_checks(run_log), sizes.withColumn("status", F.lit("INFO"))])
+    sizes = table_counts(postings, tags).withColumn("status", F.lit("INFO"))
+    size_checks = sizes.unpivot("status", None, "check_name", "observed")
+    checks = _stacked([offender_checks(postings), latest_run_checks(run_log), size_checks])
     return checks.withColumn("passed", F.bool_and(F.col("status") != "FAIL").over(across_summary()))
 
 
@@ -94,6 +95,12 @@ def rows_per_posting(**tables: DataFrame) -> DataFrame:
     return _stacked(rows).groupBy("posting_id").agg(*counts)
 
 
+def lost_rows(table_name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The postings that have fewer rows in a table `after` a change than `before` it."""
+    counts = rows_per_posting(rows_before=before, rows_after=after)
+    return counts.where("rows_after < rows_before").select(F.lit(table_name).alias("table_name"), "*")
+
+
 def run_contents(postings: DataFrame, tags: DataFrame, run_log: DataFrame, archived: DataFrame) -> DataFrame:
     """What each run has in each table and in the archive, to audit a load after a restart."""
     tag_counts = tags.groupBy("posting_id").agg(F.count("*").alias("tag_rows"))

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.windows import across_summary
 from jobtide.operators.dedup import RESULT_ORDER
-from jobtide.operators.records import valid_results
+from jobtide.operators.records import sightings_in
 from jobtide.operators.runs import list_runs, run_table, with_run_no
 
 
 def posting_lifetimes(results: DataFrame) -> DataFrame:
     """When, how often and in how many cities each posting was seen, and whether it still is."""
     runs = list_runs(results)
-    sightings = valid_results(results).select("result_id", "posting_id", "pulled_at", "city_query").distinct()
+    sightings = sightings_in(results).select("result_id", "posting_id", "pulled_at", "city_query").distinct()
     runs_seen = F.size(F.collect_set("run_no")).cast("bigint")
     return (
         with_run_no(sightings, runs)
@@ -33,7 +33,7 @@ def run_churn(results: DataFrame) -> DataFrame:
     """The postings that each run lists, and how many appeared, stayed, returned and vanished."""
     runs = list_runs(results)
     listings = (
-        with_run_no(valid_results(results), runs)
+        with_run_no(sightings_in(results), runs)
         .groupBy("posting_id")
         .agg(F.collect_set("run_no").alias("runs"))
         .withColumn("run_no", F.explode("runs"))
@@ -60,7 +60,7 @@ def listing_survival(results: DataFrame) -> DataFrame:
     """
     runs = list_runs(results)
     lives = (
-        with_run_no(valid_results(results), runs)
+        with_run_no(sightings_in(results), runs)
         .groupBy("posting_id")
         .agg(
             F.min_by("title_bucket", F.struct(*RESULT_ORDER)).alias("title_bucket"),

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtide.functions.json import fields_of, json_type
+from jobtide.functions.json import computed_once, json_fields, json_type
 from jobtide.functions.times import HOUR_MICROS, micros_between, zoned_instant
 from jobtide.operators.dedup import distinct_postings
 from jobtide.operators.ranks import quantile, value_ranks
-from jobtide.operators.records import distinct_results, with_record
+from jobtide.operators.records import distinct_results
 from jobtide.operators.tagging import with_tags
 
 OPTIONAL_TEXTS = ("company", "location", "category", "contract_type", "created_date", "description", "redirect_url")
@@ -17,8 +17,8 @@ OPTIONAL_NUMBERS = ("salary_min", "salary_max")
 def schema_drift(results: DataFrame) -> DataFrame:
     """Each run's top-level fields by JSON type, with their share and whether they are new."""
     objects = (
-        with_record(distinct_results(results))
-        .select("pulled_at", fields_of("record").alias("fields"))
+        distinct_results(results)
+        .select("pulled_at", computed_once(json_fields("payload")).alias("fields"))
         .where(F.isnotnull("fields"))
     )
     fields = objects.select("pulled_at", F.posexplode_outer("fields").alias("place", "field_name", "value"))

@@ -68,7 +68,9 @@ def pay_percentiles(postings: DataFrame) -> DataFrame:
     # Both rankings are made in one pass; a null city stands for all cities.
     scopes = paid.withColumn("city_query", F.explode(F.array("city_query", F.lit(None))))
     ranks = value_ranks(scopes, ["title_bucket", "city_query"], F.col("pay"))
-    shares = materialize(ranks.selectExpr("title_bucket", "city_query", "value as pay", "(before + copies) / total as share"))
+    shares = materialize(
+        ranks.selectExpr("title_bucket", "city_query", "value as pay", "(before + copies) / total as share")
+    )
     in_role = shares.where(F.isnull("city_query")).selectExpr("title_bucket", "pay", "share as role_percentile")
     in_city = shares.withColumnRenamed("share", "city_percentile")
     placed = join_skewed(paid, in_role, ["title_bucket", "pay"], ["posting_id"])

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobtide.operators.records import valid_results
+from jobtide.operators.records import sightings_in, valid_results
 from jobtide.reports.salaries import salary_bounds
 from jobtide.sources.keyed_table import KeyedTable
 from jobtide.sources.table_set import Table, TableSet
@@ -33,7 +33,8 @@ def approx_top_companies(results: DataFrame, min_share: float = 0.01) -> DataFra
     less than half of `min_share` is reported.
     """
     slack = min_share / 4
-    sightings = valid_results(results).where(F.isnotnull("company")).select("result_id", "company").distinct()
+    named = valid_results(results, ["company"]).where(F.isnotnull("company"))
+    sightings = named.select("result_id", "company").distinct()
     # The sketch's error is below 3.5 / (items tracked) of the total.
     top = F.expr(f"approx_top_k(company, {math.ceil(2 / min_share)}, {math.ceil(8 / slack)})")
     return (
@@ -59,7 +60,7 @@ class PostingSketches(KeyedTable):
         """Summarise the whole runs in `results`. A run that is added again replaces its sketches."""
         sketch = F.hll_sketch_agg("posting_id", self.LOG_BUCKETS).alias("sketch")
         with self.change() as change:
-            self.upsert(change, valid_results(results).groupBy(*self.key).agg(sketch))
+            self.upsert(change, sightings_in(results).groupBy(*self.key).agg(sketch))
 
     def estimates(self) -> DataFrame:
         """The distinct postings of each city in each run and up to it, from the sketches alone."""

@@ -50,5 +50,5 @@ def vacancy_clusters(postings: DataFrame) -> DataFrame:
         F.count("*").alias("vacancy_size"),
     )
     shared = join_skewed(linked, vacancies, ["component"], ["posting_id"])
-    alone = members.where(F.isnull("component")).select("posting_id", "posting_id", F.lit(1))
-    return shared.select("posting_id", "vacancy_id", "vacancy_size").union(alone)
+    alone = members.where(F.isnull("component")).selectExpr("*", "posting_id as vacancy_id", "1 as vacancy_size")
+    return shared.unionByName(alone).select("posting_id", "vacancy_id", "vacancy_size")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.schemas import column_names
+from jobtide.sources import files
 
 RECORD_END = "\r\n"
 
@@ -24,13 +25,15 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> int:
     starts_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
     lines = rows.select(F.concat(F.when(starts_file, header + RECORD_END).otherwise(""), line))
 
-    written = Observation()
-    target = f"{folder}/{name}"
+    spark, target, written = rows.sparkSession, f"{folder}/{name}", Observation()
     lines.observe(written, F.count("*").alias("rows")).write.mode("overwrite").text(target, lineSep=RECORD_END)
     count = written.get["rows"]
     if count == 0:
-        only_header = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(header))
+        only_header = spark.range(0, 1, 1, 1).select(F.lit(header))
         only_header.write.mode("overwrite").text(target, lineSep=RECORD_END)
+    for part in files.children(spark, target):
+        if part.endswith(".txt"):
+            files.publish(spark, f"{target}/{part}", f"{target}/{part.removesuffix('.txt')}.csv")
     return count
 
 
@@ -46,11 +49,13 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def parse_csv_files(text_files: DataFrame, schema: str) -> DataFrame:
-    """The records in each `file_text`, with its `file_name`. All columns of `schema` stay text."""
+    """The records, as text columns, of each `file_text` that has the header of `schema`."""
+    header = r"\A\uFEFF?" + ",".join(f'"?{name}"?' for name in column_names(schema))
     as_text = ", ".join(f"{name} string" for name in column_names(schema))
     lines = F.posexplode(F.regexp_extract_all("file_text", F.lit(_RECORD), 0)).alias("line_no", "line")
     return (
-        text_files.select("file_name", lines)
+        text_files.where(F.col("file_text").rlike(header))
+        .select("file_name", lines)
         .where("line_no > 0")
         .select("file_name", F.inline(F.array(F.from_csv("line", as_text, {"escape": '"'}))))
     )

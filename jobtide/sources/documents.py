@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.functions.json import parse_json
+from jobtide.functions.json import computed_once, parse_json
+from jobtide.operators.records import POSTING_FIELDS, SEARCH_FIELDS, parse_results
 from jobtide.sources import files
 
-DOCUMENT_SCHEMA = "struct<run_timestamp:timestamp_ltz,results:array<variant>>"
+DOCUMENT_SCHEMA = "struct<run_timestamp:string,results:array<string>>"
 
 
 def read_text_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -19,15 +20,23 @@ def read_text_files(spark: SparkSession, folder: str, pattern: str = "*") -> Dat
 
 def parse_documents(text_files: DataFrame) -> DataFrame:
     """Add each archive file's `run_timestamp` and `results`; both are null if it is unreadable."""
-    return text_files.select("*", F.inline(F.array(parse_json("file_text", DOCUMENT_SCHEMA))))
+    documents = text_files.withColumn("document", computed_once(parse_json("file_text", DOCUMENT_SCHEMA)))
+    run = F.col("document.run_timestamp").try_cast("timestamp")
+    return documents.select(*text_files.columns, run.alias("run_timestamp"), "document.results")
 
 
 def document_records(documents: DataFrame) -> DataFrame:
-    """One row per `record` with its run, search and `position`. A file without any keeps one row."""
-    return documents.select(
+    """The parsed results of `documents`, each with its run, search, file and `position`.
+
+    A file without results keeps one row, with the `reason` unreadable_file if that is why. Only
+    rejected results keep their `payload`.
+    """
+    results = documents.select(
         "file_name",
         F.col("run_timestamp").alias("pulled_at"),
-        F.posexplode_outer("results").alias("position", "record"),
-    ).withColumns(
-        {name: F.try_variant_get("record", f"$._{name}", "string") for name in ("title_bucket", "city_query")}
+        F.posexplode_outer("results").alias("position", "payload"),
+    )
+    reason = F.when(F.isnull("pulled_at"), "unreadable_file").when(F.isnotnull("position"), F.col("reason"))
+    return parse_results(results, POSTING_FIELDS + SEARCH_FIELDS).withColumns(
+        {"reason": reason, "payload": F.when(F.isnotnull("reason"), F.col("payload"))}
     )

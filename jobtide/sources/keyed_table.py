@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.operators.bounded import rows_matching
 from jobtide.sources.table_set import Change, Table, TableSet
 
 
@@ -21,12 +22,12 @@ class KeyedTable(TableSet):
         self.key = list(key)
         self.max_layers = max_layers
 
-    def rows(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `matching`, only those that agree with it in its key columns."""
+    def rows(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those whose first key column has a value in `touched_by`."""
         layers = self.read("rows")
         values = [name for name in layers.columns if name not in (*self.key, "layer")]
-        if matching is not None:
-            layers = layers.join(matching, matching.columns, "left_semi")
+        if touched_by is not None and self._layer_count():
+            layers = rows_matching(layers, touched_by, self.key[0])
         if self._layer_count() > 1:
             newest = F.max_by(F.struct(*values), "layer").alias("newest")
             layers = layers.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
@@ -35,12 +36,10 @@ class KeyedTable(TableSet):
     def upsert(self, change: Change, rows: DataFrame) -> None:
         """Insert `rows`, one per key, in place of any stored rows with those keys."""
         layer = F.lit(self.listing.version + 1)
-        if self._layer_count() < self.max_layers:
-            change.append("rows", rows.withColumn("layer", layer))
-            return
         written = change.append("rows", rows.withColumn("layer", layer))
-        kept = self.rows().join(written, self.key, "left_anti").withColumn("layer", layer)
-        change.replace("rows", kept.unionByName(written))
+        if self._layer_count() >= self.max_layers:
+            kept = self.rows().join(written, self.key, "left_anti").withColumn("layer", layer)
+            change.replace("rows", kept.unionByName(written))
 
     def _layer_count(self) -> int:
         return len(self.listing.folders.get("rows", []))

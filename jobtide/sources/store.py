@@ -1,9 +1,12 @@
 """The posting store: postings, their tags, the run log, the quarantine and the raw archive."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide import schemas
 from jobtide.functions.times import ISO_FORMAT
+from jobtide.operators.bounded import empty_frame
 from jobtide.operators.runs import list_runs
 from jobtide.sources import files
 from jobtide.sources.archive import RawArchive
@@ -21,6 +24,7 @@ TABLES = {
     "run_log": RUN_LOG_TABLE,
     "quarantine": Table(schemas.QUARANTINE),
 }
+NO_ORPHANS = "no_orphans"
 
 
 class MissingStoreError(FileNotFoundError):
@@ -58,6 +62,7 @@ class Store(TableSet):
             for name in ("postings", "posting_skills", "run_log") if history else ():
                 if files.exists(spark, table_path(history, name)):
                     change.adopt(name, table_path(history, name))
+            change.mark(NO_ORPHANS, not history)
         return store
 
     def postings(self) -> DataFrame:
@@ -68,17 +73,29 @@ class Store(TableSet):
         """One row per posting and skill."""
         return self.read("posting_skills")
 
+    def possible_orphans(self) -> DataFrame:
+        """The tags that a new posting could already have.
+
+        The store writes tags only together with their posting. So unless it has inherited tags
+        that were never repaired, there are none, and a load need not read the tag table.
+        """
+        return empty_frame(self.spark, schemas.POSTING_SKILLS) if self.marks.get(NO_ORPHANS) else self.tags()
+
     def run_log(self) -> DataFrame:
         """The counters of the finished runs."""
         return self.read("run_log")
 
+    def logged_runs(self) -> list[datetime]:
+        """The finished runs, oldest first."""
+        return list_runs(self.run_log(), "run_timestamp")
+
     def quarantine(self) -> DataFrame:
         """Records and files that were set aside, with the reason."""
         return self.read("quarantine")
 
     def archived_searches(self) -> DataFrame:
         """The raw archive of the finished runs."""
-        return self.archive.searches(list_runs(self.run_log(), "run_timestamp"))
+        return self.archive.searches(self.logged_runs())
 
     def register_views(self, prefix: str = "") -> None:
         """Make the tables, as they stand now, readable by name in SQL."""

@@ -92,6 +92,11 @@ class TableSet:
         files.create_text(self.spark, self._versions, f"{listing.version:010}.json", json.dumps(asdict(listing)))
         self.listing = listing
 
+    def compact(self, name: str) -> None:
+        """Fold the folders that many small appends have given a table into one."""
+        with self.change() as change:
+            change.replace(name, self.read(name))
+
     def unused_folders(self) -> list[str]:
         """Folders left by replaced versions and stopped jobs, for whoever tidies the storage."""
         return [

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.times import DAY_MICROS, micros_between
+from jobtide.operators.bounded import rows_matching
 from jobtide.operators.dedup import distinct_postings
-from jobtide.operators.records import valid_results
+from jobtide.operators.records import SALARIES, sightings_in, valid_results
 from jobtide.operators.skew import join_skewed
 from jobtide.sources.table_set import Change, Table, TableSet
 from jobtide.streaming.runner import drain_into
@@ -29,14 +30,17 @@ class SalaryAlerts(TableSet):
 
     def follow(self, results: DataFrame, postings: DataFrame) -> None:
         """Compare what has arrived on a stream of raw results with the stored `postings`."""
-        stored = distinct_postings(postings).selectExpr("posting_id", "salary_min as stored_min", "salary_max as stored_max")
 
         def apply(change: Change, batch: DataFrame) -> None:
-            compared = join_skewed(materialize(batch.distinct()), stored, ["posting_id"], ["result_id"])
+            batch = materialize(batch.distinct())
+            stored = distinct_postings(rows_matching(postings, batch)).selectExpr(
+                "posting_id", "salary_min as stored_min", "salary_max as stored_max"
+            )
+            compared = join_skewed(batch, stored, ["posting_id"], ["result_id"])
             changed = compared.where("not (seen_min <=> stored_min and seen_max <=> stored_max)")
             change.append("alerts", changed.join(self.rows(), "result_id", "left_anti"))
 
-        seen = valid_results(results).selectExpr(
+        seen = valid_results(results, SALARIES).selectExpr(
             "result_id", "posting_id", "pulled_at", "salary_min as seen_min", "salary_max as seen_max"
         )
         drain_into(self, seen, apply)
@@ -64,12 +68,13 @@ class RemovalAlerts(TableSet):
     def follow(self, results: DataFrame, requests: DataFrame) -> None:
         """Take in what has arrived on a stream of raw results and a stream of removal requests."""
         named = requests.where(F.isnotnull("posting_id")).select(*self.REQUEST)
-        events = valid_results(results).select(*self.SIGHTING).unionByName(named, allowMissingColumns=True)
+        events = sightings_in(results).select(*self.SIGHTING).unionByName(named, allowMissingColumns=True)
         drain_into(self, events, self._apply)
 
     def _apply(self, change: Change, batch: DataFrame) -> None:
-        earlier = self.read("events").withColumn("fresh", F.lit(False))
-        events = earlier.unionByName(change.append("events", batch.distinct()).withColumn("fresh", F.lit(True)))
+        fresh = change.append("events", batch.distinct())
+        earlier = rows_matching(self.read("events"), fresh)
+        events = earlier.withColumn("fresh", F.lit(False)).unionByName(fresh.withColumn("fresh", F.lit(True)))
 
         # A request can only match in its own period and the next, which keeps the join an equi-join.
         watch = self.WATCH_DAYS * DAY_MICROS

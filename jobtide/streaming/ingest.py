@@ -21,7 +21,7 @@ def ingest_stream(store: Store, landing: str, plan: SearchPlan, dictionary: Dict
     """
 
     def on_batch(pages: DataFrame, _: int) -> None:
-        logged = set(list_runs(store.run_log(), "run_timestamp"))
+        logged = set(store.logged_runs())
         runs = [run for run in list_runs(pages, order="landed_at") if run not in logged]
         ingest_runs(store, pages, runs, plan, dictionary)
 

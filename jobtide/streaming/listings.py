@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators.dedup import RESULT_ORDER
-from jobtide.operators.records import distinct_results, valid_results
+from jobtide.operators.records import SALARIES, distinct_results, sightings_in, valid_results
 from jobtide.operators.spans import merge_spans
 from jobtide.sources.keyed_table import KeyedTable
 from jobtide.sources.table_set import Change
@@ -26,7 +26,7 @@ class LatestPostings(KeyedTable):
     def follow(self, results: DataFrame) -> None:
         """Take in what has arrived on a stream of raw results."""
         content = F.struct("result_id", "title", "salary_min", "salary_max")
-        postings = valid_results(results).groupBy("posting_id").agg(
+        postings = valid_results(results, SALARIES).groupBy("posting_id").agg(
             F.min("pulled_at").alias("first_seen"),
             F.max("pulled_at").alias("last_seen"),
             F.max_by(content, F.struct(*RESULT_ORDER)).alias("latest"),
@@ -47,13 +47,13 @@ class ListingSpells(KeyedTable):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, self.SCHEMA, ["posting_id"])
 
-    def spells(self, of_postings: DataFrame | None = None) -> DataFrame:
+    def spells(self, touched_by: DataFrame | None = None) -> DataFrame:
         """One row per spell, open ones included."""
-        return self.rows(of_postings).select("posting_id", F.inline("spells"))
+        return self.rows(touched_by).select("posting_id", F.inline("spells"))
 
     def follow(self, results: DataFrame) -> None:
         """Take in what has arrived on a stream of raw results."""
-        sightings = valid_results(results).select("result_id", "posting_id", "pulled_at")
+        sightings = sightings_in(results).select("result_id", "posting_id", "pulled_at")
         drain_into(self, distinct_results(sightings), self._apply)
 
     def _apply(self, change: Change, sightings: DataFrame) -> None:
@@ -62,7 +62,7 @@ class ListingSpells(KeyedTable):
             .agg(F.count("*").alias("sightings"))
             .withColumn("ended_at", F.col("started_at"))
         )
-        touched = self.spells(per_run.select("posting_id")).unionByName(per_run)
+        touched = self.spells(touched_by=per_run).unionByName(per_run)
         merged = merge_spans(touched, ["posting_id"], self.GAP_DAYS, F.sum("sightings").alias("sightings"))
         spells = F.collect_list(F.struct("started_at", "ended_at", "sightings")).alias("spells")
         self.upsert(change, merged.groupBy("posting_id").agg(spells))

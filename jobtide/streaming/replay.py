@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from jobtide.sources import files
 from jobtide.workspace import JobFolder
 
+# Small row groups let many tasks share a delivery that consists of few files.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def stream_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The Parquet files that land anywhere under `folder`, as a stream."""
@@ -45,6 +48,7 @@ class Replay(JobFolder):
     def _stream(self, table: DataFrame, part: Column) -> DataFrame:
         name = f"table-{len(self._names)}"
         self._names.append(name)
-        table.withColumn("part", part).write.partitionBy("part").parquet(self.path(f"{name}-waiting"))
+        writer = table.withColumn("part", part).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("part").parquet(self.path(f"{name}-waiting"))
         files.make_folder(self.spark, self.path(name))
         return stream_folder(self.spark, self.path(name), table.schema.toDDL())

@@ -33,7 +33,7 @@ class LiveSkillCounts(TableSet):
 
         def apply(change: Change, batch: DataFrame) -> None:
             arrival, kept = ["landed_at", "result_id"], ["title", "description", "title_bucket"]
-            unseen = unseen_postings(valid_results(batch), self.read("known_ids"), arrival, kept)
+            unseen = unseen_postings(valid_results(batch, ["description"]), self.read("known_ids"), arrival, kept)
             with JobFolder(self.spark, "skill-counts") as scratch:
                 fresh = scratch.stage("postings", unseen)
                 change.append("known_ids", fresh)

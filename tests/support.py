@@ -1,8 +1,11 @@
 """Building small tables, and comparing results. All postings and pages built here are made up."""
 
+import io
 import json
 import math
+from collections import defaultdict
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -13,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from jobtide.queries.catalog import with_shared_tables
+from jobtide.sources.store import Store
+from jobtide.sources.table_set import TableSet
 from jobtide.sources.tables import SCHEMAS
 
 DATA, BUSINESS = "data analyst", "business analyst"
@@ -28,7 +34,9 @@ def record(posting_id: object, title: object = "Analyst", **fields: object) -> d
     return {"id": posting_id, "title": title, **fields}
 
 
-def page(results: list, run: float = 0, city: str = "Delhi", title: str = DATA, count: int | None = None, **row) -> dict:
+def page(
+    results: list, run: float = 0, city: str = "Delhi", title: str = DATA, count: int | None = None, **row
+) -> dict:
     body = json.dumps({"count": len(results) if count is None else count, "results": results})
     place = {"pulled_at": day(run), "title_bucket": title, "city_query": city, "landed_at": day(run)}
     return {**place, "page": 1, "status": 200, "body": body, **row}
@@ -42,7 +50,8 @@ def result(result_id: int, payload: object, run: float = 0, city: str = "Delhi",
 
 def posting(posting_id: object, run: float = 0, pay: float | None = None, **row) -> dict:
     required = {"title": "Analyst", "currency": "INR", "title_bucket": DATA, "city_query": "Delhi"}
-    return {"posting_id": str(posting_id), "pulled_at": day(run), "salary_min": pay, "salary_max": pay, **required, **row}
+    salaries = {"salary_min": pay, "salary_max": pay}
+    return {"posting_id": str(posting_id), "pulled_at": day(run), **salaries, **required, **row}
 
 
 def tags(skills_by_id: dict) -> list[dict]:
@@ -66,6 +75,69 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def store_with(spark: SparkSession, folder: Path, **tables: Iterable[dict]) -> Store:
+    """A store in `folder/store` that starts with the given rows, which lie in `folder/data`."""
+    return Store.create(spark, folder / "store", write_tables(folder / "data", **tables))
+
+
+def land(landing: Path, pages: Iterable[dict]) -> str:
+    """Add `pages` to a landing folder as one more JSON Lines file."""
+    landing.mkdir(exist_ok=True)
+    lines = "".join(json.dumps(row, default=datetime.isoformat) + "\n" for row in pages)
+    (landing / f"pages-{len(list(landing.iterdir()))}.jsonl").write_text(lines)
+    return str(landing)
+
+
+class Stopped(Exception):
+    """Stands for the loss of the process that runs a job."""
+
+
+def stop_before_writing(tables: TableSet, table: str) -> TableSet:
+    """Make `tables` raise `Stopped` when a job is about to write `table`."""
+    write_folder = tables.write_folder
+
+    def write_or_stop(name: str, rows: DataFrame) -> str:
+        if name == table:
+            raise Stopped
+        return write_folder(name, rows)
+
+    tables.write_folder = write_or_stop
+    return tables
+
+
+def file_states(folder: Path | str) -> dict[Path, int]:
+    """Every file under `folder` with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def connected_groups(memberships: Iterable[tuple]) -> set[frozenset]:
+    """The groups of items in pairs of (link, item) that are connected through shared links."""
+    items_of, links_of = defaultdict(list), defaultdict(list)
+    for link, item in memberships:
+        items_of[link].append(item)
+        links_of[item].append(link)
+    groups = set()
+    for start in list(links_of):
+        group, waiting = set(), [start]
+        while waiting:
+            if (item := waiting.pop()) in links_of:
+                group.add(item)
+                waiting += [other for link in links_of.pop(item) for other in items_of.pop(link, [])]
+        groups.add(frozenset(group))
+    return groups - {frozenset()}
+
+
+def select(statement: str, data_dir: str) -> list[dict]:
+    """The rows of a DuckDB statement, which may read the library's shared SQL tables."""
+    return run_sql(with_shared_tables(statement), data_dir).to_pylist()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
