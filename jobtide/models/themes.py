@@ -1,9 +1,9 @@
 """Finding the duties and themes that recur in descriptions and that the dictionary does not cover.
 
-A phrase is two content words in a row. Among the frequent phrases, one that nearly always comes
-with a commoner one belongs to it, as "automate daily" belongs to "daily metrics". Each phrase that
-belongs to no other names a theme. Unlike the topics of a sampled model, themes are the same on
-every call and can be read as they are.
+A phrase is two content words in a row. A frequent phrase belongs to a commoner one if it nearly
+always overlaps it, as "automate daily" does "daily metrics", or if each nearly always stands near
+the other, as in a stock sentence. Each phrase that belongs to no other names a theme. Unlike the
+topics of a sampled model, themes are the same on every call and can be read as they are.
 """
 
 from collections import defaultdict
@@ -16,14 +16,12 @@ from jobtide.functions.skills import Dictionary, fold_case, without_skills
 from jobtide.functions.times import week_start
 from jobtide.operators.bounded import collect_bounded, local_frame
 from jobtide.operators.dedup import distinct_postings
-from jobtide.operators.pairs import pairs_within
 from jobtide.workspace import materialize
 
 MAX_PHRASES = 100_000
-# A phrase belongs to one that comes with this share of its uses...
+# "Nearly always" is this share of a phrase's uses, and "near" is at most this many phrases away.
 MIN_CONFIDENCE = 0.8
-# ...and this much more often than usual, or else stock wording in every posting would own them all.
-MIN_LIFT = 1.5
+REACH = 3
 
 # Words that say nothing about a job, beyond Spark's English stop words.
 FILLER_WORDS = """
@@ -33,38 +31,31 @@ FILLER_WORDS = """
     position role seeking team unit want wants
 """.split()
 
-# Markup, and the half word before the ellipsis of a cut-off snippet.
-_NOISE = r"<[^<>]*+>|&\w++;|(?<!\p{L})\p{L}++…\z"
-# A word, or a mark that ends a phrase and is read as an empty word.
-_TOKEN = r"(?U)(\p{L}[\p{L}\p{M}]*+(?:-\p{L}++)*+)|[^\p{L}\s]++"
+# A word. Markup, punctuation and the half word before an ellipsis are read as empty words.
+_TOKEN = r"(?U)(\p{L}[\p{L}\p{M}]*+(?:-\p{L}++)*+)(?!…)|<[^<>]*+>|&\w++;|[\p{L}\p{M}]++|\S"
 
 
 def posting_phrases(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Each posting's week, role and distinct `phrases`. None crosses a skill or a punctuation mark."""
+    """Each posting's week, role and `phrases`, in order. None crosses a skill or a punctuation mark."""
     stops = ["", *StopWordsRemover.loadDefaultStopWords("english"), *FILLER_WORDS]
-    text = F.regexp_replace(without_skills(F.col("description"), F.col("folded"), dictionary, "."), _NOISE, ".")
+    text = without_skills(F.col("description"), F.col("folded"), dictionary, ".")
     tokens = F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 1)
     pairs = F.transform("words", lambda word, place: F.concat(word, F.lit(" "), F.get("words", place + 1)))
     return (
         distinct_postings(postings)
         .withColumn("folded", fold_case(F.col("description")))
         .withColumn("words", F.transform(tokens, lambda token: F.when(~token.isin(stops), token)))
-        .select(
-            "posting_id",
-            week_start("pulled_at").alias("week_start"),
-            "title_bucket",
-            F.array_distinct(F.array_compact(pairs)).alias("phrases"),
-        )
+        .withColumns({"week_start": week_start("pulled_at"), "phrases": F.array_compact(pairs)})
+        .select("posting_id", "week_start", "title_bucket", "phrases")
     )
 
 
-def discover_themes(described: DataFrame, total: int, min_postings: float) -> dict[str, list[str]]:
-    """Each theme with its phrases, commonest first, from the `posting_phrases` of `total` postings."""
-    counted = described.select(F.explode("phrases").alias("phrase")).groupBy("phrase").count()
+def discover_themes(described: DataFrame, min_postings: float) -> dict[str, list[str]]:
+    """Each theme in `posting_phrases` with its phrases, commonest first."""
+    counted = described.select(F.explode(F.array_distinct("phrases")).alias("phrase")).groupBy("phrase").count()
     counts = dict(collect_bounded(counted.where(F.col("count") >= min_postings), MAX_PHRASES, "frequent phrases"))
-    frequent = F.sort_array(F.filter("phrases", lambda phrase: phrase.isin(list(counts))))
-    owners = _owners(described.select(frequent.alias("phrases")), total)
-    owner_of = dict(collect_bounded(owners, MAX_PHRASES, "frequent phrases"))
+    frequent = described.select(F.filter("phrases", lambda phrase: phrase.isin(list(counts))).alias("phrases"))
+    owner_of = dict(collect_bounded(_owners(frequent), MAX_PHRASES, "frequent phrases"))
 
     themes = defaultdict(list)
     for phrase in sorted(counts, key=lambda phrase: (-counts[phrase], phrase)):
@@ -75,19 +66,27 @@ def discover_themes(described: DataFrame, total: int, min_postings: float) -> di
     return themes
 
 
-def _owners(phrase_lists: DataFrame, total: int) -> DataFrame:
-    """Each phrase with the commonest one that it belongs to, which may be itself."""
-    pairs = pairs_within(phrase_lists, "phrases", "a", "b").groupBy("a", "b").agg(F.count("*").alias("together"))
-    own_counts = {f"{side}_count": F.max("together").over(Window.partitionBy(side)) for side in ("other", "phrase")}
-    confidence = F.col("together") / F.col("phrase_count")
-    lifted = confidence * total >= MIN_LIFT * F.col("other_count")
-    mutual = F.col("together") >= MIN_CONFIDENCE * F.col("other_count")
+def _owners(frequent: DataFrame) -> DataFrame:
+    """Each phrase with the most used one that it belongs to, which may be itself."""
+    neighbours = (
+        frequent.select("phrases", F.posexplode_outer("phrases").alias("place", "a"))
+        .select("a", F.posexplode(F.slice("phrases", F.col("place") + 1, REACH + 1)).alias("gap", "b"))
+        .where("gap = 0 or a != b")
+        .groupBy("a", "b")
+        .count()
+    )
+    overlap = "substring_index(a, ' ', -1) = substring_index(b, ' ', 1) as overlaps"
+    uses = {
+        f"{side}_uses": F.expr("max(if(phrase = other, count, 0))").over(Window.partitionBy(side))
+        for side in ("other", "phrase")
+    }
+    follows, leads = (F.col("count") >= MIN_CONFIDENCE * F.col(name) for name in ("phrase_uses", "other_uses"))
     return (
-        pairs.selectExpr("stack(2, a, b, b, a) as (phrase, other)", "together")
-        .withColumns(own_counts)
-        .where((confidence >= MIN_CONFIDENCE) & (lifted | mutual))
+        neighbours.selectExpr("stack(2, a, b, b, a) as (phrase, other)", "count", overlap)
+        .withColumns(uses)
+        .where(follows & (leads | F.col("overlaps")))
         .groupBy("phrase")
-        .agg(F.min_by("other", F.struct(-F.col("other_count"), "other")))
+        .agg(F.min_by("other", F.struct(-F.col("other_uses"), "other")))
     )
 
 
@@ -103,15 +102,15 @@ def theme_shares(
     described = materialize(posting_phrases(postings, dictionary))
     sizes = materialize(described.groupBy(*period).agg(F.count("*").alias("postings")))
     total = sizes.select(F.sum("postings")).first()[0] or 0
-    themes = discover_themes(described, total, max(min_postings, min_share * total))
-    members = local_frame(
-        postings.sparkSession,
-        [(phrase, theme, "|".join(phrases[1:]) or None) for theme, phrases in themes.items() for phrase in phrases],
-        "phrase string, theme string, related_phrases string",
-    )
+    members = [
+        (phrase, theme, "|".join(other for other in phrases if other != theme) or None)
+        for theme, phrases in discover_themes(described, max(min_postings, min_share * total)).items()
+        for phrase in phrases
+    ]
+    themes = local_frame(postings.sparkSession, members, "phrase string, theme string, related_phrases string")
     return (
         described.withColumn("phrase", F.explode("phrases"))
-        .join(F.broadcast(members), "phrase")
+        .join(F.broadcast(themes), "phrase")
         .groupBy("theme", "related_phrases", *period)
         .agg(F.count_distinct("posting_id").alias("posting_count"))
         .join(sizes, period)

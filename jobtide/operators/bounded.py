@@ -1,4 +1,4 @@
-"""The only ways in which data is collected or broadcast, each behind a size check."""
+"""Size checks for collecting or broadcasting a frame that has no fixed bound of its own."""
 
 from collections.abc import Sequence
 
@@ -24,7 +24,7 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
 def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """A narrow frame, marked for broadcast if it is small and left to a shuffle join if not."""
     frame = materialize(frame)
-    return F.broadcast(frame) if frame.offset(max_rows).isEmpty() else frame
+    return F.broadcast(frame) if frame.count() <= max_rows else frame
 
 
 def rows_matching(table: DataFrame, batch: DataFrame, key: str = "posting_id") -> DataFrame:

@@ -1,4 +1,4 @@
-"""What each search and each run fetched, added and skipped."""
+"""Count tables: adding them up, and what each search and run fetched, added and skipped."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -12,6 +12,12 @@ from jobtide.operators.searches import FETCH_ORDER, SEARCH_KEY, SearchPlan, reso
 from jobtide.workspace import materialize
 
 
+def add_counts(stored: DataFrame, more: DataFrame, *key: str) -> DataFrame:
+    """The sum of two count tables with the same columns."""
+    sums = [F.sum(name).alias(name) for name in stored.columns if name not in key]
+    return stored.unionByName(more).groupBy(*key).agg(*sums)
+
+
 def search_counters(records: DataFrame, added: DataFrame) -> DataFrame:
     """One row per planned search, from its `search_records` and the postings `added` from them."""
     rows = records.select(*SEARCH_KEY, "fetched", "calls", "cap_hit", "reason").unionByName(

@@ -40,7 +40,8 @@ def run_table(spark: SparkSession, runs: Sequence[datetime]) -> DataFrame:
 
 def with_run_no(frame: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     """The rows of `frame` that belong to `runs`, with their run's place in that list."""
-    return frame.join(F.broadcast(run_table(frame.sparkSession, runs)), "pulled_at")
+    place = F.array_position(run_array(runs), F.col("pulled_at")) - 1
+    return frame.withColumn("run_no", place.cast("int")).where("run_no >= 0")
 
 
 def run_partition(instant: Column | str) -> Column:

@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from jobtide import schemas
 from jobtide.operators.bounded import rows_matching
+from jobtide.operators.counters import add_counts
 from jobtide.operators.runs import list_runs, with_run_no
 from jobtide.reports.demand import skill_counts
 from jobtide.sources.table_set import Table, TableSet
 
 
-def add_counts(stored: DataFrame, more: DataFrame, *key: str) -> DataFrame:
-    """The sum of two count tables with the same columns."""
-    sums = [F.sum(name).alias(name) for name in stored.columns if name not in key]
-    return stored.unionByName(more).groupBy(*key).agg(*sums)
-
-
 class SkillCountTable(TableSet):
     """Skill counts with the list of runs they cover. `added` is what the last merge brought."""
 

@@ -21,7 +21,7 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> int:
     here because Spark's CSV writer turns a line feed inside a value into the record separator.
     """
     header = ",".join(rows.columns)
-    line = F.concat_ws(",", *[_field(F.col(column).cast("string")) for column in rows.columns])
+    line = F.concat_ws(",", *[F.ifnull(_field(F.col(column), kind), F.lit("")) for column, kind in rows.dtypes])
     starts_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
     lines = rows.select(F.concat(F.when(starts_file, header + RECORD_END).otherwise(""), line))
 
@@ -37,9 +37,14 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> int:
     return count
 
 
-def _field(text: Column) -> Column:
+def _field(value: Column, kind: str) -> Column:
+    text = value.cast("string")
+    if kind == "double":
+        # A plain cast would write a salary of twelve million as 1.2E7.
+        digits = F.regexp_replace(value.try_cast("decimal(26,10)").cast("string"), r"(?<=\d)0+$", "")
+        return F.when((F.abs(value) >= 1e7) & (F.abs(value) < 1e16), digits).otherwise(text)
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.coalesce(F.when(text.rlike('[",\r\n]'), quoted), text, F.lit(""))
+    return F.when(text.rlike('[",\r\n]'), quoted).otherwise(text)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -3,32 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.operators.counters import add_counts
 from jobtide.operators.searches import PAGE_KEY, page_content, result_count
-from jobtide.sources.keyed_table import KeyedTable
+from jobtide.sources.table_set import Change, Table, TableSet
+from jobtide.streaming.arrivals import first_arrivals
 from jobtide.streaming.runner import drain_into
 
 
-class FeedHealth(KeyedTable):
+class FeedHealth(TableSet):
     """Pages, failures and results per quarter hour and title. A late page corrects its window."""
 
     WINDOW = "15 minutes"
     SCHEMA = "window_start timestamp, title_bucket string, page_count bigint, failed_pages bigint, result_count bigint"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root, self.SCHEMA, ["window_start", "title_bucket"])
+        super().__init__(spark, root, {"windows": Table(self.SCHEMA)})
+
+    def rows(self) -> DataFrame:
+        """One row per window and title that has a page."""
+        return self.read("windows")
 
     def follow(self, pages: DataFrame) -> None:
         """Take in what has arrived on a stream of pages. Bodies are read before any shuffle."""
         content = F.col("content")
-        windows = (
-            pages.withColumn("content", page_content(F.col("status"), F.col("body")))
-            .select(*PAGE_KEY, "landed_at", content.isNull().alias("failed"), result_count(content).alias("results"))
-            .dropDuplicates(list(PAGE_KEY))
-            .groupBy(F.window("landed_at", self.WINDOW)["start"].alias("window_start"), "title_bucket")
-            .agg(
-                F.count("*").alias("page_count"),
-                F.count_if("failed").alias("failed_pages"),
-                F.sum("results").alias("result_count"),
-            )
+        outlines = pages.withColumn("content", page_content(F.col("status"), F.col("body"))).select(
+            *PAGE_KEY, "landed_at", content.isNull().alias("failed"), result_count(content).alias("results")
+        )
+        drain_into(self, first_arrivals(outlines), self._apply, "update")
+
+    def _apply(self, change: Change, pages: DataFrame) -> None:
+        more = pages.groupBy(F.window("landed_at", self.WINDOW)["start"].alias("window_start"), "title_bucket").agg(
+            F.count("*").alias("page_count"),
+            F.count_if("failed").alias("failed_pages"),
+            F.sum("results").alias("result_count"),
         )
-        drain_into(self, windows, self.upsert, "update")
+        change.replace("windows", add_counts(self.rows(), more, "window_start", "title_bucket"))

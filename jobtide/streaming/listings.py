@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators.dedup import RESULT_ORDER
-from jobtide.operators.records import SALARIES, distinct_results, sightings_in, valid_results
+from jobtide.operators.records import SALARIES, sightings_in, valid_results
 from jobtide.operators.spans import merge_spans
 from jobtide.sources.keyed_table import KeyedTable
 from jobtide.sources.table_set import Change
+from jobtide.streaming.arrivals import first_arrivals
 from jobtide.streaming.runner import drain_into
 from jobtide.workspace import materialize
 
@@ -54,7 +55,7 @@ class ListingSpells(KeyedTable):
     def follow(self, results: DataFrame) -> None:
         """Take in what has arrived on a stream of raw results."""
         sightings = sightings_in(results).select("result_id", "posting_id", "pulled_at")
-        drain_into(self, distinct_results(sightings), self._apply)
+        drain_into(self, first_arrivals(sightings), self._apply, "update")
 
     def _apply(self, change: Change, sightings: DataFrame) -> None:
         per_run = materialize(

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from jobtide import schemas
 from jobtide.functions.skills import Dictionary
 from jobtide.functions.times import week_start
+from jobtide.operators.counters import add_counts
 from jobtide.operators.dedup import unseen_postings
 from jobtide.operators.records import valid_results
 from jobtide.operators.tagging import match_tags
-from jobtide.plans.skill_counts import add_counts
 from jobtide.reports.demand import count_by_role
 from jobtide.sources.table_set import Change, Table, TableSet
+from jobtide.streaming.arrivals import batch_stamp
 from jobtide.streaming.runner import drain_into
 from jobtide.workspace import JobFolder
 
@@ -63,5 +64,29 @@ class LiveWeeklySkills(TableSet):
             more = pairs.groupBy(*self.KEY).agg(F.count("*").alias("new_postings"))
             change.replace("counts", add_counts(self.rows(), more, *self.KEY))
 
-        placed = postings.select("posting_id", week_start("pulled_at").alias("week_start"), "title_bucket")
-        drain_into(self, placed.dropDuplicates(["posting_id"]).join(tags.distinct(), "posting_id"), apply)
+        drain_into(self, completed_tags(postings, tags), apply, "update")
+
+
+def completed_tags(postings: DataFrame, tags: DataFrame) -> DataFrame:
+    """Each tag with its posting's week and role, once, in the batch that brings the later of the two.
+
+    One aggregate per posting does the work of two deduplications and a stream join. It keeps one
+    state store where they keep six, and merges copies before the shuffle. Needs the update mode.
+    """
+    placed = postings.select("posting_id", week_start("pulled_at").alias("week_start"), "title_bucket")
+    posting_stamp = F.when(F.isnull("skill"), F.col("stamp"))
+    known = (
+        placed.unionByName(tags, allowMissingColumns=True)
+        .withColumn("stamp", batch_stamp())
+        .groupBy("posting_id")
+        .agg(
+            F.max("week_start").alias("week_start"),
+            F.max("title_bucket").alias("title_bucket"),
+            F.array(F.min(posting_stamp), F.max(posting_stamp)).alias("posting_stamps"),
+            F.collect_set(F.when(F.isnotnull("skill"), F.struct("skill", "stamp"))).alias("tags"),
+        )
+    )
+    was_known = F.exists("posting_stamps", lambda stamp: stamp != batch_stamp())
+    counted = F.filter("tags", lambda tag: was_known & (tag["stamp"] != batch_stamp()))
+    skill = F.explode(F.array_except("tags.skill", counted["skill"])).alias("skill")
+    return known.where(F.isnotnull("week_start")).select("week_start", "title_bucket", skill)

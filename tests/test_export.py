@@ -33,6 +33,13 @@ def test_values_survive_exactly(spark, tmp_path):
     assert tuples(read_back, "posting_id", "title", "company") == [(text, text, None) for text in sorted(AWKWARD_TEXTS)]
 
 
+def test_salaries_are_written_in_plain_digits(spark, tmp_path):
+    salaries = [0.0, 650000.0, 12000000.0, -12000000.25, 10000000.000000002, 1e15]
+    rows = [posting(number, pay=salary) for number, salary in enumerate(salaries)]
+    export.export_postings(store_with(spark, tmp_path, postings=rows), tmp_path)
+    assert [row["salary_min"] for row in csv_records(tmp_path / "postings_flat")] == list(map(repr, salaries))
+
+
 def test_part_files_have_headers_and_continue_the_order(spark, tmp_path, many_tasks):
     rows = [posting(number, run=7 * (number % 2)) for number in range(60)]
     export.export_postings(store_with(spark, tmp_path, postings=rows), tmp_path)
