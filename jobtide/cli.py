@@ -5,12 +5,14 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from jobtide import schemas
 from jobtide.config import CITIES, SKILLS, TITLES, Paging
 from jobtide.functions.skills import Dictionary
+from jobtide.operators.runs import is_among
 from jobtide.operators.searches import SearchPlan
 from jobtide.plans import maintenance, recovery
 from jobtide.plans.export import export_cube, export_store
@@ -33,6 +35,7 @@ OPTIONS = {
     "--history": {"help": "data folder whose tables a new store starts with"},
     "--landing": {"required": True, "help": "folder of landed search pages, as JSON Lines"},
     "--exports": {"required": True, "help": "folder of the CSV exports"},
+    "--run-log": {"help": "saved CSV run log to restore as well"},
     "--archive": {"required": True, "help": "folder of raw archives"},
     "--documents": {"action": "store_true", "help": "the archives are one JSON document per file"},
     "--requests": {"required": True, "help": "Parquet table of removal requests"},
@@ -63,12 +66,18 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the landed runs that are not logged yet."""
     store = Store.create(spark, args.store, args.history)
     runs = ingest_landing(store, args.landing, _plan(spark, args), _dictionary(spark, args))
-    print(f"Ingested {len(runs)} runs; the store holds {store.postings().count()} postings")
+    _print_ingested(store, runs)
+
+
+def _print_ingested(store: Store, runs: Sequence[datetime]) -> None:
+    store.run_log().where(is_among("run_timestamp", runs)).orderBy("run_timestamp").show(len(runs), truncate=False)
+    print(f"Runs ingested: {len(runs)}. Postings stored: {store.postings().count()}.")
 
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show what an ingest would log, without changing the store."""
-    preview_landing(Store(spark, args.store), args.landing, _plan(spark, args)).orderBy("run_timestamp").show()
+    log_rows = preview_landing(Store(spark, args.store), args.landing, _plan(spark, args))
+    log_rows.orderBy("run_timestamp").show(truncate=False)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,7 +105,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest, validate and export: the scheduled job."""
     store = Store.create(spark, args.store, args.history)
     done = refresh(store, args.landing, args.exports, _plan(spark, args), _dictionary(spark, args))
-    print(f"Ingested {len(done.runs)} runs")
+    _print_ingested(store, done.runs)
     done.report.drop("validated_at").show(truncate=60)
     _print_exported(done.exported)
 
@@ -139,7 +148,10 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild a store from saved flat CSV exports."""
-    recovery.restore_exports(Store.create(spark, args.store), read_text_files(spark, args.exports))
+    store = Store.create(spark, args.store)
+    recovery.restore_exports(store, read_text_files(spark, args.exports, "*.csv"))
+    if args.run_log:
+        recovery.restore_run_log(store, args.run_log)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -163,7 +175,7 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "repair": (_repair, ["--store"]),
     "unused": (_unused, ["--store"]),
     "replay": (_replay, ["--store", "--archive", "--documents", "--skills"]),
-    "restore": (_restore, ["--store", "--exports"]),
+    "restore": (_restore, ["--store", "--exports", "--run-log"]),
     "query": (_query, ["name", "--data", "--out"]),
 }
 

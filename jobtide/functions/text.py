@@ -24,4 +24,5 @@ def words(text: Column | str) -> Column:
 def company_key(company: Column | str) -> Column:
     """A company name without case, punctuation, extra spacing and trailing legal forms."""
     spaced = F.trim(F.regexp_replace(F.lower(company), r"[^\p{L}\p{Nd}]+", " "))
-    return F.regexp_replace(spaced, rf"(?:(?:^| )(?:{'|'.join(LEGAL_FORMS)}))++$", "")
+    legal_form = f"(?:{'|'.join(LEGAL_FORMS)})(?: |$)"
+    return F.regexp_extract(spaced, f"^(?:.* )?(?!{legal_form})[^ ]+", 0)

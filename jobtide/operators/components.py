@@ -81,8 +81,9 @@ def _merge_within_tasks(memberships: DataFrame, seed: int) -> DataFrame:
                 }
             )
 
+    # With a total order, a task that is run again after a lost executor gives the same clusters.
     return (
-        memberships.sortWithinPartitions("link")
+        memberships.sortWithinPartitions("link", "item")
         .select("link", "item", F.xxhash64("item", F.lit(seed)).alias("lot"))
         .mapInArrow(merge, "is_item boolean, name string, cluster string")
     )

@@ -33,6 +33,11 @@ def run_array(runs: Sequence[datetime]) -> Column:
     return F.expr(f"cast(array({instants}) as array<timestamp_ltz>)")
 
 
+def is_among(column: str, runs: Sequence[datetime]) -> Column:
+    """Whether `column` holds one of `runs`."""
+    return F.array_contains(run_array(runs), F.col(column))
+
+
 def run_table(spark: SparkSession, runs: Sequence[datetime]) -> DataFrame:
     """`runs` as rows of `run_no`, from 0, and `pulled_at`."""
     return spark.range(0, 1, 1, 1).select(F.posexplode(run_array(runs)).alias("run_no", "pulled_at"))

@@ -9,7 +9,7 @@ from jobtide import schemas
 from jobtide.functions.numbers import decimal_number
 from jobtide.functions.skills import Dictionary
 from jobtide.operators.dedup import unseen_postings
-from jobtide.operators.runs import list_runs
+from jobtide.operators.runs import is_among, list_runs
 from jobtide.operators.tagging import absent_tags
 from jobtide.plans.ingest import add_postings, load_searches
 from jobtide.sources.archive import RawArchive
@@ -69,3 +69,10 @@ def restore_exports(store: Store, export_files: DataFrame) -> None:
         change.append("postings", restored)
         tags = restored.select("posting_id", F.explode(skills).alias("skill"))
         change.append("posting_skills", absent_tags(tags, store.possible_orphans()))
+
+
+def restore_run_log(store: Store, csv_path: str) -> None:
+    """Add the rows of a saved CSV run log whose runs are not logged yet, so that trends count them."""
+    saved = store.spark.read.csv(csv_path, schemas.RUN_LOG, header=True, enforceSchema=False, mode="FAILFAST")
+    with store.change() as change:
+        change.append("run_log", saved.where(~is_among("run_timestamp", store.logged_runs())))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.json import json_fields
 from jobtide.operators.counters import count_searches, run_counters
-from jobtide.operators.runs import list_runs, run_array
+from jobtide.operators.runs import is_among, list_runs
 from jobtide.operators.searches import SEARCH_KEY, page_results, resolve_searches
 from jobtide.plans.export import exported_skill_counts
 from jobtide.plans.ingest import ingest_landing
@@ -66,7 +66,7 @@ def run_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, postings, earlier = read_tables(spark, data_dir, "search_pages", "postings", "run_log")
     log = RunLog(spark, new_folder(spark, "run-log"), earlier)
     runs = log.log_new_runs(pages, read_plan(spark, data_dir), postings)
-    return log.rows().where(F.array_contains(run_array(runs), F.col("run_timestamp")))
+    return log.rows().where(is_among("run_timestamp", runs))
 
 
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import json
 from jobtide import schemas
 from jobtide.config import SKILLS
 from jobtide.plans import export
-from jobtide.plans.recovery import replay_documents, restore_exports
+from jobtide.plans.recovery import replay_documents, restore_exports, restore_run_log
 from jobtide.sources.documents import read_text_files
 from jobtide.sources.store import Store
 from tests.support import BUSINESS, DATA, day, posting, record, store_with, tags, tuples
@@ -80,6 +80,16 @@ def test_a_store_is_restored_from_its_own_exports(spark, tmp_path):
         assert tuples(restored.tags()) == tuples(original.tags())
 
 
+def test_a_saved_run_log_is_restored_once(spark, tmp_path):
+    header = ",".join(schemas.column_names(schemas.RUN_LOG))
+    runs = [day(0), day(7).replace(microsecond=0)]
+    (tmp_path / "log.csv").write_text("\r\n".join([header, *(f"{run.isoformat()},10,9,4,5,0,12,2" for run in runs)]))
+    store = Store.create(spark, tmp_path / "store")
+    for _ in range(2):
+        restore_run_log(store, str(tmp_path / "log.csv"))
+        assert tuples(store.run_log()) == [(run, 10, 9, 4, 5, 0, 12, 2) for run in runs]
+
+
 def test_replaying_archive_documents(spark, tmp_path):
     def document(run, *records):
         results = [one | {"_title_bucket": DATA, "_city_query": "Pune"} for one in records]
