@@ -18,9 +18,11 @@ from jobtide.plans import maintenance, recovery
 from jobtide.plans.export import export_cube, export_store
 from jobtide.plans.ingest import ingest_landing, preview_landing
 from jobtide.plans.refresh import refresh
+from jobtide.plans.retention import expired_runs
 from jobtide.plans.validate import ValidationError, record_validation, require_passed
 from jobtide.queries.catalog import all_queries
 from jobtide.session import build_session
+from jobtide.sources import files
 from jobtide.sources.archive import RawArchive
 from jobtide.sources.documents import read_text_files
 from jobtide.sources.settings import read_dictionary_file, read_plan
@@ -37,6 +39,7 @@ OPTIONS = {
     "--exports": {"required": True, "help": "folder of the CSV exports"},
     "--run-log": {"help": "saved CSV run log to restore as well"},
     "--archive": {"required": True, "help": "folder of raw archives"},
+    "--keep-days": {"type": int, "help": "also list archived runs this much older than the newest"},
     "--documents": {"action": "store_true", "help": "the archives are one JSON document per file"},
     "--requests": {"required": True, "help": "Parquet table of removal requests"},
     "--skills": {"help": "JSON or YAML skill dictionary (default: the built-in one)"},
@@ -132,13 +135,16 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the store's folders that its current version no longer reads."""
-    for folder in Store.open(spark, args.store).unused_folders():
+    """List the store's folders that can be deleted."""
+    store = Store.open(spark, args.store)
+    expired = expired_runs(store.archive.runs(), args.keep_days) if args.keep_days is not None else []
+    for folder in [*store.unused_folders(), *map(store.archive.folder, expired)]:
         print(folder)
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild a store from raw archives."""
+    files.require(spark, args.archive, "archive")
     store, dictionary = Store.create(spark, args.store), _dictionary(spark, args)
     if args.documents:
         recovery.replay_documents(store, read_text_files(spark, args.archive, "*.json"), dictionary)
@@ -148,6 +154,7 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild a store from saved flat CSV exports."""
+    files.require(spark, args.exports, "exports")
     store = Store.create(spark, args.store)
     recovery.restore_exports(store, read_text_files(spark, args.exports, "*.csv"))
     if args.run_log:
@@ -173,7 +180,7 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "retag": (_retag, ["--store", "--skills"]),
     "remove": (_remove, ["--store", "--requests"]),
     "repair": (_repair, ["--store"]),
-    "unused": (_unused, ["--store"]),
+    "unused": (_unused, ["--store", "--keep-days"]),
     "replay": (_replay, ["--store", "--archive", "--documents", "--skills"]),
     "restore": (_restore, ["--store", "--exports", "--run-log"]),
     "query": (_query, ["name", "--data", "--out"]),

@@ -40,7 +40,8 @@ def unseen_postings(
     columns: Sequence[str] = tuple(POSTING_COLUMNS),
 ) -> DataFrame:
     """The first copies of the ids that `stored` lacks. Only the id column of `stored` is read."""
-    known = stored.select("posting_id").distinct()
+    # Both sides of the join are already shuffled by id, so a broadcast could only add work.
+    known = stored.select("posting_id").distinct().hint("merge")
     return first_copies(records, order, columns).join(known, "posting_id", "left_anti")
 
 

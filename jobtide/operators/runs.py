@@ -16,6 +16,7 @@ MAX_RUNS = 100_000
 RECENT_DAYS = 28
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_FOLDER_FORMAT = "run=%Y%m%d_%H%M%S_%f"
 
 
 def list_runs(frame: DataFrame, column: str = "pulled_at", order: str | None = None) -> list[datetime]:
@@ -56,7 +57,12 @@ def run_partition(instant: Column | str) -> Column:
 
 def run_folder(run: datetime) -> str:
     """The name of the folder that `run_partition` gives a run."""
-    return f"run={run.astimezone(UTC):%Y%m%d_%H%M%S_%f}"
+    return run.astimezone(UTC).strftime(_FOLDER_FORMAT)
+
+
+def run_of_folder(name: str) -> datetime:
+    """The run whose `run_folder` is `name`."""
+    return datetime.strptime(name, _FOLDER_FORMAT).replace(tzinfo=UTC)
 
 
 def before_latest_run(frame: DataFrame) -> DataFrame:

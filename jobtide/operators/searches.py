@@ -5,7 +5,7 @@ page's count calls for, up to the cap. One bad needed page fails the whole searc
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,14 +52,14 @@ class SearchPlan:
         places = spark.range(0, 1, 1, 1).select(listed)
         return cls(titles, places.selectExpr("city_query", "bigint(place) as city_ord"), paging)
 
-    def cells(self, cities: DataFrame | None = None) -> DataFrame:
+    def cells(self) -> DataFrame:
         """One row per title and city."""
         titles = F.posexplode(F.lit(list(self.titles)).cast("array<string>"))
-        return (self.cities if cities is None else cities).select("*", titles.alias("title_ord", "title_bucket"))
+        return self.cities.select("*", titles.alias("title_ord", "title_bucket"))
 
     def numbered_cells(self) -> DataFrame:
         """Each title and city with `search_ord`, its place in a run's fetch order, from 0."""
-        cells = self.cells(with_running_total(self.cities, [], ["city_ord"], F.lit(1)))
+        cells = replace(self, cities=with_running_total(self.cities, [], ["city_ord"], F.lit(1))).cells()
         place = F.col("title_ord") * F.col("total") + F.col("before")
         return cells.select("title_bucket", "city_query", place.alias("search_ord"))
 
@@ -127,7 +127,7 @@ def resolve_searches(pages: DataFrame, plan: SearchPlan, runs: Sequence[datetime
     landed = (
         with_run_no(pages.where(F.col("page").between(1, paging.max_pages)), runs)
         .groupBy(*SEARCH_KEY)
-        .agg(F.collect_set(F.struct("page", F.struct("status", "body"))).alias("landed"))
+        .agg(F.collect_set(F.struct("page", F.isnull("status"), "status", "body")).alias("landed"))
     )
     planned = plan.cells().withColumn("pulled_at", F.explode(run_array(runs)))
     # Broadcasting the pages would leave their parsing to the few tasks that read the cities.
@@ -158,7 +158,8 @@ def resolve_searches(pages: DataFrame, plan: SearchPlan, runs: Sequence[datetime
 
 
 def _read_page(number: Column) -> Column:
-    landed = F.try_element_at(F.map_from_entries("landed"), number)
+    """A search's page `number`. If it was requested several times, the lowest status counts."""
+    landed = F.array_min(F.filter("landed", lambda attempt: attempt["page"] == number))
     return F.struct(
         number.alias("page"),
         landed.isNull().alias("absent"),

@@ -41,7 +41,7 @@ def match_forms(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
 
 def absent_tags(tags: DataFrame, stored: DataFrame) -> DataFrame:
     """Those of `tags` that `stored` does not hold yet."""
-    return tags.join(stored.distinct(), ["posting_id", "skill"], "left_anti")
+    return tags.join(stored.distinct().hint("merge"), ["posting_id", "skill"], "left_anti")
 
 
 def with_tags(postings: DataFrame, tags: DataFrame) -> DataFrame:
@@ -75,4 +75,5 @@ def tags_and_postings(postings: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def _tag_lists(tags: DataFrame) -> DataFrame:
-    return tags.groupBy("posting_id").agg(F.sort_array(F.collect_set("skill")).alias("skills"))
+    # Both sides of the join are already shuffled by id, so a broadcast could only add work.
+    return tags.groupBy("posting_id").agg(F.sort_array(F.collect_set("skill")).alias("skills")).hint("merge")

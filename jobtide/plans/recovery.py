@@ -9,7 +9,7 @@ from jobtide import schemas
 from jobtide.functions.numbers import decimal_number
 from jobtide.functions.skills import Dictionary
 from jobtide.operators.dedup import unseen_postings
-from jobtide.operators.runs import is_among, list_runs
+from jobtide.operators.runs import is_among
 from jobtide.operators.tagging import absent_tags
 from jobtide.plans.ingest import add_postings, load_searches
 from jobtide.sources.archive import RawArchive
@@ -23,7 +23,7 @@ DOCUMENT_ORDER = ("pulled_at", "file_name", "position")
 
 def replay_archive(store: Store, archive: RawArchive, dictionary: Dictionary) -> list[datetime]:
     """Load the runs of another store's raw archive that are not logged yet, and return them."""
-    runs = sorted(set(list_runs(archive.searches())) - set(store.logged_runs()))
+    runs = sorted(set(archive.runs()) - set(store.logged_runs()))
     if runs:
         load_searches(store, archive.searches(runs), runs, dictionary)
     return runs

@@ -24,7 +24,7 @@ def inverted_salaries(postings: DataFrame) -> DataFrame:
 def orphan_skills(postings: DataFrame, tags: DataFrame) -> DataFrame:
     """Each tag that refers to no posting, with its number of rows."""
     counted = tags.groupBy("posting_id", "skill").agg(F.count("*").alias("cnt"))
-    return counted.join(postings.select("posting_id").distinct(), "posting_id", "left_anti")
+    return counted.join(postings.select("posting_id").distinct().hint("merge"), "posting_id", "left_anti")
 
 
 def offender_checks(postings: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.numbers import pay
@@ -82,29 +82,22 @@ def skill_premium(postings: DataFrame, tags: DataFrame) -> DataFrame:
     """Per role and skill, the median pay of the postings with that skill and of those without.
 
     The postings without a skill are never listed, which would repeat the table once per skill.
-    The k-th of them is the (k + j)-th of the role, where j counts those with the skill before it.
+    Their median is found by its rank among all postings of the role.
     """
-    role, role_skill = ["title_bucket"], ["title_bucket", "skill"]
-    counts = (
-        tags_and_postings(paid_postings(postings), tags)
-        .groupBy(*role, F.col("pay").alias("value"), "skill")
-        .agg(F.count("*").alias("copies"))
-        .groupBy(*role, "value")
-        .agg(F.max("copies").alias("role_copies"), F.collect_list(F.struct("skill", "copies")).alias("skills"))
-    )
-    role_ranks = with_running_total(counts, role, ["value"], F.col("role_copies"))
-    role_ranks = materialize(role_ranks.withColumnsRenamed({"before": "role_before", "total": "role_total"}))
+    role_skill = ["title_bucket", "skill"]
+    role_ranks = _role_ranks(postings, tags)
     with_skill = role_ranks.select("*", F.inline("skills")).drop("skills").where(F.isnotnull("skill"))
-
-    def role_rank_of(k: str) -> str:
-        return f"max({k}) + sum(if(role_before - before <= {k}, copies, 0))"
-
-    middle = [role_rank_of(f"(role_total - total - {step}) div 2") for step in (1, 0)]
-    skills = with_running_total(with_skill, role_skill, ["value"], F.col("copies")).groupBy(*role_skill).agg(
-        F.max("total").alias("n_with"),
-        quantile(0.5).alias("median_with"),
-        F.expr("max(role_total - total)").alias("n_without"),
-        F.array(*map(F.expr, middle)).alias("middle"),
+    n_without = F.col("role_total") - F.col("total")
+    middle = [_role_rank_without_skill(F.floor(k)) for k in ((n_without - 1) / 2, n_without / 2)]
+    skills = (
+        with_running_total(with_skill, role_skill, ["value"], F.col("copies"))
+        .groupBy(*role_skill)
+        .agg(
+            F.max("total").alias("n_with"),
+            quantile(0.5).alias("median_with"),
+            F.max(n_without).alias("n_without"),
+            F.array(*middle).alias("middle"),
+        )
     )
     return (
         _with_value_at_rank(skills.withColumn("rank", F.explode("middle")), role_ranks)
@@ -114,6 +107,28 @@ def skill_premium(postings: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
+def _role_ranks(postings: DataFrame, tags: DataFrame) -> DataFrame:
+    """Each role's distinct pay `value`s with their rank, and in `skills` their copies per skill."""
+    counts = (
+        tags_and_postings(paid_postings(postings), tags)
+        .groupBy("title_bucket", F.col("pay").alias("value"), "skill")
+        .agg(F.count("*").alias("copies"))
+        .groupBy("title_bucket", "value")
+        .agg(F.max("copies").alias("role_copies"), F.collect_list(F.struct("skill", "copies")).alias("skills"))
+    )
+    ranks = with_running_total(counts, ["title_bucket"], ["value"], F.col("role_copies"))
+    return materialize(ranks.withColumnsRenamed({"before": "role_before", "total": "role_total"}))
+
+
+def _role_rank_without_skill(k: Column) -> Column:
+    """Over a skill's ranked values: the rank in the role of the k-th posting without the skill.
+
+    That is k plus the postings with the skill that have at most k postings without it below them.
+    """
+    comes_first = F.col("role_before") - F.col("before") <= k
+    return F.max(k) + F.sum(F.when(comes_first, F.col("copies")).otherwise(0))
+
+
 def _with_value_at_rank(wanted: DataFrame, role_ranks: DataFrame) -> DataFrame:
     """Add the `value` at each row's `rank` in its role; null if the role has no such rank."""
     spans = role_ranks.selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobtide.operators.bounded import empty_frame
 from jobtide.operators.ranks import with_running_total
-from jobtide.operators.runs import run_folder, run_partition
+from jobtide.operators.runs import run_folder, run_of_folder, run_partition
 from jobtide.operators.searches import SEARCH_KEY
 from jobtide.sources import files
 from jobtide.sources.landing import JSON_OPTIONS
@@ -37,15 +37,21 @@ class RawArchive:
         writer = searches.select("*", run_partition("pulled_at")).write.partitionBy("run")
         writer.options(partitionOverwriteMode="dynamic", **JSON_OPTIONS).json(self.root, mode="overwrite")
 
+    def runs(self) -> list[datetime]:
+        """The archived runs, oldest first."""
+        return [run_of_folder(name) for name in files.children(self.spark, self.root) if name.startswith("run=")]
+
+    def folder(self, run: datetime) -> str:
+        """Where a run is archived."""
+        return f"{self.root}/{run_folder(run)}"
+
     def searches(self, runs: Sequence[datetime] | None = None) -> DataFrame:
         """The archived searches of `runs`, or of all runs. Other runs' files are not even listed."""
-        folders = {name for name in files.children(self.spark, self.root) if name.startswith("run=")}
-        if runs is not None:
-            folders &= {run_folder(run) for run in runs}
-        if not folders:
+        wanted = self.runs() if runs is None else sorted(set(self.runs()) & set(runs))
+        if not wanted:
             return empty_frame(self.spark, SCHEMA)
         reader = self.spark.read.schema(SCHEMA).options(mode="FAILFAST", **JSON_OPTIONS)
-        return reader.json([f"{self.root}/{name}" for name in sorted(folders)])
+        return reader.json([self.folder(run) for run in wanted])
 
 
 def numbered_results(searches: DataFrame) -> DataFrame:

@@ -24,6 +24,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def require(spark: SparkSession, location: str, what: str) -> None:
+    """Raise `FileNotFoundError` unless there is something at `location`."""
+    if not exists(spark, location):
+        raise FileNotFoundError(f"No {what} at {location}")
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in `folder`; none if it does not exist."""
     system, path = resolve(spark, folder)

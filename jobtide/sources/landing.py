@@ -25,8 +25,7 @@ def write_pages(pages: DataFrame, landing: str) -> None:
 
 def read_pages(spark: SparkSession, landing: str, skip: Sequence[datetime] = ()) -> DataFrame:
     """The pages in all files under `landing`, except in the subfolders of the runs in `skip`."""
-    if not files.exists(spark, landing):
-        raise FileNotFoundError(f"No landing folder at {landing}")
+    files.require(spark, landing, "landing folder")
     skipped = {run_folder(run) for run in skip}
     names = [name for name in files.children(spark, landing) if name not in skipped and name[0] not in "._"]
     if not names:
@@ -37,5 +36,6 @@ def read_pages(spark: SparkSession, landing: str, skip: Sequence[datetime] = ())
 
 def stream_pages(spark: SparkSession, landing: str) -> DataFrame:
     """The pages under `landing` as a stream. A batch takes every file that has landed so far."""
+    files.require(spark, landing, "landing folder")
     reader = spark.readStream.schema(SEARCH_PAGES).options(**_READ_OPTIONS)
     return reader.json(landing).where("pulled_at is not null")

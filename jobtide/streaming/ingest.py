@@ -1,5 +1,7 @@
 """Ingesting runs as they land."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from jobtide.config import SKILLS
@@ -11,6 +13,8 @@ from jobtide.sources.landing import stream_pages
 from jobtide.sources.store import Store
 from jobtide.streaming.runner import drain
 
+log = logging.getLogger(__name__)
+
 
 def ingest_stream(store: Store, landing: str, plan: SearchPlan, dictionary: Dictionary = SKILLS) -> None:
     """Ingest the files that have landed since the last call, with runs in order of arrival.
@@ -21,8 +25,9 @@ def ingest_stream(store: Store, landing: str, plan: SearchPlan, dictionary: Dict
     """
 
     def on_batch(pages: DataFrame, _: int) -> None:
-        logged = set(store.logged_runs())
-        runs = [run for run in list_runs(pages, order="landed_at") if run not in logged]
-        ingest_runs(store, pages, runs, plan, dictionary)
+        arrived, logged = list_runs(pages, order="landed_at"), set(store.logged_runs())
+        for run in logged.intersection(arrived):
+            log.warning("Ignoring pages of the run %s, which is already logged", run)
+        ingest_runs(store, pages, [run for run in arrived if run not in logged], plan, dictionary)
 
     drain(stream_pages(store.spark, landing), f"{store.root}/_progress", on_batch)

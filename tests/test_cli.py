@@ -30,6 +30,15 @@ def test_from_landed_pages_to_a_report(spark, tmp_path, run, capsys):
         assert tuples(Store.open(spark, tmp_path / name).tags()) == [("1", "SQL"), ("2", "SQL")]
 
 
+def test_old_archives_are_listed_but_not_deleted(tmp_path, run, capsys):
+    land(tmp_path / "landing", [page([record(1)], city="Goa"), page([record(2)], run=91, city="Goa")])
+    assert run("ingest --store ~/store --landing ~/landing --cities Goa") == 0
+    assert "Runs ingested: 2. Postings stored: 2." in capsys.readouterr().out
+    assert run("unused --store ~/store --keep-days 90") == 0
+    expired = tmp_path / "store/raw_archive/run=20250106_020000_123456"
+    assert capsys.readouterr().out == f"{expired}\n" and expired.exists()
+
+
 def test_exit_codes(spark, tmp_path, run):
     assert run("validate --store ~/store") == run("export --store ~/store --exports ~/exports") == 2
     store_with(spark, tmp_path, postings=[posting(1)] * 2)

@@ -56,6 +56,11 @@ def test_one_bad_needed_page_fails_the_whole_search(spark):
     ]
 
 
+def test_a_successful_retry_saves_a_search(spark):
+    attempts = [page([], status=None), page([record(1)]), page([], status=503)]
+    assert tuples(resolve(spark, attempts, ["Delhi"]), "failure.reason", "fetched") == [(None, 1)]
+
+
 def test_unusable_settings_are_refused(spark):
     with pytest.raises(ValueError):
         Paging(max_pages=0)

@@ -1,13 +1,17 @@
 """Each query returns what its SQL definition says: on sample, awkward and empty tables."""
 
+import re
+
 import pytest
 
 from jobtide.queries.catalog import all_queries, sql_definitions
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, physical_plan, run_sql
 
 DEFINITIONS = sql_definitions()
 
 
 @pytest.mark.parametrize("name", sorted(DEFINITIONS))
 def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same_table(all_queries()[name](spark, data_dir).toArrow(), run_sql(DEFINITIONS[name], data_dir))
+    result = all_queries()[name](spark, data_dir)
+    assert_same_table(result.toArrow(), run_sql(DEFINITIONS[name], data_dir))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
