@@ -1,4 +1,4 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Keeping tasks evenly loaded when one key, or one file, holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -13,6 +13,16 @@ MAX_HOT_KEYS = 2_000
 SALTS_PER_TASK = 8
 
 
+def spread_scan(scan: DataFrame) -> DataFrame:
+    """A file scan, dealt out to all cores if its files would leave most of them idle.
+
+    Large tables have enough splits and pass through as they are. So costly work on texts can come
+    before any shuffle, and only its small results have to be moved.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores // 2 else scan
+
+
 def join_skewed(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -29,12 +29,17 @@ def match_tags(postings: DataFrame, dictionary: Dictionary, *carried: str) -> Da
 
 
 def match_forms(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """One row of `posting_id`, `skill` and `form` per match, with the text as it was written."""
+    """One row of `posting_id`, `skill` and `form` per match, with the text as it was written.
+
+    A posting that is repeated counts once.
+    """
     slots = form_slots(F.col("_text"), F.col("_folded"), dictionary)
     names = F.lit(list(dictionary)).cast("array<string>")
     return (
         _with_text(postings)
         .select("posting_id", F.posexplode(slots).alias("slot", "forms"))
+        .where(F.array_size("forms") > 0)
+        .distinct()
         .select("posting_id", F.get(names, "slot").alias("skill"), F.explode("forms").alias("form"))
     )
 

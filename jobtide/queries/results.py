@@ -7,6 +7,7 @@ from jobtide.functions.text import pipe_joined
 from jobtide.operators.dedup import distinct_postings, label_outcomes
 from jobtide.operators.records import distinct_results, valid_results
 from jobtide.operators.runs import before_latest_run
+from jobtide.operators.skew import spread_scan
 from jobtide.operators.tagging import with_matched_skills
 from jobtide.plans.results import merge_results, screen_results
 from jobtide.plans.revisions import RevisionHistory
@@ -34,10 +35,11 @@ def parse_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary skills that each valid result mentions."""
-    results = valid_results(distinct_results(_results(spark, data_dir)))
-    return with_matched_skills(results, read_dictionary(spark, data_dir)).select(
+    results = valid_results(spread_scan(_results(spark, data_dir)), ["description"])
+    tagged = with_matched_skills(results, read_dictionary(spark, data_dir))
+    return tagged.select(
         "result_id", "posting_id", pipe_joined("skills").alias("skills"), F.size("skills").alias("skill_count")
-    )
+    ).distinct()
 
 
 def first_seen(spark: SparkSession, data_dir: str) -> DataFrame:

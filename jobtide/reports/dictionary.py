@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.skills import Dictionary, any_skill_pattern
 from jobtide.functions.text import words
-from jobtide.operators.dedup import distinct_postings
 from jobtide.operators.runs import is_recent
+from jobtide.operators.skew import spread_scan
 from jobtide.operators.tagging import match_forms, with_tags
 
 
@@ -33,7 +33,7 @@ def skill_candidates(
 
 def skill_forms(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
     """The spellings that set off each pattern, so that false matches stand out."""
-    per_posting = match_forms(distinct_postings(postings), dictionary).groupBy("posting_id", "skill", "form").count()
+    per_posting = match_forms(spread_scan(postings), dictionary).groupBy("posting_id", "skill", "form").count()
     return per_posting.groupBy("skill", "form").agg(
         F.sum("count").alias("mentions"),
         F.count("*").alias("posting_count"),

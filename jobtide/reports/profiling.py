@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtide.functions.json import computed_once, json_fields, json_type
+from jobtide.functions.json import json_fields, json_type
 from jobtide.functions.times import HOUR_MICROS, micros_between, zoned_instant
 from jobtide.operators.dedup import distinct_postings
 from jobtide.operators.ranks import quantile, value_ranks
-from jobtide.operators.records import distinct_results
+from jobtide.operators.skew import spread_scan
 from jobtide.operators.tagging import with_tags
 
 OPTIONAL_TEXTS = ("company", "location", "category", "contract_type", "created_date", "description", "redirect_url")
@@ -16,19 +16,25 @@ OPTIONAL_NUMBERS = ("salary_min", "salary_max")
 
 def schema_drift(results: DataFrame) -> DataFrame:
     """Each run's top-level fields by JSON type, with their share and whether they are new."""
-    objects = (
-        distinct_results(results)
-        .select("pulled_at", computed_once(json_fields("payload")).alias("fields"))
-        .where(F.isnotnull("fields"))
+    # Records have few different shapes, so they are counted by shape before fields are taken apart.
+    shape = F.to_json(F.transform_values(json_fields("payload"), lambda _, value: json_type(value)))
+    shapes = (
+        spread_scan(results)
+        .select("result_id", "pulled_at", shape.alias("shape"))
+        .distinct()
+        .groupBy("pulled_at", "shape")
+        .agg(F.count("shape").alias("records"))
     )
-    fields = objects.select("pulled_at", F.posexplode_outer("fields").alias("place", "field_name", "value"))
-    # Every object has exactly one row in first place, or one without a place if it is empty.
-    counted = fields.groupBy("pulled_at", "field_name", json_type("value").alias("json_type")).agg(
-        F.count("*").alias("records"), F.count_if(F.ifnull("place", F.lit(0)) == 0).alias("objects")
+    field = F.posexplode_outer(F.from_json("shape", "map<string,string>")).alias("place", "field_name", "json_type")
+    # Every shape has exactly one row in first place, or one without a place if it has no fields.
+    counted = (
+        shapes.select("pulled_at", "records", field)
+        .groupBy("pulled_at", "field_name", "json_type")
+        .agg(F.sum("records").alias("records"), F.expr("sum(if(place > 0, 0, records))").alias("objects"))
     )
     first_run = F.min("pulled_at").over(Window.partitionBy("field_name", "json_type"))
     return (
-        counted.withColumn("share", F.col("records") / F.sum("objects").over(Window.partitionBy("pulled_at")))
+        counted.withColumn("share", F.try_divide("records", F.sum("objects").over(Window.partitionBy("pulled_at"))))
         .withColumn("is_new", F.col("pulled_at") == first_run)
         .where(F.isnotnull("field_name"))
         .drop("objects")
