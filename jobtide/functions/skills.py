@@ -51,32 +51,35 @@ def _may_match(folded: Column, pattern: str) -> Column:
     return reduce(operator.or_, tests) if tests else F.lit(True)
 
 
-def skill_slots(text: Column, folded: Column, dictionary: Dictionary) -> Column:
-    """One array slot per skill: its name if it occurs in `text`, else null.
-
-    `folded` is a column that holds `fold_case(text)`.
-    """
-    slots = [
+def matched_skills(text: Column, folded: Column, dictionary: Dictionary) -> Column:
+    """The skills that occur in `text`, in dictionary order. `folded` holds `fold_case(text)`."""
+    found = [
         F.when(_may_match(folded, pattern) & text.rlike(_FLAGS + pattern), skill)
         for skill, pattern in dictionary.items()
     ]
-    return F.array(*slots).cast("array<string>")
+    return _present(found, "string")
 
 
-def form_slots(text: Column, folded: Column, dictionary: Dictionary) -> Column:
-    """One array slot per skill: all pieces of `text` that match it, or null if none can."""
-    slots = [
-        F.when(_may_match(folded, pattern), F.regexp_extract_all(text, F.lit(_FLAGS + pattern), 0))
-        for pattern in dictionary.values()
+def matched_forms(text: Column, folded: Column, dictionary: Dictionary) -> Column:
+    """For each `skill` that occurs in `text`, all the pieces of it that match, as `forms`."""
+    found = [
+        F.when(
+            _may_match(folded, pattern),
+            F.struct(F.lit(skill), F.regexp_extract_all(text, F.lit(_FLAGS + pattern), 0)),
+        )
+        for skill, pattern in dictionary.items()
     ]
-    return F.array(*slots).cast("array<array<string>>")
+    return F.filter(_present(found, "struct<skill:string,forms:array<string>>"), lambda one: F.size(one["forms"]) > 0)
 
 
 def without_skills(text: Column, folded: Column, dictionary: Dictionary, mark: str) -> Column:
     """`text` with `mark` in place of every match of a skill."""
-    candidates = [F.when(_may_match(folded, pattern), _FLAGS + pattern) for pattern in dictionary.values()]
-    patterns = F.array_compact(F.array(*candidates).cast("array<string>"))
-    return F.aggregate(patterns, text, lambda rest, pattern: F.regexp_replace(rest, pattern, F.lit(mark)))
+    patterns = [F.when(_may_match(folded, pattern), _FLAGS + pattern) for pattern in dictionary.values()]
+    return F.aggregate(_present(patterns, "string"), text, lambda rest, one: F.regexp_replace(rest, one, F.lit(mark)))
+
+
+def _present(values: list[Column], element_type: str) -> Column:
+    return F.array_compact(F.array(*values).cast(f"array<{element_type}>"))
 
 
 def any_skill_pattern(dictionary: Dictionary) -> str:

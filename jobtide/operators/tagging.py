@@ -3,45 +3,36 @@
 A posting has each skill at most once, so its list of tags is never longer than the dictionary.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.functions.skills import Dictionary, fold_case, form_slots, skill_slots
+from jobtide.functions.skills import Dictionary, fold_case, matched_forms, matched_skills
 from jobtide.functions.text import pipe_joined, posting_text
 from jobtide.operators.dedup import distinct_postings
 
 
-def _with_text(postings: DataFrame) -> DataFrame:
-    return postings.withColumn("_text", posting_text()).withColumn("_folded", fold_case(F.col("_text")))
+def _with_text(postings: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """`postings` with two more columns, which are returned too: the text, and its folded case."""
+    text, folded = F.col("_text"), F.col("_folded")
+    return postings.withColumn("_text", posting_text()).withColumn("_folded", fold_case(text)), text, folded
 
 
 def with_matched_skills(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Add `skills`: the names whose pattern occurs in the text, in dictionary order."""
-    slots = skill_slots(F.col("_text"), F.col("_folded"), dictionary)
-    return _with_text(postings).select(*postings.columns, F.array_compact(slots).alias("skills"))
+    rows, text, folded = _with_text(postings)
+    return rows.select(*postings.columns, matched_skills(text, folded, dictionary).alias("skills"))
 
 
 def match_tags(postings: DataFrame, dictionary: Dictionary, *carried: str) -> DataFrame:
     """One row of `posting_id`, `skill` and any `carried` columns per skill in a posting's text."""
-    slots = skill_slots(F.col("_text"), F.col("_folded"), dictionary)
-    tags = _with_text(postings).select("posting_id", F.explode(slots).alias("skill"), *carried)
-    return tags.where(F.isnotnull("skill"))
+    rows, text, folded = _with_text(postings)
+    return rows.select("posting_id", F.explode(matched_skills(text, folded, dictionary)).alias("skill"), *carried)
 
 
 def match_forms(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """One row of `posting_id`, `skill` and `form` per match, with the text as it was written.
-
-    A posting that is repeated counts once.
-    """
-    slots = form_slots(F.col("_text"), F.col("_folded"), dictionary)
-    names = F.lit(list(dictionary)).cast("array<string>")
-    return (
-        _with_text(postings)
-        .select("posting_id", F.posexplode(slots).alias("slot", "forms"))
-        .where(F.array_size("forms") > 0)
-        .distinct()
-        .select("posting_id", F.get(names, "slot").alias("skill"), F.explode("forms").alias("form"))
-    )
+    """One row of `posting_id`, `skill` and `forms` per skill in a posting: its matches as written."""
+    rows, text, folded = _with_text(postings)
+    return rows.select("posting_id", F.inline(matched_forms(text, folded, dictionary)))
 
 
 def absent_tags(tags: DataFrame, stored: DataFrame) -> DataFrame:

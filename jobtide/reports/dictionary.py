@@ -33,9 +33,9 @@ def skill_candidates(
 
 def skill_forms(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
     """The spellings that set off each pattern, so that false matches stand out."""
-    per_posting = match_forms(spread_scan(postings), dictionary).groupBy("posting_id", "skill", "form").count()
-    return per_posting.groupBy("skill", "form").agg(
-        F.sum("count").alias("mentions"),
-        F.count("*").alias("posting_count"),
+    found = match_forms(spread_scan(postings), dictionary).distinct().withColumn("form", F.explode("forms"))
+    return found.groupBy("skill", "form").agg(
+        F.count("*").alias("mentions"),
+        F.count_distinct("posting_id").alias("posting_count"),
         F.min("posting_id").alias("example_id"),
     )
