@@ -99,7 +99,7 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the CSV files that the dashboard reads."""
     store = Store.open(spark, args.store)
-    _print_exported(export_store(store, args.exports))
+    _print_exported(export_store(store, args.exports, args.titles))
     if args.cube:
         export_cube(store, args.exports)
 
@@ -107,7 +107,8 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest, validate and export: the scheduled job."""
     store = Store.create(spark, args.store, args.history)
-    done = refresh(store, args.landing, args.exports, _plan(spark, args), _dictionary(spark, args))
+    plan = _plan(spark, args)
+    done = refresh(store, args.landing, args.exports, plan, _dictionary(spark, args), roles=plan.titles)
     _print_ingested(store, done.runs)
     done.report.drop("validated_at").show(truncate=60)
     _print_exported(done.exported)
@@ -176,7 +177,7 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "preview": (_preview, ("--store", "--landing", *_PLAN)),
     "stream": (_stream, _LOADING),
     "validate": (_validate, ["--store"]),
-    "export": (_export, ["--store", "--exports", "--cube"]),
+    "export": (_export, ["--store", "--exports", "--titles", "--cube"]),
     "retag": (_retag, ["--store", "--skills"]),
     "remove": (_remove, ["--store", "--requests"]),
     "repair": (_repair, ["--store"]),

@@ -47,6 +47,11 @@ def run_id(instant: Column | str) -> Column:
     return utc_text(instant, "yyyyMMdd_HHmmss")
 
 
+def iso_instant(text: Column) -> Column:
+    """The instant in an ISO-8601 text, which is in UTC unless it says otherwise; else null."""
+    return F.coalesce(F.concat(text, F.lit("Z")).try_cast("timestamp"), text.try_cast("timestamp"))
+
+
 def zoned_instant(text: Column) -> Column:
     """The instant in a text like 2025-01-06T09:30:00+05:30 or ...Z; null for anything else."""
     return F.when(text.rlike(_ZONED_SECOND), text.try_cast("timestamp"))

@@ -39,10 +39,14 @@ def unseen_postings(
     order: Sequence[str],
     columns: Sequence[str] = tuple(POSTING_COLUMNS),
 ) -> DataFrame:
-    """The first copies of the ids that `stored` lacks. Only the id column of `stored` is read."""
-    # Both sides of the join are already shuffled by id, so a broadcast could only add work.
-    known = stored.select("posting_id").distinct().hint("merge")
-    return first_copies(records, order, columns).join(known, "posting_id", "left_anti")
+    """The first copies of the ids that `stored` lacks."""
+    return absent_postings(first_copies(records, order, columns), stored)
+
+
+def absent_postings(postings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of `postings` whose id `stored` lacks. Only the id column of `stored` is read."""
+    # The ids are shuffled to make them distinct, so a broadcast could only add work.
+    return postings.join(stored.select("posting_id").distinct().hint("merge"), "posting_id", "left_anti")
 
 
 def label_outcomes(results: DataFrame, stored: DataFrame) -> DataFrame:

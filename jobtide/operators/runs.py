@@ -21,8 +21,10 @@ _FOLDER_FORMAT = "run=%Y%m%d_%H%M%S_%f"
 
 def list_runs(frame: DataFrame, column: str = "pulled_at", order: str | None = None) -> list[datetime]:
     """The distinct runs of `frame`, by their greatest value of `order`, then by start time."""
-    runs = frame.groupBy(F.unix_micros(column).alias("start")).agg(
-        F.unix_micros(F.max(order or column)).alias("place")
+    runs = (
+        frame.where(F.isnotnull(column))
+        .groupBy(F.unix_micros(column).alias("start"))
+        .agg(F.unix_micros(F.max(F.coalesce(order or column, column))).alias("place"))
     )
     rows = sorted(collect_bounded(runs.select("place", "start"), MAX_RUNS, "runs"))
     return [_EPOCH + timedelta(microseconds=row.start) for row in rows]

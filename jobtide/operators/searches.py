@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.config import CITIES, CURRENCY, TITLES, Paging
-from jobtide.functions.json import json_type, parse_json, parse_variant
+from jobtide.functions.json import computed_once, json_type, parse_json, parse_variant
 from jobtide.functions.times import run_id
 from jobtide.operators.ranks import with_running_total
 from jobtide.operators.records import parse_results
@@ -23,6 +23,8 @@ PAGE_KEY = (*SEARCH_KEY, "page")
 FETCH_ORDER = ("run_no", "title_ord", "city_ord", "position")
 
 _FIRST_ERROR_STATUS = 400
+_CONTENT = "struct<count:bigint,results:array<struct<>>>"
+_READ_PAGE = f"struct<page:int,status:int,body:string,content:{_CONTENT}>"
 
 
 @dataclass(frozen=True)
@@ -69,8 +71,7 @@ def page_content(status: Column, body: Column) -> Column:
 
     It holds the page's `count`, and in `results` one element per result, null if it is no object.
     """
-    content = parse_json(body, "struct<count:bigint,results:array<struct<>>>")
-    return F.when(status < _FIRST_ERROR_STATUS, content)
+    return F.when(status < _FIRST_ERROR_STATUS, parse_json(body, _CONTENT))
 
 
 def result_count(content: Column) -> Column:
@@ -103,8 +104,9 @@ def page_results(pages: DataFrame) -> DataFrame:
     """One row per result of every good page, needed or not, with its run, search and position."""
     content = F.col("content")
     return (
-        pages.dropDuplicates(list(PAGE_KEY))
-        .withColumn("content", page_content(F.col("status"), F.col("body")))
+        pages.withColumn("content", computed_once(page_content(F.col("status"), F.col("body"))))
+        .where(content.isNotNull())
+        .dropDuplicates(list(PAGE_KEY))
         .withColumns({"run_id": run_id("pulled_at"), "reported_count": F.ifnull(content["count"], F.lit(0))})
         .select("*", F.posexplode(_payloads(F.col("body"), content)).alias("pos", "record"))
         .withColumn("title", F.from_json("record", "title variant")["title"])
@@ -127,7 +129,7 @@ def resolve_searches(pages: DataFrame, plan: SearchPlan, runs: Sequence[datetime
     landed = (
         with_run_no(pages.where(F.col("page").between(1, paging.max_pages)), runs)
         .groupBy(*SEARCH_KEY)
-        .agg(F.collect_set(F.struct("page", F.isnull("status"), "status", "body")).alias("landed"))
+        .agg(F.collect_set(F.struct("page", "status", "body")).alias("landed"))
     )
     planned = plan.cells().withColumn("pulled_at", F.explode(run_array(runs)))
     # Broadcasting the pages would leave their parsing to the few tasks that read the cities.
@@ -138,7 +140,6 @@ def resolve_searches(pages: DataFrame, plan: SearchPlan, runs: Sequence[datetime
     needed = searches.withColumn("pages", F.transform(numbers, _read_page)).withColumns(
         {"reported_total": total, "pages": F.slice("pages", 1, pages_needed(total, paging))}
     )
-    bad_pages = F.filter("pages", lambda page: page["content"].isNull())
     outcome = {
         "reported_total": F.col("reported_total"),
         "calls": F.array_size("pages"),
@@ -148,7 +149,7 @@ def resolve_searches(pages: DataFrame, plan: SearchPlan, runs: Sequence[datetime
         ),
         "results": F.flatten(F.transform("pages", lambda page: _payloads(page["body"], page["content"]))),
     }
-    return needed.withColumn("failure", F.get(F.transform(bad_pages, _failure), 0)).select(
+    return needed.withColumn("failure", F.get(F.array_compact(F.transform("pages", _failure)), 0)).select(
         *SEARCH_KEY,
         "title_ord",
         "city_ord",
@@ -158,25 +159,28 @@ def resolve_searches(pages: DataFrame, plan: SearchPlan, runs: Sequence[datetime
 
 
 def _read_page(number: Column) -> Column:
-    """A search's page `number`. If it was requested several times, the lowest status counts."""
-    landed = F.array_min(F.filter("landed", lambda attempt: attempt["page"] == number))
-    return F.struct(
-        number.alias("page"),
-        landed.isNull().alias("absent"),
-        landed["status"].alias("status"),
-        landed["body"].alias("body"),
-        page_content(landed["status"], landed["body"]).alias("content"),
-    )
+    """A search's page `number`; null if it is absent. Of several attempts, a good one counts."""
+
+    def with_content(attempt: Column) -> Column:
+        return attempt.withField("content", page_content(attempt["status"], attempt["body"]))
+
+    def better(best: Column, attempt: Column) -> Column:
+        return F.when(best["content"].isNotNull(), best).otherwise(with_content(attempt))
+
+    attempts = F.sort_array(F.filter("landed", lambda attempt: attempt["page"] == number))
+    return F.aggregate(attempts, F.lit(None).cast(_READ_PAGE), better)
 
 
-def _failure(page: Column) -> Column:
+def _failure(page: Column, place: Column) -> Column:
+    """What is wrong with the page at `place`; null if it is good."""
     reason = (
-        F.when(page["absent"], "absent")
+        F.when(page.isNull(), "absent")
         .when(page["status"].isNull(), "no_response")
         .when(page["status"] >= _FIRST_ERROR_STATUS, "http_error")
         .otherwise("bad_body")
     )
-    return F.struct(page["page"].alias("page"), page["status"].alias("status"), reason.alias("reason"))
+    failure = F.struct((place + 1).alias("page"), page["status"].alias("status"), reason.alias("reason"))
+    return F.when(page["content"].isNull(), failure)
 
 
 def search_records(searches: DataFrame, runs: Sequence[datetime], currency: str = CURRENCY) -> DataFrame:

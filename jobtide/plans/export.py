@@ -1,16 +1,19 @@
 """The export job: the files and tables that the dashboard reads."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide import schemas
+from jobtide.config import TITLES
 from jobtide.functions.times import utc_text
 from jobtide.operators.tagging import with_joined_tags
 from jobtide.reports.demand import dashboard_cube, skill_counts
 from jobtide.sources.csv_files import read_csv, write_csv
 from jobtide.sources.store import Store
+from jobtide.workspace import replacing
 
 POSTINGS_EXPORT = "postings_flat"
 SKILL_COUNTS_EXPORT = "skill_counts"
@@ -28,32 +31,36 @@ def flat_postings(postings: DataFrame, tags: DataFrame) -> DataFrame:
 def export_postings(store: Store, exports: str) -> int:
     """Replace the flat postings CSV in the folder `exports`, and return its number of records."""
     flat = flat_postings(store.postings(), store.tags()).withColumn("pulled_at", utc_text("pulled_at"))
-    count = write_csv(flat, exports, POSTINGS_EXPORT)
-    log.info("Exported %d postings to %s", count, exports)
-    return count
+    return _replace_csv(flat, exports, POSTINGS_EXPORT)
 
 
-def export_skill_counts(store: Store, exports: str) -> int:
+def export_skill_counts(store: Store, exports: str, roles: Sequence[str] = TITLES) -> int:
     """Replace the skill counts CSV, one file with a record per skill, and return their number."""
-    counts = skill_counts(store.postings(), store.tags())
+    counts = skill_counts(store.postings(), store.tags(), roles)
     ordered = counts.repartition(1).sortWithinPartitions(F.desc("posting_count"), "skill")
-    count = write_csv(ordered, exports, SKILL_COUNTS_EXPORT)
-    log.info("Exported %d skills to %s", count, exports)
+    return _replace_csv(ordered, exports, SKILL_COUNTS_EXPORT)
+
+
+def _replace_csv(rows: DataFrame, exports: str, name: str) -> int:
+    with replacing(rows.sparkSession, exports) as draft:
+        count = write_csv(rows, f"{draft}/{name}")
+    log.info("Wrote %d records to %s/%s", count, exports, name)
     return count
 
 
-def export_store(store: Store, exports: str) -> dict[str, int]:
-    """Replace both CSV exports, and return the number of records in each."""
+def export_store(store: Store, exports: str, roles: Sequence[str] = TITLES) -> dict[str, int]:
+    """Replace both CSV exports, with skill counts for each of `roles`. Returns their record counts."""
     return {
         POSTINGS_EXPORT: export_postings(store, exports),
-        SKILL_COUNTS_EXPORT: export_skill_counts(store, exports),
+        SKILL_COUNTS_EXPORT: export_skill_counts(store, exports, roles),
     }
 
 
 def export_cube(store: Store, exports: str) -> DataFrame:
     """Replace the Parquet table of precomputed dashboard figures, and return it as written."""
     cube = dashboard_cube(store.postings(), store.tags())
-    cube.write.parquet(f"{exports}/{CUBE_EXPORT}", mode="overwrite")
+    with replacing(store.spark, exports) as draft:
+        cube.write.parquet(f"{draft}/{CUBE_EXPORT}")
     return store.spark.read.schema(cube.schema).parquet(f"{exports}/{CUBE_EXPORT}")
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from jobtide import schemas
 from jobtide.functions.numbers import decimal_number
 from jobtide.functions.skills import Dictionary
-from jobtide.operators.dedup import unseen_postings
+from jobtide.functions.times import iso_instant
+from jobtide.operators.dedup import absent_postings, unseen_postings
+from jobtide.operators.records import SALARIES
 from jobtide.operators.runs import is_among
 from jobtide.operators.tagging import absent_tags
 from jobtide.plans.ingest import add_postings, load_searches
@@ -16,63 +18,69 @@ from jobtide.sources.archive import RawArchive
 from jobtide.sources.csv_files import parse_csv_files
 from jobtide.sources.documents import document_records, parse_documents
 from jobtide.sources.store import Store
+from jobtide.sources.table_set import Change
 from jobtide.workspace import JobFolder
 
 DOCUMENT_ORDER = ("pulled_at", "file_name", "position")
 
 
 def replay_archive(store: Store, archive: RawArchive, dictionary: Dictionary) -> list[datetime]:
-    """Load the runs of another store's raw archive that are not logged yet, and return them."""
+    """Archive and load the runs of a raw archive that are not logged yet, and return them."""
     runs = sorted(set(archive.runs()) - set(store.logged_runs()))
     if runs:
-        load_searches(store, archive.searches(runs), runs, dictionary)
+        store.archive.write(archive.searches(runs))
+        load_searches(store, store.archive.searches(runs), runs, dictionary)
     return runs
 
 
 def replay_documents(store: Store, archive_files: DataFrame, dictionary: Dictionary) -> None:
     """Add the postings in one-document JSON archives that the store lacks, with their tags.
 
-    Unreadable files and malformed records go to the quarantine under their file's name, once.
+    Unreadable files and malformed records go to the quarantine under their file's name.
     """
     with JobFolder(store.spark, "replay") as scratch, store.change() as change:
-        staged = scratch.stage("records", document_records(parse_documents(archive_files)))
-        known_files = store.quarantine().select("file_name").distinct()
-        change.append("quarantine", staged.where(F.isnotnull("reason")).join(known_files, "file_name", "left_anti"))
-        add_postings(store, change, unseen_postings(staged, store.postings(), DOCUMENT_ORDER), dictionary)
+        records = scratch.stage("records", document_records(parse_documents(archive_files)))
+        _quarantine_once(store, change, records.where(F.isnotnull("reason")))
+        add_postings(store, change, unseen_postings(records, store.postings(), DOCUMENT_ORDER), dictionary)
 
 
 def restore_exports(store: Store, export_files: DataFrame) -> None:
     """Add the postings in flat CSV exports that the store lacks, with their exported tags.
 
     File names start with the export's date, so a posting comes from the greatest name that has
-    it. Exports hold no descriptions.
+    it. Exports hold no descriptions. A file with damaged records is named in the quarantine.
     """
-    records = parse_csv_files(export_files, schemas.POSTINGS_EXPORT)
-    fields = [name for name in records.columns if name not in ("file_name", "posting_id")]
-    latest = (
-        records.groupBy("posting_id")
-        .agg(F.max_by(F.struct(*fields), "file_name").alias("latest"))
-        .select("posting_id", "latest.*")
-        .join(store.postings().select("posting_id").distinct(), "posting_id", "left_anti")
-        .withColumns(
-            {
-                "salary_min": decimal_number(F.col("salary_min")),
-                "salary_max": decimal_number(F.col("salary_max")),
-                "pulled_at": F.col("pulled_at").try_cast("timestamp"),
-                "description": F.lit(None).cast("string"),
-            }
-        )
-    )
     skills = F.array_remove(F.array_distinct(F.split("skills", r"\|")), "")
+    unseen = absent_postings(_latest_records(export_files), store.postings())
     with JobFolder(store.spark, "restore") as scratch, store.change() as change:
-        restored = scratch.stage("postings", latest)
-        change.append("postings", restored)
-        tags = restored.select("posting_id", F.explode(skills).alias("skill"))
+        records = scratch.stage("records", unseen)
+        damaged, sound = records.where(F.isnull("posting_id")), records.where(F.isnotnull("posting_id"))
+        _quarantine_once(store, change, damaged.select("file_name", F.lit("damaged_records").alias("reason")))
+        change.append("postings", sound.withColumn("description", F.lit(None)))
+        tags = sound.select("posting_id", F.explode(skills).alias("skill"))
         change.append("posting_skills", absent_tags(tags, store.possible_orphans()))
 
 
+def _latest_records(export_files: DataFrame) -> DataFrame:
+    """Each posting's latest typed record, and one row without an id for each file with damaged ones."""
+    records = parse_csv_files(export_files, schemas.POSTINGS_EXPORT).withColumns(
+        {"pulled_at": iso_instant(F.col("pulled_at"))} | {name: decimal_number(F.col(name)) for name in SALARIES}
+    )
+    is_sound = F.isnotnull("posting_id") & F.isnotnull("pulled_at")
+    keys = F.when(is_sound, F.col("posting_id")).alias("posting_id"), F.when(~is_sound, F.col("file_name"))
+    latest = F.max_by(F.struct(*records.drop("posting_id").columns), "file_name")
+    return records.groupBy(*keys).agg(latest.alias("latest")).select("posting_id", "latest.*")
+
+
+def _quarantine_once(store: Store, change: Change, rejected: DataFrame) -> None:
+    """Quarantine what comes from files that the quarantine does not know yet."""
+    fresh = rejected.join(store.quarantine().select("file_name").distinct(), "file_name", "left_anti")
+    change.append("quarantine", store.quarantine().limit(0).unionByName(fresh, allowMissingColumns=True))
+
+
 def restore_run_log(store: Store, csv_path: str) -> None:
     """Add the rows of a saved CSV run log whose runs are not logged yet, so that trends count them."""
-    saved = store.spark.read.csv(csv_path, schemas.RUN_LOG, header=True, enforceSchema=False, mode="FAILFAST")
+    reader = store.spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", timeZone="UTC")
+    unlogged = reader.csv(csv_path, schemas.RUN_LOG).where(~is_among("run_timestamp", store.logged_runs()))
     with store.change() as change:
-        change.append("run_log", saved.where(~is_among("run_timestamp", store.logged_runs())))
+        change.append("run_log", unlogged)

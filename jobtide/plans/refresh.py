@@ -1,11 +1,12 @@
 """The scheduled job: ingest, validate, export."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from jobtide.config import SKILLS
+from jobtide.config import SKILLS, TITLES
 from jobtide.functions.skills import Dictionary
 from jobtide.operators.searches import SearchPlan
 from jobtide.plans.export import export_store
@@ -23,7 +24,14 @@ class Refresh:
     exported: dict[str, int]
 
 
-def refresh(store: Store, landing: str, exports: str, plan: SearchPlan, dictionary: Dictionary = SKILLS) -> Refresh:
+def refresh(
+    store: Store,
+    landing: str,
+    exports: str,
+    plan: SearchPlan,
+    dictionary: Dictionary = SKILLS,
+    roles: Sequence[str] = TITLES,
+) -> Refresh:
     """Ingest the landed runs, validate the store and replace both exports.
 
     A failed validation raises `ValidationError` before the export, so the dashboard keeps its
@@ -31,4 +39,4 @@ def refresh(store: Store, landing: str, exports: str, plan: SearchPlan, dictiona
     """
     runs = ingest_landing(store, landing, plan, dictionary)
     report = validate_store(store)
-    return Refresh(runs, report, export_store(store, exports))
+    return Refresh(runs, report, export_store(store, exports, roles))

@@ -53,5 +53,6 @@ def added_postings(store: Store, dictionary: Dictionary) -> DataFrame:
     """The postings that a store holds beyond its history, with the `skills` they were found to have."""
     added = store.read_own("postings")
     # A posting that was lost and has come back may have left tags, which were not written again.
-    returned = added.join(store.read_adopted("posting_skills").select("posting_id").distinct(), "posting_id")
+    tagged_before = store.read_adopted("posting_skills").select("posting_id").distinct().hint("merge")
+    returned = added.join(tagged_before, "posting_id")
     return with_joined_tags(added, store.read_own("posting_skills").unionByName(match_tags(returned, dictionary)))

@@ -1,6 +1,7 @@
 """Which skills and roles are in demand, and where."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
@@ -12,20 +13,21 @@ from jobtide.functions.windows import across_summary
 from jobtide.operators.dedup import distinct_postings
 from jobtide.operators.pairs import co_occurrences, skill_sets
 from jobtide.operators.tagging import tagged_postings, tags_and_postings, tags_with_postings, with_tags
+from jobtide.schemas import role_column
 from jobtide.workspace import materialize
 
 ALL = "(all)"
 
 
-def count_by_role(tags: DataFrame) -> DataFrame:
+def count_by_role(tags: DataFrame, roles: Sequence[str] = TITLES) -> DataFrame:
     """Postings per skill, in total and per role, from distinct tags with their `title_bucket`."""
-    roles = [F.count_if(F.col("title_bucket") == role).alias(f"{role.replace(' ', '_')}_count") for role in TITLES]
-    return tags.groupBy("skill").agg(F.count("*").alias("posting_count"), *roles)
+    per_role = [F.count_if(F.col("title_bucket") == role).alias(role_column(role)) for role in roles]
+    return tags.groupBy("skill").agg(F.count("*").alias("posting_count"), *per_role)
 
 
-def skill_counts(postings: DataFrame, tags: DataFrame) -> DataFrame:
+def skill_counts(postings: DataFrame, tags: DataFrame, roles: Sequence[str] = TITLES) -> DataFrame:
     """How many stored postings ask for each skill, in total and per role."""
-    return count_by_role(tags_with_postings(postings, tags))
+    return count_by_role(tags_with_postings(postings, tags), roles)
 
 
 def skill_demand(tags: DataFrame) -> DataFrame:

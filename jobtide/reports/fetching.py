@@ -31,8 +31,8 @@ def page_usage(pages: DataFrame, plan: SearchPlan) -> DataFrame:
     content = F.col("content")
     landed = materialize(
         pages.withColumn("content", page_content(F.col("status"), F.col("body")))
-        .select(*PAGE_KEY, content.isNotNull().alias("good"), content["count"].alias("count"))
-        .distinct()
+        .groupBy(*PAGE_KEY)
+        .agg(F.bool_or(content.isNotNull()).alias("good"), F.max(content["count"]).alias("count"))
     )
     searches = (
         landed.where(F.col("page").between(1, plan.paging.max_pages) & F.col("good"))

@@ -1,5 +1,9 @@
 """Declared schemas of the input and stored tables. Nothing is ever inferred from data."""
 
+import re
+
+from jobtide.config import TITLES
+
 SEARCH_TITLES = "title_bucket string, title_ord bigint"
 SEARCH_CITIES = "city_query string, city_ord bigint"
 SKILL_DICTIONARY = "skill string, pattern string, skill_ord bigint"
@@ -35,9 +39,6 @@ POSTINGS_EXPORT = (
     "created_date string, pulled_at string, title_bucket string, city_query string, "
     "redirect_url string, skills string"
 )
-SKILL_COUNTS = (
-    "skill string, posting_count bigint, data_analyst_count bigint, business_analyst_count bigint"
-)
 VALIDATION_HISTORY = (
     "validated_at timestamp, check_name string, status string, observed bigint, sample string, "
     "more bigint, passed boolean"
@@ -49,4 +50,10 @@ def column_names(schema: str) -> list[str]:
     return [field.split()[0] for field in schema.split(",")]
 
 
+def role_column(title: str) -> str:
+    """The column that counts the postings of a searched title, like `data_analyst_count`."""
+    return re.sub(r"\W", "_", title) + "_count"
+
+
 POSTING_COLUMNS = column_names(POSTINGS)
+SKILL_COUNTS = "skill string, posting_count bigint" + "".join(f", {role_column(title)} bigint" for title in TITLES)

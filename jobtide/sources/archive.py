@@ -12,6 +12,7 @@ from jobtide.operators.runs import run_folder, run_of_folder, run_partition
 from jobtide.operators.searches import SEARCH_KEY
 from jobtide.sources import files
 from jobtide.sources.landing import JSON_OPTIONS
+from jobtide.workspace import replacing
 
 SCHEMA = (
     "pulled_at timestamp, title_bucket string, city_query string, title_ord int, city_ord bigint, "
@@ -34,8 +35,9 @@ class RawArchive:
 
     def write(self, searches: DataFrame) -> None:
         """Archive the runs in `searches`. A run archived before is replaced; the others stay."""
-        writer = searches.select("*", run_partition("pulled_at")).write.partitionBy("run")
-        writer.options(partitionOverwriteMode="dynamic", **JSON_OPTIONS).json(self.root, mode="overwrite")
+        by_run = searches.select("*", run_partition("pulled_at"))
+        with replacing(self.spark, self.root) as draft:
+            by_run.write.partitionBy("run").options(**JSON_OPTIONS).json(draft)
 
     def runs(self) -> list[datetime]:
         """The archived runs, oldest first."""

@@ -14,8 +14,8 @@ _RECORD = r'(?:[^"\r\n]++|"[^"]*+")++'
 _IDS_PER_PARTITION = 1 << 33
 
 
-def write_csv(rows: DataFrame, folder: str, name: str) -> int:
-    """Replace the export `name` in `folder` with `rows`, and return their number.
+def write_csv(rows: DataFrame, folder: str) -> int:
+    """Write `rows` to a new `folder`, and return their number.
 
     Each partition becomes a part file with a header, in the order of `rows`. The lines are built
     here because Spark's CSV writer turns a line feed inside a value into the record separator.
@@ -25,15 +25,14 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> int:
     starts_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
     lines = rows.select(F.concat(F.when(starts_file, header + RECORD_END).otherwise(""), line))
 
-    spark, target, written = rows.sparkSession, f"{folder}/{name}", Observation()
-    lines.observe(written, F.count("*").alias("rows")).write.mode("overwrite").text(target, lineSep=RECORD_END)
+    spark, written = rows.sparkSession, Observation()
+    lines.observe(written, F.count("*").alias("rows")).write.text(folder, lineSep=RECORD_END)
     count = written.get["rows"]
     if count == 0:
-        only_header = spark.range(0, 1, 1, 1).select(F.lit(header))
-        only_header.write.mode("overwrite").text(target, lineSep=RECORD_END)
-    for part in files.children(spark, target):
-        if part.endswith(".txt"):
-            files.publish(spark, f"{target}/{part}", f"{target}/{part.removesuffix('.txt')}.csv")
+        files.create_text(spark, folder, "part-00000.csv", header + RECORD_END)
+        return count
+    for part in files.visible_children(spark, folder):
+        files.publish(spark, f"{folder}/{part}", f"{folder}/{part.removesuffix('.txt')}.csv")
     return count
 
 

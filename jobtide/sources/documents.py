@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.json import computed_once, parse_json
+from jobtide.functions.times import iso_instant
 from jobtide.operators.records import POSTING_FIELDS, SEARCH_FIELDS, parse_results
 from jobtide.sources import files
 
@@ -21,7 +22,7 @@ def read_text_files(spark: SparkSession, folder: str, pattern: str = "*") -> Dat
 def parse_documents(text_files: DataFrame) -> DataFrame:
     """Add each archive file's `run_timestamp` and `results`; both are null if it is unreadable."""
     documents = text_files.withColumn("document", computed_once(parse_json("file_text", DOCUMENT_SCHEMA)))
-    run = F.col("document.run_timestamp").try_cast("timestamp")
+    run = iso_instant(F.col("document.run_timestamp"))
     return documents.select(*text_files.columns, run.alias("run_timestamp"), "document.results")
 
 

@@ -38,6 +38,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
 
+def visible_children(spark: SparkSession, folder: str) -> list[str]:
+    """The `children` that Spark reads: those that start with neither a dot nor an underscore."""
+    return [name for name in children(spark, folder) if not name.startswith((".", "_"))]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder` and its parents if they are absent."""
     system, path = resolve(spark, folder)

@@ -27,7 +27,7 @@ def read_pages(spark: SparkSession, landing: str, skip: Sequence[datetime] = ())
     """The pages in all files under `landing`, except in the subfolders of the runs in `skip`."""
     files.require(spark, landing, "landing folder")
     skipped = {run_folder(run) for run in skip}
-    names = [name for name in files.children(spark, landing) if name not in skipped and name[0] not in "._"]
+    names = [name for name in files.visible_children(spark, landing) if name not in skipped]
     if not names:
         return empty_frame(spark, SEARCH_PAGES)
     reader = spark.read.schema(SEARCH_PAGES).options(**_READ_OPTIONS)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.session import is_local, shuffle_partitions
+from jobtide.sources import files
 from jobtide.sources.table_set import Change, TableSet
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -38,17 +39,21 @@ def drain_into(
     A batch's number is published together with its writes. Spark delivers a batch again if it
     stopped before saving its own position, and the number then tells that the work is done.
     """
+    progress = f"{tables.root}/_progress"
+    if "batch" in tables.marks:
+        # Without it Spark would number batches from 0 again, and new rows would pass for old ones.
+        files.require(tables.spark, progress, "saved stream position")
 
     def on_batch(batch: DataFrame, number: int) -> None:
         if number <= tables.marks.get("batch", -1):
             # Reading the batch is what moves Spark's own state forward.
-            batch.write.format("noop").mode("overwrite").save()
+            batch.write.format("noop").mode("append").save()
             return
         with tables.change() as change:
             apply(change, batch)
             change.mark("batch", number)
 
-    drain(stream, f"{tables.root}/_progress", on_batch, mode)
+    drain(stream, progress, on_batch, mode)
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:

@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.session import is_local
 from jobtide.sources import files
 
+SUPERSEDED = "_superseded"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a local session may leave it unset."""
@@ -35,15 +39,15 @@ def save_table(frame: DataFrame, path: str) -> DataFrame:
 
 
 class JobFolder:
-    """A new, uniquely named folder in the shared folder.
+    """A new, uniquely named folder in the shared folder, or in `parent`.
 
     It cannot be pointed at an existing path, and it is the only place where the library deletes
     anything. As a context manager it is scratch space that goes away with the block.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None) -> None:
         self.spark = spark
-        self._root = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+        self._root = f"{parent or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
     def path(self, name: str = "") -> str:
         """The folder itself, or the entry `name` in it."""
@@ -69,3 +73,18 @@ class JobFolder:
     def _delete(self, own_path: str) -> None:
         system, path = files.resolve(self.spark, own_path)
         system.delete(path, True)
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A draft folder whose finished subfolders take the place of their namesakes in `folder`.
+
+    If the block fails, `folder` stays as it was. What is replaced is kept in `folder/_superseded`.
+    """
+    with JobFolder(spark, "_draft", parent=folder) as draft:
+        yield draft.path()
+        for name in files.visible_children(spark, draft.path()):
+            if files.exists(spark, f"{folder}/{name}"):
+                files.make_folder(spark, f"{folder}/{SUPERSEDED}")
+                files.publish(spark, f"{folder}/{name}", f"{folder}/{SUPERSEDED}/{name}-{uuid.uuid4().hex}")
+            files.publish(spark, draft.path(name), f"{folder}/{name}")

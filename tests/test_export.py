@@ -10,7 +10,7 @@ from jobtide.plans import export
 from jobtide.plans.recovery import replay_documents, restore_exports, restore_run_log
 from jobtide.sources.documents import read_text_files
 from jobtide.sources.store import Store
-from tests.support import BUSINESS, DATA, day, posting, record, store_with, tags, tuples
+from tests.support import BUSINESS, DATA, day, frame, posting, record, store_with, tags, tuples
 
 AWKWARD_TEXTS = ["a,b", 'say "hi"', '"', "back\\slash\\", "line\nfeed", "both\r\nends\r", " outer ", "नई 📈", "#x"]
 
@@ -59,6 +59,13 @@ def test_skill_counts_are_one_ordered_file(spark, tmp_path, many_tasks):
     ]
 
 
+def test_skill_counts_have_a_column_for_each_searched_title(spark, tmp_path):
+    rows = [posting(1, title_bucket="ml engineer")]
+    store = store_with(spark, tmp_path, postings=rows, posting_skills=tags({1: ["SQL"]}))
+    export.export_skill_counts(store, tmp_path, roles=["ml engineer"])
+    assert csv_records(tmp_path / "skill_counts") == [{"skill": "SQL", "posting_count": "1", "ml_engineer_count": "1"}]
+
+
 def test_an_export_replaces_the_previous_one_and_nothing_else(spark, tmp_path):
     filled = store_with(spark, tmp_path, postings=[posting(1)], posting_skills=tags({1: ["SQL"]}))
     (tmp_path / "notes.txt").write_text("not ours")
@@ -80,6 +87,19 @@ def test_a_store_is_restored_from_its_own_exports(spark, tmp_path):
         assert tuples(restored.tags()) == tuples(original.tags())
 
 
+def test_a_damaged_record_does_not_displace_a_sound_one(spark, tmp_path):
+    header = ",".join(schemas.column_names(schemas.POSTINGS_EXPORT))
+    sound = "1,Analyst,,,,,INR,,,,2025-01-06T02:00:00.123456,data analyst,Pune,,SQL"
+    # The later file is cut off on purpose for the test.
+    texts = {"1.csv": f"{header}\r\n{sound}\r\n", "2.csv": f"{header}\r\n,,,\r\n{sound[:12]}"}
+    saved = frame(spark, "export_files", [{"file_name": name, "file_text": text} for name, text in texts.items()])
+    store = Store.create(spark, tmp_path)
+    for _ in range(2):
+        restore_exports(store, saved)
+        assert tuples(store.postings(), "posting_id", "pulled_at") == [("1", day(0))]
+        assert tuples(store.quarantine(), "file_name", "reason") == [("2.csv", "damaged_records")]
+
+
 def test_a_saved_run_log_is_restored_once(spark, tmp_path):
     header = ",".join(schemas.column_names(schemas.RUN_LOG))
     runs = [day(0), day(7).replace(microsecond=0)]

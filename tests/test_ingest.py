@@ -136,7 +136,7 @@ def test_the_store_can_be_rebuilt_from_its_archive(spark, loaded, tmp_path):
     rebuilt = Store.create(spark, tmp_path)
     assert replay_archive(rebuilt, loaded.archive, SKILLS) == [day(0), day(7)]
     assert replay_archive(rebuilt, loaded.archive, SKILLS) == []
-    assert all(tuples(rebuilt.read(name)) == tuples(loaded.read(name)) for name in loaded.tables)
+    assert contents(rebuilt) == contents(loaded)
 
 
 def test_a_late_run_is_accepted_but_stored_rows_win(spark, plan, tmp_path):
@@ -148,6 +148,13 @@ def test_a_late_run_is_accepted_but_stored_rows_win(spark, plan, tmp_path):
     assert tuples(store.run_log(), "run_timestamp", "new_inserts") == [(day(0), 2), (day(7), 2)]
 
 
+def test_a_run_without_a_landing_time_counts_as_arrived_at_its_start(spark, loaded, plan, tmp_path):
+    store = Store.create(spark, tmp_path / "store")
+    untimed = [row | {"landed_at": None} for row in FIRST_RUN]
+    ingest_stream(store, land(tmp_path / "landing", untimed + SECOND_RUN), plan)
+    assert contents(store) == contents(loaded)
+
+
 def test_the_run_log_is_a_headed_csv_that_keeps_earlier_rows(spark, loaded, plan, tmp_path):
     earlier = dict.fromkeys(schemas.column_names(schemas.RUN_LOG), 1) | {"run_timestamp": day(-7)}
     log = RunLog(spark, tmp_path, frame(spark, "run_log", [earlier]))

@@ -6,7 +6,7 @@ import pytest
 
 from jobtide.config import Paging
 from jobtide.operators.runs import list_runs
-from jobtide.operators.searches import SearchPlan, resolve_searches
+from jobtide.operators.searches import SearchPlan, page_results, resolve_searches
 from jobtide.sources.archive import RawArchive, numbered_results
 from tests.support import DATA, day, file_states, frame, page, record, tuples
 
@@ -57,7 +57,8 @@ def test_one_bad_needed_page_fails_the_whole_search(spark):
 
 
 def test_a_successful_retry_saves_a_search(spark):
-    attempts = [page([], status=None), page([record(1)]), page([], status=503)]
+    attempts = [page([], status=None), page([record(1)]), page([], status=503), page([], body="<html>")]
+    assert page_results(frame(spark, "search_pages", attempts)).count() == 1
     assert tuples(resolve(spark, attempts, ["Delhi"]), "failure.reason", "fetched") == [(None, 1)]
 
 

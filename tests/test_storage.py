@@ -9,7 +9,7 @@ from jobtide.operators.bounded import broadcast_if_small, collect_bounded
 from jobtide.sources.keyed_table import KeyedTable
 from jobtide.sources.store import MissingStoreError, Store
 from jobtide.sources.table_set import Table, TableSet
-from jobtide.workspace import JobFolder, materialize, shared_folder
+from jobtide.workspace import SUPERSEDED, JobFolder, materialize, replacing, shared_folder
 from tests.support import Stopped, frame, physical_plan, tuples
 
 TABLES = {"left": Table("id bigint"), "right": Table("id bigint")}
@@ -84,6 +84,18 @@ def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert Path(kept.path("rows")).exists() and not Path(scratch.path()).exists()
 
 
+def test_replacing_keeps_the_earlier_output_and_needs_a_finished_draft(spark, tmp_path):
+    for rows in (1, 2):
+        with replacing(spark, str(tmp_path)) as draft:
+            spark.range(rows).write.parquet(f"{draft}/output")
+    with pytest.raises(Stopped), replacing(spark, str(tmp_path)) as draft:
+        spark.range(3).write.parquet(f"{draft}/output")
+        raise Stopped
+    (earlier,) = (tmp_path / SUPERSEDED).iterdir()
+    assert [spark.read.parquet(str(path)).count() for path in (earlier, tmp_path / "output")] == [1, 2]
+    assert {path.name for path in tmp_path.iterdir()} == {SUPERSEDED, "output"}
+
+
 def test_materialized_rows_are_files_in_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/rdd-*"))

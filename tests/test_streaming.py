@@ -103,6 +103,13 @@ def test_a_late_result_joins_two_spells(deliver, job):
     assert tuples(job(ListingSpells).spells()) == [("1", day(0), day(20), 3), ("1", day(30.001), day(30.001), 1)]
 
 
+def test_a_job_whose_position_is_lost_refuses_to_run(deliver, job):
+    with job(LatestPostings).change() as change:
+        change.mark("batch", 3)
+    with pytest.raises(FileNotFoundError, match="position"):
+        job(LatestPostings).follow(deliver("raw_results", result(1, record(1))))
+
+
 def test_a_salary_change_alerts_once(spark, deliver, job):
     stored = frame(spark, "postings", [posting(1, salary_min=5)] * 2)
     changed = result(1, record(1))
