@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.operators.dedup import unseen_postings
+from jobtide.operators.pages import SEARCH_KEY
 from jobtide.operators.runs import run_table
-from jobtide.operators.searches import FETCH_ORDER, SEARCH_KEY, SearchPlan, resolve_searches, search_records
+from jobtide.operators.searches import FETCH_ORDER, SearchPlan, resolve_searches, search_records
 from jobtide.workspace import materialize
 
 
@@ -20,7 +21,8 @@ def add_counts(stored: DataFrame, more: DataFrame, *key: str) -> DataFrame:
 
 def search_counters(records: DataFrame, added: DataFrame) -> DataFrame:
     """One row per planned search, from its `search_records` and the postings `added` from them."""
-    rows = records.select(*SEARCH_KEY, "fetched", "calls", "cap_hit", "reason").unionByName(
+    telling = records.where("position is null or position = 0 or reason is not null")
+    rows = telling.select(*SEARCH_KEY, "fetched", "calls", "cap_hit", "reason").unionByName(
         added.select(*SEARCH_KEY, F.lit(True).alias("added")), allowMissingColumns=True
     )
     counted = rows.groupBy(*SEARCH_KEY).agg(

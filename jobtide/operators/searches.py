@@ -12,20 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.config import CITIES, CURRENCY, TITLES, Paging
-from jobtide.functions.json import computed_once, json_type, parse_json, parse_variant
-from jobtide.functions.times import run_id
+from jobtide.operators.pages import SEARCH_KEY, outline_pages, payloads_of
 from jobtide.operators.ranks import with_running_total
 from jobtide.operators.records import parse_results
-from jobtide.operators.runs import run_array, with_run_no
+from jobtide.operators.runs import is_among, run_array, with_run_no
 
-SEARCH_KEY = ("pulled_at", "title_bucket", "city_query")
-PAGE_KEY = (*SEARCH_KEY, "page")
 FETCH_ORDER = ("run_no", "title_ord", "city_ord", "position")
 
-_FIRST_ERROR_STATUS = 400
-_CONTENT = "struct<count:bigint,results:array<struct<>>>"
-_READ_PAGE = f"struct<page:int,status:int,body:string,content:{_CONTENT}>"
-
 
 @dataclass(frozen=True)
 class SearchPlan:
@@ -66,121 +59,68 @@ class SearchPlan:
         return cells.select("title_bucket", "city_query", place.alias("search_ord"))
 
 
-def page_content(status: Column, body: Column) -> Column:
-    """The outline of a good page; null for an error status or an unreadable body.
-
-    It holds the page's `count`, and in `results` one element per result, null if it is no object.
-    """
-    return F.when(status < _FIRST_ERROR_STATUS, parse_json(body, _CONTENT))
-
-
-def result_count(content: Column) -> Column:
-    """The number of results in a `page_content`."""
-    return F.coalesce(F.array_size(content["results"]), F.lit(0))
-
-
 def pages_needed(total: Column, paging: Paging) -> Column:
     """How many pages a search needs if its first page reports `total` matches; 1 if unknown."""
     return F.least(F.greatest(F.ceil(total / paging.page_size), F.lit(1)), F.lit(paging.max_pages)).cast("int")
 
 
-def _payloads(body: Column, content: Column) -> Column:
-    """Each result of a good page as JSON text."""
-    # Reading as strings keeps an object's key order and number types, but unquotes a bare string.
-    texts = F.from_json(body, "results array<string>")["results"]
-    requoted = F.zip_with(
-        texts,
-        parse_variant(body, "array<variant>", "results"),
-        lambda text, value: F.when(json_type(value).isin("string", "null"), F.to_json(value)).otherwise(text),
-    )
-    return (
-        F.when(result_count(content) == 0, F.array())
-        .when(F.exists(content["results"], F.isnull), requoted)
-        .otherwise(texts)
-    )
-
-
-def page_results(pages: DataFrame) -> DataFrame:
-    """One row per result of every good page, needed or not, with its run, search and position."""
-    content = F.col("content")
-    return (
-        pages.withColumn("content", computed_once(page_content(F.col("status"), F.col("body"))))
-        .where(content.isNotNull())
-        .dropDuplicates(list(PAGE_KEY))
-        .withColumns({"run_id": run_id("pulled_at"), "reported_count": F.ifnull(content["count"], F.lit(0))})
-        .select("*", F.posexplode(_payloads(F.col("body"), content)).alias("pos", "record"))
-        .withColumn("title", F.from_json("record", "title variant")["title"])
-        .withColumn("title", F.when(json_type("title") == "string", F.col("title").cast("string")))
-        .select(*PAGE_KEY, "pos", "run_id", "reported_count", "record", "title")
-    )
-
-
-def resolve_searches(pages: DataFrame, plan: SearchPlan, runs: Sequence[datetime]) -> DataFrame:
+def resolve_searches(
+    pages: DataFrame, plan: SearchPlan, runs: Sequence[datetime], with_results: bool = True
+) -> DataFrame:
     """One row per planned search of `runs`, whether or not anything of it landed.
 
     `failure` holds the `page`, `status` and `reason` of the first bad needed page. A successful
     search has instead its `reported_total`, the `calls` it took, whether it hit the cap, and its
     `results` as JSON texts in fetch order, `fetched` in number.
 
-    Pages are shuffled once. A search gathers at most `max_pages` of them, and everything after
-    that happens within its row.
+    A search gathers at most `max_pages` pages in one shuffle, and everything after that happens
+    within its row. Without `with_results`, the bodies are not shuffled at all.
     """
-    paging = plan.paging
-    landed = (
-        with_run_no(pages.where(F.col("page").between(1, paging.max_pages)), runs)
-        .groupBy(*SEARCH_KEY)
-        .agg(F.collect_set(F.struct("page", "status", "body")).alias("landed"))
-    )
-    planned = plan.cells().withColumn("pulled_at", F.explode(run_array(runs)))
-    # Broadcasting the pages would leave their parsing to the few tasks that read the cities.
-    searches = planned.join(landed.hint("merge"), list(SEARCH_KEY), "left")
-
-    numbers = F.sequence(F.lit(1), F.lit(paging.max_pages))
-    total = F.coalesce(F.col("pages")[0]["content"]["count"], F.lit(0))
-    needed = searches.withColumn("pages", F.transform(numbers, _read_page)).withColumns(
-        {"reported_total": total, "pages": F.slice("pages", 1, pages_needed(total, paging))}
-    )
     outcome = {
         "reported_total": F.col("reported_total"),
         "calls": F.array_size("pages"),
-        "cap_hit": F.col("reported_total") > paging.max_results,
-        "fetched": F.aggregate(
-            "pages", F.lit(0).cast("bigint"), lambda count, page: count + result_count(page["content"])
-        ),
-        "results": F.flatten(F.transform("pages", lambda page: _payloads(page["body"], page["content"]))),
+        "cap_hit": F.col("reported_total") > plan.paging.max_results,
+        "fetched": F.aggregate("pages.result_count", F.lit(0).cast("bigint"), lambda total, count: total + count),
     }
-    return needed.withColumn("failure", F.get(F.array_compact(F.transform("pages", _failure)), 0)).select(
-        *SEARCH_KEY,
-        "title_ord",
-        "city_ord",
-        "failure",
-        *[F.when(F.isnull("failure"), value).alias(name) for name, value in outcome.items()],
+    if with_results:
+        outcome["results"] = F.flatten(F.transform("pages", payloads_of))
+    first_failure = F.get(F.array_compact(F.transform("pages", _failure)), 0)
+    searches = _needed_pages(pages, plan, runs, with_results).withColumn("failure", first_failure)
+    if_successful = [F.when(F.isnull("failure"), value).alias(name) for name, value in outcome.items()]
+    return searches.select(*SEARCH_KEY, "title_ord", "city_ord", "failure", *if_successful)
+
+
+def _needed_pages(pages: DataFrame, plan: SearchPlan, runs: Sequence[datetime], with_bodies: bool) -> DataFrame:
+    """Each planned search with its `reported_total` and its needed `pages`, null where absent."""
+    attempt = ["page", "fault", "status", "reported_count", "result_count"]
+    if with_bodies:
+        attempt += ["only_objects", "body"]
+    landed = (
+        outline_pages(pages.where(F.col("page").between(1, plan.paging.max_pages) & is_among("pulled_at", runs)))
+        .groupBy(*SEARCH_KEY)
+        .agg(F.collect_set(F.struct(*attempt)).alias("attempts"))
+    )
+    # A page may have been requested several times. A good attempt has no fault, so it sorts first.
+    by_number = F.transform(
+        F.sequence(F.lit(1), F.lit(plan.paging.max_pages)),
+        lambda number: F.array_min(F.filter("attempts", lambda one: one["page"] == number)),
+    )
+    total = F.col("pages")[0]["reported_count"]
+    return (
+        plan.cells()
+        .withColumn("pulled_at", F.explode(run_array(runs)))
+        # Broadcasting the pages would leave the work on them to the few tasks that read the cities.
+        .join(landed.hint("merge"), list(SEARCH_KEY), "left")
+        .withColumn("pages", by_number)
+        .withColumns({"reported_total": total, "pages": F.slice("pages", 1, pages_needed(total, plan.paging))})
     )
-
-
-def _read_page(number: Column) -> Column:
-    """A search's page `number`; null if it is absent. Of several attempts, a good one counts."""
-
-    def with_content(attempt: Column) -> Column:
-        return attempt.withField("content", page_content(attempt["status"], attempt["body"]))
-
-    def better(best: Column, attempt: Column) -> Column:
-        return F.when(best["content"].isNotNull(), best).otherwise(with_content(attempt))
-
-    attempts = F.sort_array(F.filter("landed", lambda attempt: attempt["page"] == number))
-    return F.aggregate(attempts, F.lit(None).cast(_READ_PAGE), better)
 
 
 def _failure(page: Column, place: Column) -> Column:
     """What is wrong with the page at `place`; null if it is good."""
-    reason = (
-        F.when(page.isNull(), "absent")
-        .when(page["status"].isNull(), "no_response")
-        .when(page["status"] >= _FIRST_ERROR_STATUS, "http_error")
-        .otherwise("bad_body")
-    )
+    reason = F.when(page.isNull(), "absent").otherwise(page["fault"])
     failure = F.struct((place + 1).alias("page"), page["status"].alias("status"), reason.alias("reason"))
-    return F.when(page["content"].isNull(), failure)
+    return F.when(reason.isNotNull(), failure)
 
 
 def search_records(searches: DataFrame, runs: Sequence[datetime], currency: str = CURRENCY) -> DataFrame:

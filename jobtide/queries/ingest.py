@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.json import json_fields
 from jobtide.operators.counters import count_searches, run_counters
+from jobtide.operators.pages import SEARCH_KEY, page_results
 from jobtide.operators.runs import is_among, list_runs
-from jobtide.operators.searches import SEARCH_KEY, page_results, resolve_searches
+from jobtide.operators.searches import resolve_searches
 from jobtide.plans.export import exported_skill_counts
 from jobtide.plans.ingest import ingest_landing
 from jobtide.plans.maintenance import drop_repeats
@@ -20,9 +21,8 @@ from jobtide.sources.settings import read_dictionary, read_plan
 from jobtide.sources.tables import read_table, read_tables
 
 
-def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = read_table(spark, data_dir, "search_pages")
-    return resolve_searches(pages, read_plan(spark, data_dir), list_runs(pages))
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "search_pages")
 
 
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,8 @@ def run_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all results of each run's successful searches. Returns them in fetch order."""
     archive = RawArchive(spark, new_folder(spark, "raw-archive"))
-    archive.write(_searches(spark, data_dir))
+    pages = _pages(spark, data_dir)
+    archive.write(resolve_searches(pages, read_plan(spark, data_dir), list_runs(pages)))
     field_names = F.array_join(F.sort_array(F.map_keys(json_fields("record"))), ",")
     return numbered_results(archive.searches()).withColumn("field_names", field_names)
 
@@ -80,7 +81,7 @@ def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per result of every readable landed page, with its run, search and position."""
     landing = new_folder(spark, "landing")
-    write_pages(read_table(spark, data_dir, "search_pages"), landing)
+    write_pages(_pages(spark, data_dir), landing)
     return page_results(read_pages(spark, landing))
 
 
@@ -91,17 +92,17 @@ def search_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned searches that failed or never landed, so that they can be fetched again."""
-    return fetching.failed_searches(_searches(spark, data_dir), read_plan(spark, data_dir))
+    return fetching.failed_searches(_pages(spark, data_dir), read_plan(spark, data_dir))
 
 
 def pagination_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each successful search fetched, in how many calls, and what the page cap left behind."""
-    return fetching.pagination_audit(_searches(spark, data_dir))
+    return fetching.pagination_audit(_pages(spark, data_dir), read_plan(spark, data_dir))
 
 
 def page_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed page is used, or dropped by the page cap, a failure or the grid."""
-    return fetching.page_usage(read_table(spark, data_dir, "search_pages"), read_plan(spark, data_dir))
+    return fetching.page_usage(_pages(spark, data_dir), read_plan(spark, data_dir))
 
 
 def monthly_call_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,34 +5,40 @@ from pyspark.sql import functions as F
 
 from jobtide.config import Paging
 from jobtide.functions.times import utc_date
-from jobtide.operators.searches import PAGE_KEY, SEARCH_KEY, SearchPlan, page_content, pages_needed
+from jobtide.operators.pages import PAGE_KEY, SEARCH_KEY, outline_pages
+from jobtide.operators.runs import list_runs
+from jobtide.operators.searches import SearchPlan, pages_needed, resolve_searches
 from jobtide.operators.skew import join_skewed
 from jobtide.workspace import materialize
 
 
-def failed_searches(searches: DataFrame, plan: SearchPlan) -> DataFrame:
+def _outcomes(pages: DataFrame, plan: SearchPlan) -> DataFrame:
+    return resolve_searches(pages, plan, list_runs(pages), with_results=False)
+
+
+def failed_searches(pages: DataFrame, plan: SearchPlan) -> DataFrame:
     """The searches to fetch again, with their place in the grid and their first bad page."""
-    failed = searches.where(F.isnotnull("failure")).join(plan.numbered_cells(), ["title_bucket", "city_query"])
-    return failed.select(
-        *SEARCH_KEY, "search_ord", F.col("failure.page").alias("failed_page"), "failure.status", "failure.reason"
+    return (
+        _outcomes(pages, plan)
+        .where(F.isnotnull("failure"))
+        .join(plan.numbered_cells(), ["title_bucket", "city_query"])
+        .selectExpr(*SEARCH_KEY, "search_ord", "failure.page as failed_page", "failure.status", "failure.reason")
     )
 
 
-def pagination_audit(searches: DataFrame) -> DataFrame:
+def pagination_audit(pages: DataFrame, plan: SearchPlan) -> DataFrame:
     """What each successful search fetched, in how many calls, and what the cap left behind."""
     left_behind = F.greatest(F.col("reported_total") - F.col("fetched"), F.lit(0))
-    return searches.where(F.isnull("failure")).select(
-        *SEARCH_KEY, "reported_total", "fetched", "calls", "cap_hit", left_behind.alias("left_behind")
-    )
+    successful = _outcomes(pages, plan).where(F.isnull("failure")).withColumn("left_behind", left_behind)
+    return successful.select(*SEARCH_KEY, "reported_total", "fetched", "calls", "cap_hit", "left_behind")
 
 
 def page_usage(pages: DataFrame, plan: SearchPlan) -> DataFrame:
     """What becomes of each landed page: used, not_needed, search_failed or outside_grid."""
-    content = F.col("content")
     landed = materialize(
-        pages.withColumn("content", page_content(F.col("status"), F.col("body")))
+        outline_pages(pages)
         .groupBy(*PAGE_KEY)
-        .agg(F.bool_or(content.isNotNull()).alias("good"), F.max(content["count"]).alias("count"))
+        .agg(F.bool_or(F.isnull("fault")).alias("good"), F.max("reported_count").alias("count"))
     )
     searches = (
         landed.where(F.col("page").between(1, plan.paging.max_pages) & F.col("good"))

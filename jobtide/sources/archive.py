@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators.bounded import empty_frame
+from jobtide.operators.pages import SEARCH_KEY
 from jobtide.operators.ranks import with_running_total
 from jobtide.operators.runs import run_folder, run_of_folder, run_partition
-from jobtide.operators.searches import SEARCH_KEY
 from jobtide.sources import files
 from jobtide.sources.landing import JSON_OPTIONS
 from jobtide.workspace import replacing

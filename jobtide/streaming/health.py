@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators.counters import add_counts
-from jobtide.operators.searches import PAGE_KEY, page_content, result_count
+from jobtide.operators.pages import PAGE_KEY, outline_pages
 from jobtide.sources.table_set import Change, Table, TableSet
 from jobtide.streaming.arrivals import first_arrivals
 from jobtide.streaming.runner import drain_into
@@ -25,16 +25,13 @@ class FeedHealth(TableSet):
 
     def follow(self, pages: DataFrame) -> None:
         """Take in what has arrived on a stream of pages. Bodies are read before any shuffle."""
-        content = F.col("content")
-        outlines = pages.withColumn("content", page_content(F.col("status"), F.col("body"))).select(
-            *PAGE_KEY, "landed_at", content.isNull().alias("failed"), result_count(content).alias("results")
-        )
+        outlines = outline_pages(pages).select(*PAGE_KEY, "landed_at", "fault", "result_count")
         drain_into(self, first_arrivals(outlines), self._apply, "update")
 
     def _apply(self, change: Change, pages: DataFrame) -> None:
         more = pages.groupBy(F.window("landed_at", self.WINDOW)["start"].alias("window_start"), "title_bucket").agg(
             F.count("*").alias("page_count"),
-            F.count_if("failed").alias("failed_pages"),
-            F.sum("results").alias("result_count"),
+            F.count("fault").alias("failed_pages"),
+            F.sum("result_count").alias("result_count"),
         )
         change.replace("windows", add_counts(self.rows(), more, "window_start", "title_bucket"))

@@ -2,11 +2,13 @@
 
 import re
 
+import pytest
+
 from jobtide.config import SKILLS
 from jobtide.operators.dedup import RESULT_ORDER, unseen_postings
 from jobtide.operators.records import valid_results
 from jobtide.operators.tagging import match_tags
-from jobtide.queries import market, results, store
+from jobtide.queries import ingest, market, results, store
 from jobtide.sources.tables import read_table, read_tables
 from tests.support import physical_plan
 
@@ -30,6 +32,12 @@ def test_history_is_read_by_id_alone_and_copies_are_merged_before_the_shuffle(sp
     assert "partial_min_by" in plan and len(re.findall(r"\) Exchange", plan)) == 2
 
 
+@pytest.mark.parametrize("query", [ingest.pagination_audit, results.posting_lifetimes, store.snippet_truncation])
+def test_texts_are_not_shuffled_just_to_be_counted(spark, sample_dir, query):
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", physical_plan(query(spark, sample_dir)))
+    assert shuffled and not any(re.search("body|payload|description", columns) for columns in shuffled)
+
+
 def test_a_payload_is_parsed_once(spark, sample_dir):
     for query in (results.parse_postings, results.extract_skills, results.listing_survival):
         assert physical_plan(query(spark, sample_dir)).count("from_json(") == 1

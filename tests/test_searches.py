@@ -5,8 +5,9 @@ import json
 import pytest
 
 from jobtide.config import Paging
+from jobtide.operators.pages import page_results
 from jobtide.operators.runs import list_runs
-from jobtide.operators.searches import SearchPlan, page_results, resolve_searches
+from jobtide.operators.searches import SearchPlan, resolve_searches
 from jobtide.sources.archive import RawArchive, numbered_results
 from tests.support import DATA, day, file_states, frame, page, record, tuples
 
