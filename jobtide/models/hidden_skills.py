@@ -37,8 +37,8 @@ def _likeliest(score: str) -> Column:
 def suggest(sets: DataFrame, associations: DataFrame) -> DataFrame:
     """The likeliest further skills for each distinct list of `known` ones.
 
-    Each known skill votes with its chances. Overall frequency counts for little, and decides
-    only among skills that the known ones say nothing about.
+    Each known skill votes with its chances. Overall frequency gets a hundredth of a vote, which
+    breaks ties and ranks the skills that the known ones say nothing about.
     """
     vote = F.when(F.col("given") == _ANY, F.col("chance") / 100).otherwise(F.col("chance"))
     return (

@@ -1,5 +1,6 @@
 """Connected components: grouping items that are joined through shared links, by any chain."""
 
+import math
 from collections.abc import Iterator
 from itertools import batched
 
@@ -14,6 +15,8 @@ from jobtide.workspace import materialize
 
 # A task merges this many Arrow batches at a time, which bounds its memory.
 BATCHES_PER_MERGE = 100
+# The more links a task sees, the more it can merge, so later levels use fewer and fuller tasks.
+LINKS_PER_TASK = 250_000
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -37,10 +40,11 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         )
         levels.append(seen.where("is_item").selectExpr("name as item", "array_min(clusters) as component"))
         shared = seen.where(F.size("clusters") > 1)
-        if shared.isEmpty():
+        tasks = math.ceil(shared.count() / LINKS_PER_TASK)
+        if tasks == 0:
             break
         link = F.concat(F.col("is_item").cast("int").cast("string"), "name")
-        placed = shared.select(link.alias("link"), F.explode("clusters").alias("item")).repartition("link")
+        placed = shared.select(link.alias("link"), F.explode("clusters").alias("item")).repartition(tasks, "link")
 
     labels = levels.pop()
     for level in reversed(levels):

@@ -10,6 +10,8 @@ SETTINGS = {
     # Unlike the INT96 default, this type has statistics, so filters on a run skip other files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load generates more classes than the default of 100, so the next would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every Column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

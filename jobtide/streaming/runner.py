@@ -9,6 +9,9 @@ from jobtide.session import is_local, shuffle_partitions
 from jobtide.sources import files
 from jobtide.sources.table_set import Change, TableSet
 
+# Each batch adds a folder to a table that it appends to. Beyond this many, they are folded into one.
+MAX_FOLDERS = 100
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # No id expires and no row is too late, so state only grows. RocksDB keeps it off the heap.
 STATE_SETTINGS = {
@@ -54,6 +57,9 @@ def drain_into(
             change.mark("batch", number)
 
     drain(stream, progress, on_batch, mode)
+    for name, folders in tables.listing.folders.items():
+        if len(folders) > MAX_FOLDERS:
+            tables.compact(name)
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:

@@ -56,11 +56,13 @@ def assert_components(spark, memberships):
     assert {group for group in connected_groups(labels) ^ expected if len(group) > 1} == set()
 
 
-def test_components_of_a_long_chain(spark):
+def test_components_of_a_long_chain(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 60)
     assert_components(spark, [(link, link + step) for link in range(1500) for step in (0, 1)])
 
 
-def test_components_with_a_hot_link_and_a_hot_item(spark):
+def test_components_with_a_hot_link_and_a_hot_item(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 10)
     random = Random(2)
     scattered = [(random.randrange(900), random.randrange(1500)) for _ in range(1000)]
     hot = [("hot", item) for item in range(1400, 2400)] + [(link, "hub") for link in range(850, 1800)]

@@ -110,12 +110,14 @@ def test_a_job_whose_position_is_lost_refuses_to_run(deliver, job):
         job(LatestPostings).follow(deliver("raw_results", result(1, record(1))))
 
 
-def test_a_salary_change_alerts_once(spark, deliver, job):
+def test_a_salary_change_alerts_once_and_small_folders_are_folded(spark, deliver, job, monkeypatch):
+    monkeypatch.setattr("jobtide.streaming.runner.MAX_FOLDERS", 1)
     stored = frame(spark, "postings", [posting(1, salary_min=5)] * 2)
     changed = result(1, record(1))
     job(SalaryAlerts).follow(deliver("raw_results", changed, changed, result(2, record(1, salary_min="5"))), stored)
     job(SalaryAlerts).follow(deliver("raw_results", changed, result(3, record(2, salary_min=9))), stored)
     assert tuples(job(SalaryAlerts).rows()) == [(1, "1", day(0), 5.0, None, None, None)]
+    assert len(job(SalaryAlerts).listing.folders["alerts"]) == 1
 
 
 def test_removal_alerts_do_not_depend_on_which_side_comes_first(deliver, job):
