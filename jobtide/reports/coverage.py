@@ -39,11 +39,10 @@ def search_overlap(results: DataFrame) -> DataFrame:
     )
 
 
-def market_areas(results: DataFrame, min_shared: int = 2) -> DataFrame:
-    """Each city's job market: the cities connected to it by `min_shared` shared local postings.
+def shared_postings(results: DataFrame) -> DataFrame:
+    """Each `pair` of cities with the `count` of local postings that both have shown.
 
-    A posting shown in more than three cities is nationwide and links none. An area is named
-    after its first city.
+    A posting shown in more than three cities is nationwide and counts for none.
     """
     # Four cities prove a posting nationwide, and Spark drops the others before the shuffle.
     local_postings = (
@@ -57,12 +56,16 @@ def market_areas(results: DataFrame, min_shared: int = 2) -> DataFrame:
         .where("size(cities) in (2, 3)")
     )
     pairs = F.expr("if(size(cities) = 2, array(cities), transform(cities, city -> array_remove(cities, city)))")
-    links = local_postings.select(F.explode(pairs).alias("pair")).groupBy("pair").count()
-    labels = connected_components(
-        materialize(links.where(F.col("count") >= min_shared)).select(
-            F.to_json("pair").alias("link"), F.explode("pair").alias("item")
-        )
-    )
+    return local_postings.select(F.explode(pairs).alias("pair")).groupBy("pair").count()
+
+
+def market_areas(results: DataFrame, min_shared: int = 2) -> DataFrame:
+    """Each city's job market: the cities connected to it by `min_shared` shared local postings.
+
+    An area is named after its first city.
+    """
+    links = materialize(shared_postings(results).where(F.col("count") >= min_shared))
+    labels = connected_components(links.select(F.to_json("pair").alias("link"), F.explode("pair").alias("item")))
     areas = labels.groupBy("component").agg(F.min("item").alias("area"), F.count("*").alias("area_cities"))
     linked = join_skewed(labels, areas, ["component"], ["item"]).withColumnRenamed("item", "city_query")
     return (

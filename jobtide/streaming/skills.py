@@ -71,7 +71,8 @@ def completed_tags(postings: DataFrame, tags: DataFrame) -> DataFrame:
     """Each tag with its posting's week and role, once, in the batch that brings the later of the two.
 
     One aggregate per posting does the work of two deduplications and a stream join. It keeps one
-    state store where they keep six, and merges copies before the shuffle. Needs the update mode.
+    state store where they keep six, and merges copies before the shuffle. A tag takes one entry for
+    each batch that brings it, however many copies that has. Needs the update mode.
     """
     placed = postings.select("posting_id", week_start("pulled_at").alias("week_start"), "title_bucket")
     posting_stamp = F.when(F.isnull("skill"), F.col("stamp"))

@@ -1,4 +1,4 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, which lie in the cluster's shared folder to outlive any executor, and drafts."""
 
 import tempfile
 import uuid

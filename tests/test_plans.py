@@ -9,6 +9,7 @@ from jobtide.operators.dedup import RESULT_ORDER, unseen_postings
 from jobtide.operators.records import valid_results
 from jobtide.operators.tagging import match_tags
 from jobtide.queries import ingest, market, results, store
+from jobtide.reports.coverage import shared_postings
 from jobtide.sources.tables import read_table, read_tables
 from tests.support import physical_plan
 
@@ -38,6 +39,11 @@ def test_texts_are_not_shuffled_just_to_be_counted(spark, sample_dir, query):
     assert shuffled and not any(re.search("body|payload|description", columns) for columns in shuffled)
 
 
+def test_the_cities_of_a_nationwide_posting_do_not_meet_in_one_task(spark, sample_dir):
+    plan = physical_plan(shared_postings(read_table(spark, sample_dir, "raw_results")))
+    assert "row_number(), 4, Partial" in plan
+
+
 def test_a_payload_is_parsed_once(spark, sample_dir):
     for query in (results.parse_postings, results.extract_skills, results.listing_survival):
         assert physical_plan(query(spark, sample_dir)).count("from_json(") == 1
