@@ -32,6 +32,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each step in the block as soon as that step has ended.
+
+    For steps that store their results, so that a long job holds the shuffles of one step only.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def save_table(frame: DataFrame, path: str) -> DataFrame:
     """Write `frame` as Parquet to a path that does not exist yet, and read it back."""
     frame.write.parquet(path)
