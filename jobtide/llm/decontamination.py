@@ -67,7 +67,7 @@ def contamination(
     hit = F.col("n_hit")
     return (
         found.select("key", "key.doc_id", "n_words", merged_spans(F.col("starts"), F.col("ends")).alias("spans"), "items")
-        .withColumns({"n_hit": covered_length("spans"), "items": F.sort_array(F.array_distinct("items"))})
+        .withColumns({"n_hit": covered_length("spans"), "items": F.sort_array(F.array_distinct(F.array_compact("items")))})
         .withColumn("contaminated", (hit > 0) & (one_hit_in * hit >= F.col("n_words")))
     )
 
