@@ -132,10 +132,11 @@ def _refit(
     for _ in range(_NEWTON_STEPS):
         # The penalty is replaced by the parabola that touches it at each weight; a new weight starts free.
         sizes = np.where(point[:width] == 0, 1, np.abs(point[:width]))
-        ridge = np.append(L1_PENALTY / np.maximum(sizes, 1e-6), np.full(len(thresholds), 1e-6))
+        ridge = np.append(L1_PENALTY / np.maximum(sizes, 1e-6), np.full(len(thresholds), 1e-3))
         missed, pressure = _sigmoid(-(margins @ point)), 1 / np.expm1(gaps @ point)
         slope = ridge * point - missed @ margins - (between * pressure) @ gaps
-        curvature = (margins.T * (missed * (1 - missed))) @ margins + (gaps.T * between * pressure * (1 + pressure)) @ gaps
+        scaled = np.multiply(margins, np.sqrt(missed * (1 - missed))[:, None], dtype=np.float32)
+        curvature = scaled.T @ scaled + (gaps.T * between * pressure * (1 + pressure)) @ gaps
         step, before = np.linalg.solve(curvature + np.diag(ridge), slope), loss(point)
         trials = (point - step / 2**halvings for halvings in range(20))
         point = next((trial for trial in trials if loss(trial) < before), point)

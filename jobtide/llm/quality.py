@@ -31,7 +31,7 @@ MAX_EXAMPLES = 20_000
 MAX_EXAMPLE_BYTES = 48 << 20
 SLICE_BYTES = 1 << 20
 # A word is a feature, and so are its first few bytes, which its inflected forms share.
-STEM_BYTES = (4, 5)
+STEM_BYTES = (4, 5, 6, 7)
 # A share of a text's bytes or words is a feature for each of these levels that it reaches.
 SHARE_LEVELS = np.array([0.01, 0.02, 0.04, 0.06, 0.1, 0.15, 0.2, 0.3, 0.45, 0.6, 0.75, 0.9])
 _WORD = byte_class(rb"[0-9a-z\x80-\xff]")
@@ -158,7 +158,9 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     whole = scramble(heads) ^ tails ^ sizes.astype(np.uint64)
 
     entries = [_entries(row_of_word, whole, kind=0)]
-    entries += [_entries(row_of_word, heads << np.uint64(64 - 8 * size), kind=size) for size in STEM_BYTES]
+    for size in STEM_BYTES:
+        longer = np.flatnonzero(sizes > size)
+        entries.append(_entries(row_of_word[longer], heads[longer] << np.uint64(64 - 8 * size), kind=size))
 
     data, offsets = flat_bytes(texts)
     distinct = np.bincount((entries[0] >> np.uint64(32)).astype(np.int64), minlength=len(texts))
