@@ -10,7 +10,7 @@ import pandas as pd
 
 from jobtide.llm.batches import groups_within, offsets_of
 
-L1_PENALTY = 1.0
+L1_PENALTY = 0.7
 MAX_PASSES = 20
 FEATURES_PER_PASS = 48
 MIN_EXAMPLES = 3

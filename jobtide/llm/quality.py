@@ -27,6 +27,8 @@ from jobtide.operators.skew import spread_scan
 from jobtide.sources import files
 
 JUNK, TOXIC, CLEAN = range(3)
+# Training on a bad document is taken to cost three times as much as losing a clean one.
+MIN_PROBABILITY = 0.75
 MAX_EXAMPLES = 20_000
 MAX_EXAMPLE_BYTES = 48 << 20
 SLICE_BYTES = 1 << 20
@@ -85,7 +87,7 @@ class QualityClassifier:
         features, offsets = flat_bytes(examples["features"].combine_chunks())
         return cls(OrdinalModel.fit(features.view(np.uint32), offsets // 4, examples["grade"].to_numpy()))
 
-    def grade(self, documents: DataFrame, min_grade: int = CLEAN, min_probability: float = 0.5) -> DataFrame:
+    def grade(self, documents: DataFrame, min_grade: int = CLEAN, min_probability: float = MIN_PROBABILITY) -> DataFrame:
         """Per row: `doc_id`, `score`, `expected_grade`, `tail_probability` of `min_grade` or better, and `keep`.
 
         A row is kept if that is at least `min_probability`. A text that is null or has no words has
@@ -97,7 +99,7 @@ class QualityClassifier:
         graded = texts.select("doc_id", self._assessment(documents.sparkSession, min_grade).alias("assessment"))
         return graded.select("doc_id", "assessment.*", _keeps(F.col("assessment"), min_probability).alias("keep"))
 
-    def select(self, documents: DataFrame, min_grade: int = CLEAN, min_probability: float = 0.5) -> DataFrame:
+    def select(self, documents: DataFrame, min_grade: int = CLEAN, min_probability: float = MIN_PROBABILITY) -> DataFrame:
         """The rows that `grade` keeps, with all their columns. Nothing is shuffled."""
         return documents.where(_keeps(self._assessment(documents.sparkSession, min_grade), min_probability))
 
