@@ -1,8 +1,11 @@
 """Strict JSON parsing that gives null, never an error, for text that is not JSON.
 
-Spark's parsers stop after the first value. Texts are wrapped so that trailing garbage is noticed.
+Spark's parsers stop after the first value. So a text is parsed as the first element of an array whose
+second is the text's own hash. Whatever follows the value takes that place, and no text can forge it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,29 +14,56 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unfit",
 }
+_BEYOND_DOUBLE = r"\d(?:[\d.]{16}|[eE][+-]?\d++[\s,\]}])"
+_UP_TO_DECIMAL = r'\G((?:"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE])|[^"\d-]++)*+)([\d.eE+-]++)'
 
 
 def parse_json(text: Column | str, schema: str) -> Column:
-    """`text` as `schema`. A part of the wrong type is null, and the rest is kept.
+    """`text` as the struct `schema`. A part of the wrong type is null, and the rest is kept.
 
     `from_json` is twice as fast as a variant, but cannot tell broken JSON from a part of the wrong
     type. So the few texts that it objects to are read again as variants.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    attempt = F.from_json(wrapped, f"value {schema}, complete boolean, unfit string", _STRICT)
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(',{"_seal":'), _seal(text), F.lit("}]}"))
+    sealed = schema.removesuffix(">") + ",_seal:string>"
+    attempt = F.from_json(wrapped, f"values array<{sealed}>, unfit string", _STRICT)
 
     def settle(parsed: Column) -> Column:
-        fits = parsed["complete"] & parsed["unfit"].isNull()
-        return F.when(fits, parsed["value"]).otherwise(parse_variant(text, schema))
+        fits = parsed["unfit"].isNull() & (F.get(parsed["values"], 1)["_seal"] == _seal(text))
+        return F.when(fits, parsed["values"][0]).otherwise(parse_variant(text, sealed))
 
     return F.transform(F.array(attempt), settle)[0]
 
 
 def parse_variant(text: Column | str, schema: str = "variant", field: str | None = None) -> Column:
     """`text`, or one top-level `field` of it, as a variant or cast from one to `schema`."""
-    wrapped = F.concat(F.lit('[[{"value":'), text, F.lit("}]]"))
-    path = "$[0][0].value" + (f".{field}" if field else "")
-    return F.try_variant_get(F.try_parse_json(wrapped), path, schema)
+    wrapped = F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
+    path = "$[0]" + (f".{field}" if field else "")
+
+    def unwrap(parsed: Column) -> Column:
+        return F.when(F.try_variant_get(parsed, "$[1]", "string") == _seal(text), F.try_variant_get(parsed, path, schema))
+
+    return F.transform(F.array(F.try_parse_json(wrapped)), unwrap)[0]
+
+
+def _seal(text: Column | str) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def keeping_numbers(text: Column, split: Callable[[Column], Column]) -> Column:
+    """`split` valid JSON into an array of JSON texts, without changing the value of any number.
+
+    Spark reads decimals as doubles. If a text has one that a double may not hold, all its decimals
+    pass through the parser as marked strings, and lose their quotes again afterwards.
+    """
+    opening, closing = F.concat(F.lit('"'), _seal(text), F.lit("<")), F.concat(F.lit(">"), _seal(text), F.lit('"'))
+    quoted = F.regexp_replace(text, F.lit(_UP_TO_DECIMAL), F.concat(F.lit("$1"), opening, F.lit("$2"), closing))
+
+    def parts(is_quoted: Column) -> Column:
+        found = F.transform(F.array(F.when(is_quoted, quoted).otherwise(text)), split)[0]
+        return F.transform(found, lambda part: F.when(is_quoted, F.replace(F.replace(part, opening), closing)).otherwise(part))
+
+    return F.transform(F.array(text.rlike(_BEYOND_DOUBLE)), parts)[0]
 
 
 def json_fields(text: Column | str) -> Column:

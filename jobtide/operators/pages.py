@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.functions.json import computed_once, json_type, parse_json, parse_variant
+from jobtide.functions.json import computed_once, json_type, keeping_numbers, parse_json, parse_variant
 from jobtide.functions.times import run_id
 
 SEARCH_KEY = ("pulled_at", "title_bucket", "city_query")
@@ -32,14 +32,18 @@ def outline_pages(pages: DataFrame) -> DataFrame:
 
 def payloads_of(page: Column) -> Column:
     """Each result as JSON text, from a struct of a page's `body` and its outline."""
-    # Reading as strings keeps an object's key order and number types, but unquotes a bare string.
-    texts = F.from_json(page["body"], "results array<string>")["results"]
-    requoted = F.zip_with(
-        texts,
-        parse_variant(page["body"], "array<variant>", "results"),
-        lambda text, value: F.when(json_type(value).isin("string", "null"), F.to_json(value)).otherwise(text),
-    )
-    return F.when(page["result_count"] == 0, F.array()).when(page["only_objects"], texts).otherwise(requoted)
+
+    def split(body: Column) -> Column:
+        # Reading as strings keeps an object's key order and number types, but unquotes a bare string.
+        texts = F.from_json(body, "results array<string>")["results"]
+        requoted = F.zip_with(
+            texts,
+            parse_variant(body, "array<variant>", "results"),
+            lambda text, value: F.when(json_type(value).isin("string", "null"), F.to_json(value)).otherwise(text),
+        )
+        return F.when(page["only_objects"], texts).otherwise(requoted)
+
+    return F.when(page["result_count"] == 0, F.array()).otherwise(keeping_numbers(page["body"], split))
 
 
 def page_results(pages: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ def test_anything_but_one_json_object_is_rejected(spark):
     sound = '{"id": 1, "title": "A"}'
     payloads = [None, "", "7", "null", '"text"', f"[{sound}]", sound[:-1], sound * 2, sound + "}", sound + " x"]
     payloads += [sound.replace('"', "'"), sound[:-1] + ', "x": NaN}', sound[:-1] + ', "created": tru}']
+    payloads += [sound + tail for tail in [',"x":1', ",1", "]", ',{"_seal":1}],"x":[1', '}]]', ',"complete":true}']]
     assert set(parsed(spark, payloads, "reason")) == {"not_object"}
 
 

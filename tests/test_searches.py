@@ -1,6 +1,9 @@
 """Which pages a search needs, and the raw archive. The broken bodies are made up for the tests."""
 
 import json
+from decimal import Decimal
+from functools import partial
+from itertools import chain
 
 import pytest
 
@@ -57,6 +60,22 @@ def test_one_bad_needed_page_fails_the_whole_search(spark):
     ]
 
 
+def test_members_after_the_body_make_it_bad(spark):
+    body = json.dumps({"count": 1, "results": [record(1)]}) + ',"x":1'
+    assert tuples(resolve(spark, [page([], body=body)], ["Delhi"]), "failure.reason") == [("bad_body",)]
+
+
+def test_numbers_that_no_double_holds_keep_their_value(spark):
+    numbers = ["12345678901234567.89", "1e-400", "1e400", "-0.10000000000000000000001", "2e23", "9" * 45, "0.5"]
+    objects = [f'{{"id": 1, "n": [{number}], "text": "\\" 1e400, \\\\", "t": true}}' for number in numbers]
+    lists = [*([one] for one in objects), [*numbers, '"1e400"', "null"]]
+    rows = [page([], city=str(n), body=f'{{"results": [{", ".join(texts)}]}}') for n, texts in enumerate(lists)]
+    archived = [results for _, results in tuples(resolve(spark, rows, "01234567"), "city_query", "results")]
+    scanned = [row[2] for row in tuples(page_results(frame(spark, "search_pages", rows)), "city_query", "pos", "record")]
+    exact = partial(json.loads, parse_float=Decimal)
+    assert list(map(exact, chain(*archived))) == list(map(exact, scanned)) == list(map(exact, chain(*lists)))
+
+
 def test_a_successful_retry_saves_a_search(spark):
     attempts = [page([], status=None), page([record(1)]), page([], status=503), page([], body="<html>")]
     assert page_results(frame(spark, "search_pages", attempts)).count() == 1
