@@ -59,7 +59,9 @@ def shortenings(names: DataFrame) -> DataFrame:
     """Pairs of a `name` and an `other` that it starts with, where both stand for one employer.
 
     That is so if the longer name dominates all that start this way, or if it only adds words to
-    a name of several words that is at least as common.
+    a name of several words that is at least as common. Where several established names start alike,
+    as "Union Bank of Tessa" and "Union Bank of Marrow" do, the added words tell employers apart. The
+    short name then joins only one that dominates them and is twice as common as itself.
     """
     first_word = f"greatest(length(substring_index(name, ' ', 1)), {MIN_LETTERS})"
     starts = (
@@ -68,9 +70,13 @@ def shortenings(names: DataFrame) -> DataFrame:
         .selectExpr("name", "postings", "xxhash64(left(name, size)) as key")
     )
     short_names = names.selectExpr("xxhash64(name) as key", "name as other", "postings as other_postings")
-    families = starts.groupBy("key").agg(F.sum("postings").alias("family_postings")).join(short_names, "key")
-    dominates = F.col("postings") >= DOMINANT_SHARE * F.col("family_postings")
-    adds_words = F.expr("contains(other, ' ') and startswith(name, other || ' ') and postings <= other_postings")
+    sizes = F.sum("postings").alias("family_postings"), F.count_if(F.col("postings") > RARE_POSTINGS).alias("established")
+    families = starts.groupBy("key").agg(*sizes).join(short_names, "key")
+    no_siblings = F.col("established") <= 1
+    overshadows = no_siblings | F.expr("postings >= 2 * other_postings")
+    dominates = overshadows & (F.col("postings") >= DOMINANT_SHARE * F.col("family_postings"))
+    extends = F.expr("contains(other, ' ') and startswith(name, other || ' ') and postings <= other_postings")
+    adds_words = no_siblings & extends
     return (
         join_skewed(starts, families, ["key"], ["name"])
         .where(F.startswith("name", "other") & (dominates | adds_words))

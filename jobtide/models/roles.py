@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.text import words
 from jobtide.models.evaluation import Evaluation
-from jobtide.operators.bounded import empty_frame
 from jobtide.operators.dedup import distinct_postings
 from jobtide.operators.runs import is_recent
 from jobtide.workspace import JobFolder, save_table
 
-PREDICTIONS = "posting_id string, held_out boolean, title_bucket string, predicted_bucket string, confidence double"
 HASHED_FEATURES = 1 << 15
 
 
@@ -60,13 +58,17 @@ class RoleModel:
 
 
 def classify_roles(postings: DataFrame, folder: str) -> DataFrame:
-    """Train on earlier postings, and write the model, all predictions and the accuracy to a new `folder`."""
+    """Train on earlier postings, and write the model, all predictions and the accuracy to a new `folder`.
+
+    If every posting is held out, there is no model, and the predictions are null.
+    """
     spark = postings.sparkSession
-    if postings.isEmpty():
-        return empty_frame(spark, PREDICTIONS)
     columns = ["posting_id", is_recent(postings).alias("held_out"), "title_bucket", "title", "description"]
     with JobFolder(spark, "roles") as scratch:
         texts = scratch.stage("texts", distinct_postings(postings).select(*columns))
+        if texts.where("not held_out").isEmpty():
+            unknown = "string(null) as predicted_bucket", "double(null) as confidence"
+            return save_table(texts.drop("title", "description").selectExpr("*", *unknown), f"{folder}/predictions")
         RoleModel.fit(texts.where("not held_out")).pipeline.save(f"{folder}/model")
         model = RoleModel(PipelineModel.load(f"{folder}/model"))
         predictions = save_table(model.predict(texts).drop("title", "description"), f"{folder}/predictions")

@@ -2,7 +2,8 @@
 
 Log pay is a ridge regression on title words, skills, role and category, plus an effect of the city
 and one of the company. Cities and companies grow with the data, so their effects are tables that
-are joined, not coefficients that every task would have to hold.
+are joined, not coefficients that every task would have to hold. Both parts aim at the least absolute
+error, so salaries in a wrong unit, or a placeholder that many postings share, do not pull them away.
 """
 
 from collections.abc import Mapping
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from jobtide.functions.numbers import pay
 from jobtide.functions.text import words
 from jobtide.models.evaluation import Evaluation
-from jobtide.operators.bounded import empty_frame
 from jobtide.operators.ranks import quantile, value_ranks
 from jobtide.operators.runs import is_recent
 from jobtide.operators.skew import join_skewed
@@ -30,8 +30,9 @@ HASHED_FEATURES = 1024
 GROUPS = ("city_query", "company")
 # A group's effect is shrunk as if this many more of its postings had shown none.
 PRIOR_POSTINGS = 3
-# Salaries in the wrong unit are pulled in to this many standard deviations, not left out.
-CLIP_DEVIATIONS = 2.0
+# Each refit weights a posting by one over its last error, which is taken to be at least SMALL_ERROR.
+REFITS = 3
+SMALL_ERROR = 0.05
 
 
 def _tokens() -> Column:
@@ -40,10 +41,6 @@ def _tokens() -> Column:
     return F.concat(words("title"), skills, F.array_compact(F.array(*fields)))
 
 
-def _clipped(value: Column, centre: float, reach: float) -> Column:
-    return F.least(F.greatest(value, F.lit(centre - reach)), F.lit(centre + reach))
-
-
 def _add_effect(scored: DataFrame, group: str, effects: DataFrame) -> DataFrame:
     joined = join_skewed(scored, effects, [group], ["posting_id"], "left")
     return joined.withColumn("log_estimate", F.expr("log_estimate + ifnull(effect, 0)")).drop("effect")
@@ -60,17 +57,19 @@ class SalaryModel:
     def fit(cls, examples: DataFrame) -> "SalaryModel":
         """Learn from `model_inputs` that have pay."""
         log_pay = F.log("pay")
-        mean, deviation = examples.select(F.avg(log_pay), F.stddev_pop(log_pay)).first()
-        if mean is None:
-            raise ValueError("There is no posting with pay to learn from")
-        labelled = examples.withColumn("label", _clipped(log_pay, mean, CLIP_DEVIATIONS * deviation))
+        residual = log_pay - F.col("log_estimate")
         hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-        ridge = LinearRegression(solver="normal", regParam=1e-3, standardization=False, predictionCol="log_estimate")
-        regression = Pipeline(stages=[hashing, ridge]).fit(labelled)
+        ridge = LinearRegression(solver="normal", regParam=1e-3, standardization=False, weightCol="weight")
+        pipeline = Pipeline(stages=[hashing, ridge.setPredictionCol("log_estimate")])
+        labelled = examples.withColumns({"label": log_pay, "weight": F.lit(1.0)})
+        regression = pipeline.fit(labelled)
+        for _ in range(REFITS):
+            weight = 1 / F.greatest(F.abs(residual), F.lit(SMALL_ERROR))
+            regression = pipeline.fit(regression.transform(labelled).withColumn("weight", weight).select(labelled.columns))
 
         scored = materialize(regression.transform(examples).select("posting_id", *GROUPS, "pay", "log_estimate"))
-        residual = _clipped(log_pay - F.col("log_estimate"), 0.0, deviation)
-        effect = (F.sum(residual) / (F.count("*") + PRIOR_POSTINGS)).alias("effect")
+        # Rounded errors take few values, so their exact median needs a small table however large the group.
+        effect = (F.median(F.round(residual, 2)) * F.count("*") / (F.count("*") + PRIOR_POSTINGS)).alias("effect")
         effects = {}
         for group in GROUPS:
             effects[group] = materialize(scored.where(F.isnotnull(group)).groupBy(group).agg(effect))
@@ -107,12 +106,16 @@ def model_inputs(postings: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def estimate_salaries(postings: DataFrame, tags: DataFrame, folder: str) -> DataFrame:
-    """Train on earlier postings, and write the model, all estimates and the error to a new `folder`."""
+    """Train on earlier postings, and write the model, all estimates and the error to a new `folder`.
+
+    If no earlier posting has pay, there is no model, and the estimates are null.
+    """
     spark = postings.sparkSession
-    if postings.isEmpty():
-        return empty_frame(spark, ESTIMATES)
     inputs = materialize(model_inputs(postings, tags))
     examples = inputs.where("pay is not null and not held_out")
+    if examples.isEmpty():
+        unknown = inputs.withColumn("estimated_pay", F.lit(None).cast("double"))
+        return save_table(unknown.select(*column_names(ESTIMATES)), f"{folder}/estimates")
     SalaryModel.fit(examples).save(f"{folder}/model")
     scored = SalaryModel.load(spark, f"{folder}/model").estimate(inputs)
     estimates = save_table(scored.select(*column_names(ESTIMATES)), f"{folder}/estimates")

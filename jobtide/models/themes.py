@@ -2,23 +2,26 @@
 
 A phrase is two content words in a row. A frequent phrase belongs to a commoner one if it nearly
 always overlaps it, as "automate daily" does "daily metrics", or if each nearly always stands near
-the other, as in a stock sentence. Each phrase that belongs to no other names a theme. Unlike the
-topics of a sampled model, themes are the same on every call and can be read as they are.
+the other. A phrase that belongs to no other names a theme, provided that it tells the roles apart:
+stock sentences about perks or applying are as common in one role as in another. Unlike the topics
+of a sampled model, themes are the same on every call and can be read as they are.
 """
 
-from collections import defaultdict
-
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.skills import Dictionary, fold_case, without_skills
 from jobtide.functions.times import week_start
-from jobtide.operators.bounded import collect_bounded, local_frame
+from jobtide.operators.bounded import broadcast_if_small
 from jobtide.operators.dedup import distinct_postings
+from jobtide.operators.skew import join_skewed
 from jobtide.workspace import materialize
 
-MAX_PHRASES = 100_000
+# A theme's share in some role is this many times that in the others, and this many standard errors more.
+MIN_LIFT = 1.5
+MIN_Z_SCORE = 3.0
+SHOWN_PHRASES = 10
 # "Nearly always" is this share of a phrase's uses, and "near" is at most this many phrases away.
 MIN_CONFIDENCE = 0.8
 REACH = 3
@@ -50,20 +53,43 @@ def posting_phrases(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
     )
 
 
-def discover_themes(described: DataFrame, min_postings: float) -> dict[str, list[str]]:
-    """Each theme in `posting_phrases` with its phrases, commonest first."""
-    counted = described.select(F.explode(F.array_distinct("phrases")).alias("phrase")).groupBy("phrase").count()
-    counts = dict(collect_bounded(counted.where(F.col("count") >= min_postings), MAX_PHRASES, "frequent phrases"))
-    frequent = described.select(F.filter("phrases", lambda phrase: phrase.isin(list(counts))).alias("phrases"))
-    owner_of = dict(collect_bounded(_owners(frequent), MAX_PHRASES, "frequent phrases"))
-
-    themes = defaultdict(list)
-    for phrase in sorted(counts, key=lambda phrase: (-counts[phrase], phrase)):
-        theme = phrase
-        while owner_of[theme] != theme:
-            theme = owner_of[theme]
-        themes[theme].append(phrase)
-    return themes
+def discover_themes(described: DataFrame, min_postings: float) -> DataFrame:
+    """Each frequent `phrase` of the materialized `posting_phrases` that is part of a `theme`, with its `postings`."""
+    by_role = materialize(
+        described.select("title_bucket", F.explode(F.array_distinct("phrases")).alias("phrase"))
+        .groupBy("phrase", "title_bucket")
+        .count()
+    )
+    counted = by_role.groupBy("phrase").agg(F.sum("count").alias("postings"))
+    frequent = materialize(counted.where(F.col("postings") >= min_postings))
+    uses = described.select("posting_id", F.posexplode("phrases").alias("place", "phrase"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "phrase")))["phrase"].alias("phrases")
+    sequences = join_skewed(uses, frequent, ["phrase"], ["posting_id"]).groupBy("posting_id").agg(in_order)
+
+    telling = _telling_phrases(by_role.join(frequent, "phrase"), described).selectExpr("phrase as theme")
+    return join_skewed(_roots(_owners(sequences)), telling, ["theme"], ["phrase"]).join(frequent, "phrase")
+
+
+def _telling_phrases(by_role: DataFrame, described: DataFrame) -> DataFrame:
+    """The phrases that are clearly commoner in one role than in the rest; all, if there is only one role."""
+    sizes = broadcast_if_small(described.groupBy("title_bucket").agg(F.count("*").alias("role_size")))
+    total, inside = described.count(), F.col("role_size")
+    share, overall = F.col("count") / inside, F.col("postings") / total
+    elsewhere = F.try_divide(F.col("postings") - F.col("count"), total - inside)
+    error = F.sqrt(overall * (1 - overall) * F.try_divide(total / inside, total - inside))
+    stands_out = (share >= MIN_LIFT * elsewhere) & (share - elsewhere >= MIN_Z_SCORE * error)
+    return by_role.join(sizes, "title_bucket").where(stands_out | (inside == total)).select("phrase").distinct()
+
+
+def _roots(owners: DataFrame) -> DataFrame:
+    """Each `phrase` with the `theme` at the end of its chain of owners. Each pass halves the chains."""
+    links = materialize(owners.toDF("phrase", "theme"))
+    while True:
+        above = links.selectExpr("phrase as theme", "theme as higher")
+        lifted = materialize(join_skewed(links, above, ["theme"], ["phrase"]))
+        if lifted.where("higher != theme").isEmpty():
+            return links
+        links = lifted.selectExpr("phrase", "higher as theme")
 
 
 def _owners(frequent: DataFrame) -> DataFrame:
@@ -95,24 +121,26 @@ def theme_shares(
 ) -> DataFrame:
     """Per role and week, the postings that touch each theme and their share of all new postings.
 
-    A phrase counts as frequent if it is in `min_share` of all postings and in `min_postings`. So
-    the number of frequent phrases depends on the length of a description, not on their number.
+    A phrase counts as frequent if it is in `min_share` of all postings and in `min_postings`. All
+    phrases of a theme count; `related_phrases` names the `SHOWN_PHRASES` commonest beside its own.
     """
     period = ["title_bucket", "week_start"]
     described = materialize(posting_phrases(postings, dictionary))
-    sizes = materialize(described.groupBy(*period).agg(F.count("*").alias("postings")))
-    total = sizes.select(F.sum("postings")).first()[0] or 0
-    members = [
-        (phrase, theme, "|".join(other for other in phrases if other != theme) or None)
-        for theme, phrases in discover_themes(described, max(min_postings, min_share * total)).items()
-        for phrase in phrases
-    ]
-    themes = local_frame(postings.sparkSession, members, "phrase string, theme string, related_phrases string")
+    members = materialize(discover_themes(described, max(min_postings, min_share * described.count())))
+    commonest = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("postings"), "phrase"))
+    related = (
+        members.where("phrase != theme")
+        .withColumn("place", commonest)
+        .where(F.col("place") <= SHOWN_PHRASES)
+        .groupBy("theme")
+        .agg(F.expr("listagg(phrase, '|') within group (order by place) as related_phrases"))
+    )
+    uses = described.select("posting_id", *period, F.explode(F.array_distinct("phrases")).alias("phrase"))
     return (
-        described.withColumn("phrase", F.explode("phrases"))
-        .join(F.broadcast(themes), "phrase")
-        .groupBy("theme", "related_phrases", *period)
+        join_skewed(uses, members.select("phrase", "theme"), ["phrase"], ["posting_id"])
+        .groupBy("theme", *period)
         .agg(F.count_distinct("posting_id").alias("posting_count"))
-        .join(sizes, period)
-        .selectExpr("theme", "related_phrases", *period, "posting_count", "posting_count / postings as share")
+        .join(related, "theme", "left")
+        .join(broadcast_if_small(described.groupBy(*period).count()), period)
+        .selectExpr("theme", "related_phrases", *period, "posting_count", "posting_count / count as share")
     )

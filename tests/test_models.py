@@ -15,10 +15,11 @@ from jobtide.models.hidden_skills import suggest_hidden_skills
 from jobtide.models.roles import classify_roles
 from jobtide.models.salary import estimate_salaries
 from jobtide.models.segments import segment_postings
-from jobtide.models.themes import theme_shares
+from jobtide.models.themes import discover_themes, theme_shares
 from jobtide.operators.runs import is_recent
 from jobtide.queries import estimates
 from jobtide.queries.common import postings_and_tags
+from jobtide.workspace import materialize
 from tests.support import BUSINESS, DATA, dicts, frame, posting, select, tags, tuples, write_tables
 
 
@@ -53,11 +54,21 @@ def test_one_example_is_enough_for_an_estimate(spark, tmp_path):
     assert tuples(found, "estimated_pay") == [(pytest.approx(500),)] * 2
 
 
-@pytest.mark.parametrize("query", [estimates.salary_estimates, estimates.role_classifier])
-def test_postings_without_anything_to_learn_from_are_an_error(spark, empty_dir, tmp_path, query):
+@pytest.mark.parametrize(
+    "query, unknown", [(estimates.salary_estimates, (5.0, None)), (estimates.role_classifier, (DATA, None, None))]
+)
+def test_postings_without_anything_to_learn_from_get_no_prediction(spark, empty_dir, tmp_path, query, unknown):
     assert query(spark, empty_dir).isEmpty()
-    with pytest.raises(ValueError, match="to learn from"):
-        query(spark, write_tables(tmp_path, postings=[posting(1, pay=5)]))
+    assert tuples(query(spark, write_tables(tmp_path, postings=[posting(1, pay=5)]))) == [("1", True, *unknown)]
+
+
+def test_a_placeholder_salary_in_a_third_of_the_postings_does_not_pull_the_estimates(spark, tmp_path):
+    pay_of = {"Junior": 400_000, "Senior": 1_600_000}
+    titles = list(pay_of) * 150
+    rows = [posting(n, 40 * (n < 30), pay_of[title] if n % 3 else 100_000, title=title) for n, title in enumerate(titles)]
+    found = estimate_salaries(frame(spark, "postings", rows), frame(spark, "posting_skills", []), str(tmp_path))
+    for key, estimate in tuples(found, "posting_id", "estimated_pay"):
+        assert estimate == pytest.approx(pay_of[titles[int(key)]], rel=0.1)
 
 
 def test_every_awkward_posting_gets_a_prediction(spark, awkward_dir):
@@ -135,7 +146,7 @@ def test_planted_themes_are_found_and_followed(spark):
     def description(duty):
         verb = random.choice(["build", "refine", "review"])
         tools = "We use Power BI and Visual Basic for Applications."
-        return f"<p>You will {verb} {duty} for the team.</p> {tools} Free lun…"
+        return f"<p>You will {verb} {duty} for the team.</p> {tools} Shifts rotate monthly. Free lun…"
 
     duties = [(DATA, 0, "Churn models")] * 30 + [(DATA, 7, "churn models")] * 10 + [(DATA, 7, "vendor invoices")] * 30
     duties += [(BUSINESS, 0, "vendor invoices")] * 20
@@ -158,6 +169,12 @@ def test_planted_themes_are_found_and_followed(spark):
     }
 
 
+def test_over_a_hundred_thousand_frequent_phrases_all_get_a_theme(spark):
+    words = F.transform(F.sequence(F.lit(0), F.lit(4_099)), lambda n: F.format_string("w%d_%d w%d_%d", "text", n, "text", n + 1))
+    copies = spark.range(75).selectExpr("string(id) as posting_id", "id % 25 as text", "'analyst' as title_bucket")
+    assert discover_themes(materialize(copies.withColumn("phrases", words)), min_postings=3).count() == 102_500
+
+
 def test_theme_shares_are_shares(spark, data_dir):
     rows = tuples(estimates.description_themes(spark, data_dir), "theme", "title_bucket", "week_start", "share")
     assert len({row[:3] for row in rows}) == len(rows) and all(0 < row[3] <= 1 for row in rows)
@@ -171,6 +188,12 @@ def test_employers_behind_variant_names(spark, many_tasks):
         {"Tessaline Motors": 20, "TESSALINE MOTORS, Inc.": 2},
         {"Tessaline Steel": 18},
         {"Tessaline": 2},
+        {"Union Bank": 20},
+        {"Union Bank of Tessa": 10, "Union Bank of Tesa": 1},
+        {"Union Bank of Marrow": 10},
+        {"Harbour Trust": 20},
+        {"Harbour Trust North": 30},
+        {"Harbour Trust Overseas": 5},
         {"ABC Systems": 9},
         {"ABD Systems": 1},
         {"Studio 41": 9},
@@ -183,6 +206,7 @@ def test_employers_behind_variant_names(spark, many_tasks):
     grouped = defaultdict(dict)
     for employer, company, count in tuples(found, "employer", "company", "posting_count"):
         grouped[employer][company] = count
+    # Equal groups mean that both precision and recall are 1 on these names.
     assert grouped == {next(iter(employer)): employer for employer in employers}
     matches = dict(tuples(found, "company", "match"))
     assert matches["Tessaline"] == "same"
