@@ -5,22 +5,26 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from jobtide import schemas
 from jobtide.config import CITIES, SKILLS, TITLES, Paging
-from jobtide.functions.skills import Dictionary
+from jobtide.functions.skills import Dictionary, DictionaryError
 from jobtide.operators.runs import is_among
 from jobtide.operators.searches import SearchPlan
 from jobtide.plans import maintenance, recovery
+from jobtide.plans.changes import ExportChanges
 from jobtide.plans.export import export_cube, export_store
 from jobtide.plans.ingest import ingest_landing, preview_landing
 from jobtide.plans.refresh import refresh
 from jobtide.plans.retention import expired_runs
+from jobtide.plans.rollback import withdraw_run
 from jobtide.plans.validate import ValidationError, record_validation, require_passed
 from jobtide.queries.catalog import all_queries
+from jobtide.reports.dictionary import tag_agreement
+from jobtide.reports.fetching import missed_by_page
 from jobtide.session import build_session
 from jobtide.sources import files
 from jobtide.sources.archive import RawArchive
@@ -28,6 +32,7 @@ from jobtide.sources.documents import read_text_files
 from jobtide.sources.settings import read_dictionary_file, read_plan
 from jobtide.sources.store import Store
 from jobtide.streaming.ingest import ingest_stream
+from jobtide.workspace import JobFolder
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -42,6 +47,9 @@ OPTIONS = {
     "--keep-days": {"type": int, "help": "also list archived runs this much older than the newest"},
     "--documents": {"action": "store_true", "help": "the archives are one JSON document per file"},
     "--requests": {"required": True, "help": "Parquet table of removal requests"},
+    "--run": {"required": True, "type": datetime.fromisoformat, "help": "start of a run, in UTC unless stated"},
+    "--prefix": {"default": "jobtide_", "help": "what the published names start with, such as `jobs.`"},
+    "--changes": {"required": True, "help": "folder of the table of changes between exports"},
     "--skills": {"help": "JSON or YAML skill dictionary (default: the built-in one)"},
     "--titles": {"nargs": "+", "default": TITLES, "help": "searched titles, in fetch order"},
     "--cities": {"nargs": "+", "default": CITIES, "help": "searched cities, in fetch order"},
@@ -67,26 +75,31 @@ def _dictionary(spark: SparkSession, args: argparse.Namespace) -> Dictionary:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the landed runs that are not logged yet."""
+    dictionary = _dictionary(spark, args)
     store = Store.create(spark, args.store, args.history)
-    runs = ingest_landing(store, args.landing, _plan(spark, args), _dictionary(spark, args))
-    _print_ingested(store, runs)
+    _print_ingested(store, ingest_landing(store, args.landing, _plan(spark, args), dictionary))
 
 
 def _print_ingested(store: Store, runs: Sequence[datetime]) -> None:
     store.run_log().where(is_among("run_timestamp", runs)).orderBy("run_timestamp").show(len(runs), truncate=False)
     print(f"Runs ingested: {len(runs)}. Postings stored: {store.postings().count()}.")
+    print(f"Set aside so far: {store.late_pages().count()} late pages, {store.quarantine().count()} in quarantine.")
 
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show what an ingest would log, without changing the store."""
-    log_rows = preview_landing(Store(spark, args.store), args.landing, _plan(spark, args))
-    log_rows.orderBy("run_timestamp").show(truncate=False)
+    dictionary, store = _dictionary(spark, args), Store(spark, args.store)
+    with JobFolder(spark, "preview") as scratch:
+        if not store.exists:
+            store = Store.create(spark, scratch.path(), args.history)
+        log_rows = preview_landing(store, args.landing, _plan(spark, args), dictionary)
+        log_rows.orderBy("run_timestamp").show(truncate=False)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the files that landed since the last call, with runs in order of arrival."""
-    store = Store.create(spark, args.store, args.history)
-    ingest_stream(store, args.landing, _plan(spark, args), _dictionary(spark, args))
+    dictionary = _dictionary(spark, args)
+    ingest_stream(Store.create(spark, args.store, args.history), args.landing, _plan(spark, args), dictionary)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,9 +119,9 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest, validate and export: the scheduled job."""
+    plan, dictionary = _plan(spark, args), _dictionary(spark, args)
     store = Store.create(spark, args.store, args.history)
-    plan = _plan(spark, args)
-    done = refresh(store, args.landing, args.exports, plan, _dictionary(spark, args), roles=plan.titles)
+    done = refresh(store, args.landing, args.exports, plan, dictionary, roles=plan.titles)
     _print_ingested(store, done.runs)
     done.report.drop("validated_at").show(truncate=60)
     _print_exported(done.exported)
@@ -119,6 +132,43 @@ def _print_exported(counts: dict[str, int]) -> None:
         print(f"Exported {count} records to {name}")
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Name the postings and tags in the catalog. The names follow every later change."""
+    print(*Store.open(spark, args.store).publish_views(args.prefix), sep="\n")
+
+
+def _searches(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the stored counters, cap warning or failure of each search."""
+    _deliver(Store.open(spark, args.store).search_log(), args)
+
+
+def _late(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the pages that landed after their run was logged, and how many postings the store misses."""
+    store = Store.open(spark, args.store)
+    _deliver(missed_by_page(store.late_pages(), store.postings()), args)
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a bad run out of the store, and store its postings anew from the other archived runs."""
+    run = args.run if args.run.tzinfo else args.run.replace(tzinfo=UTC)
+    was_logged = withdraw_run(Store.open(spark, args.store), run, _dictionary(spark, args))
+    print(f"Withdrew the run {run}" if was_logged else f"No run {run} is logged")
+
+
+def _try_skills(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show which stored tags a dictionary confirms, lacks or no longer supports, and change nothing."""
+    dictionary, store = _dictionary(spark, args), Store.open(spark, args.store)
+    _deliver(tag_agreement(store.postings(), store.tags(), dictionary), args)
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Record what changed from each saved flat export to the next."""
+    files.require(spark, args.exports, "exports")
+    changes = ExportChanges(spark, args.changes)
+    changes.compare(read_text_files(spark, args.exports, "*.csv"))
+    _deliver(changes.rows(), args)
+
+
 def _retag(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the tags that stored postings lack under the dictionary."""
     print(f"Added {maintenance.retag(Store.open(spark, args.store), _dictionary(spark, args)).count()} tags")
@@ -146,7 +196,7 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild a store from raw archives."""
     files.require(spark, args.archive, "archive")
-    store, dictionary = Store.create(spark, args.store), _dictionary(spark, args)
+    dictionary, store = _dictionary(spark, args), Store.create(spark, args.store)
     if args.documents:
         recovery.replay_documents(store, read_text_files(spark, args.archive, "*.json"), dictionary)
     else:
@@ -164,7 +214,10 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query by name."""
-    result = all_queries()[args.name](spark, args.data)
+    _deliver(all_queries()[args.name](spark, args.data), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.out:
         result.write.parquet(args.out)
     else:
@@ -174,10 +227,16 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "refresh": (_refresh, (*_LOADING, "--exports")),
     "ingest": (_ingest, _LOADING),
-    "preview": (_preview, ("--store", "--landing", *_PLAN)),
+    "preview": (_preview, _LOADING),
     "stream": (_stream, _LOADING),
     "validate": (_validate, ["--store"]),
     "export": (_export, ["--store", "--exports", "--titles", "--cube"]),
+    "publish": (_publish, ["--store", "--prefix"]),
+    "searches": (_searches, ["--store", "--out"]),
+    "late": (_late, ["--store", "--out"]),
+    "withdraw": (_withdraw, ["--store", "--run", "--skills"]),
+    "try-skills": (_try_skills, ["--store", "--skills", "--out"]),
+    "changes": (_changes, ["--exports", "--changes", "--out"]),
     "retag": (_retag, ["--store", "--skills"]),
     "remove": (_remove, ["--store", "--requests"]),
     "repair": (_repair, ["--store"]),
@@ -200,7 +259,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. Returns 0 on success, 1 for a failed validation and 2 for missing input."""
+    """Run one command. Returns 0 on success, 1 for a failed validation and 2 for missing or unusable input."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():
@@ -215,7 +274,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except ValidationError as error:
         print(f"Validation failed. {error}", file=sys.stderr)
         return 1
-    except FileNotFoundError as error:
+    except (FileNotFoundError, DictionaryError) as error:
         print(error, file=sys.stderr)
         return 2
     return 0

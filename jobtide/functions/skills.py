@@ -5,7 +5,8 @@ import re
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 Dictionary = Mapping[str, str]
@@ -19,6 +20,20 @@ _ADVANCED_SYNTAX = re.compile(r"[\\\[\]{]|\(\?[^:=!]")
 _INNERMOST_GROUP = re.compile(r"\((?:\?:|(?P<lookahead>\?[=!]))?(?P<body>[^()]*)\)(?P<optional>[?*])?")
 
 
+class DictionaryError(ValueError):
+    """A skill dictionary cannot be used."""
+
+
+def check_patterns(spark: SparkSession, dictionary: Dictionary) -> None:
+    """Compile every pattern as Spark will, without any data. An invalid one is an error that names its skill."""
+    compile_pattern = getattr(spark._jvm, "java.util.regex.Pattern").compile
+    for skill, pattern in dictionary.items():
+        try:
+            compile_pattern(_FLAGS + pattern)
+        except IllegalArgumentException as error:
+            raise DictionaryError(f"Invalid pattern for the skill {skill}: {error}") from None
+
+
 def fold_case(text: Column) -> Column:
     """`text` with every character that matches an ASCII letter, ignoring case, as that capital."""
     folded = F.replace(F.upper(text), F.lit("\N{KELVIN SIGN}"), F.lit("K"))

@@ -1,6 +1,6 @@
 """Size checks for collecting or broadcasting a frame that has no fixed bound of its own."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -21,15 +21,23 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(frame: DataFrame, max_rows: int | None = None) -> DataFrame:
     """A narrow frame, marked for broadcast if it is small and left to a shuffle join if not."""
     frame = materialize(frame)
-    return F.broadcast(frame) if frame.count() <= max_rows else frame
+    return F.broadcast(frame) if frame.count() <= (max_rows or BROADCAST_ROWS) else frame
+
+
+def broadcaster_for(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """`broadcast_if_small` for frames with at most as many rows as `batch`, whose count may check them all."""
+    return F.broadcast if batch.count() <= BROADCAST_ROWS else broadcast_if_small
 
 
 def rows_matching(table: DataFrame, batch: DataFrame, key: str = "posting_id") -> DataFrame:
-    """The rows of a large `table` whose `key` is in `batch`. A small batch spares it the shuffle."""
-    return table.join(broadcast_if_small(batch.select(key).distinct()), key, "left_semi")
+    """The rows of a large `table` whose `key` is in `batch`. A small batch spares it the shuffle.
+
+    `batch` is read twice, so it should be stored or materialized.
+    """
+    return table.join(broadcaster_for(batch)(batch.select(key).distinct()), key, "left_semi")
 
 
 def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

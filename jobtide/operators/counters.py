@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from jobtide.operators.dedup import unseen_postings
 from jobtide.operators.pages import SEARCH_KEY
 from jobtide.operators.runs import run_table
-from jobtide.operators.searches import FETCH_ORDER, SearchPlan, resolve_searches, search_records
+from jobtide.operators.searches import FETCH_ORDER, SearchPlan, outline_results, resolve_searches, search_results
 from jobtide.workspace import materialize
 
+_PER_SEARCH = ("reported_total", "fetched", "calls", "cap_hit")
+
 
 def add_counts(stored: DataFrame, more: DataFrame, *key: str) -> DataFrame:
     """The sum of two count tables with the same columns."""
@@ -19,30 +21,30 @@ def add_counts(stored: DataFrame, more: DataFrame, *key: str) -> DataFrame:
     return stored.unionByName(more).groupBy(*key).agg(*sums)
 
 
-def search_counters(records: DataFrame, added: DataFrame) -> DataFrame:
-    """One row per planned search, from its `search_records` and the postings `added` from them."""
-    telling = records.where("position is null or position = 0 or reason is not null")
-    rows = telling.select(*SEARCH_KEY, "fetched", "calls", "cap_hit", "reason").unionByName(
+def search_counters(outline: DataFrame, added: DataFrame) -> DataFrame:
+    """One row per planned search, from its `outline_results` and the postings `added` from them.
+
+    A failed search has no `reported_total`, and 0 for every counter.
+    """
+    telling = outline.where("position is null or position = 0 or reason is not null")
+    rows = telling.select(*SEARCH_KEY, *_PER_SEARCH, "reason").unionByName(
         added.select(*SEARCH_KEY, F.lit(True).alias("added")), allowMissingColumns=True
     )
-    counted = rows.groupBy(*SEARCH_KEY).agg(
-        F.max("fetched").alias("fetched"),
-        F.count("added").alias("new_inserts"),
-        F.count("reason").alias("malformed"),
-        F.max("calls").alias("calls"),
-        F.max("cap_hit").alias("cap_hit"),
-    )
-    return counted.withColumns(
-        {"duplicates": F.expr("fetched - new_inserts - malformed"), "failed": F.isnull("fetched")}
+    return rows.groupBy(*SEARCH_KEY).agg(
+        F.expr("max(fetched) is null as failed"),
+        F.expr("max(reported_total) as reported_total"),
+        F.expr("ifnull(max(cap_hit), false) as cap_hit"),
+        F.expr("ifnull(max(calls), 0) as calls"),
+        F.expr("ifnull(max(fetched), 0) as fetched"),
+        F.expr("count(added) as new_inserts"),
+        F.expr("ifnull(max(fetched), 0) - count(added) - count(reason) as duplicates"),
+        F.expr("count(reason) as malformed"),
     )
 
 
 def count_searches(pages: DataFrame, plan: SearchPlan, stored: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     """The `search_counters` that ingesting `runs` on top of the `stored` postings would give."""
-    records = search_records(resolve_searches(pages, plan, runs), runs)
-    outline = materialize(
-        records.select(*SEARCH_KEY, *FETCH_ORDER, "fetched", "calls", "cap_hit", "reason", "posting_id")
-    )
+    outline = materialize(outline_results(search_results(resolve_searches(pages, plan, runs), runs)).drop("payload"))
     return search_counters(outline, unseen_postings(outline, stored, FETCH_ORDER, SEARCH_KEY))
 
 

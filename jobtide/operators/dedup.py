@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.operators.bounded import broadcaster_for, rows_matching
 from jobtide.operators.records import parse_results
 from jobtide.operators.skew import join_skewed
-from jobtide.schemas import POSTING_COLUMNS
 from jobtide.workspace import materialize
 
 RESULT_ORDER = ("pulled_at", "result_id")
@@ -33,20 +33,35 @@ def first_copies(records: DataFrame, order: Sequence[str], columns: Sequence[str
     )
 
 
-def unseen_postings(
-    records: DataFrame,
-    stored: DataFrame,
-    order: Sequence[str],
-    columns: Sequence[str] = tuple(POSTING_COLUMNS),
-) -> DataFrame:
-    """The first copies of the ids that `stored` lacks."""
-    return absent_postings(first_copies(records, order, columns), stored)
+def unseen_postings(outline: DataFrame, stored: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """A few narrow `columns` of the first copies of the ids that `stored` lacks.
+
+    `outline` is read several times, so it should be stored or materialized.
+    """
+    return first_copies(outline, order, columns).join(_known_ids(outline, stored), "posting_id", "left_anti")
+
+
+def winning_rows(rows: DataFrame, outline: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Those of `rows` that are the first copy of an id that `stored` lacks.
+
+    The winners are chosen on `outline`, which has just the id and the place in `order` of each row.
+    For a small batch nothing else is shuffled: neither the rows nor the ids of the history.
+    """
+    narrow = broadcaster_for(outline)
+    firsts = first_copies(outline, order, order)
+    known = stored.select("posting_id").join(narrow(outline.select("posting_id").distinct()), "posting_id", "left_semi")
+    places = firsts.join(known.distinct().hint("merge"), "posting_id", "left_anti").select(*order)
+    return rows.join(narrow(places), list(order), "left_semi")
 
 
 def absent_postings(postings: DataFrame, stored: DataFrame) -> DataFrame:
-    """Those of `postings` whose id `stored` lacks. Only the id column of `stored` is read."""
+    """Those of the stored or materialized `postings` whose id `stored` lacks."""
+    return postings.join(_known_ids(postings, stored), "posting_id", "left_anti")
+
+
+def _known_ids(batch: DataFrame, stored: DataFrame) -> DataFrame:
     # The ids are shuffled to make them distinct, so a broadcast could only add work.
-    return postings.join(stored.select("posting_id").distinct().hint("merge"), "posting_id", "left_anti")
+    return rows_matching(stored.select("posting_id"), batch).distinct().hint("merge")
 
 
 def label_outcomes(results: DataFrame, stored: DataFrame) -> DataFrame:

@@ -30,15 +30,23 @@ def list_runs(frame: DataFrame, column: str = "pulled_at", order: str | None = N
     return [_EPOCH + timedelta(microseconds=row.start) for row in rows]
 
 
+def unlogged_runs(pages: DataFrame, run_log: DataFrame) -> list[datetime]:
+    """The runs of `pages` that `run_log` lacks, oldest first."""
+    return sorted(set(list_runs(pages)) - set(list_runs(run_log, "run_timestamp")))
+
+
 def run_array(runs: Sequence[datetime]) -> Column:
     """`runs` as an array literal."""
-    instants = ", ".join(f"timestamp_ltz'{run.isoformat()}'" for run in runs)
-    return F.expr(f"cast(array({instants}) as array<timestamp_ltz>)")
+    return F.expr(f"cast(array({_instants(runs)}) as array<timestamp_ltz>)")
 
 
 def is_among(column: str, runs: Sequence[datetime]) -> Column:
-    """Whether `column` holds one of `runs`."""
-    return F.array_contains(run_array(runs), F.col(column))
+    """Whether `column` holds one of `runs`, in a form that reaches a Parquet scan."""
+    return F.expr(f"{column} in ({_instants(runs)})") if runs else F.lit(False)
+
+
+def _instants(runs: Sequence[datetime]) -> str:
+    return ", ".join(f"timestamp_ltz'{run.isoformat()}'" for run in runs)
 
 
 def run_table(spark: SparkSession, runs: Sequence[datetime]) -> DataFrame:

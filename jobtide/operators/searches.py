@@ -123,16 +123,19 @@ def _failure(page: Column, place: Column) -> Column:
     return F.when(reason.isNotNull(), failure)
 
 
-def search_records(searches: DataFrame, runs: Sequence[datetime], currency: str = CURRENCY) -> DataFrame:
-    """The parsed results of `searches`, with the columns of `FETCH_ORDER`.
+def search_results(searches: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+    """A row per result of `searches`, with its `payload` and the columns of `FETCH_ORDER`.
 
     A search without results keeps one row with a null `position`, so that it can be counted.
-    Only rejected results keep their `payload`.
     """
-    results = with_run_no(searches, runs).select(
-        "*", F.posexplode_outer("results").alias("position", "payload")
-    )
-    return parse_results(results.drop("results"), currency=currency).withColumns(
+    results = with_run_no(searches, runs).select("*", F.posexplode_outer("results").alias("position", "payload"))
+    return results.drop("results", "failure")
+
+
+def outline_results(results: DataFrame) -> DataFrame:
+    """`search_results` with their `posting_id` or reject `reason`. Only rejected ones keep their `payload`."""
+    judged = parse_results(results, fields=()).drop("title", "currency")
+    return judged.withColumns(
         {
             "reason": F.when(F.isnotnull("position"), F.col("reason")),
             "payload": F.when(F.isnotnull("reason"), F.col("payload")),

@@ -13,7 +13,7 @@ from jobtide.operators.tagging import with_joined_tags
 from jobtide.reports.demand import dashboard_cube, skill_counts
 from jobtide.sources.csv_files import read_csv, write_csv
 from jobtide.sources.store import Store
-from jobtide.workspace import replacing
+from jobtide.workspace import materialize, replacing
 
 POSTINGS_EXPORT = "postings_flat"
 SKILL_COUNTS_EXPORT = "skill_counts"
@@ -24,14 +24,23 @@ log = logging.getLogger(__name__)
 
 def flat_postings(postings: DataFrame, tags: DataFrame) -> DataFrame:
     """One row per posting with its skills in one column, newest run first and then by id."""
-    flat = with_joined_tags(postings, tags).select(*schemas.column_names(schemas.POSTINGS_EXPORT))
+    return _newest_first(_flat(postings, tags))
+
+
+def _flat(postings: DataFrame, tags: DataFrame) -> DataFrame:
+    return with_joined_tags(postings, tags).select(*schemas.column_names(schemas.POSTINGS_EXPORT))
+
+
+def _newest_first(flat: DataFrame) -> DataFrame:
     return flat.orderBy(F.desc("pulled_at"), "posting_id")
 
 
 def export_postings(store: Store, exports: str) -> int:
     """Replace the flat postings CSV in the folder `exports`, and return its number of records."""
-    flat = flat_postings(store.postings(), store.tags()).withColumn("pulled_at", utc_text("pulled_at"))
-    return _replace_csv(flat, exports, POSTINGS_EXPORT)
+    with JobFolder(store.spark, "export") as scratch:
+        # A sort reads its input twice, first for a sample of its keys, so the join is stored before it.
+        flat = _newest_first(scratch.stage("flat", _flat(store.postings(), store.tags())))
+        return _replace_csv(flat.withColumn("pulled_at", utc_text("pulled_at")), exports, POSTINGS_EXPORT)
 
 
 def export_skill_counts(store: Store, exports: str, roles: Sequence[str] = TITLES) -> int:
@@ -69,6 +78,6 @@ def exported_postings(spark: SparkSession, exports: str) -> DataFrame:
     return read_csv(spark, f"{exports}/{POSTINGS_EXPORT}", schemas.POSTINGS_EXPORT)
 
 
-def exported_skill_counts(spark: SparkSession, exports: str) -> DataFrame:
-    """The skill counts CSV, read back."""
-    return read_csv(spark, f"{exports}/{SKILL_COUNTS_EXPORT}", schemas.SKILL_COUNTS)
+def exported_skill_counts(spark: SparkSession, exports: str, roles: Sequence[str] = TITLES) -> DataFrame:
+    """The skill counts CSV, read back. It must have been exported for the same `roles`."""
+    return read_csv(spark, f"{exports}/{SKILL_COUNTS_EXPORT}", schemas.skill_counts(roles))

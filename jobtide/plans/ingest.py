@@ -1,4 +1,4 @@
-"""The ingest job: from landed pages to archive, quarantine, postings, tags and run log."""
+"""The ingest job: from landed pages to archive, quarantine, postings, tags and logs."""
 
 import logging
 from collections.abc import Sequence
@@ -8,76 +8,135 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.config import CURRENCY, SKILLS
-from jobtide.functions.skills import Dictionary
+from jobtide.functions.skills import Dictionary, check_patterns
 from jobtide.operators.counters import count_searches, run_counters, search_counters
-from jobtide.operators.dedup import unseen_postings
-from jobtide.operators.runs import list_runs
-from jobtide.operators.searches import FETCH_ORDER, SearchPlan, resolve_searches, search_records
+from jobtide.operators.dedup import winning_rows
+from jobtide.operators.pages import PAGE_KEY
+from jobtide.operators.records import parse_results
+from jobtide.operators.runs import is_among, list_runs, unlogged_runs
+from jobtide.operators.searches import FETCH_ORDER, SearchPlan, outline_results, resolve_searches, search_results
 from jobtide.operators.tagging import absent_tags, match_tags
-from jobtide.sources.landing import read_pages
+from jobtide.session import together
+from jobtide.sources.landing import landing_entries, pages_in, read_lines, rejects_in
 from jobtide.sources.store import Store
 from jobtide.sources.table_set import Change
 from jobtide.workspace import JobFolder
 
+LANDED = "landed"
+
 log = logging.getLogger(__name__)
 
 
-def ingest_landing(
-    store: Store, landing: str, plan: SearchPlan, dictionary: Dictionary = SKILLS
-) -> list[datetime]:
-    """Ingest the runs in the folder `landing` that are not logged yet, oldest first.
+def ingest_landing(store: Store, landing: str, plan: SearchPlan, dictionary: Dictionary = SKILLS) -> list[datetime]:
+    """Ingest the runs in the folder `landing` that are not logged yet, oldest first, and return them.
 
-    Returns those runs. All of them are loaded in one pass and become visible together, with the
-    same outcome as loading them one by one.
+    All of them are loaded in one pass and become visible together, with the same outcome as
+    loading them one by one. Files and subfolders that an earlier ingest took in are not read again
+    unless they have changed.
     """
-    pages, runs = _pending(store, landing)
-    ingest_runs(store, pages, runs, plan, dictionary)
+    check_patterns(store.spark, dictionary)
+    entries = landing_entries(store.spark, landing)
+    with store.change() as change:
+        runs = ingest_lines(store, change, _unread_lines(store, entries), plan, dictionary)
+        if not change.is_empty:
+            change.mark(LANDED, entries)
     return runs
 
 
-def preview_landing(store: Store, landing: str, plan: SearchPlan) -> DataFrame:
+def preview_landing(store: Store, landing: str, plan: SearchPlan, dictionary: Dictionary = SKILLS) -> DataFrame:
     """The rows that `ingest_landing` would add to the run log. The store is left as it is."""
-    pages, runs = _pending(store, landing)
+    check_patterns(store.spark, dictionary)
+    pages = pages_in(_unread_lines(store, landing_entries(store.spark, landing)))
+    runs = unlogged_runs(pages, store.run_log())
     return run_counters(count_searches(pages, plan, store.postings(), runs), runs)
 
 
-def _pending(store: Store, landing: str) -> tuple[DataFrame, list[datetime]]:
-    logged = store.logged_runs()
-    pages = read_pages(store.spark, landing, skip=logged)
-    return pages, sorted(set(list_runs(pages)) - set(logged))
+def _unread_lines(store: Store, entries: dict[str, list[int]]) -> DataFrame:
+    taken_in = store.marks.get(LANDED, {})
+    return read_lines(store.spark, [path for path, state in entries.items() if taken_in.get(path) != state])
 
 
-def ingest_runs(
-    store: Store, pages: DataFrame, runs: Sequence[datetime], plan: SearchPlan, dictionary: Dictionary
-) -> None:
-    """Archive and load the unlogged `runs` of `pages`. A run earlier in the list wins an id."""
-    if runs:
-        store.archive.write(resolve_searches(pages, plan, runs))
-        load_searches(store, store.archive.searches(runs), runs, dictionary, plan.currency)
+def ingest_lines(
+    store: Store, change: Change, lines: DataFrame, plan: SearchPlan, dictionary: Dictionary, order: str | None = None
+) -> list[datetime]:
+    """Account for every landed line, and return the runs loaded, by their greatest value of `order`.
+
+    The pages of unlogged runs are loaded, and an earlier run wins an id. A page of a logged run
+    that no ingest has seen yet is kept as a late page. Other lines are quarantined, once.
+    """
+    with JobFolder(store.spark, "landed") as scratch:
+        lines, logged = together(store.spark, lambda: scratch.stage("lines", lines), lambda: set(store.logged_runs()))
+        pages = pages_in(lines)
+        landed = list_runs(pages, order=order)
+        runs = [run for run in landed if run not in logged]
+
+        def load() -> None:
+            if runs:
+                load_searches(store, change, resolve_searches(pages, plan, runs), runs, dictionary, plan.currency)
+
+        def account() -> None:
+            store.quarantine_once(change, rejects_in(lines))
+            responses = pages.withColumn("response_hash", F.xxhash64("status", "body"))
+            if runs:
+                change.append("seen_pages", responses.where(is_among("pulled_at", runs)))
+            if finished := sorted(logged.intersection(landed)):
+                _keep_late(change, scratch.stage("late", _unseen_pages(store, responses, finished)))
+
+        together(store.spark, load, account)
+    return runs
+
+
+def _unseen_pages(store: Store, responses: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+    in_runs, identity = is_among("pulled_at", runs), F.struct(*PAGE_KEY, "response_hash").alias("identity")
+    seen = store.read("seen_pages").where(in_runs).select(identity).distinct()
+    return responses.where(in_runs).select("*", identity).dropDuplicates(["identity"]).join(seen, "identity", "left_anti")
+
+
+def _keep_late(change: Change, late: DataFrame) -> None:
+    if count := late.count():
+        log.warning("%d pages landed after their run was logged; they are kept in late_pages", count)
+        change.append("late_pages", late)
+        change.append("seen_pages", late)
 
 
 def load_searches(
     store: Store,
+    change: Change,
     searches: DataFrame,
     runs: Sequence[datetime],
     dictionary: Dictionary,
     currency: str = CURRENCY,
 ) -> None:
-    """Load archived searches into the store and log their runs, as one change."""
-    with JobFolder(store.spark, "ingest") as scratch, store.change() as change:
-        records = scratch.stage("records", search_records(searches, runs, currency))
-        rejected = records.where(F.isnotnull("reason")).withColumn("file_name", F.lit(None))
-        change.append("quarantine", rejected)
-        added = add_postings(store, change, unseen_postings(records, store.postings(), FETCH_ORDER), dictionary)
-        change.append("run_log", run_counters(search_counters(records, added), runs))
+    """Archive the searches of `runs`, load them from the archive, and log them.
+
+    Results are first read for their id alone. Only those that win an id are parsed in full.
+    """
+    store.archive.write(searches)
+    results = search_results(store.archive.searches(runs), runs)
+    with JobFolder(store.spark, "ingest") as scratch:
+        outline = scratch.stage("outline", outline_results(results))
+        winners = winning_rows(results, outline, store.postings(), FETCH_ORDER)
+        added, _ = together(
+            store.spark,
+            lambda: change.append("postings", parse_results(winners, currency=currency)),
+            lambda: change.append("quarantine", outline.where("reason is not null").selectExpr("*", "null file_name")),
+        )
+        counted, _ = together(
+            store.spark,
+            lambda: change.append("search_log", search_counters(outline, added)),
+            lambda: _add_tags(store, change, added, dictionary),
+        )
+        change.append("run_log", run_counters(counted, runs))
     log.info("Loaded %d runs into %s", len(runs), store.root)
 
 
 def add_postings(store: Store, change: Change, postings: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Append new `postings` and their tags, and return the postings as written.
-
-    Only these postings are tagged, so the cost of the patterns follows the new rows.
-    """
+    """Append new `postings` and their tags, and return the postings as written."""
     added = change.append("postings", postings)
-    change.append("posting_skills", absent_tags(match_tags(added, dictionary), store.possible_orphans()))
+    _add_tags(store, change, added, dictionary)
     return added
+
+
+def _add_tags(store: Store, change: Change, added: DataFrame, dictionary: Dictionary) -> None:
+    """Only the added postings are tagged, so the cost of the patterns follows the new rows."""
+    change.append("posting_skills", absent_tags(match_tags(added, dictionary), store.possible_orphans(added)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from jobtide.functions.skills import Dictionary
+from jobtide.functions.skills import Dictionary, check_patterns
 from jobtide.operators.bounded import broadcast_if_small, rows_matching
 from jobtide.operators.dedup import distinct_postings
 from jobtide.operators.skew import spread_scan
@@ -12,6 +12,7 @@ from jobtide.sources.store import NO_ORPHANS, Store
 
 def retag(store: Store, dictionary: Dictionary) -> DataFrame:
     """Add the tags that stored postings lack under `dictionary`, and return them. None is removed."""
+    check_patterns(store.spark, dictionary)
     missing = absent_tags(match_tags(spread_scan(store.postings()), dictionary).distinct(), store.tags())
     with store.change() as change:
         return change.append("posting_skills", missing)

@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from jobtide import schemas
 from jobtide.functions.numbers import decimal_number
-from jobtide.functions.skills import Dictionary
+from jobtide.functions.skills import Dictionary, check_patterns
 from jobtide.functions.times import iso_instant
-from jobtide.operators.dedup import absent_postings, unseen_postings
+from jobtide.operators.dedup import absent_postings, winning_rows
 from jobtide.operators.records import SALARIES
 from jobtide.operators.runs import is_among
 from jobtide.operators.tagging import absent_tags
 from jobtide.plans.ingest import add_postings, load_searches
 from jobtide.sources.archive import RawArchive
-from jobtide.sources.csv_files import parse_csv_files
+from jobtide.sources.csv_files import has_header, parse_csv_files
 from jobtide.sources.documents import document_records, parse_documents
 from jobtide.sources.store import Store
-from jobtide.sources.table_set import Change
 from jobtide.workspace import JobFolder
 
 DOCUMENT_ORDER = ("pulled_at", "file_name", "position")
@@ -26,10 +25,11 @@ DOCUMENT_ORDER = ("pulled_at", "file_name", "position")
 
 def replay_archive(store: Store, archive: RawArchive, dictionary: Dictionary) -> list[datetime]:
     """Archive and load the runs of a raw archive that are not logged yet, and return them."""
+    check_patterns(store.spark, dictionary)
     runs = sorted(set(archive.runs()) - set(store.logged_runs()))
     if runs:
-        store.archive.write(archive.searches(runs))
-        load_searches(store, store.archive.searches(runs), runs, dictionary)
+        with store.change() as change:
+            load_searches(store, change, archive.searches(runs), runs, dictionary)
     return runs
 
 
@@ -38,27 +38,31 @@ def replay_documents(store: Store, archive_files: DataFrame, dictionary: Diction
 
     Unreadable files and malformed records go to the quarantine under their file's name.
     """
+    check_patterns(store.spark, dictionary)
     with JobFolder(store.spark, "replay") as scratch, store.change() as change:
         records = scratch.stage("records", document_records(parse_documents(archive_files)))
-        _quarantine_once(store, change, records.where(F.isnotnull("reason")))
-        add_postings(store, change, unseen_postings(records, store.postings(), DOCUMENT_ORDER), dictionary)
+        store.quarantine_once(change, records.where(F.isnotnull("reason")))
+        sound = records.where(F.isnull("reason"))
+        add_postings(store, change, winning_rows(sound, sound, store.postings(), DOCUMENT_ORDER), dictionary)
 
 
 def restore_exports(store: Store, export_files: DataFrame) -> None:
     """Add the postings in flat CSV exports that the store lacks, with their exported tags.
 
     File names start with the export's date, so a posting comes from the greatest name that has
-    it. Exports hold no descriptions. A file with damaged records is named in the quarantine.
+    it. Exports hold no descriptions. A file with damaged records, or with another header, is named
+    in the quarantine.
     """
     skills = F.array_remove(F.array_distinct(F.split("skills", r"\|")), "")
-    unseen = absent_postings(_latest_records(export_files), store.postings())
+    foreign = export_files.where(~has_header(schemas.POSTINGS_EXPORT)).selectExpr("file_name", "'wrong_header' reason")
     with JobFolder(store.spark, "restore") as scratch, store.change() as change:
-        records = scratch.stage("records", unseen)
-        damaged, sound = records.where(F.isnull("posting_id")), records.where(F.isnotnull("posting_id"))
-        _quarantine_once(store, change, damaged.select("file_name", F.lit("damaged_records").alias("reason")))
-        change.append("postings", sound.withColumn("description", F.lit(None)))
-        tags = sound.select("posting_id", F.explode(skills).alias("skill"))
-        change.append("posting_skills", absent_tags(tags, store.possible_orphans()))
+        records = scratch.stage("records", _latest_records(export_files))
+        damaged = records.where(F.isnull("posting_id")).selectExpr("file_name", "'damaged_records' reason")
+        store.quarantine_once(change, damaged.union(foreign))
+        unseen = scratch.stage("unseen", absent_postings(records.where(F.isnotnull("posting_id")), store.postings()))
+        change.append("postings", unseen.withColumn("description", F.lit(None)))
+        tags = unseen.select("posting_id", F.explode(skills).alias("skill"))
+        change.append("posting_skills", absent_tags(tags, store.possible_orphans(unseen)))
 
 
 def _latest_records(export_files: DataFrame) -> DataFrame:
@@ -72,12 +76,6 @@ def _latest_records(export_files: DataFrame) -> DataFrame:
     return records.groupBy(*keys).agg(latest.alias("latest")).select("posting_id", "latest.*")
 
 
-def _quarantine_once(store: Store, change: Change, rejected: DataFrame) -> None:
-    """Quarantine what comes from files that the quarantine does not know yet."""
-    fresh = rejected.join(store.quarantine().select("file_name").distinct(), "file_name", "left_anti")
-    change.append("quarantine", store.quarantine().limit(0).unionByName(fresh, allowMissingColumns=True))
-
-
 def restore_run_log(store: Store, csv_path: str) -> None:
     """Add the rows of a saved CSV run log whose runs are not logged yet, so that trends count them."""
     reader = store.spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", timeZone="UTC")

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide import schemas
-from jobtide.functions.skills import Dictionary
-from jobtide.operators.dedup import RESULT_ORDER, unseen_postings
-from jobtide.operators.records import distinct_results, parse_results, valid_results
+from jobtide.functions.skills import Dictionary, check_patterns
+from jobtide.operators.dedup import RESULT_ORDER, winning_rows
+from jobtide.operators.records import distinct_results, parse_results, sightings_in, valid_results
 from jobtide.plans.ingest import add_postings
 from jobtide.sources.store import Store
 from jobtide.sources.table_set import Table, TableSet
-from jobtide.workspace import JobFolder
+from jobtide.workspace import JobFolder, materialize
 
 SCREENING_TABLES = {
     "accepted": Table(schemas.RAW_RESULTS),
@@ -37,7 +37,9 @@ def merge_results(store: Store, results: DataFrame, dictionary: Dictionary | Non
 
     With a `dictionary` they are tagged as well.
     """
-    unseen = unseen_postings(valid_results(results), store.postings(), RESULT_ORDER)
+    check_patterns(store.spark, dictionary or {})
+    outline = materialize(sightings_in(results).select("posting_id", *RESULT_ORDER))
+    unseen = valid_results(distinct_results(winning_rows(results, outline, store.postings(), RESULT_ORDER)))
     with store.change() as change:
         if dictionary is None:
             return change.append("postings", unseen)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.operators.counters import count_searches, run_counters
-from jobtide.operators.runs import list_runs
+from jobtide.operators.runs import unlogged_runs
 from jobtide.operators.searches import SearchPlan
 from jobtide.sources.store import RUN_LOG_TABLE
 from jobtide.sources.table_set import TableSet
@@ -26,7 +26,7 @@ class RunLog(TableSet):
 
     def log_new_runs(self, pages: DataFrame, plan: SearchPlan, stored: DataFrame) -> list[datetime]:
         """Append one row for each run of `pages` that the log lacks, and return those runs."""
-        runs = sorted(set(list_runs(pages)) - set(list_runs(self.rows(), "run_timestamp")))
+        runs = unlogged_runs(pages, self.rows())
         if runs:
             with self.change() as change:
                 change.append("run_log", run_counters(count_searches(pages, plan, stored, runs), runs))

@@ -6,9 +6,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.functions.skills import Dictionary
+from jobtide.operators.bounded import broadcaster_for
 from jobtide.operators.tagging import match_tags, with_joined_tags
+from jobtide.plans.ingest import ingest_landing
 from jobtide.sources import files
 from jobtide.sources.landing import write_pages
+from jobtide.sources.settings import read_dictionary, read_plan
 from jobtide.sources.store import Store
 from jobtide.sources.tables import read_table, read_tables
 from jobtide.workspace import JobFolder
@@ -49,10 +52,19 @@ def landed_pages(spark: SparkSession, data_dir: str) -> Iterator[str]:
         yield landing.path()
 
 
+def ingest_pages(store: Store, data_dir: str) -> Dictionary:
+    """Land and ingest the pages of a data folder by its own grid and dictionary, and return the latter."""
+    dictionary = read_dictionary(store.spark, data_dir)
+    with landed_pages(store.spark, data_dir) as landing:
+        ingest_landing(store, landing, read_plan(store.spark, data_dir), dictionary)
+    return dictionary
+
+
 def added_postings(store: Store, dictionary: Dictionary) -> DataFrame:
     """The postings that a store holds beyond its history, with the `skills` they were found to have."""
     added = store.read_own("postings")
     # A posting that was lost and has come back may have left tags, which were not written again.
-    tagged_before = store.read_adopted("posting_skills").select("posting_id").distinct().hint("merge")
-    returned = added.join(tagged_before, "posting_id")
+    narrow = broadcaster_for(added)
+    tagged_before = store.read_adopted("posting_skills").join(narrow(added.select("posting_id")), "posting_id")
+    returned = added.join(narrow(tagged_before.select("posting_id").distinct()), "posting_id")
     return with_joined_tags(added, store.read_own("posting_skills").unionByName(match_tags(returned, dictionary)))

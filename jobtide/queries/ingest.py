@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.json import json_fields
+from jobtide.functions.times import HOUR_MICROS, micros_between
 from jobtide.operators.counters import count_searches, run_counters
 from jobtide.operators.pages import SEARCH_KEY, page_results
-from jobtide.operators.runs import is_among, list_runs
+from jobtide.operators.runs import is_among, list_runs, unlogged_runs
 from jobtide.operators.searches import resolve_searches
 from jobtide.plans.export import exported_skill_counts
 from jobtide.plans.ingest import ingest_landing
 from jobtide.plans.maintenance import drop_repeats
 from jobtide.plans.refresh import refresh
+from jobtide.plans.rollback import withdraw_run
 from jobtide.plans.run_log import RunLog
-from jobtide.queries.common import added_postings, landed_pages, new_folder, new_store, stored_tables
+from jobtide.queries.common import added_postings, ingest_pages, landed_pages, new_folder, new_store, stored_tables
 from jobtide.reports import fetching
+from jobtide.sources import files
 from jobtide.sources.archive import RawArchive, numbered_results
-from jobtide.sources.landing import read_pages, write_pages
+from jobtide.sources.landing import pages_in, read_lines, write_pages
 from jobtide.sources.settings import read_dictionary, read_plan
 from jobtide.sources.tables import read_table, read_tables
+from jobtide.workspace import JobFolder
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,17 +31,48 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed pages on top of the stored tables. Returns the added postings and skills."""
-    store, dictionary = new_store(spark, data_dir), read_dictionary(spark, data_dir)
-    with landed_pages(spark, data_dir) as landing:
-        ingest_landing(store, landing, read_plan(spark, data_dir), dictionary)
+    store = new_store(spark, data_dir)
+    dictionary = ingest_pages(store, data_dir)
     return added_postings(store, dictionary)
 
 
+def search_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the landed pages. Returns the stored log of each search's counters, cap warning or failure."""
+    store = new_store(spark, data_dir)
+    ingest_pages(store, data_dir)
+    return store.search_log()
+
+
+def late_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest what landed in each run's first hour, then the rest. Returns the pages that came too late."""
+    store, pages = new_store(spark, data_dir), _pages(spark, data_dir)
+    plan, dictionary = read_plan(spark, data_dir), read_dictionary(spark, data_dir)
+    is_prompt = micros_between("pulled_at", "landed_at") <= HOUR_MICROS
+    with JobFolder(spark, "landing") as landing:
+        files.make_folder(spark, landing.path())
+        for delivery in (is_prompt, ~is_prompt):
+            write_pages(pages.where(delivery), landing.path())
+            ingest_landing(store, landing.path(), plan, dictionary)
+    return fetching.missed_by_page(store.late_pages(), store.postings())
+
+
+def run_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the landed runs and withdraw the earliest. Returns the added postings, marked if reassigned."""
+    store = new_store(spark, data_dir)
+    dictionary = ingest_pages(store, data_dir)
+    earliest = list_runs(store.read_own("run_log"), "run_timestamp")[:1]
+    withdrawn = store.read_own("postings").where(is_among("pulled_at", earliest))
+    for run in earliest:
+        withdraw_run(store, run, dictionary)
+    marks = withdrawn.select("posting_id", F.lit(True).alias("reassigned"))
+    shown = ["posting_id", "title", "salary_min", "salary_max", *SEARCH_KEY, "skills"]
+    return added_postings(store, dictionary).select(*shown).join(marks, "posting_id", "left").fillna(False)
+
+
 def ingest_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a store from nothing and load every landed run. Returns how it grew, run by run."""
     store = new_store(spark)
-    with landed_pages(spark, data_dir) as landing:
-        ingest_landing(store, landing, read_plan(spark, data_dir), read_dictionary(spark, data_dir))
+    ingest_pages(store, data_dir)
     store.register_views("store_")
     return spark.sql("""
         WITH tag_counts AS (SELECT posting_id, count(*) AS tags FROM store_posting_skills GROUP BY ALL),
@@ -82,7 +117,7 @@ def scan_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per result of every readable landed page, with its run, search and position."""
     landing = new_folder(spark, "landing")
     write_pages(_pages(spark, data_dir), landing)
-    return page_results(read_pages(spark, landing))
+    return page_results(pages_in(read_lines(spark, [landing])))
 
 
 def search_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +153,7 @@ def search_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: the log row that ingesting each landed run would give. Nothing is stored."""
-    pages, postings = read_tables(spark, data_dir, "search_pages", "postings")
-    runs = list_runs(pages)
+    """A dry run: the log row that an ingest would add for each unlogged run. Nothing is stored."""
+    pages, postings, run_log = read_tables(spark, data_dir, "search_pages", "postings", "run_log")
+    runs = unlogged_runs(pages, run_log)
     return run_counters(count_searches(pages, read_plan(spark, data_dir), postings, runs), runs)

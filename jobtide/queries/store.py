@@ -1,16 +1,29 @@
 """Queries that check, maintain, export and recover the store."""
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide import schemas
 from jobtide.operators.dedup import distinct_postings
 from jobtide.operators.tagging import with_joined_tags
 from jobtide.plans import export, maintenance, recovery
+from jobtide.plans.changes import ExportChanges
 from jobtide.plans.retention import RetainedArchive
 from jobtide.plans.validate import record_validation
-from jobtide.queries.common import new_folder, new_store, postings_and_tags, stored_postings, stored_tables
+from jobtide.queries.common import (
+    ingest_pages,
+    new_folder,
+    new_store,
+    postings_and_tags,
+    stored_postings,
+    stored_tables,
+)
 from jobtide.reports import integrity, profiling
-from jobtide.sources.settings import read_dictionary
+from jobtide.reports.demand import chart_counts
+from jobtide.reports.dictionary import tag_agreement
+from jobtide.sources.settings import read_dictionary, read_dictionary_file, write_dictionary_file
 from jobtide.sources.tables import read_table
 from jobtide.workspace import materialize
 
@@ -36,8 +49,8 @@ def orphan_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offender_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many ids are repeated and salaries inverted, with the first ten of each."""
-    return integrity.offender_checks(stored_postings(spark, data_dir))
+    """How many ids are repeated and salaries inverted, and the rows or salaries of the first ten."""
+    return integrity.offender_details(stored_postings(spark, data_dir))
 
 
 def latest_run_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +102,36 @@ def export_skill_counts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.exported_skill_counts(spark, exports)
 
 
+def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each saved export with the one before. Returns the added, removed and changed postings."""
+    changes = ExportChanges(spark, new_folder(spark, "export-changes"))
+    changes.compare(read_table(spark, data_dir, "export_files"))
+    return changes.rows()
+
+
+def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the store by name, ingest, remove. Returns the chart counts that a new session saw each time."""
+    store, seen = new_store(spark, data_dir), new_folder(spark, "dashboard")
+    maintenance.drop_repeats(store)
+    names = store.publish_views(f"jobtide_{uuid.uuid4().hex}_")
+
+    def look(stage: str) -> DataFrame:
+        chart_counts(spark.newSession(), *names).write.parquet(f"{seen}/{stage}")
+        return spark.read.parquet(f"{seen}/{stage}").selectExpr(f"'{stage}' as stage", "*")
+
+    stages = [look("published")]
+    ingest_pages(store, data_dir)
+    stages.append(look("ingested"))
+    maintenance.remove_postings(store, read_table(spark, data_dir, "posting_removals"))
+    return reduce(DataFrame.union, [*stages, look("removed")])
+
+
+def dictionary_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try the dictionary from a YAML file: per skill, the stored tags it confirms, lacks or no longer supports."""
+    on_trial = write_dictionary_file(spark, new_folder(spark, "dictionary"), read_dictionary(spark, data_dir))
+    return tag_agreement(*postings_and_tags(spark, data_dir), read_dictionary_file(spark, on_trial))
+
+
 def retag_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the current dictionary to all stored postings. Returns the tags that this added."""
     store = new_store(spark, data_dir)

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtide.config import TITLES
@@ -111,3 +111,19 @@ def skill_bundles(postings: DataFrame, tags: DataFrame, one_in: int = 200) -> Da
         F.col("freq").alias("posting_count"),
         F.try_divide("freq", F.lit(tagged)).alias("support"),
     )
+
+
+def chart_counts(spark: SparkSession, postings_name: str, tags_name: str) -> DataFrame:
+    """The rows per skill, city, role and company, as a dashboard reads them from two published names."""
+    statement = """
+        SELECT field, label, count(*) AS row_count
+        FROM (
+            SELECT 'skill' AS field, skill AS label FROM IDENTIFIER(:tags)
+            UNION ALL
+            SELECT stack(3, 'city_query', city_query, 'title_bucket', title_bucket, 'company', company)
+            FROM IDENTIFIER(:postings)
+        )
+        WHERE label IS NOT NULL
+        GROUP BY field, label
+    """
+    return spark.sql(statement, {"postings": postings_name, "tags": tags_name})

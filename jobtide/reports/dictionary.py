@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.functions.skills import Dictionary, any_skill_pattern
+from jobtide.functions.skills import Dictionary, any_skill_pattern, check_patterns
 from jobtide.functions.text import words
+from jobtide.operators.bounded import local_frame
 from jobtide.operators.runs import is_recent
 from jobtide.operators.skew import spread_scan
-from jobtide.operators.tagging import match_forms, with_tags
+from jobtide.operators.tagging import match_forms, with_matched_skills, with_tags
 
 
 def skill_candidates(
@@ -39,3 +40,29 @@ def skill_forms(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
         F.count_distinct("posting_id").alias("posting_count"),
         F.min("posting_id").alias("example_id"),
     )
+
+
+def tag_agreement(postings: DataFrame, tags: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Hold a dictionary on trial against the stored tags, with a row for each skill that either has.
+
+    `confirmed` postings match the skill and carry its tag, `missing` ones only match, and `stale`
+    ones only carry it. Repeated rows count once, and tags without a posting are ignored.
+    """
+    check_patterns(postings.sparkSession, dictionary)
+    matched = with_matched_skills(spread_scan(postings), dictionary).selectExpr("posting_id", "skills as matched")
+    judged = (
+        with_tags(matched, tags)
+        .withColumn("skill", F.explode(F.array_union("matched", "skills")))
+        .selectExpr("skill", "array_contains(matched, skill) as matches", "array_contains(skills, skill) as carries")
+    )
+    listed = local_frame(postings.sparkSession, [(skill, True) for skill in dictionary], "skill string, listed boolean")
+    return (
+        judged.unionByName(listed, allowMissingColumns=True)
+        .groupBy("skill")
+        .agg(
+            F.expr("count(listed) > 0 as in_dictionary"),
+            F.expr("count_if(matches and carries) as confirmed"),
+            F.expr("count_if(matches and not carries) as missing"),
+            F.expr("count_if(carries and not matches) as stale"),
+        )
+    )

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from jobtide.config import Paging
 from jobtide.functions.times import utc_date
-from jobtide.operators.pages import PAGE_KEY, SEARCH_KEY, outline_pages
+from jobtide.operators.dedup import absent_postings
+from jobtide.operators.pages import PAGE_KEY, SEARCH_KEY, outline_pages, payloads_of
+from jobtide.operators.records import parse_results
 from jobtide.operators.runs import list_runs
 from jobtide.operators.searches import SearchPlan, pages_needed, resolve_searches
 from jobtide.operators.skew import join_skewed
@@ -33,6 +35,21 @@ def pagination_audit(pages: DataFrame, plan: SearchPlan) -> DataFrame:
     return successful.select(*SEARCH_KEY, "reported_total", "fetched", "calls", "cap_hit", "left_behind")
 
 
+def missed_by_page(pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """What was lost with each of some distinct pages that were not loaded.
+
+    Per page: whether it is `good`, its `result_count`, and as `missed_postings` the distinct ids of
+    its valid records that `stored` lacks.
+    """
+    page = F.struct(*PAGE_KEY, "landed_at", F.isnull("fault").alias("good"), F.expr("bigint(result_count) as result_count"))
+    payloads = payloads_of(F.struct("body", "result_count", "only_objects"))
+    results = outline_pages(pages).select(page.alias("late"), F.explode_outer(payloads).alias("payload"))
+    ids = materialize(parse_results(results, fields=()).select("late", "posting_id").distinct())
+    lacking = absent_postings(ids.select("posting_id").distinct(), stored).withColumn("lacking", F.lit(True))
+    marked = join_skewed(ids, lacking, ["posting_id"], ["late"], "left")
+    return marked.groupBy("late").agg(F.count("lacking").alias("missed_postings")).select("late.*", "missed_postings")
+
+
 def page_usage(pages: DataFrame, plan: SearchPlan) -> DataFrame:
     """What becomes of each landed page: used, not_needed, search_failed or outside_grid."""
     landed = materialize(

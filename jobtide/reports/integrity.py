@@ -33,6 +33,18 @@ def offender_checks(postings: DataFrame) -> DataFrame:
     return duplicates.unionByName(_offender_check("salary_order", inverted_salaries(postings), "WARN"))
 
 
+def offender_details(postings: DataFrame) -> DataFrame:
+    """`offender_checks` with a row per sampled offender: its number of rows `cnt`, or its two salaries."""
+
+    def detailed(name: str, offenders: DataFrame, status: str) -> DataFrame:
+        first = offenders.orderBy("posting_id").limit(SAMPLE_SIZE).select(F.collect_list(F.struct("*")))
+        check = _offender_check(name, offenders, status)
+        return check.withColumn("first", first.scalar()).select(*check.columns, F.inline_outer("first"))
+
+    duplicates = detailed("duplicate_ids", duplicate_keys(postings), "FAIL")
+    return duplicates.unionByName(detailed("salary_order", inverted_salaries(postings), "WARN"), True)
+
+
 def _offender_check(name: str, offenders: DataFrame, status: str) -> DataFrame:
     first = offenders.select("posting_id").orderBy("posting_id").limit(SAMPLE_SIZE)
     sample = first.select(F.expr("listagg(posting_id, ',') within group (order by posting_id)"))

@@ -1,6 +1,7 @@
 """Declared schemas of the input and stored tables. Nothing is ever inferred from data."""
 
 import re
+from collections.abc import Sequence
 
 from jobtide.config import TITLES
 
@@ -27,6 +28,11 @@ RUN_LOG = (
     "new_inserts bigint, skipped_duplicates bigint, malformed_skipped bigint, "
     "actual_api_calls bigint, pagination_warnings bigint"
 )
+SEARCH_LOG = (
+    "pulled_at timestamp, title_bucket string, city_query string, failed boolean, reported_total bigint, "
+    "cap_hit boolean, calls int, fetched bigint, new_inserts bigint, duplicates bigint, malformed bigint"
+)
+SEEN_PAGES = "pulled_at timestamp, title_bucket string, city_query string, page int, response_hash bigint"
 QUARANTINE = (
     "pulled_at timestamp, title_bucket string, city_query string, file_name string, "
     "position int, reason string, payload string"
@@ -47,7 +53,7 @@ VALIDATION_HISTORY = (
 
 def column_names(schema: str) -> list[str]:
     """The column names of a flat schema, in order."""
-    return [field.split()[0] for field in schema.split(",")]
+    return [field.split()[0].strip("`") for field in schema.split(",")]
 
 
 def role_column(title: str) -> str:
@@ -55,5 +61,10 @@ def role_column(title: str) -> str:
     return re.sub(r"\W", "_", title) + "_count"
 
 
+def skill_counts(roles: Sequence[str]) -> str:
+    """The schema of the skill counts for the searched titles `roles`."""
+    return "skill string, posting_count bigint" + "".join(f", `{role_column(role)}` bigint" for role in roles)
+
+
 POSTING_COLUMNS = column_names(POSTINGS)
-SKILL_COUNTS = "skill string, posting_count bigint" + "".join(f", {role_column(title)} bigint" for title in TITLES)
+SKILL_COUNTS = skill_counts(TITLES)

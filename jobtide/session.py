@@ -1,7 +1,9 @@
 """The Spark session that the command line uses. The library itself works in any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -15,6 +17,7 @@ SETTINGS = {
     # Recording a call site for every Column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+MAX_THREADS = 32
 
 
 def build_session(
@@ -33,3 +36,13 @@ def is_local(spark: SparkSession) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that do not depend on each other at the same time, and return their results.
+
+    All of them have ended before the first error is raised.
+    """
+    with ThreadPoolExecutor(MAX_THREADS) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

@@ -12,7 +12,7 @@ from jobtide.operators.ranks import with_running_total
 from jobtide.operators.runs import run_folder, run_of_folder, run_partition
 from jobtide.sources import files
 from jobtide.sources.landing import JSON_OPTIONS
-from jobtide.workspace import replacing
+from jobtide.workspace import replacing, set_aside
 
 SCHEMA = (
     "pulled_at timestamp, title_bucket string, city_query string, title_ord int, city_ord bigint, "
@@ -39,6 +39,10 @@ class RawArchive:
         with replacing(self.spark, self.root) as draft:
             by_run.write.partitionBy("run").options(**JSON_OPTIONS).json(draft)
 
+    def withdraw(self, run: datetime) -> None:
+        """Take a run out of the archive, if it is there. Its folder is set aside, not deleted."""
+        set_aside(self.spark, self.root, run_folder(run))
+
     def runs(self) -> list[datetime]:
         """The archived runs, oldest first."""
         return [run_of_folder(name) for name in files.children(self.spark, self.root) if name.startswith("run=")]

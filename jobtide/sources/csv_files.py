@@ -1,9 +1,12 @@
 """CSV as spreadsheets and dashboards read it: UTF-8, a header, doubled quotes and CRLF."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.schemas import column_names
+from jobtide.session import together
 from jobtide.sources import files
 
 RECORD_END = "\r\n"
@@ -31,8 +34,8 @@ def write_csv(rows: DataFrame, folder: str) -> int:
     if count == 0:
         files.create_text(spark, folder, "part-00000.csv", header + RECORD_END)
         return count
-    for part in files.visible_children(spark, folder):
-        files.publish(spark, f"{folder}/{part}", f"{folder}/{part.removesuffix('.txt')}.csv")
+    parts = [f"{folder}/{part}" for part in files.visible_children(spark, folder)]
+    together(spark, *[partial(files.publish, spark, part, part.removesuffix(".txt") + ".csv") for part in parts])
     return count
 
 
@@ -47,18 +50,23 @@ def _field(value: Column, kind: str) -> Column:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The records of the CSV files at `path`. An empty field is null."""
+    """The records of the CSV files at `path`. An empty field is null, and another header an error."""
     options = {"escape": '"', "lineSep": RECORD_END, "multiLine": "true", "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(header="true", **options).csv(path)
+    return spark.read.schema(schema).options(header="true", enforceSchema="false", **options).csv(path)
+
+
+def has_header(schema: str) -> Column:
+    """Whether `file_text` starts with a line of exactly the column names of `schema`, in order."""
+    names = ",".join(f'"?{name}"?' for name in column_names(schema))
+    return F.coalesce(F.col("file_text").rlike(rf"\A\uFEFF?{names}(?:[\r\n]|\z)"), F.lit(False))
 
 
 def parse_csv_files(text_files: DataFrame, schema: str) -> DataFrame:
-    """The records, as text columns, of each `file_text` that has the header of `schema`."""
-    header = r"\A\uFEFF?" + ",".join(f'"?{name}"?' for name in column_names(schema))
+    """The records, as text columns, of the files that `has_header` accepts. Callers account for the others."""
     as_text = ", ".join(f"{name} string" for name in column_names(schema))
     lines = F.posexplode(F.regexp_extract_all("file_text", F.lit(_RECORD), 0)).alias("line_no", "line")
     return (
-        text_files.where(F.col("file_text").rlike(header))
+        text_files.where(has_header(schema))
         .select("file_name", lines)
         .where("line_no > 0")
         .select("file_name", F.inline(F.array(F.from_csv("line", as_text, {"escape": '"'}))))

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `location`, and its fully qualified path."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     system = path.getFileSystem(spark._jsc.hadoopConfiguration())
     return system, system.makeQualified(path)
 
@@ -43,6 +43,18 @@ def visible_children(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in children(spark, folder) if not name.startswith((".", "_"))]
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, path = resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
+def changed_at(spark: SparkSession, location: str) -> int:
+    """When a file, or the list of a folder's entries, last changed, in milliseconds."""
+    system, path = resolve(spark, location)
+    return system.getFileStatus(path).getModificationTime()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder` and its parents if they are absent."""
     system, path = resolve(spark, folder)

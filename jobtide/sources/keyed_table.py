@@ -12,7 +12,7 @@ from jobtide.sources.table_set import Change, Table, TableSet
 class KeyedTable(TableSet):
     """One row per key. An upsert adds a layer of rows, and readers take each key's newest row.
 
-    Once there are `max_layers` of them, the next upsert folds them into one.
+    Once there are `max_layers` of them, the next upsert folds the small ones into one.
     """
 
     def __init__(
@@ -25,21 +25,25 @@ class KeyedTable(TableSet):
     def rows(self, touched_by: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those whose first key column has a value in `touched_by`."""
         layers = self.read("rows")
-        values = [name for name in layers.columns if name not in (*self.key, "layer")]
         if touched_by is not None and self._layer_count():
             layers = rows_matching(layers, touched_by, self.key[0])
         if self._layer_count() > 1:
-            newest = F.max_by(F.struct(*values), "layer").alias("newest")
-            layers = layers.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
-        return layers.select(*self.key, *values)
+            layers = self._newest(layers)
+        return layers.select(*self.key, *layers.drop(*self.key, "layer").columns)
 
     def upsert(self, change: Change, rows: DataFrame) -> None:
         """Insert `rows`, one per key, in place of any stored rows with those keys."""
-        layer = F.lit(self.listing.version + 1)
-        written = change.append("rows", rows.withColumn("layer", layer))
-        if self._layer_count() >= self.max_layers:
-            kept = self.rows().join(written, self.key, "left_anti").withColumn("layer", layer)
-            change.replace("rows", kept.unionByName(written))
+        layer = rows.withColumn("layer", F.lit(self.listing.version + 1))
+        if self._layer_count() < self.max_layers:
+            change.append("rows", layer)
+        else:
+            small = self.small_folders("rows")
+            folded = self.read_folders("rows", small)
+            change.rewrite("rows", small, self._newest(folded.union(layer.select(*folded.columns))))
+
+    def _newest(self, layers: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*layers.drop(*self.key).columns), "layer").alias("newest")
+        return layers.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
 
     def _layer_count(self) -> int:
         return len(self.listing.folders.get("rows", []))

@@ -1,20 +1,22 @@
 """The landing folder: the search service's responses as JSON Lines, one line per request."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobtide.functions.times import ISO_FORMAT
 from jobtide.operators.bounded import empty_frame
-from jobtide.operators.runs import run_folder, run_partition
-from jobtide.schemas import SEARCH_PAGES
+from jobtide.operators.runs import run_partition
+from jobtide.schemas import SEARCH_PAGES, column_names
 from jobtide.sources import files
 
 # Spark's default format would cut the microseconds off a run's start time.
 JSON_OPTIONS = {"timestampFormat": ISO_FORMAT, "timeZone": "UTC"}
-# Any ISO-8601 time is accepted. An unreadable line is skipped, so its search counts as failed.
-_READ_OPTIONS = {"timeZone": "UTC", "recursiveFileLookup": "true"}
+# Any ISO-8601 time is accepted.
+_READ_OPTIONS = {"timeZone": "UTC", "recursiveFileLookup": "true", "columnNameOfCorruptRecord": "unread"}
+_LINE = f"{SEARCH_PAGES}, unread string"
+_PAGE_COLUMNS = column_names(SEARCH_PAGES)
 
 
 def write_pages(pages: DataFrame, landing: str) -> None:
@@ -23,19 +25,40 @@ def write_pages(pages: DataFrame, landing: str) -> None:
     writer.options(**JSON_OPTIONS).json(landing, mode="append")
 
 
-def read_pages(spark: SparkSession, landing: str, skip: Sequence[datetime] = ()) -> DataFrame:
-    """The pages in all files under `landing`, except in the subfolders of the runs in `skip`."""
+def landing_entries(spark: SparkSession, landing: str) -> dict[str, list[int]]:
+    """The paths directly in `landing`, each with a size and a time that change when more lands there."""
     files.require(spark, landing, "landing folder")
-    skipped = {run_folder(run) for run in skip}
-    names = [name for name in files.visible_children(spark, landing) if name not in skipped]
-    if not names:
-        return empty_frame(spark, SEARCH_PAGES)
-    reader = spark.read.schema(SEARCH_PAGES).options(**_READ_OPTIONS)
-    return reader.json([f"{landing}/{name}" for name in names]).where("pulled_at is not null")
+    paths = [files.qualified(spark, f"{landing}/{name}") for name in files.visible_children(spark, landing)]
+    return {path: [files.size(spark, path), files.changed_at(spark, path)] for path in paths}
 
 
-def stream_pages(spark: SparkSession, landing: str) -> DataFrame:
-    """The pages under `landing` as a stream. A batch takes every file that has landed so far."""
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every line of the files under `paths`: a page, or the `file_name`, `reason` and `payload` of a reject."""
+    if not paths:
+        return empty_frame(spark, f"{SEARCH_PAGES}, file_name string, reason string, payload string")
+    return _judged(spark.read.schema(_LINE).options(**_READ_OPTIONS).json(list(paths)))
+
+
+def stream_lines(spark: SparkSession, landing: str) -> DataFrame:
+    """`read_lines` as a stream. A batch takes every file that has landed so far."""
     files.require(spark, landing, "landing folder")
-    reader = spark.readStream.schema(SEARCH_PAGES).options(**_READ_OPTIONS)
-    return reader.json(landing).where("pulled_at is not null")
+    return _judged(spark.readStream.schema(_LINE).options(**_READ_OPTIONS).json(landing))
+
+
+def pages_in(lines: DataFrame) -> DataFrame:
+    """The lines that are pages."""
+    return lines.where(F.isnull("reason")).select(*_PAGE_COLUMNS)
+
+
+def rejects_in(lines: DataFrame) -> DataFrame:
+    """The lines that are unreadable or name no run."""
+    return lines.where(F.isnotnull("reason")).select("file_name", "reason", "payload")
+
+
+def _judged(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(
+        *_PAGE_COLUMNS,
+        "_metadata.file_path as file_name",
+        "case when unread is not null then 'unreadable_line' when pulled_at is null then 'no_run' end as reason",
+        f"coalesce(unread, if(pulled_at is null, to_json(struct({', '.join(_PAGE_COLUMNS)})), null)) as payload",
+    )

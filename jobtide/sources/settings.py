@@ -1,11 +1,12 @@
 """Reading the search plan and the skill dictionary, from tables or from a settings file."""
 
 import json
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.config import Paging
-from jobtide.functions.skills import Dictionary
+from jobtide.functions.skills import Dictionary, DictionaryError, check_patterns
 from jobtide.operators.bounded import collect_bounded
 from jobtide.operators.searches import SearchPlan
 from jobtide.sources import files
@@ -36,16 +37,24 @@ def dictionary_of(table: DataFrame) -> Dictionary:
 def read_dictionary_file(spark: SparkSession, path: str) -> Dictionary:
     """The dictionary in a JSON or YAML file: a list `skills` of entries with `name` and `pattern`."""
     text = files.read_text(spark, path)
-    entries = (json.loads(text) if path.endswith(".json") else _load_yaml(text))["skills"]
+    entries = (json.loads(text) if path.endswith(".json") else _yaml().safe_load(text))["skills"]
     dictionary = {entry["name"]: entry["pattern"] for entry in entries}
     if len(dictionary) < len(entries) or any("|" in name or not name for name in dictionary):
-        raise ValueError(f"{path}: skill names must be unique, not empty and free of '|'")
+        raise DictionaryError(f"{path}: skill names must be unique, not empty and free of '|'")
+    check_patterns(spark, dictionary)
     return dictionary
 
 
-def _load_yaml(text: str) -> dict:
+def write_dictionary_file(spark: SparkSession, folder: str, dictionary: Dictionary) -> str:
+    """Write `dictionary` to a new YAML file in `folder`, to be edited and tried, and return its path."""
+    entries = [{"name": name, "pattern": pattern} for name, pattern in dictionary.items()]
+    files.create_text(spark, folder, "skills.yml", _yaml().safe_dump({"skills": entries}))
+    return f"{folder}/skills.yml"
+
+
+def _yaml() -> ModuleType:
     try:
         import yaml
     except ImportError as error:
         raise RuntimeError("A YAML dictionary needs PyYAML; install it or use a .json file") from error
-    return yaml.safe_load(text)
+    return yaml

@@ -1,16 +1,19 @@
-"""The posting store: postings, their tags, the run log, the quarantine and the raw archive."""
+"""The posting store: postings, their tags, the logs, what was set aside, and the raw archive."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobtide import schemas
 from jobtide.functions.times import ISO_FORMAT
-from jobtide.operators.bounded import empty_frame
+from jobtide.operators.bounded import empty_frame, rows_matching
 from jobtide.operators.runs import list_runs
-from jobtide.sources import files
+from jobtide.sources import files, views
 from jobtide.sources.archive import RawArchive
-from jobtide.sources.table_set import Table, TableSet
+from jobtide.sources.table_set import Change, Table, TableSet
 from jobtide.sources.tables import table_path
 
 RUN_LOG_TABLE = Table(
@@ -22,9 +25,14 @@ TABLES = {
     "postings": Table(schemas.POSTINGS),
     "posting_skills": Table(schemas.POSTING_SKILLS),
     "run_log": RUN_LOG_TABLE,
+    "search_log": Table(schemas.SEARCH_LOG),
     "quarantine": Table(schemas.QUARANTINE),
+    "late_pages": Table(schemas.SEARCH_PAGES),
+    "seen_pages": Table(schemas.SEEN_PAGES),
 }
+DASHBOARD_TABLES = ("postings", "posting_skills")
 NO_ORPHANS = "no_orphans"
+VIEW_PREFIX = "view_prefix"
 
 
 class MissingStoreError(FileNotFoundError):
@@ -73,13 +81,15 @@ class Store(TableSet):
         """One row per posting and skill."""
         return self.read("posting_skills")
 
-    def possible_orphans(self) -> DataFrame:
-        """The tags that a new posting could already have.
+    def possible_orphans(self, added: DataFrame) -> DataFrame:
+        """The tags that the newly `added` postings already have.
 
         The store writes tags only together with their posting. So unless it has inherited tags
         that were never repaired, there are none, and a load need not read the tag table.
         """
-        return empty_frame(self.spark, schemas.POSTING_SKILLS) if self.marks.get(NO_ORPHANS) else self.tags()
+        if self.marks.get(NO_ORPHANS):
+            return empty_frame(self.spark, schemas.POSTING_SKILLS)
+        return rows_matching(self.tags(), added)
 
     def run_log(self) -> DataFrame:
         """The counters of the finished runs."""
@@ -89,10 +99,26 @@ class Store(TableSet):
         """The finished runs, oldest first."""
         return list_runs(self.run_log(), "run_timestamp")
 
+    def search_log(self) -> DataFrame:
+        """The counters, cap warning or failure of each search of the runs that were loaded here."""
+        return self.read("search_log")
+
+    def late_pages(self) -> DataFrame:
+        """The pages that landed after their run was logged, and were therefore not loaded."""
+        return self.read("late_pages")
+
     def quarantine(self) -> DataFrame:
         """Records and files that were set aside, with the reason."""
         return self.read("quarantine")
 
+    def quarantine_once(self, change: Change, rejected: DataFrame) -> None:
+        """Quarantine those of the `rejected` contents of files that the quarantine does not hold yet."""
+        entry = F.sha2(F.to_json(F.struct("file_name", "position", "reason", "payload")), 256).alias("entry")
+        rows = self.quarantine().limit(0).unionByName(rejected, allowMissingColumns=True).select("*", entry)
+        fresh = rows.join(self.quarantine().where(F.isnotnull("file_name")).select(entry), "entry", "left_anti")
+        if not fresh.isEmpty():
+            change.append("quarantine", fresh)
+
     def archived_searches(self) -> DataFrame:
         """The raw archive of the finished runs."""
         return self.archive.searches(self.logged_runs())
@@ -101,3 +127,20 @@ class Store(TableSet):
         """Make the tables, as they stand now, readable by name in SQL."""
         for name in self.tables:
             self.read(name).createOrReplaceTempView(prefix + name)
+
+    def publish_views(self, prefix: str) -> list[str]:
+        """Name the postings and tags in the catalog, for other sessions, and return the two names.
+
+        The store remembers `prefix`, so the names follow every later change, whoever makes it.
+        """
+        with self.change() as change:
+            change.mark(VIEW_PREFIX, prefix)
+        return [prefix + name for name in DASHBOARD_TABLES]
+
+    @contextmanager
+    def change(self) -> Iterator[Change]:
+        """A change after which the published names, if there are any, show the new version."""
+        with super().change() as change:
+            yield change
+        if VIEW_PREFIX in self.marks:
+            views.publish(self, DASHBOARD_TABLES, self.marks[VIEW_PREFIX])

@@ -84,18 +84,31 @@ class TableSet:
     def change(self) -> Iterator["Change"]:
         """Publish the writes of the block when it ends without an error.
 
-        Publishing raises `FileExistsError` if another writer has changed the tables meanwhile.
+        A block that changes nothing publishes nothing. Publishing raises `FileExistsError` if another
+        writer has changed the tables meanwhile.
         """
         listing = deepcopy(self.listing)
-        listing.version += 1
         yield Change(self, listing)
-        files.create_text(self.spark, self._versions, f"{listing.version:010}.json", json.dumps(asdict(listing)))
-        self.listing = listing
+        if listing != self.listing:
+            listing.version += 1
+            files.create_text(self.spark, self._versions, f"{listing.version:010}.json", json.dumps(asdict(listing)))
+            self.listing = listing
 
     def compact(self, name: str) -> None:
-        """Fold the folders that many small appends have given a table into one."""
+        """Fold the `small_folders` that many appends have given a table into one."""
+        small = self.small_folders(name)
         with self.change() as change:
-            change.replace(name, self.read(name))
+            change.rewrite(name, small, self.read_folders(name, small))
+
+    def small_folders(self, name: str) -> list[str]:
+        """A table's folders, but for those over twice as large as all smaller ones together.
+
+        Folding only these rewrites a row a logarithmic number of times, however long the table grows.
+        """
+        sized = sorted((files.size(self.spark, f"{self.root}/{one}"), one) for one in self.listing.folders[name])
+        while len(sized) > 2 and sized[-1][0] > 2 * sum(size for size, _ in sized[:-1]):
+            sized.pop()
+        return [folder for _, folder in sized]
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced versions and stopped jobs, for whoever tidies the storage."""
@@ -131,6 +144,11 @@ class Change:
         self._tables = tables
         self._listing = listing
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether there is nothing to publish so far."""
+        return self._listing == self._tables.listing
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to a table, and return them as written, for use in the next step."""
         folder = self._tables.write_folder(name, rows)
@@ -143,6 +161,11 @@ class Change:
         self._listing.adopted.pop(name, None)
         return self.append(name, rows)
 
+    def rewrite(self, name: str, folders: list[str], rows: DataFrame) -> None:
+        """Put `rows` in the place of some of a table's own `folders`."""
+        self._listing.folders[name] = [folder for folder in self._listing.folders[name] if folder not in folders]
+        self.append(name, rows)
+
     def adopt(self, name: str, parquet_path: str) -> None:
         """Count an existing Parquet table as part of a table, without copying it."""
         self._listing.adopted[name] = files.qualified(self._tables.spark, parquet_path)

@@ -9,6 +9,7 @@ from jobtide.operators.dedup import distinct_postings
 from jobtide.operators.records import SALARIES, sightings_in, valid_results
 from jobtide.operators.skew import join_skewed
 from jobtide.sources.table_set import Change, Table, TableSet
+from jobtide.streaming.arrivals import first_arrivals
 from jobtide.streaming.runner import drain_into
 from jobtide.workspace import materialize
 
@@ -32,34 +33,39 @@ class SalaryAlerts(TableSet):
         """Compare what has arrived on a stream of raw results with the stored `postings`."""
 
         def apply(change: Change, batch: DataFrame) -> None:
-            batch = materialize(batch.distinct())
+            batch = materialize(batch)
             stored = distinct_postings(rows_matching(postings, batch)).selectExpr(
                 "posting_id", "salary_min as stored_min", "salary_max as stored_max"
             )
             compared = join_skewed(batch, stored, ["posting_id"], ["result_id"])
             changed = compared.where("not (seen_min <=> stored_min and seen_max <=> stored_max)")
-            change.append("alerts", changed.join(self.rows(), "result_id", "left_anti"))
+            change.append("alerts", changed)
 
         seen = valid_results(results, SALARIES).selectExpr(
             "result_id", "posting_id", "pulled_at", "salary_min as seen_min", "salary_max as seen_max"
         )
-        drain_into(self, seen, apply)
+        drain_into(self, first_arrivals(seen), apply, "update")
 
 
 class RemovalAlerts(TableSet):
     """Results that still show a posting within `WATCH_DAYS` after a request to remove it.
 
-    Either side may be late by any amount, so both are kept. They are kept in a table and not in
-    the state of a stream join, which would hold all sightings of a promoted posting in one task.
+    Either side may be late by any amount, so both are kept. They are kept in tables and not in the
+    state of a stream join, which would hold all sightings of a promoted posting in one task. Keyed
+    state lets each row in once, so a match is found once: in the batch that brings its later side.
     """
 
     WATCH_DAYS = 30
-    SCHEMA = "request_id bigint, result_id bigint, posting_id string, requested_at timestamp, pulled_at timestamp"
-    REQUEST = ("request_id", "posting_id", "requested_at")
-    SIGHTING = ("result_id", "posting_id", "pulled_at")
+    TABLES = {
+        "requests": Table("request_id bigint, posting_id string, requested_at timestamp"),
+        "sightings": Table("result_id bigint, posting_id string, pulled_at timestamp"),
+        "alerts": Table(
+            "request_id bigint, result_id bigint, posting_id string, requested_at timestamp, pulled_at timestamp"
+        ),
+    }
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root, {"events": Table(self.SCHEMA), "alerts": Table(self.SCHEMA)})
+        super().__init__(spark, root, self.TABLES)
 
     def rows(self) -> DataFrame:
         """One row per request and result that match."""
@@ -67,30 +73,29 @@ class RemovalAlerts(TableSet):
 
     def follow(self, results: DataFrame, requests: DataFrame) -> None:
         """Take in what has arrived on a stream of raw results and a stream of removal requests."""
-        named = requests.where(F.isnotnull("posting_id")).select(*self.REQUEST)
-        events = sightings_in(results).select(*self.SIGHTING).unionByName(named, allowMissingColumns=True)
-        drain_into(self, events, self._apply)
+        named = requests.where(F.isnotnull("posting_id")).select("request_id", "posting_id", "requested_at")
+        sightings = sightings_in(results).select("result_id", "posting_id", "pulled_at")
+        drain_into(self, first_arrivals(sightings.unionByName(named, allowMissingColumns=True)), self._apply, "update")
 
     def _apply(self, change: Change, batch: DataFrame) -> None:
-        fresh = change.append("events", batch.distinct())
-        earlier = rows_matching(self.read("events"), fresh)
-        events = earlier.withColumn("fresh", F.lit(False)).unionByName(fresh.withColumn("fresh", F.lit(True)))
-
+        batch = materialize(batch)
+        requests = change.append("requests", batch.where(F.isnotnull("request_id")))
+        sightings = change.append("sightings", batch.where(F.isnotnull("result_id")))
+        matches = self._matches(sightings, requests.unionByName(rows_matching(self.read("requests"), sightings)))
+
+        # Earlier sightings are read only for new requests, and only from the days that those watch.
+        first, last = requests.selectExpr("unix_micros(min(requested_at))", "unix_micros(max(requested_at))").first()
+        if first is not None:
+            watched = (F.timestamp_micros(F.lit(end)) for end in (first, last + self.WATCH_DAYS * DAY_MICROS))
+            earlier = rows_matching(self.read("sightings").where(F.col("pulled_at").between(*watched)), requests)
+            matches = matches.unionByName(self._matches(earlier, requests))
+        change.append("alerts", matches)
+
+    def _matches(self, sightings: DataFrame, requests: DataFrame) -> DataFrame:
         # A request can only match in its own period and the next, which keeps the join an equi-join.
         watch = self.WATCH_DAYS * DAY_MICROS
-        request_period = F.floor(F.unix_micros("requested_at") / watch)
-        requests = events.where(F.isnotnull("request_id")).select(
-            *self.REQUEST,
-            F.col("fresh").alias("fresh_request"),
-            F.explode(F.array(request_period, request_period + 1)).alias("period"),
-        )
-        sightings = events.where(F.isnotnull("result_id")).select(
-            *self.SIGHTING, "fresh", F.floor(F.unix_micros("pulled_at") / watch).alias("period")
-        )
-        matches = (
-            join_skewed(sightings, requests, ["posting_id", "period"], ["result_id"])
-            .where("fresh or fresh_request")
-            .where(micros_between("requested_at", "pulled_at").between(1, watch))
-            .dropDuplicates(["request_id", "result_id"])
-        )
-        change.append("alerts", matches.join(self.rows(), ["request_id", "result_id"], "left_anti"))
+        period = F.floor(F.unix_micros("requested_at") / watch)
+        requests = requests.withColumn("period", F.explode(F.array(period, period + 1)))
+        sightings = sightings.withColumn("period", F.floor(F.unix_micros("pulled_at") / watch))
+        pairs = join_skewed(sightings, requests, ["posting_id", "period"], ["result_id"])
+        return pairs.where(micros_between("requested_at", "pulled_at").between(1, watch))

@@ -1,5 +1,7 @@
 """Telling a row's first arrival on a stream from its repeats."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,18 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     A streaming `dropDuplicates` sends all copies of a row to one task. An aggregate merges them
     before the shuffle.
     """
-    seen = (
-        stream.withColumn("_stamp", batch_stamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_stamp") == F.max("_stamp")).alias("_is_new"))
-    )
-    return seen.where("_is_new").drop("_is_new")
+    return _new_groups(stream, stream.columns)
+
+
+def first_per_key(stream: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The `columns` of each key's first row in `order`, once, from the first batch that has the key.
+
+    Known keys live in Spark's keyed state, so a batch looks up only its own. Needs the update mode.
+    """
+    first = F.min_by(F.struct(*columns), F.struct(*order)).alias("_first")
+    return _new_groups(stream, [key], first).select(key, "_first.*")
+
+
+def _new_groups(stream: DataFrame, keys: Sequence[str], *values: Column) -> DataFrame:
+    is_new = (F.min("_stamp") == F.max("_stamp")).alias("_is_new")
+    return stream.withColumn("_stamp", batch_stamp()).groupBy(*keys).agg(is_new, *values).where("_is_new").drop("_is_new")

@@ -1,33 +1,27 @@
 """Ingesting runs as they land."""
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from jobtide.config import SKILLS
-from jobtide.functions.skills import Dictionary
-from jobtide.operators.runs import list_runs
+from jobtide.functions.skills import Dictionary, check_patterns
 from jobtide.operators.searches import SearchPlan
-from jobtide.plans.ingest import ingest_runs
-from jobtide.sources.landing import stream_pages
+from jobtide.plans.ingest import ingest_lines
+from jobtide.sources.landing import stream_lines
 from jobtide.sources.store import Store
 from jobtide.streaming.runner import drain
 
-log = logging.getLogger(__name__)
-
 
 def ingest_stream(store: Store, landing: str, plan: SearchPlan, dictionary: Dictionary = SKILLS) -> None:
     """Ingest the files that have landed since the last call, with runs in order of arrival.
 
-    A run must land whole, for instance by renaming its finished folder into `landing`. The store
-    is the only state: ids never expire, a late run cannot displace a stored row, and a run or
-    batch that comes again is found in the run log and adds nothing.
+    A run should land whole, for instance by renaming its finished folder into `landing`; what
+    follows later goes to the late pages. The store is the only state: ids never expire, a late run
+    cannot displace a stored row, and a run or batch that comes again adds nothing.
     """
+    check_patterns(store.spark, dictionary)
 
-    def on_batch(pages: DataFrame, _: int) -> None:
-        arrived, logged = list_runs(pages, order="landed_at"), set(store.logged_runs())
-        for run in logged.intersection(arrived):
-            log.warning("Ignoring pages of the run %s, which is already logged", run)
-        ingest_runs(store, pages, [run for run in arrived if run not in logged], plan, dictionary)
+    def on_batch(lines: DataFrame, _: int) -> None:
+        with store.change() as change:
+            ingest_lines(store, change, lines, plan, dictionary, order="landed_at")
 
-    drain(stream_pages(store.spark, landing), f"{store.root}/_progress", on_batch)
+    drain(stream_lines(store.spark, landing), f"{store.root}/_progress", on_batch)

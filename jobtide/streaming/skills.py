@@ -4,23 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide import schemas
-from jobtide.functions.skills import Dictionary
+from jobtide.functions.skills import Dictionary, check_patterns
 from jobtide.functions.times import week_start
 from jobtide.operators.counters import add_counts
-from jobtide.operators.dedup import unseen_postings
 from jobtide.operators.records import valid_results
-from jobtide.operators.tagging import match_tags
+from jobtide.operators.tagging import with_matched_skills
 from jobtide.reports.demand import count_by_role
 from jobtide.sources.table_set import Change, Table, TableSet
-from jobtide.streaming.arrivals import batch_stamp
+from jobtide.streaming.arrivals import batch_stamp, first_per_key
 from jobtide.streaming.runner import drain_into
-from jobtide.workspace import JobFolder
 
 
 class LiveSkillCounts(TableSet):
     """Postings per skill. An id's first valid arrival fixes its role and skills for good."""
 
-    TABLES = {"known_ids": Table("posting_id string"), "counts": Table(schemas.SKILL_COUNTS)}
+    TABLES = {"counts": Table(schemas.SKILL_COUNTS)}
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, self.TABLES)
@@ -31,17 +29,16 @@ class LiveSkillCounts(TableSet):
 
     def follow(self, results: DataFrame, dictionary: Dictionary) -> None:
         """Take in what has arrived on a stream of raw results."""
+        check_patterns(self.spark, dictionary)
 
-        def apply(change: Change, batch: DataFrame) -> None:
-            arrival, kept = ["landed_at", "result_id"], ["title", "description", "title_bucket"]
-            unseen = unseen_postings(valid_results(batch, ["description"]), self.read("known_ids"), arrival, kept)
-            with JobFolder(self.spark, "skill-counts") as scratch:
-                fresh = scratch.stage("postings", unseen)
-                change.append("known_ids", fresh)
-                more = count_by_role(match_tags(fresh, dictionary, "title_bucket"))
-                change.replace("counts", add_counts(self.rows(), more, "skill"))
+        def apply(change: Change, fresh: DataFrame) -> None:
+            more = count_by_role(fresh.select("posting_id", F.explode("skills").alias("skill"), "title_bucket"))
+            change.replace("counts", add_counts(self.rows(), more, "skill"))
 
-        drain_into(self, results, apply)
+        # Tagging comes first, so that no text is shuffled or kept in the state.
+        tagged = with_matched_skills(valid_results(results, ["description"]), dictionary)
+        firsts = first_per_key(tagged, "posting_id", ["landed_at", "result_id"], ["title_bucket", "skills"])
+        drain_into(self, firsts, apply, "update")
 
 
 class LiveWeeklySkills(TableSet):

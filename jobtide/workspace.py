@@ -1,5 +1,7 @@
 """Intermediate results, which lie in the cluster's shared folder to outlive any executor, and drafts."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -21,6 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="jobtide-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -99,7 +102,12 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     with JobFolder(spark, "_draft", parent=folder) as draft:
         yield draft.path()
         for name in files.visible_children(spark, draft.path()):
-            if files.exists(spark, f"{folder}/{name}"):
-                files.make_folder(spark, f"{folder}/{SUPERSEDED}")
-                files.publish(spark, f"{folder}/{name}", f"{folder}/{SUPERSEDED}/{name}-{uuid.uuid4().hex}")
+            set_aside(spark, folder, name)
             files.publish(spark, draft.path(name), f"{folder}/{name}")
+
+
+def set_aside(spark: SparkSession, folder: str, name: str) -> None:
+    """Keep the entry `name` of `folder`, if there is one, in `folder/_superseded`, where readers do not look."""
+    if files.exists(spark, f"{folder}/{name}"):
+        files.make_folder(spark, f"{folder}/{SUPERSEDED}")
+        files.publish(spark, f"{folder}/{name}", f"{folder}/{SUPERSEDED}/{name}-{uuid.uuid4().hex}")

@@ -2,17 +2,18 @@
 
 import csv
 import io
+import json
 import math
 import re
 from collections import Counter, defaultdict
-from datetime import datetime
-from itertools import combinations
+from datetime import datetime, timedelta
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
 import pytest
 
-from jobtide.queries import estimates, market, results, store
+from jobtide.queries import estimates, ingest, market, results, store
 from jobtide.reports import coverage
 from tests.support import BUSINESS, DATA, connected_groups, dicts, record, result, select, tuples, write_tables
 
@@ -134,3 +135,49 @@ def test_restore_from_export(spark, data_dir):
             }
     restored = dicts(store.restore_from_export(spark, data_dir).orderBy("posting_id"))
     assert restored == [latest[key] for key in sorted(latest)]
+
+
+def test_late_pages(spark, data_dir):
+    pages = select("SELECT * FROM landed_pages", data_dir)
+    logged = {row["run_timestamp"] for row in select("SELECT * FROM run_log", data_dir)}
+    grid = {(row["title_bucket"], row["city_query"]) for row in select("SELECT * FROM grid", data_dir)}
+    stored = {row["posting_id"] for row in select("SELECT posting_id FROM postings", data_dir)}
+
+    def key(page):
+        return page["pulled_at"], page["title_bucket"], page["city_query"], page["page"]
+
+    def ids(page):
+        records = [one for one in map(json.loads, page["results"]) if isinstance(one, dict)]
+        return {str(one["id"]) for one in records if one.get("id") and one.get("title")}
+
+    late = []
+    for is_prompt in (True, False):
+        landed = [page for page in pages if (page["landed_at"] - page["pulled_at"] <= timedelta(hours=1)) == is_prompt]
+        late += [page for page in landed if page["pulled_at"] in logged]
+        good = {key(page): page for page in landed if page["content"] and page["pulled_at"] not in logged}
+        for (run, title, city, number), first in good.items():
+            needed = [first, good.get((run, title, city, 2))][: 1 + (first["reported_count"] > 50)]
+            if number == 1 and (title, city) in grid and all(needed):
+                stored.update(*map(ids, needed))
+        logged |= {page["pulled_at"] for page in landed}
+
+    expected = [(*key(one), one["landed_at"], bool(one["content"]), len(one["results"]), len(ids(one) - stored)) for one in late]
+    assert tuples(ingest.late_pages(spark, data_dir)) == sorted(expected)
+
+
+def test_export_changes(spark, data_dir):
+    exports = defaultdict(dict)
+    for file in select("SELECT * FROM export_files ORDER BY file_name", data_dir):
+        rows = csv.DictReader(io.StringIO(file["file_text"], newline=""))
+        typed = {row["posting_id"]: row | {"skills": set(row["skills"].split("|")) - {""}} for row in rows}
+        exports[file["file_name"].partition("/")[0]] |= typed
+
+    expected = []
+    for (_, before), (name, after) in pairwise(sorted(exports.items())):
+        for key in sorted(key for key in before | after if before.get(key) != after.get(key)):
+            old, new = before.get(key, {}), after.get(key, {})
+            fields = ",".join(field for field in old if new and old[field] != new[field]) or None
+            had, has = old.get("skills", set()), new.get("skills", set())
+            skills = ["|".join(sorted(some)) or None for some in (has - had, had - has)]
+            expected.append((name, key, "changed" if old and new else "added" if new else "removed", fields, *skills))
+    assert tuples(store.export_changes(spark, data_dir)) == expected

@@ -4,9 +4,12 @@ import csv
 import io
 import json
 
+import pytest
+
 from jobtide import schemas
 from jobtide.config import SKILLS
 from jobtide.plans import export
+from jobtide.plans.changes import ExportChanges
 from jobtide.plans.recovery import replay_documents, restore_exports, restore_run_log
 from jobtide.sources.documents import read_text_files
 from jobtide.sources.store import Store
@@ -66,6 +69,14 @@ def test_skill_counts_have_a_column_for_each_searched_title(spark, tmp_path):
     assert csv_records(tmp_path / "skill_counts") == [{"skill": "SQL", "posting_count": "1", "ml_engineer_count": "1"}]
 
 
+def test_skill_counts_read_back_only_under_their_own_roles(spark, tmp_path):
+    store = store_with(spark, tmp_path, postings=[posting(1, title_bucket="nurse")], posting_skills=tags({1: ["SQL"]}))
+    export.export_skill_counts(store, tmp_path, roles=["nurse", "cook"])
+    assert tuples(export.exported_skill_counts(spark, tmp_path, ["nurse", "cook"]), "nurse_count", "cook_count") == [(1, 0)]
+    with pytest.raises(Exception, match="header does not conform"):
+        export.exported_skill_counts(spark, tmp_path).collect()
+
+
 def test_an_export_replaces_the_previous_one_and_nothing_else(spark, tmp_path):
     filled = store_with(spark, tmp_path, postings=[posting(1)], posting_skills=tags({1: ["SQL"]}))
     (tmp_path / "notes.txt").write_text("not ours")
@@ -87,17 +98,45 @@ def test_a_store_is_restored_from_its_own_exports(spark, tmp_path):
         assert tuples(restored.tags()) == tuples(original.tags())
 
 
-def test_a_damaged_record_does_not_displace_a_sound_one(spark, tmp_path):
+def test_damaged_records_and_foreign_files_are_quarantined_once(spark, tmp_path):
     header = ",".join(schemas.column_names(schemas.POSTINGS_EXPORT))
     sound = "1,Analyst,,,,,INR,,,,2025-01-06T02:00:00.123456,data analyst,Pune,,SQL"
     # The later file is cut off on purpose for the test.
     texts = {"1.csv": f"{header}\r\n{sound}\r\n", "2.csv": f"{header}\r\n,,,\r\n{sound[:12]}"}
+    texts["3.csv"] = f"{header.replace('posting_id,title', 'title,posting_id')}\r\n{sound}\r\n"
     saved = frame(spark, "export_files", [{"file_name": name, "file_text": text} for name, text in texts.items()])
     store = Store.create(spark, tmp_path)
     for _ in range(2):
         restore_exports(store, saved)
         assert tuples(store.postings(), "posting_id", "pulled_at") == [("1", day(0))]
-        assert tuples(store.quarantine(), "file_name", "reason") == [("2.csv", "damaged_records")]
+        set_aside = tuples(store.quarantine(), "file_name", "reason")
+        assert set_aside == [("2.csv", "damaged_records"), ("3.csv", "wrong_header")]
+
+
+def test_changes_between_exports_are_recorded_once(spark, tmp_path):
+    def saved(name, *records):
+        lines = [f'{key},"{title}",,,,,INR,,,,2025-01-06T02:00:00Z,role,Pune,,{skills}' for key, title, skills in records]
+        header = ",".join(schemas.column_names(schemas.POSTINGS_EXPORT))
+        return {"file_name": name, "file_text": "".join(line + "\r\n" for line in [header, *lines])}
+
+    exports = [
+        saved("01/a.csv", (1, "Displaced", ""), (2, "A", "R|SQL"), (3, "A", "R")),
+        saved("01/b.csv", (1, "A", "R|SQL")),
+        saved("02/a.csv", (1, "A", "SQL||R|R"), (2, "A\nB", "dbt|Git|R"), (4, "A", "")),
+        saved("03.csv"),
+    ]
+    changes = ExportChanges(spark, tmp_path)
+    for landed in (exports[:3], exports, exports):
+        changes.compare(frame(spark, "export_files", landed))
+    assert changes.listing.version == 2
+    assert tuples(changes.rows()) == [
+        ("02", "2", "changed", "title,skills", "Git|dbt", "SQL"),
+        ("02", "3", "removed", None, None, "R"),
+        ("02", "4", "added", None, None, None),
+        ("03.csv", "1", "removed", None, None, "R|SQL"),
+        ("03.csv", "2", "removed", None, None, "Git|R|dbt"),
+        ("03.csv", "4", "removed", None, None, None),
+    ]
 
 
 def test_a_saved_run_log_is_restored_once(spark, tmp_path):

@@ -6,13 +6,18 @@ import pytest
 
 from jobtide import schemas
 from jobtide.config import SKILLS
+from jobtide.functions.skills import DictionaryError
 from jobtide.operators.searches import SearchPlan
 from jobtide.plans.export import exported_postings, exported_skill_counts
 from jobtide.plans.ingest import ingest_landing, preview_landing
+from jobtide.plans.maintenance import remove_postings
 from jobtide.plans.recovery import replay_archive
 from jobtide.plans.refresh import refresh
+from jobtide.plans.rollback import withdraw_run
 from jobtide.plans.run_log import RunLog
 from jobtide.plans.validate import ValidationError, validation_history
+from jobtide.queries import ingest as queries
+from jobtide.reports.fetching import missed_by_page
 from jobtide.sources.store import Store
 from jobtide.streaming.ingest import ingest_stream
 from tests.support import (
@@ -76,6 +81,81 @@ def test_runs_are_logged_and_rejects_kept(loaded):
     ]
 
 
+def test_each_search_is_logged(loaded):
+    assert [row[1:] for row in tuples(loaded.search_log()) if row[0] == day(0)] == [
+        (BUSINESS, "Delhi", True, None, False, 0, 0, 0, 0, 0),
+        (BUSINESS, "Pune", False, 1, False, 1, 1, 0, 1, 0),
+        (DATA, "Delhi", False, 2, False, 1, 2, 1, 1, 0),
+        (DATA, "Pune", False, 101, True, 2, 4, 2, 1, 1),
+    ]
+
+
+@pytest.mark.parametrize("ingest", [ingest_landing, ingest_stream])
+def test_late_pages_and_unusable_lines_are_kept_once(spark, plan, tmp_path, ingest):
+    store, landing = Store.create(spark, tmp_path / "store"), tmp_path / "landing"
+    ingest(store, land(landing, FIRST_RUN[:2]), plan)
+    logged = tuples(store.run_log())
+    # These lines are damaged on purpose for the test.
+    (landing / "damaged.jsonl").write_text('{"pulled_at": "2025-01\n{"page": 1}\n')
+    for delivery in (FIRST_RUN, FIRST_RUN[2:]):
+        ingest(store, land(landing, delivery), plan)
+        missed = missed_by_page(store.late_pages(), store.postings())
+        assert tuples(missed, "page", "good", "result_count", "missed_postings") == [(1, True, 2, 0), (2, True, 2, 1)]
+        set_aside = tuples(store.quarantine().where("file_name like '%/damaged.jsonl'"), "reason", "payload")
+        assert set_aside == [("no_run", '{"page":1}'), ("unreadable_line", '{"pulled_at": "2025-01')]
+    assert tuples(store.run_log()) == logged
+
+
+@pytest.mark.parametrize("job", [ingest_landing, preview_landing, ingest_stream])
+def test_a_bad_pattern_fails_before_any_write(spark, plan, tmp_path, job):
+    store, landing = Store.create(spark, tmp_path / "store"), land(tmp_path / "landing", FIRST_RUN)
+    before = file_states(tmp_path)
+    with pytest.raises(DictionaryError, match="Cobol"):
+        job(store, landing, plan, {"SQL": "SQL", "Cobol": "(unclosed"})
+    assert file_states(tmp_path) == before
+
+
+def test_withdrawing_a_run_equals_never_loading_it(spark, plan, tmp_path):
+    store, clean = Store.create(spark, tmp_path / "store"), Store.create(spark, tmp_path / "clean")
+    for delivery in (FIRST_RUN, SECOND_RUN):
+        ingest_landing(store, land(tmp_path / "landing", delivery), plan)
+    ingest_landing(clean, land(tmp_path / "other", SECOND_RUN), plan)
+
+    assert withdraw_run(store, day(0))
+    assert contents(store) == contents(clean) and store.archive.runs() == [day(7)]
+    before = file_states(store.root)
+    assert not withdraw_run(store, day(0)) and file_states(store.root) == before
+
+
+def test_published_names_follow_finished_changes_only(spark, plan, tmp_path):
+    root, landing = Store.create(spark, tmp_path / "store").root, land(tmp_path / "landing", SECOND_RUN)
+    names = Store.open(spark, root).publish_views("followed_")
+
+    def seen():
+        return [tuples(spark.newSession().table(name), "posting_id") for name in names]
+
+    with pytest.raises(Stopped):
+        ingest_landing(stop_before_writing(Store.open(spark, root), "run_log"), landing, plan)
+    assert seen() == [[], []]
+    ingest_landing(Store.open(spark, root), landing, plan)
+    assert seen() == [[("1",), ("4",)]] * 2
+    remove_postings(Store.open(spark, root), frame(spark, "posting_removals", [{"posting_id": "1"}]))
+    assert seen() == [[("4",)]] * 2
+    assert spark.newSession().table(names[0]).columns == schemas.POSTING_COLUMNS
+
+
+def test_a_dry_run_lets_no_logged_run_claim_a_removed_id(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        search_pages=[page([record(1)]), page([record(1)], run=7)],
+        search_titles=[{"title_bucket": DATA, "title_ord": 0}],
+        search_cities=[{"city_query": "Delhi", "city_ord": 0}],
+        run_log=[{"run_timestamp": day(0)}],
+    )
+    assert tuples(queries.run_metrics(spark, folder)) == [(day(7), 1, 1, 1, 0, 0, 1, 0)]
+    assert tuples(queries.search_log(spark, folder), "pulled_at", "new_inserts", "duplicates") == [(day(7), 1, 0)]
+
+
 def test_tables_are_readable_in_sql(spark, loaded):
     loaded.register_views()
     assert spark.sql("SELECT count(*) FROM postings JOIN posting_skills USING (posting_id)").first()[0] == 4
@@ -136,7 +216,8 @@ def test_the_store_can_be_rebuilt_from_its_archive(spark, loaded, tmp_path):
     rebuilt = Store.create(spark, tmp_path)
     assert replay_archive(rebuilt, loaded.archive, SKILLS) == [day(0), day(7)]
     assert replay_archive(rebuilt, loaded.archive, SKILLS) == []
-    assert contents(rebuilt) == contents(loaded)
+    # The archive holds searches, not the pages that they landed in.
+    assert contents(rebuilt) == contents(loaded) | {"seen_pages": []}
 
 
 def test_a_late_run_is_accepted_but_stored_rows_win(spark, plan, tmp_path):

@@ -5,19 +5,38 @@ import re
 import pytest
 
 from jobtide.config import SKILLS
-from jobtide.operators.dedup import RESULT_ORDER, unseen_postings
-from jobtide.operators.records import valid_results
-from jobtide.operators.tagging import match_tags
+from jobtide.operators.dedup import RESULT_ORDER, winning_rows
+from jobtide.operators.records import sightings_in
+from jobtide.operators.runs import is_among
+from jobtide.operators.tagging import absent_tags, match_tags
 from jobtide.queries import ingest, market, results, store
 from jobtide.reports.coverage import shared_postings
+from jobtide.sources.store import Store
 from jobtide.sources.tables import read_table, read_tables
-from tests.support import physical_plan
+from jobtide.workspace import materialize
+from tests.support import day, physical_plan, tuples
 
 
 def scanned_columns(rows):
     return [re.findall(r"(\w+):", schema) for schema in re.findall(r"ReadSchema: (.*)", physical_plan(rows))]
 
 
+def shuffles(node):
+    """The columns and number of rows of each shuffle in a physical plan that has run."""
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+        return shuffles(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+    below = [one for place in range(node.children().size()) for one in shuffles(node.children().apply(place))]
+    if name == "Exchange":
+        below.append((node.schema().simpleString(), node.metrics().apply("shuffleRecordsWritten").value()))
+    return below
+
+
+def shuffles_of(rows):
+    rows.collect()
+    return shuffles(rows._jdf.queryExecution().executedPlan())
+
+
 def test_reports_read_only_the_columns_they_use(spark, sample_dir):
     counts = market.skill_counts(spark, sample_dir)
     assert scanned_columns(counts) == [["posting_id", "title_bucket"], ["posting_id", "skill"]]
@@ -25,12 +44,32 @@ def test_reports_read_only_the_columns_they_use(spark, sample_dir):
     assert "description" not in scanned_columns(store.postings_flat(spark, sample_dir))[0]
 
 
-def test_history_is_read_by_id_alone_and_copies_are_merged_before_the_shuffle(spark, sample_dir, many_tasks):
+def test_a_small_batch_shuffles_neither_history_nor_texts(spark, sample_dir, many_tasks, tmp_path):
+    raw, stored = read_tables(spark, sample_dir, "raw_results", "postings")
+    batch = materialize(raw.orderBy("result_id").limit(40))
+    outline = materialize(sightings_in(batch).select("posting_id", *RESULT_ORDER))
+    winners = winning_rows(batch, outline, stored, RESULT_ORDER)
+    assert scanned_columns(winners) == [["posting_id"]] and "partial_min_by" in physical_plan(winners)
+    moved = shuffles_of(winners)
+    assert moved and all(rows <= 40 and not re.search("payload|description", columns) for columns, rows in moved)
+
+    added = materialize(stored.orderBy("posting_id").limit(10))
+    orphans = Store.create(spark, tmp_path, sample_dir).possible_orphans(added)
+    assert max(rows for _, rows in shuffles_of(absent_tags(match_tags(added, SKILLS), orphans))) <= 10 * len(SKILLS)
+
+
+def test_a_batch_too_large_to_broadcast_has_the_same_winners(spark, sample_dir, many_tasks, monkeypatch):
     raw, stored = read_tables(spark, sample_dir, "raw_results", "postings")
-    unseen = unseen_postings(valid_results(raw), stored, RESULT_ORDER)
-    plan = physical_plan(unseen)
-    assert scanned_columns(unseen)[1] == ["posting_id"]
-    assert "partial_min_by" in plan and len(re.findall(r"\) Exchange", plan)) == 2
+    outline = materialize(sightings_in(raw).select("posting_id", *RESULT_ORDER))
+    expected = tuples(winning_rows(raw, outline, stored, RESULT_ORDER))
+    monkeypatch.setattr("jobtide.operators.bounded.BROADCAST_ROWS", 5)
+    winners = winning_rows(raw, outline, stored, RESULT_ORDER)
+    assert "Broadcast" not in physical_plan(winners) and tuples(winners) == expected
+
+
+def test_a_filter_on_runs_reaches_the_scan(spark, sample_dir):
+    pages = read_table(spark, sample_dir, "search_pages").where(is_among("pulled_at", [day(0), day(7)]))
+    assert "PushedFilters: [In(pulled_at" in physical_plan(pages)
 
 
 @pytest.mark.parametrize("query", [ingest.pagination_audit, results.posting_lifetimes, store.snippet_truncation])

@@ -1,5 +1,6 @@
 """Streaming jobs under late, repeated and replayed input. Each delivery is a fresh start from disk."""
 
+import uuid
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -129,3 +130,33 @@ def test_removal_alerts_do_not_depend_on_which_side_comes_first(deliver, job):
     job(RemovalAlerts).follow(deliver("raw_results", *seen[1:]), deliver("posting_removals", request(1)))
     job(RemovalAlerts).follow(deliver("raw_results"), deliver("posting_removals", request(2)))
     assert tuples(job(RemovalAlerts).rows(), "request_id", "result_id") == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
+def rows_shuffled_by(spark, step):
+    """The rows that the stages of `step` wrote to shuffles, by Spark's own record of its stages."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage():
+        spark.sparkContext.setJobGroup(group := uuid.uuid4().hex, "marks a stage number")
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        return tracker.getJobInfo(tracker.getJobIdsForGroup(group)[0]).stageIds[0]
+
+    first = next_stage()
+    step()
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in range(first, next_stage()))
+
+
+@pytest.mark.parametrize("kind", [LiveSkillCounts, SalaryAlerts, RemovalAlerts])
+def test_a_small_batch_does_not_shuffle_the_history(spark, deliver, job, many_tasks, kind):
+    history = range(1, 5_001)
+    stored = frame(spark, "postings", [posting(number, pay=1) for number in history])
+
+    def follow(numbers):
+        requests = [{"request_id": n, "posting_id": str(n % 5_000), "requested_at": day(-1)} for n in numbers]
+        other = {LiveSkillCounts: SKILLS, SalaryAlerts: stored, RemovalAlerts: deliver("posting_removals", *requests)}
+        job(kind).follow(deliver("raw_results", *[result(n, record(n % 5_000, "SQL")) for n in numbers]), other[kind])
+
+    follow(history)
+    assert 0 < rows_shuffled_by(spark, lambda: follow(range(5_001, 5_006))) < len(history) / 10
