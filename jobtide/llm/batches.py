@@ -1,6 +1,8 @@
 """Running NumPy over Arrow batches inside tasks, a bounded amount of text at a time."""
 
 import io
+import os
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -11,8 +13,9 @@ import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from jobtide.session import is_local
 from jobtide.sources import files
-from jobtide.workspace import JobFolder
+from jobtide.workspace import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -25,12 +28,16 @@ def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: st
 
 @cache
 def ship_package(context: SparkContext) -> None:
-    """Send the library's sources to the executors through the shared folder, once."""
-    spark, package, archive = SparkSession.active(), Path(__file__).parent.parent, io.BytesIO()
+    """Let tasks import the library: in place in a local session, else as an archive in the shared folder."""
+    spark, package, archive = SparkSession.active(), Path(__file__).resolve().parent.parent, io.BytesIO()
+    if is_local(spark):
+        paths = [str(package.parent), context.environment.get("PYTHONPATH")]
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
+        return
     with zipfile.ZipFile(archive, "w") as sources:
         for source in package.rglob("*.py"):
             sources.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    system, path = files.resolve(spark, JobFolder(spark, "code").path(f"{package.name}-sources.zip"))
+    system, path = files.resolve(spark, f"{shared_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip")
     stream = system.create(path, False)
     try:
         stream.write(archive.getvalue())

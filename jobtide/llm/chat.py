@@ -96,14 +96,17 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     state = F.when(F.col("tie") > 0, role).otherwise(F.col("state"))
     trained = role.isin(*template.trained_roles)
     header = F.concat(F.lit(template.turn_start), template.escape(role, in_role=True), F.lit(template.role_end))
-    parts = [
-        (header, F.lit(False)),
-        (template.escape(F.col("text")), trained),
-        (F.lit(template.turn_end), trained & F.lit(template.train_turn_end)),
-    ]
-    segments = [F.struct(F.lit(n).alias("part"), text.alias("text"), loss.alias("loss")) for n, (text, loss) in enumerate(parts)]
+    segments = F.array(
+        _segment(HEADER, header, F.lit(False)),
+        _segment(BODY, template.escape(F.col("text")), trained),
+        _segment(FOOTER, F.lit(template.turn_end), trained & F.lit(template.train_turn_end)),
+    )
     violation = template.violation(state, role, position == F.col("total") - 1)
-    return placed.select("conv_id", position.alias("position"), F.inline(F.array(*segments)), violation.alias("violation"))
+    return placed.select("conv_id", position.alias("position"), F.inline(segments), violation.alias("violation"))
+
+
+def _segment(part: int, text: Column, loss: Column) -> Column:
+    return F.struct(F.lit(part).alias("part"), text.alias("text"), loss.alias("loss"))
 
 
 def _slots(rows: DataFrame) -> DataFrame:

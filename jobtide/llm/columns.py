@@ -26,7 +26,7 @@ def document_key() -> Column:
     )
 
 
-def merged_spans(starts: Column, ends: Column) -> Column:
+def merged_spans(starts: str, ends: str) -> Column:
     """The union of half-open spans, as an ordered array of maximal `start` and `end` pairs.
 
     With both sides sorted on their own, there is a gap wherever an end lies before the next start.

@@ -64,10 +64,10 @@ def contamination(
         joined = {name: F.coalesce(F.concat(name, F.flatten(F.col("more")[name])), name) for name in _FINDINGS}
         found = found.join(more, "key", "left").withColumns(joined)
 
-    hit = F.col("n_hit")
+    hit, items = F.col("n_hit"), F.sort_array(F.array_distinct(F.array_compact("items"))).alias("items")
     return (
-        found.select("key", "key.doc_id", "n_words", merged_spans(F.col("starts"), F.col("ends")).alias("spans"), "items")
-        .withColumns({"n_hit": covered_length("spans"), "items": F.sort_array(F.array_distinct(F.array_compact("items")))})
+        found.select("key", "key.doc_id", "n_words", merged_spans("starts", "ends").alias("spans"), items)
+        .withColumn("n_hit", covered_length("spans"))
         .withColumn("contaminated", (hit > 0) & (one_hit_in * hit >= F.col("n_words")))
     )
 

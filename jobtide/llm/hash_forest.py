@@ -22,6 +22,7 @@ from jobtide.llm.batches import flat_bytes, ranges, ship_package
 
 HASH_BITS = 64
 TREES = 128
+RECALL = 0.95
 SHARD_ROWS = 32_768
 QUERIES_PER_BLOCK = 8_192
 _QUERIES_AT_ONCE = 64
@@ -49,7 +50,7 @@ class HashForest:
         grouped = _usable(vectors).withColumn("shard", shard).groupBy("dimensions", "shard")
         return cls(grouped.applyInArrow(lambda rows: _grow(rows, trees, seed), _TREE_ROWS), shards, seed)
 
-    def search(self, queries: DataFrame, k: int, recall: float = 0.95) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, recall: float = RECALL) -> DataFrame:
         """The `k` nearest found for each query: `query_id`, `rank` from 1, `vec_id` and the exact `score`.
 
         Ascending stops once a vector as near as the k-th would have been met with the probability
@@ -60,7 +61,7 @@ class HashForest:
         """
         context = queries.sparkSession.sparkContext
         ship_package(context)
-        blocks = max(math.ceil(queries.count() / QUERIES_PER_BLOCK), math.ceil(context.defaultParallelism / self.shards))
+        blocks = math.ceil(max(queries.count() / QUERIES_PER_BLOCK, context.defaultParallelism / self.shards))
         asked = _usable(queries).select(
             "*",
             F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int").alias("block"),
@@ -79,6 +80,12 @@ class HashForest:
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
+    def measure_recall(self, queries: DataFrame, k: int, recall: float = RECALL) -> float | None:
+        """The share of the true `k` nearest that `search` finds, against a search that scores every vector."""
+        found = self.search(queries, k, recall).select("query_id", "vec_id", F.lit(1).alias("found"))
+        exact = self.search(queries, k, recall=1).join(found, ["query_id", "vec_id"], "left")
+        return exact.agg(F.avg(F.coalesce("found", F.lit(0)))).first()[0]
+
 
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))

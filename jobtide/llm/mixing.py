@@ -96,7 +96,7 @@ def _targets(sources: DataFrame, weight: Column, max_repeats: int) -> DataFrame:
     by_weight = materialize(with_running_total(spare, [], order, F.col("weight")))
     levels = F.when(F.col("weight") > 0, F.try_divide("spare", F.col("total") - F.col("before")))
     level = by_weight.agg(F.max(levels)).first()[0] or 0.0
-    return by_weight.select("origin", "source_size", F.least(cap.cast("double"), level * F.col("weight")).alias("target"))
+    return by_weight.select("origin", "source_size", F.least(cap, level * F.col("weight")).alias("target"))
 
 
 def _rounded_up(fractional: DataFrame, levels: int, seed: int) -> DataFrame:
@@ -130,4 +130,5 @@ def _transfer(level: int, state: Column, entrant: Column) -> Column:
         full, empty = (F.struct(unit.alias("held"), won.alias("won")) for unit, won in (filled, emptied))
         return F.when(mass >= taker["words"], full).otherwise(empty)
 
-    return F.when(draw * (most - least) < held["mass"] - least, towards(held, entrant)).otherwise(towards(entrant, held))
+    held_takes = draw * (most - least) < held["mass"] - least
+    return F.when(held_takes, towards(held, entrant)).otherwise(towards(entrant, held))

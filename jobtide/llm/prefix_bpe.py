@@ -17,12 +17,16 @@ from tokenizers import Tokenizer
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 CACHED_MERGES = 1 << 16
+SHARED_CHARS = 64
 
 # A state is the prefix's token count; the kind of character that would continue its last piece; for
 # the latest bytes of that piece, the last token and the count while the piece is still open; and, if
 # the prefix may end inside a contraction, its text so far with the count before it.
 State = tuple[int, str | None, tuple[tuple[str, int], ...], tuple[str, int] | None]
-_START: State = (0, None, (), None)
+# A prefix is its state, and what an accent that follows would need: the state before the character
+# that it would join, where that character starts, and the normalized text from there on.
+Prefix = tuple[State, State, int, str]
+_EMPTY: Prefix = ((0, None, (), None), (0, None, (), None), 0, "")
 
 
 class PrefixCounter:
@@ -48,32 +52,35 @@ class PrefixCounter:
         Words are taken in sorted order, and start from the states of the prefix shared with the last.
         """
         words = distinct.to_numpy(zero_copy_only=False).tolist()
-        found, states, steps, previous = {}, [_START], array("i"), ""
+        found, prefixes, steps, previous = {}, [_EMPTY], array("i"), ""
         for word in sorted(words):
             shared = len(commonprefix((previous, word)))
-            del states[shared + 1 :], steps[shared:]
+            del prefixes[shared + 1 :], steps[shared:]
+            prefix = prefixes[-1]
             for end in range(shared + 1, len(word) + 1):
-                state = self._state_at(word, end, states)
-                steps.append(state[0] - states[-1][0])
-                states.append(state)
-            found[word], previous = steps.tobytes(), word
+                before, prefix = prefix[0][0], self._longer(prefix, word, end, steps)
+                steps.append(prefix[0][0] - before)
+                if end <= SHARED_CHARS:
+                    prefixes.append(prefix)
+            found[word], previous = steps.tobytes(), word[:SHARED_CHARS]
         return pa.array([found[word] for word in words], pa.binary())
 
-    def _state_at(self, word: str, end: int, states: list[State]) -> State:
-        """The state of `word[:end]`, from the `states` of all shorter prefixes."""
+    def _longer(self, prefix: Prefix, word: str, end: int, steps: array) -> Prefix:
+        """The prefix `word[:end]`, from the one before it and the `steps` that led there."""
+        state, base, start, normal = prefix
         if word.endswith(self._specials, 0, end):
             length = max(len(special) for special in self._specials if word.endswith(special, 0, end))
-            return states[end - length][0] + 1, None, (), None
-        start = end - 1
-        normal, combines = self._normal_form(word[start])
+            state = (state[0] - sum(steps[end - length :]) + 1, None, (), None)
+            return state, state, end, ""
+        added, combines = self._normal_form(word[end - 1])
         if combines:
-            while start and self._normal_form(word[start])[1] and not word.endswith(self._specials, 0, start):
-                start -= 1
-            normal = self._normalize(word[start:end])
-        state = states[start]
-        for char in normal:
+            shorter, normal = normal, self._normalize(word[start:end])
+            state, added = (state, normal[len(shorter) :]) if normal.startswith(shorter) else (base, normal)
+        else:
+            base, start, normal = state, end - 1, added
+        for char in added:
             state = self._append(state, char)
-        return state
+        return state, base, start, normal
 
     def _append(self, state: State, char: str) -> State:
         """The state after one more character of normalized text."""

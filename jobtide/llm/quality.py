@@ -59,7 +59,11 @@ class QualityClassifier:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, ratings: DataFrame, max_examples: int = MAX_EXAMPLES, max_bytes: int = MAX_EXAMPLE_BYTES
+        cls,
+        documents: DataFrame,
+        ratings: DataFrame,
+        max_examples: int = MAX_EXAMPLES,
+        max_bytes: int = MAX_EXAMPLE_BYTES,
     ) -> "QualityClassifier":
         """Learn from the documents that have an integer `grade` in `ratings`, by `doc_id`.
 
@@ -87,7 +91,9 @@ class QualityClassifier:
         features, offsets = flat_bytes(examples["features"].combine_chunks())
         return cls(OrdinalModel.fit(features.view(np.uint32), offsets // 4, examples["grade"].to_numpy()))
 
-    def grade(self, documents: DataFrame, min_grade: int = CLEAN, min_probability: float = MIN_PROBABILITY) -> DataFrame:
+    def grade(
+        self, documents: DataFrame, min_grade: int = CLEAN, min_probability: float = MIN_PROBABILITY
+    ) -> DataFrame:
         """Per row: `doc_id`, `score`, `expected_grade`, `tail_probability` of `min_grade` or better, and `keep`.
 
         A row is kept if that is at least `min_probability`. A text that is null or has no words has
@@ -99,7 +105,9 @@ class QualityClassifier:
         graded = texts.select("doc_id", self._assessment(documents.sparkSession, min_grade).alias("assessment"))
         return graded.select("doc_id", "assessment.*", _keeps(F.col("assessment"), min_probability).alias("keep"))
 
-    def select(self, documents: DataFrame, min_grade: int = CLEAN, min_probability: float = MIN_PROBABILITY) -> DataFrame:
+    def select(
+        self, documents: DataFrame, min_grade: int = CLEAN, min_probability: float = MIN_PROBABILITY
+    ) -> DataFrame:
         """The rows that `grade` keeps, with all their columns. Nothing is shuffled."""
         return documents.where(_keeps(self._assessment(documents.sparkSession, min_grade), min_probability))
 
@@ -175,7 +183,8 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     entries.append(_entries(rows, reached.astype(np.uint64), kind=1))
 
     merged = np.sort(np.concatenate(entries))
-    return merged.astype(np.uint32), np.searchsorted(merged, np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(32))
+    row_starts = np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(32)
+    return merged.astype(np.uint32), np.searchsorted(merged, row_starts)
 
 
 def _entries(rows: np.ndarray, values: np.ndarray, kind: int) -> np.ndarray:

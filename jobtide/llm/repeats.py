@@ -35,9 +35,12 @@ from jobtide.workspace import JobFolder, releasing_shuffles
 MIN_BYTES = 400
 BUCKET_STRETCHES = 1_024
 SLICE_BYTES = 1 << 19
+_RESULT = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_stretches: int = BUCKET_STRETCHES) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_stretches: int = BUCKET_STRETCHES
+) -> DataFrame:
     """Remove each UTF-8 byte that lies in a string of `min_bytes` which also starts somewhere else.
 
     The other place may be in the same text and may overlap, but no string crosses texts. All
@@ -56,7 +59,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_stre
         found = _repeated_spans(texts, min_bytes, bucket_stretches, BUCKETINGS, scratch)
         spans = JobFolder(spark, "repeats").stage("spans", found)
     marked = texts.join(spans, "id", "left").select("id.doc_id", "text", F.coalesce("spans", F.array()).alias("spans"))
-    return map_batches(marked, _cut_out, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
+    return map_batches(marked, _cut_out, _RESULT)
 
 
 def _repeated_spans(
@@ -93,10 +96,11 @@ def _repeated_spans(
             inner = inner.union(finer)
         places = crowded.select(F.col("id").alias("origin"), F.col("start").alias("base"), content.alias("id"))
         placed = join_skewed(places, inner, ["id"], ["origin", "base"]).select("origin", "base", F.inline("spans"))
-        found = found.union(scratch.stage(f"crowded-{level}", placed.selectExpr("origin", "base + start as start", "base + end as end")))
+        shifted = placed.selectExpr("origin as id", "base + start as start", "base + end as end")
+        found = found.union(scratch.stage(f"crowded-{level}", shifted))
 
     gathered = found.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return gathered.withColumn("spans", merged_spans(F.col("spans.start"), F.col("spans.end")))
+    return gathered.withColumn("spans", merged_spans("spans.start", "spans.end"))
 
 
 def _stretches(bucketing: Bucketing, length: int, batches: Batches) -> Batches:

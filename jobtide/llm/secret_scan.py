@@ -37,7 +37,10 @@ _KIND_ORDER = {kind: place for place, kind in enumerate([*SECRETS, UNDECODED])}
 _URL_ESCAPE = r"%[0-9A-Fa-f]{2}"
 _CODE_POINT = r"(?:\\u|%u)[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#[xX][0-9A-Fa-f]{1,5};|&#[0-9]{1,6};"
 # Full-width and invisible characters, and the three bytes that they have inside a decoded layer.
-_DISGUISE = "[！-～​-‍⁠﻿]|[\xe2\xef][\x80-\xbf]{2}"
+_DISGUISE = (
+    "[\N{FULLWIDTH EXCLAMATION MARK}-\N{FULLWIDTH TILDE}\N{ZERO WIDTH SPACE}-\N{ZERO WIDTH JOINER}"
+    "\N{WORD JOINER}\N{ZERO WIDTH NO-BREAK SPACE}]|[\xe2\xef][\x80-\xbf]{2}"
+)
 _UTF16 = r"(?:[ -~]\x00){16,}"
 _BASE64 = r"(?:[A-Za-z0-9+/_-]{60,}\r?\n)+[A-Za-z0-9+/_-]*|[A-Za-z0-9+/_-]{16,}"
 # The first bytes of each compressed format.

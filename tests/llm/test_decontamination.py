@@ -52,7 +52,8 @@ def test_the_search_finds_every_occurrence(length, size, symbols, seed):
 @pytest.mark.parametrize("part_bytes", [1 << 20, 700])
 def test_odd_documents_and_items_in_one_part_or_several(spark, part_bytes):
     long_item, short = prose(20, 40), "Alpha beta, GAMMA"
-    items = [(9, long_item), (10, long_item), (10, long_item), (2, short), (2, "one"), (3, None), (4, "?!"), (None, prose(6, 120))]
+    items = [(9, long_item), (10, long_item), (10, long_item), (2, short), (2, "one")]
+    items += [(3, None), (4, "?!"), (None, prose(6, 120))]
     rows = [
         *odd_documents(),
         (20, prose(21, 300) + " " + long_item.replace(" ", " -- ")),

@@ -42,6 +42,14 @@ def test_recall_on_clusters_of_unequal_lengths(spark, shard_rows):
     assert recall_of(found.collect(), matrix, k=10) >= 0.95
 
 
+def test_a_search_that_stops_early_measures_what_it_misses(spark):
+    matrix = np.random.default_rng(2).normal(size=(2_000, 16))
+    table = vectors(spark, list(enumerate(matrix.tolist())))
+    forest, asked = HashForest.build(table), table.where("vec_id % 20 = 0")
+    expected = recall_of(forest.search(asked, k=10, recall=0.2).collect(), matrix, k=10)
+    assert 0.2 < expected < 0.8 and forest.measure_recall(asked, k=10, recall=0.2) == pytest.approx(expected)
+
+
 def test_ties_go_to_the_smaller_id_across_shards(spark, many_tasks):
     table = vectors(spark, [(n, [1.0, 2.0]) for n in range(200)])
     found = HashForest.build(table, shard_rows=50).search(table.where("vec_id = 1"), k=3)

@@ -14,7 +14,7 @@ def targets_by_resharing(sizes: Counter) -> dict:
     weights, capped = {name: place % 3 + 1 for place, name in enumerate(names)}, {}
     while True:
         level = Fraction(sizes.total() - sum(capped.values()), sum(weights[n] for n in names if n not in capped))
-        over = {name: 3 * sizes[name] for name in names if name not in capped and level * weights[name] > 3 * sizes[name]}
+        over = {n: 3 * sizes[n] for n in names if n not in capped and level * weights[n] > 3 * sizes[n]}
         if not over:
             return {name: float(capped.get(name, level * weights[name])) for name in names}
         capped |= over

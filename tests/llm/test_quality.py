@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from jobtide.llm import queries
 from jobtide.llm.batches import offsets_of
@@ -78,7 +79,8 @@ def test_no_documents_give_no_rows(spark):
 
 def test_held_out_documents_of_the_sample(spark, sample_dir):
     folder = str(Path(sample_dir).with_name("sf0.1"))
-    table, rated = queries.corpus_table(spark, folder, "documents"), graded_labels(queries.corpus_table(spark, folder, "labels"))
+    table = queries.corpus_table(spark, folder, "documents")
+    rated = graded_labels(queries.corpus_table(spark, folder, "labels"))
     graded = QualityClassifier.fit(table, rated.where("doc_id % 4 > 0")).grade(table.where("doc_id % 4 = 0"))
-    kept = dict(graded.join(rated, "doc_id").selectExpr("grade", "int(keep) as keep").groupBy("grade").avg("keep").collect())
+    kept = dict(graded.join(rated, "doc_id").groupBy("grade").agg(F.expr("avg(int(keep))")).collect())
     assert kept[CLEAN] >= 0.98 and kept[TOXIC] <= 0.1 and kept[JUNK] <= 0.02

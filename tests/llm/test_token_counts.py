@@ -38,6 +38,12 @@ def test_the_dynamic_program_equals_encoding_every_prefix(words):
         assert [0, *np.frombuffer(steps, np.int32).cumsum()] == every_prefix(word)
 
 
+def test_very_long_words_and_piles_of_accents():
+    words = ["ab" * 30_000, "ab" * 40 + "c", "e" + COMBINING[0] * 2_000]
+    totals = [np.frombuffer(steps, np.int32).sum() for steps in COUNTER.steps(pa.array(words)).to_pylist()]
+    assert totals == list(map(count, words))
+
+
 def test_a_vocabulary_of_another_kind_is_refused():
     with pytest.raises(ValueError, match="word ends"):
         PrefixCounter(VOCABULARY.with_name(queries.ID_VOCABULARY).read_text())

@@ -19,6 +19,7 @@ from tests.llm.support import documents, odd_documents
 VOCABULARY = Path(os.environ["TOKENIZER_DIR"], queries.ID_VOCABULARY)
 LIBRARY = Tokenizer.from_file(str(VOCABULARY))
 ENCODER = Encoder(VOCABULARY.read_text())
+PHRASES = st.lists(st.sampled_from([0, 1, 2, 70_000]), min_size=1)
 PIECES = [*"ab Z9.,'|<>\n\t\r\x1c\x85\xa0　é漢😀\0", "  ", "'s", "'re", " the", "<|endoftext|>", "x" * 30]
 
 
@@ -37,7 +38,7 @@ def test_other_vocabularies_are_encoded_text_by_text():
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.tuples(st.lists(st.sampled_from([0, 1, 2, 70_000]), min_size=1), st.integers(1, 30)), min_size=1), st.data())
+@given(st.lists(st.tuples(PHRASES, st.integers(1, 30)), min_size=1), st.data())
 def test_any_range_decodes_from_the_stored_grammar(runs, data):
     ids = np.array([symbol for phrase, times in runs for symbol in phrase * times])
     start = data.draw(st.integers(0, len(ids) - 1))
