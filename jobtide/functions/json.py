@@ -32,7 +32,7 @@ def parse_json(text: Column | str, schema: str) -> Column:
         fits = parsed["unfit"].isNull() & (F.get(parsed["values"], 1)["_seal"] == _seal(text))
         return F.when(fits, parsed["values"][0]).otherwise(parse_variant(text, sealed))
 
-    return F.transform(F.array(attempt), settle)[0]
+    return _using(attempt, settle)
 
 
 def parse_variant(text: Column | str, schema: str = "variant", field: str | None = None) -> Column:
@@ -41,9 +41,15 @@ def parse_variant(text: Column | str, schema: str = "variant", field: str | None
     path = "$[0]" + (f".{field}" if field else "")
 
     def unwrap(parsed: Column) -> Column:
-        return F.when(F.try_variant_get(parsed, "$[1]", "string") == _seal(text), F.try_variant_get(parsed, path, schema))
+        is_whole = F.try_variant_get(parsed, "$[1]", "string") == _seal(text)
+        return F.when(is_whole, F.try_variant_get(parsed, path, schema))
 
-    return F.transform(F.array(F.try_parse_json(wrapped)), unwrap)[0]
+    return _using(F.try_parse_json(wrapped), unwrap)
+
+
+def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """`expression` of a costly `value`, which is computed once however often it is used."""
+    return F.transform(F.array(value), expression)[0]
 
 
 def _seal(text: Column | str) -> Column:
@@ -59,11 +65,14 @@ def keeping_numbers(text: Column, split: Callable[[Column], Column]) -> Column:
     opening, closing = F.concat(F.lit('"'), _seal(text), F.lit("<")), F.concat(F.lit(">"), _seal(text), F.lit('"'))
     quoted = F.regexp_replace(text, F.lit(_UP_TO_DECIMAL), F.concat(F.lit("$1"), opening, F.lit("$2"), closing))
 
+    def unquoted(part: Column) -> Column:
+        return F.replace(F.replace(part, opening), closing)
+
     def parts(is_quoted: Column) -> Column:
-        found = F.transform(F.array(F.when(is_quoted, quoted).otherwise(text)), split)[0]
-        return F.transform(found, lambda part: F.when(is_quoted, F.replace(F.replace(part, opening), closing)).otherwise(part))
+        found = _using(F.when(is_quoted, quoted).otherwise(text), split)
+        return F.transform(found, lambda part: F.when(is_quoted, unquoted(part)).otherwise(part))
 
-    return F.transform(F.array(text.rlike(_BEYOND_DOUBLE)), parts)[0]
+    return _using(text.rlike(_BEYOND_DOUBLE), parts)
 
 
 def json_fields(text: Column | str) -> Column:

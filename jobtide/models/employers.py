@@ -70,8 +70,9 @@ def shortenings(names: DataFrame) -> DataFrame:
         .selectExpr("name", "postings", "xxhash64(left(name, size)) as key")
     )
     short_names = names.selectExpr("xxhash64(name) as key", "name as other", "postings as other_postings")
-    sizes = F.sum("postings").alias("family_postings"), F.count_if(F.col("postings") > RARE_POSTINGS).alias("established")
-    families = starts.groupBy("key").agg(*sizes).join(short_names, "key")
+    established = F.count_if(F.col("postings") > RARE_POSTINGS).alias("established")
+    sizes = starts.groupBy("key").agg(F.sum("postings").alias("family_postings"), established)
+    families = sizes.join(short_names, "key")
     no_siblings = F.col("established") <= 1
     overshadows = no_siblings | F.expr("postings >= 2 * other_postings")
     dominates = overshadows & (F.col("postings") >= DOMINANT_SHARE * F.col("family_postings"))

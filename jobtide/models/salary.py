@@ -65,7 +65,8 @@ class SalaryModel:
         regression = pipeline.fit(labelled)
         for _ in range(REFITS):
             weight = 1 / F.greatest(F.abs(residual), F.lit(SMALL_ERROR))
-            regression = pipeline.fit(regression.transform(labelled).withColumn("weight", weight).select(labelled.columns))
+            reweighted = regression.transform(labelled).withColumn("weight", weight)
+            regression = pipeline.fit(reweighted.select(labelled.columns))
 
         scored = materialize(regression.transform(examples).select("posting_id", *GROUPS, "pay", "log_estimate"))
         # Rounded errors take few values, so their exact median needs a small table however large the group.

@@ -45,7 +45,7 @@ class ExportChanges(TableSet):
         pairs = materialize(pairs.join(self.read("compared"), "export_name", "left_anti"))
         if pairs.isEmpty():
             return
-        sides = pairs.selectExpr("export_name", "stack(2, export_name, true, earlier_name, false) as (source, is_later)")
+        sides = pairs.selectExpr("export_name", "stack(2, export_name, true, earlier_name, false) (source, is_later)")
         records = parse_csv_files(export_files, POSTINGS_EXPORT).withColumn("source", export)
         foreign = export_files.where(~has_header(POSTINGS_EXPORT)).select("file_name")
         with self.change() as change:

@@ -13,7 +13,7 @@ from jobtide.operators.tagging import with_joined_tags
 from jobtide.reports.demand import dashboard_cube, skill_counts
 from jobtide.sources.csv_files import read_csv, write_csv
 from jobtide.sources.store import Store
-from jobtide.workspace import materialize, replacing
+from jobtide.workspace import JobFolder, replacing
 
 POSTINGS_EXPORT = "postings_flat"
 SKILL_COUNTS_EXPORT = "skill_counts"

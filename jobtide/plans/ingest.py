@@ -89,7 +89,8 @@ def ingest_lines(
 def _unseen_pages(store: Store, responses: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     in_runs, identity = is_among("pulled_at", runs), F.struct(*PAGE_KEY, "response_hash").alias("identity")
     seen = store.read("seen_pages").where(in_runs).select(identity).distinct()
-    return responses.where(in_runs).select("*", identity).dropDuplicates(["identity"]).join(seen, "identity", "left_anti")
+    distinct = responses.where(in_runs).select("*", identity).dropDuplicates(["identity"])
+    return distinct.join(seen, "identity", "left_anti")
 
 
 def _keep_late(change: Change, late: DataFrame) -> None:

@@ -46,8 +46,9 @@ def withdraw_run(store: Store, run: datetime, dictionary: Dictionary = SKILLS, c
             added = change.append("postings", parse_results(heirs, currency=currency))
             inherited = store.read_adopted("posting_skills").join(ids, "posting_id")
             change.append("posting_skills", absent_tags(match_tags(added, dictionary), inherited))
-            _correct_log(store, change, "search_log", run, added.select(*SEARCH_KEY), "duplicates")
-            _correct_log(store, change, "run_log", run, added.selectExpr("pulled_at run_timestamp"), "skipped_duplicates")
+            searches, runs = added.select(*SEARCH_KEY), added.selectExpr("pulled_at as run_timestamp")
+            _correct_log(store, change, "search_log", run, searches, "duplicates")
+            _correct_log(store, change, "run_log", run, runs, "skipped_duplicates")
     store.archive.withdraw(run)
     return run in logged
 

@@ -41,7 +41,8 @@ def missed_by_page(pages: DataFrame, stored: DataFrame) -> DataFrame:
     Per page: whether it is `good`, its `result_count`, and as `missed_postings` the distinct ids of
     its valid records that `stored` lacks.
     """
-    page = F.struct(*PAGE_KEY, "landed_at", F.isnull("fault").alias("good"), F.expr("bigint(result_count) as result_count"))
+    outline = F.isnull("fault").alias("good"), F.col("result_count").cast("bigint").alias("result_count")
+    page = F.struct(*PAGE_KEY, "landed_at", *outline)
     payloads = payloads_of(F.struct("body", "result_count", "only_objects"))
     results = outline_pages(pages).select(page.alias("late"), F.explode_outer(payloads).alias("payload"))
     ids = materialize(parse_results(results, fields=()).select("late", "posting_id").distinct())

@@ -45,9 +45,11 @@ def completeness(postings: DataFrame) -> DataFrame:
     """For each run and optional column: its nulls, empty texts and distinct values."""
     # Adding zero turns -0.0 into 0.0, which would otherwise read as a different text.
     numbers = [(F.col(name) + 0.0).cast("string").alias(name) for name in OPTIONAL_NUMBERS]
+    # Long texts only have to be told apart, so their digests are shuffled in their place.
+    texts = [F.expr(f"if(octet_length({name}) < 64, {name}, sha2({name}, 256)) as {name}") for name in OPTIONAL_TEXTS]
     values = (
-        distinct_postings(postings)
-        .select("pulled_at", *OPTIONAL_TEXTS, *numbers)
+        distinct_postings(postings.select("posting_id", "pulled_at", *texts, *numbers))
+        .drop("posting_id")
         .unpivot("pulled_at", None, "column_name", "value")
         .groupBy("pulled_at", "column_name", "value")
         .agg(F.count("*").alias("copies"))

@@ -19,12 +19,13 @@ def publish(tables: TableSet, names: Sequence[str], prefix: str) -> None:
     types = {field.name: field.dataType.simpleString() for schema in schemas.values() for field in schema}
 
     def rows(name: str, present: Sequence[str], source: str) -> str:
-        values = [f"CAST({column if column in present else 'NULL'} AS {kind}) AS {column}" for column, kind in types.items()]
+        values = [f"CAST({field if field in present else 'NULL'} AS {kind}) {field}" for field, kind in types.items()]
         return f"SELECT '{name}' AS table_name, {', '.join(values)} {source}"
 
     parts = [rows("", (), "WHERE false")]
     for name, schema in schemas.items():
-        parts += [rows(name, schema.names, f"FROM parquet.`{path.replace('`', '``')}`") for path in _paths(tables, name)]
+        for path in _paths(tables, name):
+            parts.append(rows(name, schema.names, f"FROM parquet.`{path.replace('`', '``')}`"))
     # Unlike CREATE OR REPLACE, ALTER never leaves a moment without the view.
     verb = "ALTER" if tables.spark.catalog.tableExists(f"{prefix}current") else "CREATE"
     tables.spark.sql(f"{verb} VIEW {prefix}current AS {' UNION ALL '.join(parts)}")

@@ -31,4 +31,5 @@ def first_per_key(stream: DataFrame, key: str, order: Sequence[str], columns: Se
 
 def _new_groups(stream: DataFrame, keys: Sequence[str], *values: Column) -> DataFrame:
     is_new = (F.min("_stamp") == F.max("_stamp")).alias("_is_new")
-    return stream.withColumn("_stamp", batch_stamp()).groupBy(*keys).agg(is_new, *values).where("_is_new").drop("_is_new")
+    seen = stream.withColumn("_stamp", batch_stamp()).groupBy(*keys).agg(is_new, *values)
+    return seen.where("_is_new").drop("_is_new")

@@ -167,7 +167,8 @@ def _comparable(table: pa.Table) -> list[dict]:
     """Sorted by the exact columns. The formatting of the JSON text in `record` is free."""
     exact = [field.name for field in table.schema if not pa.types.is_floating(field.type) and field.name != "record"]
     rows = sorted(table.to_pylist(), key=lambda row: [(row[name] is not None, row[name]) for name in exact])
-    return [{**row, "record": json.loads(row["record"], parse_float=Decimal)} if "record" in row else row for row in rows]
+    exact_json = json.JSONDecoder(parse_float=Decimal).decode
+    return [{**row, "record": exact_json(row["record"])} if "record" in row else row for row in rows]
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

@@ -161,7 +161,10 @@ def test_late_pages(spark, data_dir):
                 stored.update(*map(ids, needed))
         logged |= {page["pulled_at"] for page in landed}
 
-    expected = [(*key(one), one["landed_at"], bool(one["content"]), len(one["results"]), len(ids(one) - stored)) for one in late]
+    expected = [
+        (*key(page), page["landed_at"], bool(page["content"]), len(page["results"]), len(ids(page) - stored))
+        for page in late
+    ]
     assert tuples(ingest.late_pages(spark, data_dir)) == sorted(expected)
 
 

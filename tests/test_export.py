@@ -72,7 +72,8 @@ def test_skill_counts_have_a_column_for_each_searched_title(spark, tmp_path):
 def test_skill_counts_read_back_only_under_their_own_roles(spark, tmp_path):
     store = store_with(spark, tmp_path, postings=[posting(1, title_bucket="nurse")], posting_skills=tags({1: ["SQL"]}))
     export.export_skill_counts(store, tmp_path, roles=["nurse", "cook"])
-    assert tuples(export.exported_skill_counts(spark, tmp_path, ["nurse", "cook"]), "nurse_count", "cook_count") == [(1, 0)]
+    counts = export.exported_skill_counts(spark, tmp_path, ["nurse", "cook"])
+    assert tuples(counts, "nurse_count", "cook_count") == [(1, 0)]
     with pytest.raises(Exception, match="header does not conform"):
         export.exported_skill_counts(spark, tmp_path).collect()
 
@@ -115,7 +116,7 @@ def test_damaged_records_and_foreign_files_are_quarantined_once(spark, tmp_path)
 
 def test_changes_between_exports_are_recorded_once(spark, tmp_path):
     def saved(name, *records):
-        lines = [f'{key},"{title}",,,,,INR,,,,2025-01-06T02:00:00Z,role,Pune,,{skills}' for key, title, skills in records]
+        lines = ['{},"{}",,,,,INR,,,,2025-01-06T02:00:00Z,role,Pune,,{}'.format(*one) for one in records]
         header = ",".join(schemas.column_names(schemas.POSTINGS_EXPORT))
         return {"file_name": name, "file_text": "".join(line + "\r\n" for line in [header, *lines])}
 

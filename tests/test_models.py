@@ -65,7 +65,7 @@ def test_postings_without_anything_to_learn_from_get_no_prediction(spark, empty_
 def test_a_placeholder_salary_in_a_third_of_the_postings_does_not_pull_the_estimates(spark, tmp_path):
     pay_of = {"Junior": 400_000, "Senior": 1_600_000}
     titles = list(pay_of) * 150
-    rows = [posting(n, 40 * (n < 30), pay_of[title] if n % 3 else 100_000, title=title) for n, title in enumerate(titles)]
+    rows = [posting(n, 40 * (n < 30), pay_of[title] if n % 3 else 1e5, title=title) for n, title in enumerate(titles)]
     found = estimate_salaries(frame(spark, "postings", rows), frame(spark, "posting_skills", []), str(tmp_path))
     for key, estimate in tuples(found, "posting_id", "estimated_pay"):
         assert estimate == pytest.approx(pay_of[titles[int(key)]], rel=0.1)
@@ -170,7 +170,7 @@ def test_planted_themes_are_found_and_followed(spark):
 
 
 def test_over_a_hundred_thousand_frequent_phrases_all_get_a_theme(spark):
-    words = F.transform(F.sequence(F.lit(0), F.lit(4_099)), lambda n: F.format_string("w%d_%d w%d_%d", "text", n, "text", n + 1))
+    words = F.expr("transform(sequence(1, 4100), n -> format_string('w%d_%d w%d_%d', text, n, text, n + 1))")
     copies = spark.range(75).selectExpr("string(id) as posting_id", "id % 25 as text", "'analyst' as title_bucket")
     assert discover_themes(materialize(copies.withColumn("phrases", words)), min_postings=3).count() == 102_500
 

@@ -71,7 +71,8 @@ def test_numbers_that_no_double_holds_keep_their_value(spark):
     lists = [*([one] for one in objects), [*numbers, '"1e400"', "null"]]
     rows = [page([], city=str(n), body=f'{{"results": [{", ".join(texts)}]}}') for n, texts in enumerate(lists)]
     archived = [results for _, results in tuples(resolve(spark, rows, "01234567"), "city_query", "results")]
-    scanned = [row[2] for row in tuples(page_results(frame(spark, "search_pages", rows)), "city_query", "pos", "record")]
+    results = page_results(frame(spark, "search_pages", rows))
+    scanned = [text for _, _, text in tuples(results, "city_query", "pos", "record")]
     exact = partial(json.loads, parse_float=Decimal)
     assert list(map(exact, chain(*archived))) == list(map(exact, scanned)) == list(map(exact, chain(*lists)))
 

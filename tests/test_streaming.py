@@ -145,7 +145,8 @@ def rows_shuffled_by(spark, step):
 
     first = next_stage()
     step()
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in range(first, next_stage()))
+    stages = map(context.statusStore().lastStageAttempt, range(first, next_stage()))
+    return sum(stage.shuffleWriteRecords() for stage in stages)
 
 
 @pytest.mark.parametrize("kind", [LiveSkillCounts, SalaryAlerts, RemovalAlerts])

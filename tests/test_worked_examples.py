@@ -45,7 +45,7 @@ def test_page_usage_at_fifty_and_fifty_one_matches(run):
 
 def test_calls_add_up_per_month(run):
     worker = {"combinations_queried": 10, "actual_api_calls": 19, "new_inserts": 38}
-    log = [logged(0, **worker), logged(0, **worker), logged(25.9, **worker), logged(26, **worker | {"actual_api_calls": 0})]
+    log = [logged(when, **worker) for when in (0, 0, 25.9)] + [logged(26, **worker | {"actual_api_calls": 0})]
     expected = [(date(2025, 1, 1), 2, 30, 57, 60, 2.0), (date(2025, 2, 1), 1, 10, 0, 20, None)]
     assert run("monthly_call_usage", run_log=log) == expected
 
@@ -129,7 +129,8 @@ def test_the_forecast_skips_unobserved_weeks_and_stops_at_one(run):
 def test_churn_and_survival_with_a_posting_that_returns(run):
     listed = [(0, "a"), (0, "b"), (0, "c"), (0, "d"), (7, "a"), (7, "a"), (7, "d"), (14, "a"), (14, "b"), (14, "e")]
     results = [result(number, record(key), when) for number, (when, key) in enumerate(listed)]
-    assert run("run_churn", raw_results=results) == [(day(0), 4, 4, 0, 0, 0), (day(7), 2, 0, 2, 0, 2), (day(14), 3, 1, 1, 1, 1)]
+    churn = [(day(0), 4, 4, 0, 0, 0), (day(7), 2, 0, 2, 0, 2), (day(14), 3, 1, 1, 1, 1)]
+    assert run("run_churn", raw_results=results) == churn
     assert run("listing_survival", raw_results=results) == [
         (DATA, 1, 5, 1, approx(0.8)),
         (DATA, 2, 3, 1, approx(8 / 15)),
@@ -157,13 +158,14 @@ def test_the_cube_counts_a_posting_once_however_many_tags_it_has(run):
 
 def test_a_repost_after_exactly_30_days_continues_its_chain(run):
     postings = [posting(10, company="A"), posting(9, company="A", title="ANALYST")]
-    postings += [posting(3, 30, company="A"), posting(4, 60.001, company="A"), *[posting(n, company="") for n in (5, 6)]]
+    postings += [posting(3, 30, company="A"), posting(4, 60.001, company="A")]
+    postings += [posting(5, company=""), posting(6, company="")]
     assert run("repost_chains", postings=postings) == [("10", "A", "Delhi", "analyst", day(0), day(30), 3)]
 
 
 def test_a_dictionary_on_trial_confirms_lacks_and_disowns_tags(run):
     dictionary = [{"skill": name, "pattern": rf"\b{name}\b", "skill_ord": n} for n, name in enumerate(["SQL", "no"])]
-    postings = [posting(1, title="sql"), posting(1, title="sql"), posting(2, description="SQL"), posting(3, title="MySQL")]
+    postings = [posting(1, title="sql")] * 2 + [posting(2, description="SQL"), posting(3, title="MySQL")]
     skills = tags({1: ["SQL", "Cobol"], 3: ["SQL"], "gone": ["R"]})
     found = run("dictionary_check", postings=postings, posting_skills=skills, skill_dictionary=dictionary)
     assert found == [("Cobol", False, 0, 0, 1), ("SQL", True, 1, 1, 1), ("no", True, 0, 0, 0)]
