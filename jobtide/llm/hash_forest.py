@@ -6,7 +6,7 @@ prefix with a query are one range of it. A search descends to the longest prefix
 matches, and then shortens the prefix in all trees at once until enough candidates were scored.
 
 Within a shard, one more coordinate makes all vectors equally long, which turns the largest inner
-product into the smallest angle (Neyshabur and Srebro, 2015).
+product into the smallest angle (Neyshabur and Srebro, 2015). Queries go to every shard, in blocks.
 """
 
 import math
@@ -23,8 +23,10 @@ from jobtide.llm.batches import flat_bytes, ranges, ship_package
 HASH_BITS = 64
 TREES = 128
 RECALL = 0.95
+# A vector counts as one row for every ROW_COMPONENTS of its components, so these also bound the bytes.
 SHARD_ROWS = 32_768
-QUERIES_PER_BLOCK = 8_192
+BLOCK_ROWS = 32_768
+ROW_COMPONENTS = 128
 _QUERIES_AT_ONCE = 64
 _TREE_ROWS = "dimensions int, shard int, tree int, hashes binary, places binary, vec_ids binary, vectors binary"
 
@@ -45,7 +47,7 @@ class HashForest:
         component, take no part. Repeated rows count once, and other columns are ignored.
         """
         ship_package(vectors.sparkSession.sparkContext)
-        shards = max(1, math.ceil(vectors.count() / shard_rows))
+        shards = max(1, math.ceil(_rows(vectors) / shard_rows))
         shard = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(shards)).cast("int")
         grouped = _usable(vectors).withColumn("shard", shard).groupBy("dimensions", "shard")
         return cls(grouped.applyInArrow(lambda rows: _grow(rows, trees, seed), _TREE_ROWS), shards, seed)
@@ -61,7 +63,7 @@ class HashForest:
         """
         context = queries.sparkSession.sparkContext
         ship_package(context)
-        blocks = math.ceil(max(queries.count() / QUERIES_PER_BLOCK, context.defaultParallelism / self.shards))
+        blocks = math.ceil(max(_rows(queries) / BLOCK_ROWS, context.defaultParallelism / self.shards))
         asked = _usable(queries).select(
             "*",
             F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int").alias("block"),
@@ -87,6 +89,10 @@ class HashForest:
         return exact.agg(F.avg(F.coalesce("found", F.lit(0)))).first()[0]
 
 
+def _rows(vectors: DataFrame) -> int:
+    return vectors.agg(F.sum(F.ceil(F.array_size("embedding") / ROW_COMPONENTS))).first()[0] or 0
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     return (
@@ -106,11 +112,8 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
     return scale * np.linalg.norm(vectors / scale[:, None], axis=1)
 
 
-def _planes(trees: int, dimensions: int, seed: int) -> np.ndarray:
-    return np.random.default_rng(seed).standard_normal((trees, dimensions + 1, HASH_BITS), np.float32)
-
-
-def _hash_strings(directions: np.ndarray, planes: np.ndarray) -> np.ndarray:
+def _hash_strings(directions: np.ndarray, seed: int, tree: int) -> np.ndarray:
+    planes = np.random.default_rng([seed, tree]).standard_normal((directions.shape[1], HASH_BITS), np.float32)
     return np.packbits(directions @ planes > 0, axis=1).view(">u8").ravel().astype(np.uint64)
 
 
@@ -120,8 +123,8 @@ def _grow(rows: pa.Table, trees: int, seed: int) -> pa.Table:
     directions = np.column_stack([vectors / norms.max(), np.sqrt(1 - (norms / norms.max()) ** 2)]).astype(np.float32)
     slices = zip(np.array_split(rows["vec_id"].to_numpy(), trees), np.array_split(vectors, trees))
     grown = []
-    for tree, (planes, (ids, carried)) in enumerate(zip(_planes(trees, vectors.shape[1], seed), slices)):
-        hashes = _hash_strings(directions, planes)
+    for tree, (ids, carried) in enumerate(slices):
+        hashes = _hash_strings(directions, seed, tree)
         places = np.argsort(hashes).astype(np.int32)
         arrays = {"hashes": hashes[places], "places": places, "vec_ids": ids, "vectors": carried}
         key = {"dimensions": rows["dimensions"][:1], "shard": rows["shard"][:1], "tree": pa.array([tree], pa.int32())}
@@ -132,7 +135,7 @@ def _grow(rows: pa.Table, trees: int, seed: int) -> pa.Table:
 class _Shard:
     """The trees and vectors of one shard, in memory."""
 
-    def __init__(self, rows: pa.Table, seed: int) -> None:
+    def __init__(self, rows: pa.Table) -> None:
         def column(name: str, kind: type) -> np.ndarray:
             return flat_bytes(rows[name].combine_chunks())[0].view(kind)
 
@@ -140,17 +143,16 @@ class _Shard:
         self.vectors = column("vectors", np.float64).reshape(len(self.ids), -1)
         self.hashes = column("hashes", np.uint64).reshape(len(rows), -1)
         self.places = column("places", np.int32)
-        self.planes = _planes(len(rows), self.vectors.shape[1], seed)[rows["tree"].to_numpy()]
         self.longest = _norms(self.vectors).max()
 
-    def prefix_ranges(self, directions: np.ndarray) -> np.ndarray:
-        """Where in `places` each prefix starts and ends, by query, side, prefix length and tree."""
+    def prefix_ranges(self, strings: np.ndarray) -> np.ndarray:
+        """Where in `places` each prefix of the queries' `strings` starts and ends, by query, side, depth and tree."""
         free_bits = np.array([(1 << (HASH_BITS - depth)) - 1 for depth in range(HASH_BITS + 1)], np.uint64)
-        bounds = np.empty((len(directions), 2, HASH_BITS + 1, len(self.hashes)), np.int64)
-        for tree, (hashes, planes) in enumerate(zip(self.hashes, self.planes)):
-            strings = _hash_strings(directions, planes[:-1])[:, None]
-            bounds[:, 0, :, tree] = np.searchsorted(hashes, strings & ~free_bits) + tree * len(hashes)
-            bounds[:, 1, :, tree] = np.searchsorted(hashes, strings | free_bits, "right") + tree * len(hashes)
+        bounds = np.empty((len(strings), 2, HASH_BITS + 1, len(self.hashes)), np.int64)
+        for tree, hashes in enumerate(self.hashes):
+            own, first = strings[:, tree, None], tree * len(hashes)
+            bounds[:, 0, :, tree] = first + np.searchsorted(hashes, own & ~free_bits)
+            bounds[:, 1, :, tree] = first + np.searchsorted(hashes, own | free_bits, "right")
         return bounds
 
     def nearest(
@@ -188,10 +190,11 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
 def _search(trees: pa.Table, queries: pa.Table, k: int, recall: float, seed: int) -> pa.Table:
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(trees) and len(queries):
-        shard, query_ids, vectors = _Shard(trees, seed), queries["vec_id"].to_numpy(), _matrix(queries)
-        directions = (vectors / _norms(vectors)[:, None]).astype(np.float32)
+        shard, query_ids, vectors = _Shard(trees), queries["vec_id"].to_numpy(), _matrix(queries)
+        directions = np.pad(vectors / _norms(vectors)[:, None], ((0, 0), (0, 1))).astype(np.float32)
+        strings = np.column_stack([_hash_strings(directions, seed, tree) for tree in trees["tree"].to_pylist()])
         for rows in batched(range(len(vectors)), _QUERIES_AT_ONCE):
-            for row, bounds in zip(rows, shard.prefix_ranges(directions[list(rows)])):
+            for row, bounds in zip(rows, shard.prefix_ranges(strings[list(rows)])):
                 ids, scores = shard.nearest(query_ids[row], vectors[row], bounds, k, recall)
                 found.append((np.full(len(ids), query_ids[row]), ids, scores))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])

@@ -82,6 +82,11 @@ def test_a_match_never_crosses_documents(spark):
     assert reported(remove_repeats(documents(spark, rows), min_bytes=9)) == Counter(by_counting_windows(rows, 9))
 
 
+def test_copies_of_a_short_text_stay(spark):
+    rows = [(n, prose(1, 20)) for n in range(200)]
+    assert reported(remove_repeats(documents(spark, rows))) == Counter(by_counting_windows(rows, 400))
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
