@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from jobtide.workspace import materialize
 
 BROADCAST_ROWS = 200_000
+# A Bloom filter has a 64-bit word for every four keys, but no more words than this.
+FILTER_WORDS = 2_000_000
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
@@ -27,17 +29,26 @@ def broadcast_if_small(frame: DataFrame, max_rows: int | None = None) -> DataFra
     return F.broadcast(frame) if frame.count() <= (max_rows or BROADCAST_ROWS) else frame
 
 
-def broadcaster_for(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """`broadcast_if_small` for frames with at most as many rows as `batch`, whose count may check them all."""
-    return F.broadcast if batch.count() <= BROADCAST_ROWS else broadcast_if_small
+def broadcaster_for(size: int) -> Callable[[DataFrame], DataFrame]:
+    """`broadcast_if_small` for frames of at most `size` rows, which need no count if that is small."""
+    return F.broadcast if size <= BROADCAST_ROWS else broadcast_if_small
 
 
-def rows_matching(table: DataFrame, batch: DataFrame, key: str = "posting_id") -> DataFrame:
-    """The rows of a large `table` whose `key` is in `batch`. A small batch spares it the shuffle.
+def rows_matching(table: DataFrame, batch: DataFrame, key: str = "posting_id", size: int | None = None) -> DataFrame:
+    """The rows of a large `table` whose `key` is in `batch`, which has `size` rows if that is known.
 
-    `batch` is read twice, so it should be stored or materialized.
+    The keys of a small batch are broadcast. A larger one sends a Bloom filter of bounded size ahead,
+    so that few other rows of the table are shuffled. `batch` is read several times, so it should be
+    stored or materialized.
     """
-    return table.join(broadcaster_for(batch)(batch.select(key).distinct()), key, "left_semi")
+    keys, size = batch.select(key).distinct(), batch.count() if size is None else size
+    if size <= BROADCAST_ROWS:
+        return table.join(F.broadcast(keys), key, "left_semi")
+    word = F.expr(f"pmod(xxhash64({key}) >> 24, {min(size // 4 + 1, FILTER_WORDS)})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((xxhash64({key}) >> {shift}) & 63))" for shift in (0, 6, 12, 18)))
+    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(bloom), passes, "left_semi").join(keys, key, "left_semi")
 
 
 def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -47,11 +47,9 @@ def winning_rows(rows: DataFrame, outline: DataFrame, stored: DataFrame, order:
     The winners are chosen on `outline`, which has just the id and the place in `order` of each row.
     For a small batch nothing else is shuffled: neither the rows nor the ids of the history.
     """
-    narrow = broadcaster_for(outline)
-    firsts = first_copies(outline, order, order)
-    known = stored.select("posting_id").join(narrow(outline.select("posting_id").distinct()), "posting_id", "left_semi")
-    places = firsts.join(known.distinct().hint("merge"), "posting_id", "left_anti").select(*order)
-    return rows.join(narrow(places), list(order), "left_semi")
+    size = outline.count()
+    places = first_copies(outline, order, order).join(_known_ids(outline, stored, size), "posting_id", "left_anti")
+    return rows.join(broadcaster_for(size)(places.select(*order)), list(order), "left_semi")
 
 
 def absent_postings(postings: DataFrame, stored: DataFrame) -> DataFrame:
@@ -59,9 +57,9 @@ def absent_postings(postings: DataFrame, stored: DataFrame) -> DataFrame:
     return postings.join(_known_ids(postings, stored), "posting_id", "left_anti")
 
 
-def _known_ids(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def _known_ids(batch: DataFrame, stored: DataFrame, size: int | None = None) -> DataFrame:
     # The ids are shuffled to make them distinct, so a broadcast could only add work.
-    return rows_matching(stored.select("posting_id"), batch).distinct().hint("merge")
+    return rows_matching(stored.select("posting_id"), batch, size=size).distinct().hint("merge")
 
 
 def label_outcomes(results: DataFrame, stored: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def added_postings(store: Store, dictionary: Dictionary) -> DataFrame:
     """The postings that a store holds beyond its history, with the `skills` they were found to have."""
     added = store.read_own("postings")
     # A posting that was lost and has come back may have left tags, which were not written again.
-    narrow = broadcaster_for(added)
+    narrow = broadcaster_for(added.count())
     tagged_before = store.read_adopted("posting_skills").join(narrow(added.select("posting_id")), "posting_id")
     returned = added.join(narrow(tagged_before.select("posting_id").distinct()), "posting_id")
     return with_joined_tags(added, store.read_own("posting_skills").unionByName(match_tags(returned, dictionary)))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from jobtide.config import SKILLS
+from jobtide.operators.bounded import rows_matching
 from jobtide.operators.dedup import RESULT_ORDER, winning_rows
 from jobtide.operators.records import sightings_in
 from jobtide.operators.runs import is_among
@@ -67,6 +68,13 @@ def test_a_batch_too_large_to_broadcast_has_the_same_winners(spark, sample_dir,
     assert "Broadcast" not in physical_plan(winners) and tuples(winners) == expected
 
 
+def test_a_larger_batch_screens_the_history_before_the_shuffle(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr("jobtide.operators.bounded.BROADCAST_ROWS", 5)
+    history, batch = (spark.range(0, 200_000, step).selectExpr("string(id) as posting_id") for step in (1, 100))
+    matching = rows_matching(history, batch)
+    assert max(rows for _, rows in shuffles_of(matching)) < 4_000 and matching.count() == 2_000
+
+
 def test_a_filter_on_runs_reaches_the_scan(spark, sample_dir):
     pages = read_table(spark, sample_dir, "search_pages").where(is_among("pulled_at", [day(0), day(7)]))
     assert "PushedFilters: [In(pulled_at" in physical_plan(pages)
