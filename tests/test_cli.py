@@ -39,6 +39,39 @@ def test_old_archives_are_listed_but_not_deleted(tmp_path, run, capsys):
     assert capsys.readouterr().out == f"{expired}\n" and expired.exists()
 
 
+def test_inspecting_publishing_and_withdrawing(spark, tmp_path, run, capsys):
+    def written(name, *columns):
+        return tuples(spark.read.parquet(f"{tmp_path}/{name}"), *columns)
+
+    land(tmp_path / "landing", [page([record(1, "SQL")]), page([record(2)], run=7)])
+    assert run("refresh --store ~/store --landing ~/landing --exports ~/saved/1") == 0
+    assert run("publish --store ~/store --prefix board_") == 0
+    assert run("withdraw --store ~/store --run 2025-01-06T02:00:00.123456") == 0
+    land(tmp_path / "landing", [page([record(3)], run=7, city="Pune")])
+    assert run("refresh --store ~/store --landing ~/landing --exports ~/saved/2") == 0
+    assert "1 late pages" in capsys.readouterr().out
+    assert tuples(spark.newSession().table("board_postings"), "posting_id") == [("2",)]
+
+    assert run("late --store ~/store --out ~/late") == run("searches --store ~/store --out ~/searches") == 0
+    assert run("changes --exports ~/saved --changes ~/changes --out ~/changed") == 0
+    assert run("try-skills --store ~/store") == 0
+    assert written("late", "city_query", "missed_postings") == [("Pune", 1)]
+    assert written("searches", "failed") == [(False,)] + [(True,)] * 9
+    assert written("changed", "export_name", "posting_id", "change") == [("2", "1", "removed")]
+
+
+def test_a_preview_takes_a_history_and_rejects_a_bad_dictionary(tmp_path, run, capsys):
+    land(tmp_path / "landing", [page([record(1), record(2), record(3)])])
+    write_tables(tmp_path / "data", postings=[posting(1)])
+    (tmp_path / "skills.yml").write_text("skills: [{name: Cobol, pattern: '(unclosed'}]")
+    assert run("preview --store ~/store --landing ~/landing --history ~/data") == 0
+    assert "|10|3|2|1|" in capsys.readouterr().out.replace(" ", "")
+    for command in ("preview", "ingest"):
+        assert run(f"{command} --store ~/store --landing ~/landing --skills ~/skills.yml") == 2
+        assert "Cobol" in capsys.readouterr().err
+    assert not (tmp_path / "store").exists()
+
+
 def test_exit_codes(spark, tmp_path, run):
     assert run("validate --store ~/store") == run("export --store ~/store --exports ~/exports") == 2
     store_with(spark, tmp_path, postings=[posting(1)] * 2)
