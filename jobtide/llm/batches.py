@@ -1,12 +1,15 @@
 """Running NumPy over Arrow batches inside tasks, a bounded amount of text at a time."""
 
+import gc
 import io
 import os
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from contextlib import contextmanager
+from functools import cache, lru_cache
 from pathlib import Path
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +22,30 @@ from jobtide.workspace import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+BATCH_BYTES = 8 << 20
+IDLE_SECONDS = 2
+
 
 def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`mapInArrow` for a function of this package, which need not be installed on the executors."""
-    ship_package(frame.sparkSession.sparkContext)
+    """`mapInArrow` for a function of this package."""
+    prepare_session(frame.sparkSession)
     return frame.mapInArrow(work, schema)
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Ready a session for Python tasks on long texts. The executors need no copy of the library.
+
+    Spark's default batch is held several times over, outside the heap, on its way to a worker. So
+    batches are limited to `BATCH_BYTES`, unless the session has a limit of its own.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit, None) is None:
+        spark.conf.set(limit, BATCH_BYTES)
+    _ship_package(spark.sparkContext)
+
+
 @cache
-def ship_package(context: SparkContext) -> None:
+def _ship_package(context: SparkContext) -> None:
     """Let tasks import the library: in place in a local session, else as an archive in the shared folder."""
     spark, package, archive = SparkSession.active(), Path(__file__).resolve().parent.parent, io.BytesIO()
     if is_local(spark):
@@ -46,6 +64,30 @@ def ship_package(context: SparkContext) -> None:
     context.addPyFile(path.toString())
 
 
+class WorkerCache[T]:
+    """A costly object that a worker's consecutive tasks share, and that an idle worker lets go of."""
+
+    def __init__(self, make: Callable[[str], T]) -> None:
+        self._make = lru_cache(maxsize=1)(make)
+        self._expiry: Timer | None = None
+
+    @contextmanager
+    def made_from(self, definition: str) -> Iterator[T]:
+        """The object for `definition`, for the length of a task."""
+        if self._expiry:
+            self._expiry.cancel()
+        try:
+            yield self._make(definition)
+        finally:
+            self._expiry = Timer(IDLE_SECONDS, self._release)
+            self._expiry.daemon = True
+            self._expiry.start()
+
+    def _release(self) -> None:
+        self._make.cache_clear()
+        gc.collect()
+
+
 def groups_within(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Cut the items that `offsets` delimit into runs `[first, last)` of at most `size`, or of one item."""
     first = 0

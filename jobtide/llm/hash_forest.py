@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtide.llm.batches import flat_bytes, ranges, ship_package
+from jobtide.llm.batches import flat_bytes, prepare_session, ranges
 
 HASH_BITS = 64
 TREES = 128
@@ -46,7 +46,7 @@ class HashForest:
         Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite
         component, take no part. Repeated rows count once, and other columns are ignored.
         """
-        ship_package(vectors.sparkSession.sparkContext)
+        prepare_session(vectors.sparkSession)
         shards = max(1, math.ceil(_rows(vectors) / shard_rows))
         shard = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(shards)).cast("int")
         grouped = _usable(vectors).withColumn("shard", shard).groupBy("dimensions", "shard")
@@ -61,9 +61,9 @@ class HashForest:
         id, and an id is listed once, with its best score. Queries are screened as in `build`, and an
         empty side gives no rows.
         """
-        context = queries.sparkSession.sparkContext
-        ship_package(context)
-        blocks = math.ceil(max(_rows(queries) / BLOCK_ROWS, context.defaultParallelism / self.shards))
+        prepare_session(queries.sparkSession)
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        blocks = math.ceil(max(_rows(queries) / BLOCK_ROWS, cores / self.shards))
         asked = _usable(queries).select(
             "*",
             F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int").alias("block"),

@@ -15,9 +15,9 @@ from jobtide.llm.batches import (
     flat_bytes,
     groups_within,
     map_batches,
+    prepare_session,
     run_starts,
     scramble,
-    ship_package,
     text_slices,
 )
 from jobtide.llm.columns import document_key, whole_text
@@ -124,7 +124,7 @@ class QualityClassifier:
         return cls(OrdinalModel(**{name: np.array(fields[name], kind) for name, kind in kinds.items()}))
 
     def _assessment(self, spark: SparkSession, min_grade: int) -> Column:
-        ship_package(spark.sparkContext)
+        prepare_session(spark)
 
         @F.arrow_udf(_ASSESSMENT)
         def assess(texts: pa.Array) -> pa.Array:

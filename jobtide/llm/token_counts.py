@@ -1,7 +1,7 @@
 """Exact token counts of every prefix of every text, for cutting texts to budgets without encoding again."""
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.batches import Batches, binary_array, flat_bytes, list_array, map_batches, offsets_of, text_slices
+from jobtide.llm.batches import (
+    Batches,
+    WorkerCache,
+    binary_array,
+    flat_bytes,
+    list_array,
+    map_batches,
+    offsets_of,
+    text_slices,
+)
 from jobtide.llm.columns import unicode_text
 from jobtide.llm.prefix_bpe import PrefixCounter
 from jobtide.llm.words import WordCache, byte_class, in_class
@@ -20,6 +29,7 @@ SLICE_BYTES = 2 << 20
 _BLANK = byte_class(rb"[\t-\r ]")
 _LETTER = byte_class(rb"[A-Za-z]")
 _STOP = byte_class(rb"[\t-\r .,]")
+_WORD_STEPS = WorkerCache(lambda tokenizer: WordCache(PrefixCounter(tokenizer).steps))
 
 
 def prefix_counts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -61,27 +71,27 @@ def _texts(documents: DataFrame) -> DataFrame:
     return spread_scan(documents.select(F.col("doc_id").cast("long"), unicode_text()))
 
 
-@lru_cache(maxsize=1)
-def _word_steps(tokenizer: str) -> WordCache:
-    return WordCache(PrefixCounter(tokenizer).steps)
-
-
 def _counted(tokenizer: str, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of rows, with their tables end to end and the offsets that delimit those."""
-    for batch in text_slices(batches, SLICE_BYTES):
-        data, offsets = flat_bytes(batch["text"])
-        # No piece of a text runs on into white space, or from a letter into a full stop or comma.
-        cut = np.append(in_class(data, _BLANK), True)
-        cut[1:-1] |= in_class(data[:-1], _LETTER) & in_class(data[1:], _STOP)
-        cut[offsets] = True
-        cuts = np.flatnonzero(cut)
-        steps, word_offsets = _word_steps(tokenizer).expand(binary_array(data, cuts))
-
-        chars = word_offsets[np.searchsorted(cuts, offsets)] // 4
-        table_offsets = offsets_of(np.diff(chars) + 1)
-        counts = np.cumsum(np.insert(steps.view(np.int32), chars[:-1], 0), dtype=np.int32)
-        counts -= np.repeat(counts[table_offsets[:-1]], np.diff(table_offsets))
-        yield batch, counts, table_offsets
+    with _WORD_STEPS.made_from(tokenizer) as word_steps:
+        for batch in text_slices(batches, SLICE_BYTES):
+            yield batch, *_count_prefixes(batch["text"], word_steps)
+
+
+def _count_prefixes(texts: pa.Array, word_steps: WordCache) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(texts)
+    # No piece of a text runs on into white space, or from a letter into a full stop or comma.
+    cut = np.append(in_class(data, _BLANK), True)
+    cut[1:-1] |= in_class(data[:-1], _LETTER) & in_class(data[1:], _STOP)
+    cut[offsets] = True
+    cuts = np.flatnonzero(cut)
+    steps, word_offsets = word_steps.expand(binary_array(data, cuts))
+
+    chars = word_offsets[np.searchsorted(cuts, offsets)] // 4
+    table_offsets = offsets_of(np.diff(chars) + 1)
+    counts = np.cumsum(np.insert(steps.view(np.int32), chars[:-1], 0), dtype=np.int32)
+    counts -= np.repeat(counts[table_offsets[:-1]], np.diff(table_offsets))
+    return counts, table_offsets
 
 
 def _tables(tokenizer: str, batches: Batches) -> Batches:

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.windows import across_summary
-from jobtide.llm.batches import Batches, binary_array, list_array, map_batches, offsets_of, text_slices
+from jobtide.llm.batches import Batches, WorkerCache, binary_array, list_array, map_batches, offsets_of, text_slices
 from jobtide.llm.columns import unicode_text
 from jobtide.llm.grammar import Grammar
-from jobtide.llm.token_ids import encoder_for
+from jobtide.llm.token_ids import Encoder
 from jobtide.sources import files
 
 SHARD_TEXT_BYTES = 2 << 20
@@ -33,6 +33,7 @@ _WRITE_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.enable.dictionary": "false",
 }
+_ENCODERS = WorkerCache(Encoder)
 
 
 def write_token_shards(
@@ -41,9 +42,9 @@ def write_token_shards(
     """Encode each `text`, append `end_id`, and write the ids to a new `folder` in order of `doc_id`.
 
     A null or empty text gives `end_id` alone. Every row is written, repeated ones too; equal ids
-    are ordered by text and null ids come last. A shard holds the documents of `shard_text_bytes`
-    of text, or one longer document. No documents give a corpus without shards, and other columns
-    are ignored.
+    are ordered by text and null ids come last. A shard holds the documents of up to
+    `shard_text_bytes` of text, or one longer document. No documents give a corpus without shards,
+    and other columns are ignored.
     """
     spark, order = documents.sparkSession, F.col("doc_id").asc_nulls_last()
     ordered = (
@@ -94,20 +95,21 @@ def _placed_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def _compress(tokenizer: str, end_id: int, shard_text_bytes: int, batches: Batches) -> Batches:
     offset = 0
-    for batch in text_slices(batches, shard_text_bytes):
-        ids, offsets = encoder_for(tokenizer).encode(batch["text"])
-        ids, one_row = np.insert(ids, offsets[1:], end_id), np.array([0, len(batch)])
-        yield pa.record_batch(
-            {
-                "part": batch["part"][:1],
-                "offset": [offset],
-                "n_tokens": [len(ids)],
-                "doc_ids": list_array(batch["doc_id"], one_row),
-                "doc_tokens": list_array(np.diff(offsets) + 1, one_row),
-                **{name: [field] for name, field in Grammar.of(ids).to_bytes().items()},
-            }
-        )
-        offset += len(ids)
+    with _ENCODERS.made_from(tokenizer) as encoder:
+        for batch in text_slices(batches, shard_text_bytes):
+            ids, offsets = encoder.encode(batch["text"])
+            ids, one_row = np.insert(ids, offsets[1:], end_id), np.array([0, len(batch)])
+            yield pa.record_batch(
+                {
+                    "part": batch["part"][:1],
+                    "offset": [offset],
+                    "n_tokens": [len(ids)],
+                    "doc_ids": list_array(batch["doc_id"], one_row),
+                    "doc_tokens": list_array(np.diff(offsets) + 1, one_row),
+                    **{name: [field] for name, field in Grammar.of(ids).to_bytes().items()},
+                }
+            )
+            offset += len(ids)
 
 
 def _rows(batches: Batches) -> Iterator[dict]:
