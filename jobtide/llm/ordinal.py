@@ -98,11 +98,12 @@ class _Examples:
 
 
 def _recurring(features: np.ndarray) -> np.ndarray:
-    ordered = np.sort(features)
-    later = ordered[MIN_EXAMPLES - 1 :]
-    reached = later == ordered[: len(later)]
-    reached[1:] &= ~reached[:-1]
-    return later[reached]
+    """The sorted features with `MIN_EXAMPLES` uses, counted an eighth of the hashes at a time."""
+    found = []
+    for lowest in range(0, 1 << 32, 1 << 29):
+        distinct, uses = np.unique(features[(features >= lowest) & (features < lowest + (1 << 29))], return_counts=True)
+        found.append(distinct[uses >= MIN_EXAMPLES])
+    return np.concatenate(found)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -15,6 +15,7 @@ from jobtide.llm.batches import (
     flat_bytes,
     groups_within,
     map_batches,
+    offsets_of,
     prepare_session,
     run_starts,
     scramble,
@@ -86,10 +87,9 @@ class QualityClassifier:
             .where(F.col("bytes") <= max_bytes)
         )
         chosen = texts.join(F.broadcast(sample), "key").select("content", "grade", "text").distinct()
-        examples = map_batches(chosen, _examples, "content long, grade long, features binary").toArrow()
-        examples = examples.sort_by("content")
-        features, offsets = flat_bytes(examples["features"].combine_chunks())
-        return cls(OrdinalModel.fit(features.view(np.uint32), offsets // 4, examples["grade"].to_numpy()))
+        examples = _gathered(map_batches(chosen, _examples, "content long, grade long, features binary"))
+        pa.default_memory_pool().release_unused()
+        return cls(OrdinalModel.fit(*examples))
 
     def grade(
         self, documents: DataFrame, min_grade: int = CLEAN, min_probability: float = MIN_PROBABILITY
@@ -157,6 +157,15 @@ def _examples(batches: Batches) -> Batches:
         yield batch.drop_columns("text").append_column("features", binary_array(*text_features(batch["text"])))
 
 
+def _gathered(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bounded sample's features end to end, their offsets and its grades, in hash order."""
+    table = examples.toArrow()
+    order = np.argsort(table["content"].to_numpy())
+    rows = [np.frombuffer(table["features"][row].as_buffer(), np.uint32) for row in order]
+    sizes = np.fromiter(map(len, rows), np.int64)
+    return np.concatenate([np.empty(0, np.uint32), *rows]), offsets_of(sizes), table["grade"].to_numpy()[order]
+
+
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct features as 32-bit hashes, end to end, and the offsets that delimit them."""
     words = Words.of(texts, _WORD)
