@@ -2,80 +2,72 @@
 
 Spark's parsers stop after the first value. So a text is parsed as the first element of an array whose
 second is the text's own hash. Whatever follows the value takes that place, and no text can forge it.
-"""
 
-from collections.abc import Callable
+A `text` is the name of a column or another SQL expression. The parsers are written in SQL, because
+their nested lambdas would take hundreds of calls into the JVM to build as columns.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unfit",
-}
+from jobtide.functions.text import sql_string
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unfit')"
 _BEYOND_DOUBLE = r"\d(?:[\d.]{16}|[eE][+-]?\d++[\s,\]}])"
 _UP_TO_DECIMAL = r'\G((?:"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE])|[^"\d-]++)*+)([\d.eE+-]++)'
 
 
-def parse_json(text: Column | str, schema: str) -> Column:
+def parse_json(text: str, schema: str) -> Column:
     """`text` as the struct `schema`. A part of the wrong type is null, and the rest is kept.
 
     `from_json` is twice as fast as a variant, but cannot tell broken JSON from a part of the wrong
     type. So the few texts that it objects to are read again as variants.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(',{"_seal":'), _seal(text), F.lit("}]}"))
+    wrapped = f"""concat('{{"values":[', {text}, ',{{"_seal":', {_seal(text)}, '}}]}}')"""
     sealed = schema.removesuffix(">") + ",_seal:string>"
-    attempt = F.from_json(wrapped, f"values array<{sealed}>, unfit string", _STRICT)
-
-    def settle(parsed: Column) -> Column:
-        fits = parsed["unfit"].isNull() & (F.get(parsed["values"], 1)["_seal"] == _seal(text))
-        return F.when(fits, parsed["values"][0]).otherwise(parse_variant(text, sealed))
-
-    return _using(attempt, settle)
+    attempt = f"from_json({wrapped}, 'values array<{sealed}>, unfit string', {_STRICT})"
+    fits = f"_attempt.unfit is null and get(_attempt.values, 1)._seal = {_seal(text)}"
+    return F.expr(_using("_attempt", attempt, f"if({fits}, _attempt.values[0], {_variant(text, sealed)})"))
 
 
-def parse_variant(text: Column | str, schema: str = "variant", field: str | None = None) -> Column:
+def parse_variant(text: str, schema: str = "variant", field: str | None = None) -> Column:
     """`text`, or one top-level `field` of it, as a variant or cast from one to `schema`."""
-    wrapped = F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
-    path = "$[0]" + (f".{field}" if field else "")
+    return F.expr(_variant(text, schema, field))
 
-    def unwrap(parsed: Column) -> Column:
-        is_whole = F.try_variant_get(parsed, "$[1]", "string") == _seal(text)
-        return F.when(is_whole, F.try_variant_get(parsed, path, schema))
 
-    return _using(F.try_parse_json(wrapped), unwrap)
+def array_elements(text: str, field: str, only_objects: str) -> str:
+    """SQL for the elements of the array `field` of a valid object, as JSON texts of the same value.
 
-
-def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
-    """`expression` of a costly `value`, which is computed once however often it is used."""
-    return F.transform(F.array(value), expression)[0]
-
-
-def _seal(text: Column | str) -> Column:
-    return F.xxhash64(text).cast("string")
+    Reading elements as strings keeps an object's key order, but unquotes a bare string; unless
+    `only_objects` holds, those are quoted again. It also reads decimals as doubles. So if a text has
+    one that a double may not hold, all its decimals pass through the parser as marked strings.
+    """
+    opening, closing = f"""concat('"', {_seal(text)}, '<')""", f"""concat('>', {_seal(text)}, '"')"""
+    marked = f"regexp_replace({text}, {sql_string(_UP_TO_DECIMAL)}, concat('$1', {opening}, '$2', {closing}))"
+    texts = f"from_json(_source, '{field} array<string>').{field}"
+    requote = "(_part, _value) -> if(schema_of_variant(_value) in ('STRING', 'VOID'), to_json(_value), _part)"
+    parts = f"if({only_objects}, {texts}, zip_with({texts}, {_variant('_source', 'array<variant>', field)}, {requote}))"
+    unmark = f"_part -> if(_marked, replace(replace(_part, {opening}), {closing}), _part)"
+    found = _using("_source", f"if(_marked, {marked}, {text})", parts)
+    return _using("_marked", f"{text} rlike {sql_string(_BEYOND_DOUBLE)}", f"transform({found}, {unmark})")
 
 
-def keeping_numbers(text: Column, split: Callable[[Column], Column]) -> Column:
-    """`split` valid JSON into an array of JSON texts, without changing the value of any number.
+def _variant(text: str, schema: str, field: str | None = None) -> str:
+    value = f"try_variant_get(_parsed, '$[0]{f'.{field}' if field else ''}', '{schema}')"
+    whole = f"if(try_variant_get(_parsed, '$[1]', 'string') = {_seal(text)}, {value}, null)"
+    return _using("_parsed", f"try_parse_json(concat('[', {text}, ',', {_seal(text)}, ']'))", whole)
 
-    Spark reads decimals as doubles. If a text has one that a double may not hold, all its decimals
-    pass through the parser as marked strings, and lose their quotes again afterwards.
-    """
-    opening, closing = F.concat(F.lit('"'), _seal(text), F.lit("<")), F.concat(F.lit(">"), _seal(text), F.lit('"'))
-    quoted = F.regexp_replace(text, F.lit(_UP_TO_DECIMAL), F.concat(F.lit("$1"), opening, F.lit("$2"), closing))
 
-    def unquoted(part: Column) -> Column:
-        return F.replace(F.replace(part, opening), closing)
+def _using(name: str, value: str, expression: str) -> str:
+    """`expression` with `name` for a costly `value`, which is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {expression})[0]"
 
-    def parts(is_quoted: Column) -> Column:
-        found = _using(F.when(is_quoted, quoted).otherwise(text), split)
-        return F.transform(found, lambda part: F.when(is_quoted, unquoted(part)).otherwise(part))
 
-    return _using(text.rlike(_BEYOND_DOUBLE), parts)
+def _seal(text: str) -> str:
+    return f"string(xxhash64({text}))"
 
 
-def json_fields(text: Column | str) -> Column:
+def json_fields(text: str) -> Column:
     """The top-level fields of `text` as a map of variants; null if it is no JSON object."""
     return parse_variant(text, "map<string,variant>")
 

@@ -9,6 +9,8 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.functions.text import sql_string
+
 Dictionary = Mapping[str, str]
 """Skill names and their patterns, in dictionary order."""
 
@@ -66,13 +68,16 @@ def _may_match(folded: Column, pattern: str) -> Column:
     return reduce(operator.or_, tests) if tests else F.lit(True)
 
 
-def matched_skills(text: Column, folded: Column, dictionary: Dictionary) -> Column:
-    """The skills that occur in `text`, in dictionary order. `folded` holds `fold_case(text)`."""
-    found = [
-        F.when(_may_match(folded, pattern) & text.rlike(_FLAGS + pattern), skill)
-        for skill, pattern in dictionary.items()
-    ]
-    return _present(found, "string")
+def matched_skills(text: str, folded: str, dictionary: Dictionary) -> Column:
+    """The skills that occur in the column `text`, in dictionary order. `folded` names its `fold_case`.
+
+    Every load builds this, so it is one SQL text and not several calls into the JVM per skill.
+    """
+    found = []
+    for skill, pattern in dictionary.items():
+        may_match = " or ".join(f"contains({folded}, '{word}')" for word in keywords(pattern)) or "true"
+        found.append(f"if(({may_match}) and {text} rlike {sql_string(_FLAGS + pattern)}, {sql_string(skill)}, null)")
+    return F.expr(f"array_compact(cast(array({', '.join(found)}) as array<string>))")
 
 
 def matched_forms(text: Column, folded: Column, dictionary: Dictionary) -> Column:

@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 LEGAL_FORMS = ("pvt", "private", "ltd", "limited", "inc", "llp")
 
 
+def sql_string(text: str) -> str:
+    """`text` as a string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
 def posting_text() -> Column:
     """A posting's title, then a space and its description if it has one."""
     return F.concat_ws(" ", "title", F.nullif("description", F.lit("")))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.functions.json import computed_once, json_type, keeping_numbers, parse_json, parse_variant
+from jobtide.functions.json import array_elements, computed_once, json_type, parse_json
 from jobtide.functions.times import run_id
 
 SEARCH_KEY = ("pulled_at", "title_bucket", "city_query")
@@ -30,31 +30,20 @@ def outline_pages(pages: DataFrame) -> DataFrame:
     return pages.withColumn("_content", computed_once(content)).withColumns(outline).drop("_content")
 
 
-def payloads_of(page: Column) -> Column:
-    """Each result as JSON text, from a struct of a page's `body` and its outline."""
-
-    def split(body: Column) -> Column:
-        # Reading as strings keeps an object's key order and number types, but unquotes a bare string.
-        texts = F.from_json(body, "results array<string>")["results"]
-        requoted = F.zip_with(
-            texts,
-            parse_variant(body, "array<variant>", "results"),
-            lambda text, value: F.when(json_type(value).isin("string", "null"), F.to_json(value)).otherwise(text),
-        )
-        return F.when(page["only_objects"], texts).otherwise(requoted)
-
-    return F.when(page["result_count"] == 0, F.array()).otherwise(keeping_numbers(page["body"], split))
+def payloads_of(pages: str = "array(struct(body, result_count, only_objects))") -> Column:
+    """Each result as JSON text: of the row's page, or of an array of structs of a `body` and its outline."""
+    results = array_elements("_page.body", "results", "_page.only_objects")
+    return F.expr(f"flatten(transform({pages}, _page -> if(_page.result_count = 0, array(), {results})))")
 
 
 def page_results(pages: DataFrame) -> DataFrame:
     """One row per result of every good page, needed or not, with its run, search and position."""
-    records = payloads_of(F.struct("body", "result_count", "only_objects"))
     return (
         outline_pages(pages)
         .where(F.isnull("fault"))
         .dropDuplicates(list(PAGE_KEY))
         .withColumn("run_id", run_id("pulled_at"))
-        .select("*", F.posexplode(records).alias("pos", "record"))
+        .select("*", F.posexplode(payloads_of()).alias("pos", "record"))
         .withColumn("title", F.from_json("record", "title variant")["title"])
         .withColumn("title", F.when(json_type("title") == "string", F.col("title").cast("string")))
         .select(*PAGE_KEY, "pos", "run_id", "reported_count", "record", "title")

@@ -83,7 +83,7 @@ def resolve_searches(
         "fetched": F.aggregate("pages.result_count", F.lit(0).cast("bigint"), lambda total, count: total + count),
     }
     if with_results:
-        outcome["results"] = F.flatten(F.transform("pages", payloads_of))
+        outcome["results"] = payloads_of("pages")
     first_failure = F.get(F.array_compact(F.transform("pages", _failure)), 0)
     searches = _needed_pages(pages, plan, runs, with_results).withColumn("failure", first_failure)
     if_successful = [F.when(F.isnull("failure"), value).alias(name) for name, value in outcome.items()]

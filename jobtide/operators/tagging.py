@@ -3,7 +3,7 @@
 A posting has each skill at most once, so its list of tags is never longer than the dictionary.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.skills import Dictionary, fold_case, matched_forms, matched_skills
@@ -11,28 +11,27 @@ from jobtide.functions.text import pipe_joined, posting_text
 from jobtide.operators.dedup import distinct_postings
 
 
-def _with_text(postings: DataFrame) -> tuple[DataFrame, Column, Column]:
-    """`postings` with two more columns, which are returned too: the text, and its folded case."""
-    text, folded = F.col("_text"), F.col("_folded")
-    return postings.withColumn("_text", posting_text()).withColumn("_folded", fold_case(text)), text, folded
+def _with_text(postings: DataFrame) -> DataFrame:
+    """`postings` with two more columns: the `_text`, and its `_folded` case."""
+    return postings.withColumn("_text", posting_text()).withColumn("_folded", fold_case(F.col("_text")))
 
 
 def with_matched_skills(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Add `skills`: the names whose pattern occurs in the text, in dictionary order."""
-    rows, text, folded = _with_text(postings)
-    return rows.select(*postings.columns, matched_skills(text, folded, dictionary).alias("skills"))
+    skills = matched_skills("_text", "_folded", dictionary)
+    return _with_text(postings).select(*postings.columns, skills.alias("skills"))
 
 
-def match_tags(postings: DataFrame, dictionary: Dictionary, *carried: str) -> DataFrame:
-    """One row of `posting_id`, `skill` and any `carried` columns per skill in a posting's text."""
-    rows, text, folded = _with_text(postings)
-    return rows.select("posting_id", F.explode(matched_skills(text, folded, dictionary)).alias("skill"), *carried)
+def match_tags(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """One row of `posting_id` and `skill` per skill in a posting's text."""
+    skills = matched_skills("_text", "_folded", dictionary)
+    return _with_text(postings).select("posting_id", F.explode(skills).alias("skill"))
 
 
 def match_forms(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
     """One row of `posting_id`, `skill` and `forms` per skill in a posting: its matches as written."""
-    rows, text, folded = _with_text(postings)
-    return rows.select("posting_id", F.inline(matched_forms(text, folded, dictionary)))
+    forms = matched_forms(F.col("_text"), F.col("_folded"), dictionary)
+    return _with_text(postings).select("posting_id", F.inline(forms))
 
 
 def absent_tags(tags: DataFrame, stored: DataFrame) -> DataFrame:

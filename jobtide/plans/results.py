@@ -7,6 +7,7 @@ from jobtide import schemas
 from jobtide.functions.skills import Dictionary, check_patterns
 from jobtide.operators.dedup import RESULT_ORDER, winning_rows
 from jobtide.operators.records import distinct_results, parse_results, sightings_in, valid_results
+from jobtide.operators.skew import spread_scan
 from jobtide.plans.ingest import add_postings
 from jobtide.sources.store import Store
 from jobtide.sources.table_set import Table, TableSet
@@ -38,7 +39,7 @@ def merge_results(store: Store, results: DataFrame, dictionary: Dictionary | Non
     With a `dictionary` they are tagged as well.
     """
     check_patterns(store.spark, dictionary or {})
-    outline = materialize(sightings_in(results).select("posting_id", *RESULT_ORDER))
+    outline = materialize(sightings_in(spread_scan(results)).select("posting_id", *RESULT_ORDER))
     unseen = valid_results(distinct_results(winning_rows(results, outline, store.postings(), RESULT_ORDER)))
     with store.change() as change:
         if dictionary is None:

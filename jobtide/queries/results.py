@@ -44,7 +44,7 @@ def extract_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result's outcome under the first-copy rule: new, duplicate or malformed."""
-    return label_outcomes(_results(spark, data_dir), read_table(spark, data_dir, "postings"))
+    return label_outcomes(spread_scan(_results(spark, data_dir)), read_table(spark, data_dir, "postings"))
 
 
 def new_postings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,8 +43,7 @@ def missed_by_page(pages: DataFrame, stored: DataFrame) -> DataFrame:
     """
     outline = F.isnull("fault").alias("good"), F.col("result_count").cast("bigint").alias("result_count")
     page = F.struct(*PAGE_KEY, "landed_at", *outline)
-    payloads = payloads_of(F.struct("body", "result_count", "only_objects"))
-    results = outline_pages(pages).select(page.alias("late"), F.explode_outer(payloads).alias("payload"))
+    results = outline_pages(pages).select(page.alias("late"), F.explode_outer(payloads_of()).alias("payload"))
     ids = materialize(parse_results(results, fields=()).select("late", "posting_id").distinct())
     lacking = absent_postings(ids.select("posting_id").distinct(), stored).withColumn("lacking", F.lit(True))
     marked = join_skewed(ids, lacking, ["posting_id"], ["late"], "left")

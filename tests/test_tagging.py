@@ -100,3 +100,9 @@ def test_yaml_dictionary(spark, tmp_path):
     pytest.importorskip("yaml")
     (tmp_path / "skills.yml").write_text("skills:\n  - name: Rust\n    pattern: '\\brust\\b'\n")
     assert read_dictionary_file(spark, f"{tmp_path}/skills.yml") == {"Rust": r"\brust\b"}
+
+
+def test_quotes_backslashes_and_variables_in_a_dictionary_are_literal(spark):
+    dictionary = {"O'Neil\\": r"o'neil\\", "${env:HOME}": r"\$\{env"}
+    found = match_tags(frame(spark, "postings", [posting(1, title="O'Neil\\ ${env}")]), dictionary)
+    assert tuples(found, "skill") == [("${env:HOME}",), ("O'Neil\\",)]
