@@ -12,8 +12,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from jobtide.llm.batches import binary_array, flat_bytes, offsets_of, ranges, scramble
 
-# A `WordCache` takes at most 96 MB.
-SLOT_BITS = 21
+# A `WordCache` takes at most 64 MB.
+SLOT_BITS = 20
 KEY_BYTES = 24
 ANSWER_BYTES = 32 << 20
 
