@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from jobtide.workspace import materialize
 
 BROADCAST_ROWS = 200_000
-# A Bloom filter has a 64-bit word for every four keys, but no more words than this.
+# The most 64-bit words in a Bloom filter. It stays sharp up to about four keys a word.
 FILTER_WORDS = 2_000_000
 
 
@@ -44,11 +44,26 @@ def rows_matching(table: DataFrame, batch: DataFrame, key: str = "posting_id", s
     keys, size = batch.select(key).distinct(), batch.count() if size is None else size
     if size <= BROADCAST_ROWS:
         return table.join(F.broadcast(keys), key, "left_semi")
-    word = F.expr(f"pmod(xxhash64({key}) >> 24, {min(size // 4 + 1, FILTER_WORDS)})")
+    bloom, passes = _bloom_filter(batch, key, min(size // 4 + 1, FILTER_WORDS))
+    return table.join(bloom, passes, "left_semi").join(keys, key, "left_semi")
+
+
+def split_by_keys(table: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of `table` whose `key` is surely not in `keys`, and those whose key may be. Null is a key.
+
+    Each part is a scan behind a Bloom filter of bounded size, so exact work on a few keys has to
+    shuffle the second part only. Keys beyond what the filter can tell apart just make that part larger.
+    """
+    bloom, passes = _bloom_filter(keys, key, FILTER_WORDS)
+    return table.join(bloom, passes, "left_anti"), table.join(bloom, passes, "left_semi")
+
+
+def _bloom_filter(keys: DataFrame, key: str, words: int) -> tuple[DataFrame, Column]:
+    """The filter's words that are not zero, marked for broadcast, and the join condition of a key that passes."""
+    word = F.expr(f"pmod(xxhash64({key}) >> 24, {words})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int((xxhash64({key}) >> {shift}) & 63))" for shift in (0, 6, 12, 18)))
-    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return table.join(F.broadcast(bloom), passes, "left_semi").join(keys, key, "left_semi")
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return F.broadcast(bloom), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
 
 
 def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobtide.config import CURRENCY
 from jobtide.functions.json import computed_once, parse_json, parse_variant
 from jobtide.functions.numbers import decimal_number
+from jobtide.operators.bounded import split_by_keys
 
 # Columns and where a result holds them. The last two occur only in one-document archives.
 FIELD_PATHS = {
@@ -78,5 +79,11 @@ def sightings_in(results: DataFrame) -> DataFrame:
 
 
 def distinct_results(results: DataFrame) -> DataFrame:
-    """One row per `result_id`. Rows that share one are copies."""
-    return results.dropDuplicates(["result_id"])
+    """One row per `result_id`. Rows that share one are copies.
+
+    Repeats are found on the id column, and only their rows are shuffled. `results` is read several
+    times, so it should be stored or materialized.
+    """
+    repeated = results.groupBy("result_id").count().where("count > 1")
+    single, suspects = split_by_keys(results, repeated, "result_id")
+    return single.union(suspects.dropDuplicates(["result_id"]))

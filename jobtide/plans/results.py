@@ -24,7 +24,7 @@ def screen_results(spark: SparkSession, results: DataFrame, root: str) -> TableS
     """Split `results` into the tables `accepted` and `quarantine`, and count rejects per run."""
     tables = TableSet(spark, root, SCREENING_TABLES)
     with JobFolder(spark, "screening") as scratch, tables.change() as change:
-        parsed = parse_results(distinct_results(results), fields=())
+        parsed = parse_results(distinct_results(spread_scan(results)), fields=())
         judged = scratch.stage("judged", parsed.select(*results.columns, "reason"))
         change.replace("accepted", judged.where(F.isnull("reason")))
         change.replace("quarantine", judged.where(F.isnotnull("reason")))
@@ -40,7 +40,7 @@ def merge_results(store: Store, results: DataFrame, dictionary: Dictionary | Non
     """
     check_patterns(store.spark, dictionary or {})
     outline = materialize(sightings_in(spread_scan(results)).select("posting_id", *RESULT_ORDER))
-    unseen = valid_results(distinct_results(winning_rows(results, outline, store.postings(), RESULT_ORDER)))
+    unseen = valid_results(winning_rows(results, outline, store.postings(), RESULT_ORDER).dropDuplicates(["result_id"]))
     with store.change() as change:
         if dictionary is None:
             return change.append("postings", unseen)

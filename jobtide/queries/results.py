@@ -30,7 +30,8 @@ def split_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid result, flattened into the typed posting columns."""
-    return valid_results(distinct_results(_results(spark, data_dir))).select("result_id", *POSTING_COLUMNS)
+    results = distinct_results(spread_scan(_results(spark, data_dir)))
+    return valid_results(results).select("result_id", *POSTING_COLUMNS)
 
 
 def extract_skills(spark: SparkSession, data_dir: str) -> DataFrame:

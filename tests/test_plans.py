@@ -7,7 +7,7 @@ import pytest
 from jobtide.config import SKILLS
 from jobtide.operators.bounded import rows_matching
 from jobtide.operators.dedup import RESULT_ORDER, winning_rows
-from jobtide.operators.records import sightings_in
+from jobtide.operators.records import distinct_results, sightings_in
 from jobtide.operators.runs import is_among
 from jobtide.operators.tagging import absent_tags, match_tags
 from jobtide.queries import ingest, market, results, store
@@ -75,6 +75,20 @@ def test_a_larger_batch_screens_the_history_before_the_shuffle(spark, many_tasks
     assert max(rows for _, rows in shuffles_of(matching)) < 4_000 and matching.count() == 2_000
 
 
+def test_only_the_payloads_of_repeated_results_are_shuffled(spark, sample_dir, many_tasks):
+    raw = read_table(spark, sample_dir, "raw_results")
+    repeats = raw.count() - raw.select("result_id").distinct().count()
+    moved = [rows for columns, rows in shuffles_of(distinct_results(raw)) if "string" in columns]
+    assert 0 < sum(moved) <= 2 * repeats
+
+
+@pytest.mark.parametrize("filter_words", [1, 20, 2_000_000])
+def test_repeated_results_go_however_full_the_filter_is(spark, many_tasks, monkeypatch, filter_words):
+    monkeypatch.setattr("jobtide.operators.bounded.FILTER_WORDS", filter_words)
+    raw = spark.range(1_300).selectExpr("nullif(id % 1000, 0) as result_id", "string(id % 1000) as payload")
+    assert sorted(int(row.payload) for row in distinct_results(raw).collect()) == list(range(1_000))
+
+
 def test_a_filter_on_runs_reaches_the_scan(spark, sample_dir):
     pages = read_table(spark, sample_dir, "search_pages").where(is_among("pulled_at", [day(0), day(7)]))
     assert "PushedFilters: [In(pulled_at" in physical_plan(pages)
