@@ -10,6 +10,7 @@ from jobtide.operators.dedup import unseen_postings
 from jobtide.operators.pages import SEARCH_KEY
 from jobtide.operators.runs import run_table
 from jobtide.operators.searches import FETCH_ORDER, SearchPlan, outline_results, resolve_searches, search_results
+from jobtide.operators.skew import spread_scan
 from jobtide.workspace import materialize
 
 _PER_SEARCH = ("reported_total", "fetched", "calls", "cap_hit")
@@ -44,7 +45,8 @@ def search_counters(outline: DataFrame, added: DataFrame) -> DataFrame:
 
 def count_searches(pages: DataFrame, plan: SearchPlan, stored: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     """The `search_counters` that ingesting `runs` on top of the `stored` postings would give."""
-    outline = materialize(outline_results(search_results(resolve_searches(pages, plan, runs), runs)).drop("payload"))
+    searches = resolve_searches(spread_scan(pages), plan, runs)
+    outline = materialize(outline_results(search_results(searches, runs)).drop("payload"))
     return search_counters(outline, unseen_postings(outline, stored, FETCH_ORDER, SEARCH_KEY))
 
 

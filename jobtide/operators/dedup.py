@@ -41,13 +41,15 @@ def unseen_postings(outline: DataFrame, stored: DataFrame, order: Sequence[str],
     return first_copies(outline, order, columns).join(_known_ids(outline, stored), "posting_id", "left_anti")
 
 
-def winning_rows(rows: DataFrame, outline: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Those of `rows` that are the first copy of an id that `stored` lacks.
+def winning_rows(
+    rows: DataFrame, outline: DataFrame, stored: DataFrame, order: Sequence[str], size: int | None = None
+) -> DataFrame:
+    """Those of `rows`, `size` in number if that is known, that are the first copy of an id that `stored` lacks.
 
     The winners are chosen on `outline`, which has just the id and the place in `order` of each row.
     For a small batch nothing else is shuffled: neither the rows nor the ids of the history.
     """
-    size = outline.count()
+    size = outline.count() if size is None else size
     places = first_copies(outline, order, order).join(_known_ids(outline, stored, size), "posting_id", "left_anti")
     return rows.join(broadcaster_for(size)(places.select(*order)), list(order), "left_semi")
 

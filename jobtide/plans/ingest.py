@@ -116,18 +116,22 @@ def load_searches(
     results = search_results(store.archive.searches(runs), runs)
     with JobFolder(store.spark, "ingest") as scratch:
         outline = scratch.stage("outline", outline_results(results))
-        winners = winning_rows(results, outline, store.postings(), FETCH_ORDER)
-        added, _ = together(
-            store.spark,
-            lambda: change.append("postings", parse_results(winners, currency=currency)),
-            lambda: change.append("quarantine", outline.where("reason is not null").selectExpr("*", "null file_name")),
-        )
+        size = outline.count()
+
+        def add_winners() -> DataFrame:
+            winners = winning_rows(results, outline, store.postings(), FETCH_ORDER, size)
+            return change.append("postings", parse_results(winners, currency=currency))
+
+        def quarantine() -> None:
+            change.append("quarantine", outline.where("reason is not null").selectExpr("*", "null file_name"))
+
+        added, _ = together(store.spark, add_winners, quarantine)
         counted, _ = together(
             store.spark,
-            lambda: change.append("search_log", search_counters(outline, added)),
-            lambda: _add_tags(store, change, added, dictionary),
+            lambda: run_counters(change.append("search_log", search_counters(outline, added)), runs),
+            lambda: _add_tags(store, change, added, dictionary, size),
         )
-        change.append("run_log", run_counters(counted, runs))
+        change.append("run_log", counted)
     log.info("Loaded %d runs into %s", len(runs), store.root)
 
 
@@ -138,6 +142,6 @@ def add_postings(store: Store, change: Change, postings: DataFrame, dictionary:
     return added
 
 
-def _add_tags(store: Store, change: Change, added: DataFrame, dictionary: Dictionary) -> None:
+def _add_tags(store: Store, change: Change, added: DataFrame, dictionary: Dictionary, size: int | None = None) -> None:
     """Only the added postings are tagged, so the cost of the patterns follows the new rows."""
-    change.append("posting_skills", absent_tags(match_tags(added, dictionary), store.possible_orphans(added)))
+    change.append("posting_skills", absent_tags(match_tags(added, dictionary), store.possible_orphans(added, size)))

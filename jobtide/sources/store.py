@@ -81,15 +81,15 @@ class Store(TableSet):
         """One row per posting and skill."""
         return self.read("posting_skills")
 
-    def possible_orphans(self, added: DataFrame) -> DataFrame:
-        """The tags that the newly `added` postings already have.
+    def possible_orphans(self, added: DataFrame, size: int | None = None) -> DataFrame:
+        """The tags that the newly `added` postings, at most `size` if that is known, already have.
 
         The store writes tags only together with their posting. So unless it has inherited tags
         that were never repaired, there are none, and a load need not read the tag table.
         """
         if self.marks.get(NO_ORPHANS):
             return empty_frame(self.spark, schemas.POSTING_SKILLS)
-        return rows_matching(self.tags(), added)
+        return rows_matching(self.tags(), added, size=size)
 
     def run_log(self) -> DataFrame:
         """The counters of the finished runs."""
