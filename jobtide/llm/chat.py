@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from jobtide.llm.batches import Batches, map_batches
 from jobtide.llm.columns import unicode_text
+from jobtide.operators.bounded import split_by_keys
 from jobtide.operators.ranks import with_running_total
+from jobtide.workspace import materialize
 
 HEADER, BODY, FOOTER = range(3)
 _DIGESTS_PER_BATCH = 10_000
@@ -81,7 +83,10 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
     A segment has `conv_id`, the turn's `position` from 0, its `part` (`HEADER`, `BODY`, `FOOTER`),
     `text`, `loss` and the turn's `violation`. A turn that breaks the order is marked and still
-    formatted, and the machine goes on from its role. No conversation is gathered in one task.
+    formatted, and the machine goes on from its role.
+
+    The machine runs on roles and turn numbers alone, and no conversation is gathered in one task. An
+    accepted turn whose number is its position is formatted where it is read, without a shuffle.
 
     Turns go by `turn`, nulls last, and ties by role and text; repeated rows are separate turns. A
     null text or role is empty, texts are never cut, and rows without `conv_id` form one
@@ -89,11 +94,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     """
     role = F.make_valid_utf8(F.coalesce("role", F.lit(""))).alias("role")
     rows = turns.select(F.struct("conv_id", F.isnull("turn").alias("last"), "turn", role).alias("slot"), unicode_text())
-    tie = F.row_number().over(Window.partitionBy("slot").orderBy("text")) - 1
-    placed = rows.join(_slots(rows), "slot").select("*", "slot.conv_id", "slot.role", tie.alias("tie"))
 
-    role, position = F.col("role"), F.col("before") + F.col("tie")
-    state = F.when(F.col("tie") > 0, role).otherwise(F.col("state"))
+    role = F.col("slot.role")
     trained = role.isin(*template.trained_roles)
     header = F.concat(F.lit(template.turn_start), template.escape(role, in_role=True), F.lit(template.role_end))
     segments = F.array(
@@ -101,8 +103,23 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         _segment(BODY, template.escape(F.col("text")), trained),
         _segment(FOOTER, F.lit(template.turn_end), trained & F.lit(template.train_turn_end)),
     )
+    return _judged(rows, template).select("slot.conv_id", "position", F.inline(segments), "violation")
+
+
+def _judged(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The rows with their `position` and `violation`. The machine's verdicts are kept for irregular slots only."""
+    role, number, position = F.col("slot.role"), F.col("slot.turn").try_cast("long"), F.col("before") + F.col("tie")
+    state = F.when(F.col("tie") > 0, role).otherwise(F.col("state"))
     violation = template.violation(state, role, position == F.col("total") - 1)
-    return placed.select("conv_id", position.alias("position"), F.inline(segments), violation.alias("violation"))
+    is_regular = (F.col("count") == 1) & position.eqNullSafe(number) & violation.isNull()
+    irregular = materialize(_slots(rows).withColumn("tie", F.lit(0)).where(~is_regular).drop("tie", "count", "place"))
+
+    regular, suspects = split_by_keys(rows, irregular, "slot")
+    tie = F.row_number().over(Window.partitionBy("slot").orderBy("text")) - 1
+    placed = suspects.join(irregular, "slot", "left").withColumn("tie", tie)
+    return regular.select("slot", "text", number.alias("position"), F.lit(None).alias("violation")).union(
+        placed.select("slot", "text", F.coalesce(position, number), F.when(F.isnotnull("before"), violation))
+    )
 
 
 def _segment(part: int, text: Column, loss: Column) -> Column:
@@ -110,7 +127,7 @@ def _segment(part: int, text: Column, loss: Column) -> Column:
 
 
 def _slots(rows: DataFrame) -> DataFrame:
-    """For each turn number and role: the turns `before` it, the conversation's `total`, and the `state` it meets."""
+    """Per turn number and role: its `count`, the turns `before` it, their `total`, and the `state` that it meets."""
     counted = rows.groupBy("slot").count().select("*", "slot.conv_id")
     slots = with_running_total(counted, ["conv_id"], ["slot"], F.col("count"))
 
@@ -118,7 +135,7 @@ def _slots(rows: DataFrame) -> DataFrame:
         return F.struct("conv_id", position.alias("position")).alias("place")
 
     left_behind = slots.select(place(F.col("before") + F.col("count")), F.col("slot.role").alias("state"))
-    return slots.select("slot", "before", "total", place(F.col("before"))).join(left_behind, "place", "left")
+    return slots.select("slot", "count", "before", "total", place(F.col("before"))).join(left_behind, "place", "left")
 
 
 def chat_digests(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

@@ -51,6 +51,17 @@ def test_the_machine_names_each_violation_and_goes_on(spark, many_tasks):
     assert found == [violation for chat in chats for _, violation in chat]
 
 
+@pytest.mark.parametrize("filter_words", [1, 2_000_000])
+def test_positions_count_from_zero_however_turns_are_numbered(spark, many_tasks, monkeypatch, filter_words):
+    monkeypatch.setattr("jobtide.operators.bounded.FILTER_WORDS", filter_words)
+    numberings = [(0, 1, 2, 3), (1, 2, 3, 4), (0, 1, 5, 9), (-4, 1, 2, None)] * 30
+    placed = [(conv_id, *place) for conv_id, numbers in enumerate(numberings) for place in enumerate(numbers)]
+    rows = [(conv_id, turn, ["user", "assistant"][position % 2], str(turn)) for conv_id, position, turn in placed]
+    bodies = in_order(format_chats(turns(spark, rows)).where(f"part = {BODY}"))
+    assert [(row.conv_id, row.position, row.text) for row in bodies] == [(*row[:2], str(row[2])) for row in placed]
+    assert not any(row.violation for row in bodies)
+
+
 def test_another_template_changes_markers_order_and_loss(spark):
     markers = {"turn_start": "[", "role_end": "] ", "turn_end": "</s>", "control_strings": ("</s>", "[")}
     order = {"first_roles": ("q",), "next_roles": {"q": ("a",)}, "last_roles": ("a",)}
