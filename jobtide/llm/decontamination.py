@@ -2,19 +2,18 @@
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm.batches import Batches, list_array, map_batches, offsets_of, ranges, text_slices
+from jobtide.functions.json import computed_once
+from jobtide.llm.batches import flat_bytes, groups_within, list_array, offsets_of, prepare_session, ranges
 from jobtide.llm.columns import covered_length, document_key, merged_spans, whole_text
-from jobtide.llm.selection import without_keys
 from jobtide.llm.words import Words, byte_class
 from jobtide.llm.wu_manber import WuManber
 from jobtide.operators.ranks import with_running_total
@@ -50,35 +49,47 @@ def contamination(
     too. Rows with one `item_id` are one item; an item without an id hits words but is not listed.
     An empty benchmark hits nothing, no documents give no rows, and other columns are ignored.
     """
-    texts = spread_scan(documents.select(document_key().alias("key"), whole_text()))
-    key_type = texts.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, n_words long, starts array<long>, ends array<long>, items array<string>"
-    context = documents.sparkSession.sparkContext
-    found, *further = [
-        map_batches(texts, partial(_search, context.broadcast(_Windows(items, window_words))), schema)
-        for items in _parts(benchmark, part_bytes)
-    ]
+    texts = spread_scan(documents.select("doc_id", "text"))
+    return _searched(texts, benchmark, window_words, one_hit_in, part_bytes).drop("row")
+
+
+def decontaminate(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    one_hit_in: int = ONE_HIT_IN,
+    part_bytes: int = PART_BYTES,
+) -> DataFrame:
+    """The rows, with all their columns, that `contamination` does not find contaminated.
+
+    For a benchmark of one part this is a filter in a single scan, however many rows it drops.
+    """
+    searched = _searched(documents, benchmark, window_words, one_hit_in, part_bytes)
+    return searched.where("not contaminated").select("row.*")
+
+
+def _searched(
+    documents: DataFrame, benchmark: DataFrame, window_words: int, one_hit_in: int, part_bytes: int
+) -> DataFrame:
+    """The columns of `contamination`, and each whole `row`. The hits of further parts are joined to the first's."""
+    spark, key = documents.sparkSession, document_key().alias("key")
+    first, *further = [_findings(spark, _Windows(items, window_words)) for items in _parts(benchmark, part_bytes)]
+    found = documents.select(key, F.struct("*").alias("row"), first).select("key", "row", "found.*")
     if further:
-        hits = reduce(DataFrame.union, further).where(F.size("starts") > 0)
+        scans = [documents.select(key, part).select("key", "found.*") for part in further]
+        hits = reduce(DataFrame.union, scans).where(F.size("starts") > 0)
         more = hits.groupBy("key").agg(F.collect_set(F.struct(*_FINDINGS)).alias("more"))
         joined = {name: F.coalesce(F.concat(name, F.flatten(F.col("more")[name])), name) for name in _FINDINGS}
         found = found.join(more, "key", "left").withColumns(joined)
 
     hit, items = F.col("n_hit"), F.sort_array(F.array_distinct(F.array_compact("items"))).alias("items")
     return (
-        found.select("key", "key.doc_id", "n_words", merged_spans("starts", "ends").alias("spans"), items)
+        found.select("row", "key", "key.doc_id", "n_words", merged_spans("starts", "ends").alias("spans"), items)
         .withColumn("n_hit", covered_length("spans"))
         .withColumn("contaminated", (hit > 0) & (one_hit_in * hit >= F.col("n_words")))
     )
 
 
-def decontaminate(
-    documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, one_hit_in: int = ONE_HIT_IN
-) -> DataFrame:
-    """The rows, with all their columns, that `contamination` does not find contaminated."""
-    return without_keys(documents, contamination(documents, benchmark, window_words, one_hit_in).where("contaminated"))
-
-
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
     items = benchmark.select(F.col("item_id").cast("string"), whole_text()).distinct()
     size = F.octet_length(F.concat_ws("", "item_id", "text")) + 1
@@ -134,19 +145,28 @@ def _distinct_per_row(rows: np.ndarray, values: np.ndarray, row_count: int) -> t
     return values, offsets_of(np.bincount(rows, minlength=row_count))
 
 
-def _search(shared: Broadcast, batches: Batches) -> Batches:
-    windows = shared.value
-    for batch in text_slices(batches, SLICE_BYTES):
-        words = Words.of(batch["text"], _WORD)
-        texts, starts, ends, met_in, items = windows.occurrences(words)
-        order, offsets = np.argsort(texts, kind="stable"), offsets_of(np.bincount(texts, minlength=len(batch)))
-        items, item_offsets = _distinct_per_row(met_in, items, len(batch))
-        yield pa.record_batch(
-            {
-                "key": batch["key"],
-                "n_words": np.diff(words.text_offsets),
-                "starts": list_array(starts[order], offsets),
-                "ends": list_array(ends[order], offsets),
-                "items": list_array(windows.item_ids.take(items), item_offsets),
-            }
-        )
+def _findings(spark: SparkSession, windows: _Windows) -> Column:
+    """The column `found`: a text's `n_words`, the `starts` and `ends` of its occurrences, and their `items`."""
+    prepare_session(spark)
+    shared = spark.sparkContext.broadcast(windows)
+
+    @F.arrow_udf("n_words long, starts array<long>, ends array<long>, items array<string>")
+    def search(texts: pa.Array) -> pa.Array:
+        slices = groups_within(flat_bytes(texts)[1], SLICE_BYTES)
+        return pa.concat_arrays([_search(shared.value, texts[first:last]) for first, last in slices])
+
+    return computed_once(search(whole_text())).alias("found")
+
+
+def _search(windows: _Windows, texts: pa.Array) -> pa.Array:
+    words = Words.of(texts, _WORD)
+    rows, starts, ends, met_in, items = windows.occurrences(words)
+    order, offsets = np.argsort(rows, kind="stable"), offsets_of(np.bincount(rows, minlength=len(texts)))
+    items, item_offsets = _distinct_per_row(met_in, items, len(texts))
+    columns = {
+        "n_words": np.diff(words.text_offsets),
+        "starts": list_array(starts[order], offsets),
+        "ends": list_array(ends[order], offsets),
+        "items": list_array(windows.item_ids.take(items), item_offsets),
+    }
+    return pa.record_batch(columns).to_struct_array()

@@ -12,6 +12,7 @@ from jobtide.llm.decontamination import contamination, decontaminate
 from jobtide.llm.wu_manber import WuManber
 from jobtide.operators.bounded import local_frame
 from tests.llm.support import bag, documents, odd_documents, prose, with_clashing_columns
+from tests.support import physical_plan
 
 
 def benchmark(spark, rows):
@@ -74,6 +75,19 @@ def test_exactly_a_twentieth_is_contaminated(spark):
     assert bag(kept, "text") == Counter([("leak" + " x" * 20,), (None,)])
 
 
+def test_hits_from_several_parts_add_up_before_a_row_is_dropped(spark):
+    rows = [(1, "one two" + " x" * 38), *[(2, "one" + " x" * 39)] * 2, (None, None)]
+    table = documents(spark, rows)
+    kept = decontaminate(table, benchmark(spark, [(1, "one"), (2, "two")]), part_bytes=5)
+    assert kept.columns == table.columns and bag(kept, "doc_id", "text") == Counter(rows[1:])
+
+
+def test_dropping_rows_takes_one_search_and_no_join(spark, sample_dir):
+    tables = (queries.corpus_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
+    plan = physical_plan(decontaminate(*tables))
+    assert plan.count("search(") == 1 and not re.search("Exchange|Join", plan)
+
+
 def test_empty_tables(spark):
     assert decontaminate(documents(spark, [(1, "a")]), benchmark(spark, [])).count() == 1
     assert contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
