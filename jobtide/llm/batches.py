@@ -24,6 +24,12 @@ Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES = 8 << 20
 IDLE_SECONDS = 2
+# With large rows, a Parquet writer has to look at its buffers after each one to keep row groups small.
+LARGE_ROWS = {
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
 
 
 def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:

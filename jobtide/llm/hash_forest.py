@@ -9,16 +9,18 @@ Within a shard, one more coordinate makes all vectors equally long, which turns
 product into the smallest angle (Neyshabur and Srebro, 2015). Queries go to every shard, in blocks.
 """
 
+import json
 import math
 from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobtide.llm.batches import flat_bytes, prepare_session, ranges
+from jobtide.llm.batches import LARGE_ROWS, flat_bytes, prepare_session, ranges
+from jobtide.sources import files
 
 HASH_BITS = 64
 TREES = 128
@@ -52,6 +54,21 @@ class HashForest:
         grouped = _usable(vectors).withColumn("shard", shard).groupBy("dimensions", "shard")
         return cls(grouped.applyInArrow(lambda rows: _grow(rows, trees, seed), _TREE_ROWS), shards, seed)
 
+    def save(self, folder: str) -> None:
+        """Write the index to a new `folder`, so that later searches need not grow the trees again.
+
+        `forest.json` is written last, so a folder without it is unfinished.
+        """
+        self.trees.write.options(**LARGE_ROWS).parquet(f"{folder}/trees")
+        settings = json.dumps({"shards": self.shards, "seed": self.seed})
+        files.create_text(self.trees.sparkSession, folder, "forest.json", settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "HashForest":
+        """The index that was saved in `folder`."""
+        settings = json.loads(files.read_text(spark, f"{folder}/forest.json"))
+        return cls(spark.read.schema(_TREE_ROWS).parquet(f"{folder}/trees"), **settings)
+
     def search(self, queries: DataFrame, k: int, recall: float = RECALL) -> DataFrame:
         """The `k` nearest found for each query: `query_id`, `rank` from 1, `vec_id` and the exact `score`.
 

@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.windows import across_summary
-from jobtide.llm.batches import Batches, WorkerCache, binary_array, list_array, map_batches, offsets_of, text_slices
+from jobtide.llm.batches import (
+    LARGE_ROWS,
+    Batches,
+    WorkerCache,
+    binary_array,
+    list_array,
+    map_batches,
+    offsets_of,
+    text_slices,
+)
 from jobtide.llm.columns import unicode_text
 from jobtide.llm.grammar import Grammar
 from jobtide.llm.token_ids import Encoder
@@ -27,12 +36,6 @@ SHARDS = (
     "alphabet binary, rules binary, lengths binary, sequence binary"
 )
 PARTS = "part int, part_start long, part_tokens long"
-# Rows are large, so the writer has to look at its buffers after each one to keep row groups small.
-_WRITE_OPTIONS = {
-    "parquet.block.size": str(16 << 20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.enable.dictionary": "false",
-}
 _ENCODERS = WorkerCache(Encoder)
 
 
@@ -54,7 +57,7 @@ def write_token_shards(
         .withColumn("part", F.spark_partition_id())
     )
     compress = partial(_compress, files.read_text(spark, tokenizer_file), end_id, shard_text_bytes)
-    map_batches(ordered, compress, SHARDS).write.options(**_WRITE_OPTIONS).parquet(f"{folder}/shards")
+    map_batches(ordered, compress, SHARDS).write.options(**LARGE_ROWS).parquet(f"{folder}/shards")
 
     so_far = across_summary().orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sizes = _shards(spark, folder).groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))

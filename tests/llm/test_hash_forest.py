@@ -50,6 +50,15 @@ def test_a_search_that_stops_early_measures_what_it_misses(spark):
     assert 0.2 < expected < 0.8 and forest.measure_recall(asked, k=10, recall=0.2) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("size", [0, 400])
+def test_a_saved_index_finds_the_same_neighbours(spark, tmp_path, size):
+    table = vectors(spark, list(enumerate(np.random.default_rng(3).normal(size=(size, 8)).tolist())))
+    forest, asked = HashForest.build(table, trees=16, shard_rows=150, seed=7), table.where("vec_id % 20 = 0")
+    forest.save(f"{tmp_path}/index")
+    found = HashForest.load(spark, f"{tmp_path}/index").search(asked, k=5, recall=0.5).collect()
+    assert len(found) == size // 4 and sorted(found) == sorted(forest.search(asked, k=5, recall=0.5).collect())
+
+
 def test_ties_go_to_the_smaller_id_across_shards(spark, many_tasks):
     table = vectors(spark, [(n, [1.0, 2.0]) for n in range(200)])
     found = HashForest.build(table, shard_rows=50).search(table.where("vec_id = 1"), k=3)
