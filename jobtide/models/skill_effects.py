@@ -1,10 +1,11 @@
 """What each skill adds to pay when the role and the other skills are held equal."""
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.operators.bounded import collect_bounded, local_frame
+from jobtide.operators.bounded import arrow_bounded, local_frame
 from jobtide.operators.pairs import pairs_within
 from jobtide.operators.tagging import with_tags
 from jobtide.reports.salaries import paid_postings
@@ -32,15 +33,13 @@ def skill_salary_effects(
         .agg(F.count("*").alias("postings"), F.sum(F.log("pay")).alias("log_pay"))
     )
     sums = pairs_within(sets, "skills", "a", "b").groupBy("a", "b").agg(F.sum("postings"), F.sum("log_pay"))
-    cells = collect_bounded(sums, MAX_SKILLS**2 // 2, "pairs of skills")
+    cells = arrow_bounded(sums.toDF("a", "b", "postings", "log_pay"), MAX_SKILLS**2 // 2, "pairs of skills")
 
-    names = list({first for first, *_ in cells})
-    place = {name: index for index, name in enumerate(names)}
+    distinct = cells["a"].unique()
+    names, (first, second) = distinct.to_pylist(), (pc.index_in(cells[side], distinct).to_numpy() for side in "ab")
     gram, target = np.zeros((len(names), len(names))), np.zeros(len(names))
-    for first, second, count, log_pay in cells:
-        gram[place[first], place[second]] = gram[place[second], place[first]] = count
-        if first == second:
-            target[place[first]] = log_pay
+    gram[first, second] = gram[second, first] = cells["postings"].to_numpy()
+    target[first[first == second]] = cells["log_pay"].to_numpy()[first == second]
     ridge = np.diag([0.0 if name is None else penalty for name in names])
     factors = np.exp(np.linalg.solve(gram + ridge, target))
     rows = [

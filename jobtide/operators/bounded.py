@@ -1,6 +1,6 @@
 """Size checks for collecting or broadcasting a frame that has no fixed bound of its own."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Sequence, Sized
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -17,7 +17,15 @@ FILTER_WORDS = 2_000_000
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table of settings or a summary. Too many is an error, never a truncation."""
-    rows = frame.limit(limit + 1).collect()
+    return _within(frame.limit(limit + 1).collect(), limit, what)
+
+
+def arrow_bounded(frame: DataFrame, limit: int, what: str) -> pa.Table:
+    """`collect_bounded` as columns, for a summary that would be bulky as Python rows."""
+    return _within(frame.limit(limit + 1).toArrow(), limit, what)
+
+
+def _within[T: Sized](rows: T, limit: int, what: str) -> T:
     if len(rows) > limit:
         raise ValueError(f"Expected at most {limit} {what}")
     return rows
