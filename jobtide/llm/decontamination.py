@@ -62,7 +62,8 @@ def decontaminate(
 ) -> DataFrame:
     """The rows, with all their columns, that `contamination` does not find contaminated.
 
-    For a benchmark of one part this is a filter in a single scan, however many rows it drops.
+    For a benchmark of one part this is a filter in a single scan, however many rows it drops. The
+    hits of further parts are joined to the rows.
     """
     searched = _searched(documents, benchmark, window_words, one_hit_in, part_bytes)
     return searched.where("not contaminated").select("row.*")
