@@ -14,9 +14,13 @@ from jobtide.llm.batches import Batches, map_batches
 from jobtide.llm.columns import unicode_text
 from jobtide.operators.bounded import split_by_keys
 from jobtide.operators.ranks import with_running_total
+from jobtide.operators.skew import join_skewed
+from jobtide.session import shuffle_partitions
 from jobtide.workspace import materialize
 
 HEADER, BODY, FOOTER = range(3)
+# Rows that are tied in conversation, turn and role are split over tasks beyond this number.
+TIES_PER_TASK = 1_024
 _DIGESTS_PER_BATCH = 10_000
 
 
@@ -86,7 +90,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     formatted, and the machine goes on from its role.
 
     The machine runs on roles and turn numbers alone, and no conversation is gathered in one task. An
-    accepted turn whose number is its position is formatted where it is read, without a shuffle.
+    accepted turn whose number is its position is formatted where it is read, without a shuffle. Any
+    number of rows may share a turn number, or be copies of one row.
 
     Turns go by `turn`, nulls last, and ties by role and text; repeated rows are separate turns. A
     null text or role is empty, texts are never cut, and rows without `conv_id` form one
@@ -112,16 +117,43 @@ def _judged(rows: DataFrame, template: ChatTemplate) -> DataFrame:
     state = F.when(F.col("tie") > 0, role).otherwise(F.col("state"))
     violation = template.violation(state, role, position == F.col("total") - 1)
     is_regular = (F.col("count") == 1) & position.eqNullSafe(number) & violation.isNull()
-    irregular = materialize(_slots(rows).withColumn("tie", F.lit(0)).where(~is_regular).drop("tie", "count", "place"))
+    irregular = materialize(_slots(rows).withColumn("tie", F.lit(0)).where(~is_regular).drop("tie", "place"))
 
     regular, suspects = split_by_keys(rows, irregular, "slot")
-    tie = F.row_number().over(Window.partitionBy("slot").orderBy("text")) - 1
-    placed = suspects.join(irregular, "slot", "left").withColumn("tie", tie)
+    placed = _with_ties(suspects, irregular)
     return regular.select("slot", "text", number.alias("position"), F.lit(None).alias("violation")).union(
         placed.select("slot", "text", F.coalesce(position, number), F.when(F.isnotnull("before"), violation))
     )
 
 
+def _with_ties(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    """The rows with the columns of their slot, if it is among `slots`, and `tie`, their place in it by text."""
+
+    def in_one_task(few: DataFrame) -> DataFrame:
+        tie = F.row_number().over(Window.partitionBy("slot").orderBy("text")) - 1
+        return few.join(slots, "slot", "left").withColumn("tie", tie)
+
+    crowded = slots.where(F.col("count") > TIES_PER_TASK)
+    if crowded.isEmpty():
+        return in_one_task(rows)
+    few, many = split_by_keys(rows, crowded, "slot")
+    return in_one_task(few).unionByName(_with_ties_in_blocks(many, slots))
+
+
+def _with_ties_in_blocks(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    """`_with_ties` for crowded slots: copies are counted, ranked in slices, and dealt out again in blocks."""
+    ranked = with_running_total(rows.groupBy("slot", "text").count(), ["slot"], ["text"], F.col("count"))
+    last = F.col("before") + F.col("count") - 1
+    first = F.explode(F.sequence("before", last, F.lit(TIES_PER_TASK)))
+    blocks = ranked.select("slot", "text", first.alias("first"), last.alias("last"))
+    return (
+        join_skewed(blocks, slots, ["slot"], ["first"], "left")
+        .repartition(shuffle_partitions(rows.sparkSession), "slot", "first")
+        .withColumn("tie", F.explode(F.sequence("first", F.least("last", F.col("first") + TIES_PER_TASK - 1))))
+        .drop("first", "last")
+    )
+
+
 def _segment(part: int, text: Column, loss: Column) -> Column:
     return F.struct(F.lit(part).alias("part"), text.alias("text"), loss.alias("loss"))
 

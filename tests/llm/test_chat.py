@@ -1,8 +1,10 @@
 """All chat turns here are made up for the tests."""
 
+from collections import Counter
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobtide.llm.chat import BODY, ChatTemplate, chat_digests, format_chats
 from jobtide.operators.bounded import local_frame
@@ -62,6 +64,18 @@ def test_positions_count_from_zero_however_turns_are_numbered(spark, many_tasks,
     assert not any(row.violation for row in bodies)
 
 
+def test_a_crowded_turn_is_numbered_exactly_and_by_many_tasks(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr("jobtide.llm.chat.TIES_PER_TASK", 16)
+    tied = [*["copy"] * 1_000, *map(str, range(500)), "", ""]
+    rows = [(None, 0, "user", "first"), *[(None, None, "assistant", text) for text in tied]]
+    rows += [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 2, "assistant", "c")]
+    bodies = format_chats(turns(spark, rows)).where(f"part = {BODY}").withColumn("task", F.spark_partition_id())
+    found = sorted(bodies.collect(), key=lambda row: (row.conv_id or 0, row.position))
+    assert [(row.position, row.text) for row in found] == [*enumerate(["first", *sorted(tied)]), *enumerate("abc")]
+    assert [row.text for row in found if not row.violation] == ["first", "", "a", "c"]
+    assert max(Counter(row.task for row in found).values()) < len(tied) / 3
+
+
 def test_another_template_changes_markers_order_and_loss(spark):
     markers = {"turn_start": "[", "role_end": "] ", "turn_end": "</s>", "control_strings": ("</s>", "[")}
     order = {"first_roles": ("q",), "next_roles": {"q": ("a",)}, "last_roles": ("a",)}
